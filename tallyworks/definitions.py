@@ -7,11 +7,15 @@ fast, and the tests hold the Spark jobs to them. ``{{name}}`` stands for another
 import re
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def defined_names() -> set[str]:
+    """The names of all statements."""
+    return set(_FILES)
+
 
 def definition(name: str) -> str:
     """Return the statement called ``name`` with the statements it builds on written out."""
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"no SQL definition is called {name!r}")
-    text = path.read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{definition(used[1])})", text)
