@@ -7,6 +7,7 @@ from tallyworks.cards.instances import latest_instances, reporting_day
 from tallyworks.functions.times import day_of, days_between
 from tallyworks.operators.intervals import prevailing, with_run
 from tallyworks.operators.ordered import greatest, with_preceding
+from tallyworks.sinks.scratch import checkpointed
 
 
 def reactivations(instances: DataFrame) -> DataFrame:
@@ -81,13 +82,13 @@ def match_to_instances(transactions: DataFrame, instances: DataFrame) -> DataFra
     plastics and many uses never pairs the two.
     """
     uses = transactions.select("id", "card_id", "tx_date").dropna(subset=["card_id", "tx_date"])
-    changes = _changes(instances.where(F.col("card_id").isNotNull()))
+    changes = checkpointed(_changes(instances.where(F.col("card_id").isNotNull())))
     matched = with_preceding(
         uses.distinct().unionByName(changes, allowMissingColumns=True),
         ["card_id"],
         ["tx_date", F.col("activates").isNull(), "id", "change"],
         {"activated": greatest("activates"), "last_change": greatest("change")},
-        sized_by=uses.select("card_id").union(instances.select("card_id")),
+        sized_by=uses.select("card_id").union(changes.select("card_id")),
     )
     active_id = F.col("last_change.card_instance_id")
     verdict = (
@@ -113,7 +114,8 @@ def _changes(instances: DataFrame) -> DataFrame:
         .agg(F.min("activation_date").alias("since"))
         .withColumn("activates", F.explode(F.lit([False, True])))
         .where(is_first_activation | ~F.col("activates"))
-        .select("card_id", F.when(is_first_activation, F.col("since")).alias("tx_date"), "activates")
+        .withColumn("tx_date", F.when(is_first_activation, F.col("since")))
+        .drop("since")
     )
     priority = F.struct("activation_date", F.bitwise_not("id").alias("inverted_id"))
     winner = F.bitwise_not("winner.inverted_id").alias("card_instance_id")

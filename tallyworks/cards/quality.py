@@ -24,7 +24,11 @@ class Checked(NamedTuple):
 
 
 def audit(
-    cards: DataFrame, instances: DataFrame, shipping: DataFrame, transactions: DataFrame, output: str
+    cards: DataFrame,
+    instances: DataFrame,
+    shipping: DataFrame,
+    transactions: DataFrame,
+    output: str,
 ) -> DataFrame:
     """Run all checks, and return for each the rows it looked at and the rows that failed.
 
@@ -37,7 +41,8 @@ def audit(
         _check_shipping(shipping, instances),
         _check_transactions(transactions, cards),
     ]
-    failing = snapshot(reduce(DataFrame.union, map(_failing_rows, checks)), f"{output}/failing_rows")
+    failing = reduce(DataFrame.union, map(_failing_rows, checks))
+    failing = snapshot(failing, f"{output}/failing_rows")
     failed = failing.groupBy("check_name").agg(F.sum("n_failed").alias("n_failed"))
     sizes = reduce(DataFrame.union, map(_sizes, checks))
     return sizes.join(failed, "check_name", "left").fillna({"n_failed": 0})

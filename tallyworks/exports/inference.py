@@ -1,52 +1,54 @@
 """Inferring the columns of every CSV file at once, to spot exports whose schema has drifted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.exports.lines import FILE, HEADER_LINE
-from tallyworks.functions.csv_text import split_fields, typed_field
+from tallyworks.functions.csv_text import narrowest_type, split_fields
 
-# The reported name of each type, narrowest first.
-_TYPES = {"int": "int", "bigint": "bigint", "double": "double", "timestamp_ntz": "timestamp"}
+# Each type, narrowest first, with the types of the values that it can hold.
+HOLDS = {
+    "int": ["int"],
+    "bigint": ["int", "bigint"],
+    "double": ["int", "bigint", "double"],
+    "timestamp": ["timestamp"],
+}
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Give each header field the narrowest type that fits all filled values below it.
 
-    Only lines as wide as their header count. Values are profiled per width first, so that it is
-    profiles, not lines, that are joined to the header.
+    Only lines as wide as their header count. Values are counted per width, column and type in
+    one pass, and the header's names ride along, so no line is shuffled or read twice.
     """
-    fields = (
-        lines.where(F.col("file_name").endswith(".csv") & (F.col("line_text") != ""))
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .select(
-            *FILE,
-            "line_no",
-            F.array_size("fields").alias("width"),
-            F.posexplode("fields").alias("place", "field"),
-        )
-    )
     field, is_header = F.col("field"), F.col("line_no") == HEADER_LINE
     column = [*FILE, "width", "place"]
-    profiles = fields.where(~is_header).groupBy(*column).agg(
-        F.count_if(field != "").alias("n_filled"),
-        F.count_if(field == "").alias("n_empty"),
-        *[F.count(typed_field(field, name)).alias(f"n_{name}") for name in _TYPES],
+    counts = (
+        lines.where(F.col("file_name").endswith(".csv") & (F.col("line_text") != ""))
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumn("width", F.array_size("fields"))
+        .select(*FILE, "line_no", "width", F.posexplode_outer("fields").alias("place", "field"))
+        .groupBy(*column, F.when(is_header, field).alias("name"), narrowest_type(field).alias("of"))
+        .agg(F.count_if(~is_header).alias("n"))
     )
-    n_filled = F.col("n_filled")
+
+    def n_values(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("n"))))
+
+    n_filled = n_values(F.col("of").isNotNull())
     fitting = [
-        F.when((n_filled > 0) & (F.col(f"n_{name}") == n_filled), reported)
-        for name, reported in _TYPES.items()
+        F.when((n_filled > 0) & (n_values(F.col("of").isin(held)) == n_filled), name)
+        for name, held in HOLDS.items()
     ]
     return (
-        fields.where(is_header)
-        .join(profiles, column, "left")
-        .select(
-            *FILE,
+        counts.groupBy(*column)
+        .agg(
             (F.col("place") + 1).alias("column_no"),
-            field.alias("column_name"),
+            F.max("name").alias("column_name"),
             F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-            F.zeroifnull("n_filled").alias("n_filled"),
-            F.zeroifnull("n_empty").alias("n_empty"),
+            n_filled.alias("n_filled"),
+            n_values(F.isnull("of")).alias("n_empty"),
         )
+        .where(F.col("column_name").isNotNull())
+        .drop("width", "place")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.functions.csv_text import split_fields, typed_field
-from tallyworks.sinks.catalog import publish
+from tallyworks.sinks.catalog import publish_all
 from tallyworks.sinks.scratch import checkpointed
 from tallyworks.sources.schemas import EXPORTS, TABLES
 
@@ -71,8 +71,8 @@ def sift(lines: DataFrame, table: str, output: str) -> DataFrame:
     Returns every line's place, problem and values.
     """
     parsed = checkpointed(parse(lines, table))
-    publish(good_rows(parsed), f"csv_{table}", output)
-    publish(malformed_lines(parsed), f"csv_{table}_quarantine", output)
+    name = f"csv_{table}"
+    publish_all({name: good_rows(parsed), f"{name}_quarantine": malformed_lines(parsed)}, output)
     return parsed.select("drop_id", "line_no", "problem", "values.*")
 
 

@@ -27,7 +27,8 @@ class Folder:
         """Make the folder and its parents."""
         self._system.mkdirs(self._location)
 
-    def move_to(self, path: str) -> None:
-        """Give the folder a new path, whose parent must exist."""
-        if not self._system.rename(self._location, self._hadoop_path(path)):
-            raise OSError(f"could not move {self.path} to {path}")
+    def move(self, source: str, target: str) -> None:
+        """Rename a path below the folder. The parent of ``target`` must exist."""
+        paths = [self._hadoop_path(self._location, relative) for relative in (source, target)]
+        if not self._system.rename(*paths):
+            raise OSError(f"could not move {source} to {target} in {self.path}")

@@ -1,7 +1,6 @@
 """The Base58Check test of ledger addresses.
 
-Decoding needs integers of any length, which Spark lacks, so it runs in Python on Arrow
-batches. An address is decoded once per batch however often it occurs in it.
+Decoding needs integers of any length, which Spark lacks, so it runs on Arrow batches.
 """
 
 import sys
@@ -22,7 +21,13 @@ _NO_DIGIT = 255
 _DIGIT_OF_BYTE = bytes(
     ALPHABET.index(chr(byte)) if chr(byte) in ALPHABET else _NO_DIGIT for byte in range(256)
 )
-_SHORT_NUMBER = 128
+
+# Every usual address has at most this many digits, whose value fits this many 32-bit words.
+_SHORT, _WORDS = 43, 8
+_PLACE_VALUES = np.array(
+    [np.frombuffer((58**power).to_bytes(4 * _WORDS), ">u4") for power in reversed(range(_SHORT))],
+    "float64",
+)
 
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,7 +39,7 @@ def inspect_address(address: Column) -> Column:
     Trailing white space is ignored. The verdict is 'bad_symbol', 'too_short', 'bad_checksum'
     or 'valid', and null for a null address. Neither length nor version is checked.
     """
-    return F.arrow_udf(_inspect_all, "verdict string, trimmed string, payload binary")(address)
+    return F.arrow_udf(_inspect, "verdict string, trimmed string, payload binary")(address)
 
 
 def keep_valid(address_lists: Column, *, trim: bool = False) -> Column:
@@ -44,53 +49,59 @@ def keep_valid(address_lists: Column, *, trim: bool = False) -> Column:
     """
 
     def keep(groups: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(_offsets(groups), _filter_lists(groups.flatten(), trim))
+        lists = groups.flatten()
+        written = lists.flatten()
+        found = _inspect(written)
+        is_valid = pc.equal(found.field("verdict"), "valid").fill_null(False)
+        kept = (found.field("trimmed") if trim else written).filter(is_valid)
+        shortened = pa.ListArray.from_arrays(_running_count(is_valid)[_offsets(lists)], kept)
+        return pa.ListArray.from_arrays(_offsets(groups), shortened)
 
     return F.arrow_udf(keep, "array<array<string>>")(address_lists)
 
 
-def _inspect(address: str) -> tuple[str, str, bytes | None]:
-    trimmed = address.rstrip()
-    digits = trimmed.encode().translate(_DIGIT_OF_BYTE)
+def _inspect(addresses: pa.Array) -> pa.Array:
+    """Decodes an address once, however often the batch repeats it."""
+    coded = addresses.dictionary_encode()
+    trimmed = [text.rstrip() for text in coded.dictionary.to_numpy(zero_copy_only=False)]
+    numbers = [text.encode().translate(_DIGIT_OF_BYTE) for text in trimmed]
+    checks = list(map(_check, numbers, _short_values(numbers)))
+    fields = {
+        "verdict": pa.array([verdict for verdict, _ in checks], pa.string()),
+        "trimmed": pa.array(trimmed, pa.string()),
+        "payload": pa.array([payload for _, payload in checks], pa.binary()),
+    }
+    return pa.StructArray.from_arrays(fields.values(), fields.keys()).take(coded.indices)
+
+
+def _check(digits: bytes, short_value: bytes) -> tuple[str, bytes | None]:
     if _NO_DIGIT in digits:
-        return "bad_symbol", trimmed, None
-    number = _number(digits)
-    size = len(digits) - len(digits.lstrip(b"\0")) + (number.bit_length() + 7) // 8
-    if size < CHECKSUM_BYTES:
-        return "too_short", trimmed, None
-    decoded = number.to_bytes(size, "big")
+        return "bad_symbol", None
+    value = short_value if len(digits) <= _SHORT else _long_value(digits).to_bytes(len(digits))
+    decoded = bytes(len(digits) - len(digits.lstrip(b"\0"))) + value.lstrip(b"\0")
+    if len(decoded) < CHECKSUM_BYTES:
+        return "too_short", None
     payload = decoded[:-CHECKSUM_BYTES]
     if sha256(sha256(payload).digest()).digest().startswith(decoded[-CHECKSUM_BYTES:]):
-        return "valid", trimmed, payload
-    return "bad_checksum", trimmed, None
-
-
-def _number(digits: bytes) -> int:
-    """The value of base-58 digits. Long texts are halved to avoid quadratic time."""
-    if len(digits) > _SHORT_NUMBER:
-        low = len(digits) // 2
-        return _number(digits[:-low]) * 58**low + _number(digits[-low:])
-    number = 0
-    for digit in digits:
-        number = number * 58 + digit
-    return number
-
-
-def _inspect_all(addresses: pa.Array) -> pa.Array:
-    fields = [("verdict", pa.string()), ("trimmed", pa.string()), ("payload", pa.binary())]
-    found = [None if text is None else _inspect(text) for text in addresses.to_pylist()]
-    return pa.array(found, pa.struct(fields))
-
-
-def _filter_lists(lists: pa.Array, trim: bool) -> pa.Array:
-    coded = lists.flatten().dictionary_encode()
-    spellings = []
-    for written in coded.dictionary.to_pylist():
-        verdict, trimmed, _ = _inspect(written)
-        spellings.append((trimmed if trim else written) if verdict == "valid" else None)
-    checked = pa.array(spellings, pa.string()).take(coded.indices)
-    kept_before = _running_count(checked.is_valid())
-    return pa.ListArray.from_arrays(kept_before[_offsets(lists)], checked.drop_null())
+        return "valid", payload
+    return "bad_checksum", None
+
+
+def _short_values(numbers: list[bytes]) -> list[bytes]:
+    """The big-endian values of short base-58 numbers, all in one exact matrix product."""
+    padded = b"".join(digits[:_SHORT].rjust(_SHORT, b"\0") for digits in numbers)
+    words = (np.frombuffer(padded, "uint8").reshape(-1, _SHORT) @ _PLACE_VALUES).astype("uint64")
+    for word in reversed(range(1, _WORDS)):
+        words[:, word - 1] += words[:, word] >> 32
+    return words.astype(">u4").view(f"V{4 * _WORDS}").ravel().tolist()
+
+
+def _long_value(digits: bytes) -> int:
+    """The value of any base-58 number. Halving it avoids quadratic time."""
+    if len(digits) <= _SHORT:
+        return int.from_bytes(_short_values([digits])[0])
+    low = len(digits) // 2
+    return _long_value(digits[:-low]) * 58**low + _long_value(digits[-low:])
 
 
 def _offsets(lists: pa.Array) -> np.ndarray:

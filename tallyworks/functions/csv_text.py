@@ -12,7 +12,6 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 # How a value of each type must be written.
 _SPELLINGS = {
-    "int": r"-?[0-9]++",
     "bigint": r"-?[0-9]++",
     "double": r"-?[0-9]++(?:\.[0-9]++)?",
     "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
@@ -32,7 +31,23 @@ def typed_field(field: Column, type_name: str) -> Column:
     """A field as a value of the type; null if it is empty or is no such value."""
     if type_name == "string":
         return F.when(field != "", field)
-    return F.when(field.rlike(rf"\A{_SPELLINGS[type_name]}\z"), field.try_cast(type_name))
+    return F.when(_is_spelled_as(field, type_name), field.try_cast(type_name))
+
+
+def narrowest_type(field: Column) -> Column:
+    """The first of 'int', 'bigint', 'double', 'timestamp' and 'string' that a filled field fits."""
+    whole = typed_field(field, "bigint")
+    return (
+        F.when(whole.between(-(2**31), 2**31 - 1), "int")
+        .when(whole.isNotNull(), "bigint")
+        .when(_is_spelled_as(field, "double"), "double")
+        .when(typed_field(field, "timestamp_ntz").isNotNull(), "timestamp")
+        .when(field != "", "string")
+    )
+
+
+def _is_spelled_as(field: Column, type_name: str) -> Column:
+    return field.rlike(rf"\A{_SPELLINGS[type_name]}\z")
 
 
 def _unquote(field: Column) -> Column:

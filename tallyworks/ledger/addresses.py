@@ -39,20 +39,21 @@ def directory(pages: DataFrame) -> DataFrame:
 
 
 def validity_by_block(pages: DataFrame) -> DataFrame:
-    """Per block and side, the addresses that pass the check and the records left with none."""
+    """Per block and side, the addresses that pass the check and the records left with none.
+
+    Replays are checked too and dropped afterwards, so that counts are shuffled, not addresses.
+    """
+
+    def sizes(kind: str) -> dict[str, Column]:
+        return {f"{side}_{kind}": F.array_size(f"{side}_addresses") for side in SIDES}
 
     def counts(side: str) -> Column:
-        return F.struct(
-            F.lit(side).alias("side"),
-            F.col(f"{side}_listed").alias("listed"),
-            F.array_size(f"{side}_addresses").alias("valid"),
-        )
+        listed, valid = F.col(f"{side}_listed"), F.col(f"{side}_valid")
+        return F.struct(F.lit(side).alias("side"), listed.alias("listed"), valid.alias("valid"))
 
-    records = first_copies(entries(pages)).withColumns(
-        {f"{side}_listed": F.array_size(f"{side}_addresses") for side in SIDES}
-    )
+    checked = with_valid_addresses(entries(pages).withColumns(sizes("listed")))
     return (
-        with_valid_addresses(records)
+        first_copies(checked.withColumns(sizes("valid")))
         .select("block_height", F.inline(F.array(*map(counts, SIDES))))
         .groupBy("block_height", "side")
         .agg(

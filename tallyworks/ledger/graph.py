@@ -36,10 +36,8 @@ def wallets(pages: DataFrame) -> DataFrame:
 
     A record ties its inputs to one of them, which connects them as well as all pairs would.
     """
-    ties = address_records(pages).select(
-        F.array_min("input_addresses").alias("a"), "input_addresses"
-    )
-    labels = connected_components(ties.select("a", F.explode("input_addresses").alias("b")).distinct())
+    inputs = address_records(pages).select(F.array_min("input_addresses").alias("a"), "*")
+    labels = connected_components(inputs.select("a", F.explode("input_addresses").alias("b")))
     clusters = labels.groupBy("component").agg(
         F.min("vertex").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

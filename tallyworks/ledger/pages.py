@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import array_total, whole_mean
 from tallyworks.ledger.records import SIDES
 from tallyworks.operators.ranking import top_per_group
-from tallyworks.sinks.catalog import publish
+from tallyworks.sinks.catalog import publish_all
 from tallyworks.sinks.scratch import checkpointed
 
 PAGE_KEY = ["block_height", "page"]
@@ -38,17 +38,16 @@ def with_verdict(pages: DataFrame) -> DataFrame:
         .when(F.isnull("page_total") | (F.col("page_total") < page), "bad_total")
         .otherwise("ok")
     )
-    return pages.withColumns(
-        {"n_txs": n_entries(), "min_height": F.array_min(heights), "max_height": F.array_max(heights)}
-    ).withColumn("verdict", verdict)
+    span = {"min_height": F.array_min(heights), "max_height": F.array_max(heights)}
+    return pages.withColumns({"n_txs": n_entries(), **span}).withColumn("verdict", verdict)
 
 
 def sift(pages: DataFrame, output: str) -> DataFrame:
     """Publish ``sound_pages`` and ``page_quarantine``, and return every page's verdict."""
     checked = with_verdict(pages)
     is_ok = F.col("verdict") == "ok"
-    sound = publish(checked.where(is_ok), "sound_pages", output)
-    faulty = publish(checked.where(~is_ok), "page_quarantine", output)
+    tables = {"sound_pages": checked.where(is_ok), "page_quarantine": checked.where(~is_ok)}
+    sound, faulty = publish_all(tables, output)
     return sound.union(faulty).select("fetch_id", "n_txs", "min_height", "max_height", "verdict")
 
 

@@ -7,7 +7,7 @@ from tallyworks.functions.json_text import STRICT, is_json_object, is_json_text_
 from tallyworks.functions.numbers import array_total
 from tallyworks.ledger.pages import of_first_entry
 from tallyworks.ledger.records import SIDES, listed_addresses
-from tallyworks.sinks.catalog import publish
+from tallyworks.sinks.catalog import publish_all
 from tallyworks.sinks.scratch import checkpointed
 from tallyworks.sources.schemas import page_entries
 
@@ -54,9 +54,11 @@ def sift(responses: DataFrame, output: str) -> DataFrame:
     """Publish ``feed_pages`` and ``feed_quarantine``, and return a summary of every reply."""
     is_ok = F.col("outcome") == "ok"
     parsed = checkpointed(parse(responses).withColumn("body", F.when(~is_ok, F.col("body"))))
-    pages = publish(parsed.where(is_ok).drop("body", "http_status"), "feed_pages", output)
-    unusable = parsed.where(~is_ok).select(*responses.columns, "outcome")
-    quarantined = publish(unusable, "feed_quarantine", output)
+    tables = {
+        "feed_pages": parsed.where(is_ok).drop("body", "http_status"),
+        "feed_quarantine": parsed.where(~is_ok).select(*responses.columns, "outcome"),
+    }
+    pages, quarantined = publish_all(tables, output)
     return pages.select(
         "response_id",
         "outcome",

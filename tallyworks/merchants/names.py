@@ -14,22 +14,22 @@ def merchant_key(name: Column) -> Column:
 
 def variants(transactions: DataFrame) -> DataFrame:
     """Group spellings by ``merchant_key``, with the most used one and the distinct ids of all."""
-    keyed = (
-        _named(transactions)
-        .select("merchant_name", "id")
-        .distinct()
-        .withColumn("merchant_key", merchant_key(F.col("merchant_name")))
-    )
-    spellings = (
-        _ids_per_name(transactions)
-        .groupBy(merchant_key(F.col("merchant_name")).alias("merchant_key"))
+    name = F.col("merchant_name")
+    key = merchant_key(name).alias("merchant_key")
+    # Only a name of nothing but white space has an empty key.
+    sightings = transactions.where(name.rlike(r"[^ \t-\r]")).select(name, "id").distinct()
+    spellings = sightings.groupBy(name).agg(F.count("*").alias("n_own")).select(key, "*")
+    ids = sightings.groupBy(key).agg(F.count_distinct("id").alias("n_ids"))
+    most_used = F.when(name.isNotNull(), F.struct(-F.col("n_own"), name))
+    return (
+        spellings.unionByName(ids, allowMissingColumns=True)
+        .groupBy("merchant_key")
         .agg(
-            F.min_by("merchant_name", F.struct(-F.col("n_ids"), "merchant_name")).alias("usual_name"),
-            F.count("*").alias("n_spellings"),
+            F.min_by(name, most_used).alias("usual_name"),
+            F.count(name).alias("n_spellings"),
+            F.max("n_ids").alias("n_ids"),
         )
     )
-    ids = keyed.groupBy("merchant_key").agg(F.count_distinct("id").alias("n_ids"))
-    return spellings.join(ids, "merchant_key").where(F.col("merchant_key") != "")
 
 
 def typo_matches(transactions: DataFrame, min_ratio: int = 5) -> DataFrame:
@@ -39,16 +39,10 @@ def typo_matches(transactions: DataFrame, min_ratio: int = 5) -> DataFrame:
     """
     if min_ratio <= 1:
         raise ValueError("min_ratio must be above 1, or names would match each other both ways")
+    named = transactions.where(F.col("merchant_name").isNotNull())
+    names = named.groupBy("merchant_name").agg(F.count_distinct("id").alias("n_ids"))
     return (
-        heaviest_neighbours(_ids_per_name(transactions), "merchant_name", "n_ids")
+        heaviest_neighbours(names, "merchant_name", "n_ids")
         .where(F.col("neighbour_weight") >= min_ratio * F.col("n_ids"))
         .withColumnsRenamed({"neighbour": "matched_name", "neighbour_weight": "matched_n_ids"})
     )
-
-
-def _named(transactions: DataFrame) -> DataFrame:
-    return transactions.where(F.col("merchant_name").isNotNull())
-
-
-def _ids_per_name(transactions: DataFrame) -> DataFrame:
-    return _named(transactions).groupBy("merchant_name").agg(F.count_distinct("id").alias("n_ids"))

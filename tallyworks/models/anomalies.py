@@ -25,15 +25,9 @@ def anomaly_scores(pages: DataFrame, refits: int = 2) -> DataFrame:
     not hide each other. ``main_trait`` adds most to the ``score``; ``is_alert`` marks the far out.
     A missing trait counts as typical. Minting transactions have no inputs and are not scored.
     """
-    records = checkpointed(
-        first_copies(
-            entries(pages).withColumns(
-                {f"n_{side}": F.array_size(side) for side in ("input_addresses", "output_addresses")}
-            )
-        )
-        .where(F.col("n_inputs") > 0)
-        .select(*RECORD_KEY, *TRAITS)
-    )
+    sizes = {f"n_{side}": F.array_size(side) for side in ("input_addresses", "output_addresses")}
+    records = first_copies(entries(pages).withColumns(sizes)).where(F.col("n_inputs") > 0)
+    records = checkpointed(records.select(*RECORD_KEY, *TRAITS))
     complete = records.dropna(subset=TRAITS)
     model = _fit(complete)
     for _ in range(refits):

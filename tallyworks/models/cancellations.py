@@ -30,21 +30,23 @@ def score_cancellations(
     ordered = cards.select(F.col("id").alias("card_id"), day_of("creation_date").alias("ordered"))
     early = _early_events(ordered, _daily_events(instances, shipping, transactions))
     features = _features()
+    labelled = _labelled(ordered, instances)
     examples = checkpointed(
-        _labelled(ordered, instances)
-        .join(early, "card_id", "left")
-        .select("card_id", "split", "label", *[value.alias(name) for name, value in features.items()])
+        labelled.join(early, "card_id", "left")
+        .withColumns(features)
+        .select(*labelled.columns, *features)
     )
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    return with_probability(assembled, prior_deviation=2.0).select("card_id", "split", "label", "score")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return with_probability(examples, assembler, prior_deviation=2.0).drop(*features)
 
 
 def _labelled(ordered: DataFrame, instances: DataFrame) -> DataFrame:
     age, ended = F.col("age"), days_between("ordered", "deactivation_date")
     split = F.when(age >= TRAIN_FROM_AGE, TRAIN).when(age >= HORIZON_DAYS, TEST).otherwise("new")
     label = F.when(age >= HORIZON_DAYS, F.coalesce(ended <= HORIZON_DAYS, F.lit(False)))
+    today = ordered.select(F.max("ordered")).scalar()
     return (
-        ordered.withColumn("age", days_between("ordered", ordered.select(F.max("ordered")).scalar()))
+        ordered.withColumn("age", days_between("ordered", today))
         .join(latest_instances(instances), "card_id", "left")
         .where((age >= OBSERVED_DAYS) & (ended.isNull() | (ended > OBSERVED_DAYS)))
         .select("card_id", split.alias("split"), label.alias("label"))

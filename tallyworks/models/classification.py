@@ -1,10 +1,12 @@
 """Logistic scoring, shared by the models of declines and cancellations."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.session import cached
 from tallyworks.sinks.scratch import new_folder
 
 TRAIN = "train"
@@ -13,28 +15,37 @@ TEST = "test"
 _MAX_ITERATIONS = 30
 
 
-def with_probability(examples: DataFrame, prior_deviation: float) -> DataFrame:
+def with_probability(
+    examples: DataFrame, encoder: FeatureHasher | VectorAssembler, prior_deviation: float
+) -> DataFrame:
     """Add ``score``, the probability of the boolean ``label``, learned from the train ``split``.
 
-    The coefficients of the vector ``features`` have a normal prior of the given deviation, so a
-    rare value moves a score little and the penalty fades as data grows. Without both outcomes to
-    learn from, every score is the smoothed share of true labels.
+    ``encoder`` turns columns of the examples into ``features``. Examples that agree in these are
+    counted rather than repeated, so a pass of the solver costs what their variety does.
+
+    Coefficients have a normal prior of the given deviation, so a rare value moves a score little
+    and the penalty fades as data grows. Without both outcomes to learn from, every score is the
+    smoothed share of true labels.
     """
     train = examples.where(F.col("split") == TRAIN)
-    n, n_true = train.select(F.count("*"), F.count_if("label")).first()
-    if n_true in (0, n):
-        return examples.withColumn("score", F.lit((n_true + 1) / (n + 2)))
-    learner = LogisticRegression(
-        labelCol="target",
-        regParam=1 / (n * prior_deviation**2),
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-        tol=1e-4,
-    )
-    fitted = learner.fit(train.select("features", F.col("label").cast("double").alias("target")))
+    counted = train.groupBy(*encoder.getInputCols(), "label").agg(F.count("*").alias("n"))
+    target = F.col("label").cast("double").alias("target")
+    with cached(encoder.transform(counted).select("features", target, "n")) as encoded:
+        sums = [F.zeroifnull(F.sum(F.col("n") * share)) for share in (1, F.col("target"))]
+        n, n_true = encoded.select(sums).first()
+        if n_true in (0, n):
+            return examples.withColumn("score", F.lit((n_true + 1) / (n + 2)))
+        learner = LogisticRegression(
+            labelCol="target",
+            weightCol="n",
+            regParam=1 / (n * prior_deviation**2),
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+            tol=1e-4,
+        )
+        fitted = learner.fit(encoded)
     # A freshly fitted model drags its session into every task; the stored one is just coefficients.
     path = new_folder(examples.sparkSession, "model")
     fitted.save(path)
-    model = LogisticRegressionModel.load(path)
-    score = vector_to_array(F.col("probability"))[1].alias("score")
-    return model.transform(examples).select(*examples.columns, score)
+    scored = LogisticRegressionModel.load(path).transform(encoder.transform(examples))
+    return scored.select(*examples.columns, vector_to_array(F.col("probability"))[1].alias("score"))

@@ -10,6 +10,9 @@ from tallyworks.payments.transactions import CHARGE_TERMS, DECLINED
 from tallyworks.rates.conversion import at_current_rates
 from tallyworks.sinks.scratch import checkpointed
 
+# How far one merchant, currency, hour or size is expected to move the log odds.
+PRIOR_DEVIATION = 0.4
+
 
 def score_declines(
     transactions: DataFrame, rates: DataFrame, test_days: int = 90, hash_slots: int = 2**15
@@ -35,8 +38,8 @@ def score_declines(
         *[trait.cast("string").alias(name) for name, trait in traits.items()],
     )
     hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=hash_slots)
-    hashed = hasher.transform(described.fillna("unknown", list(traits)))
-    return with_probability(hashed, prior_deviation=0.4).select("id", "split", "label", "score")
+    scored = with_probability(described.fillna("unknown", list(traits)), hasher, PRIOR_DEVIATION)
+    return scored.select("id", "split", "label", "score")
 
 
 def _first_attempts(transactions: DataFrame) -> DataFrame:

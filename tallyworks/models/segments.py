@@ -31,7 +31,9 @@ def habits(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def segment_cards(transactions: DataFrame, rates: DataFrame, k: int = 4, starts: int = 2) -> DataFrame:
+def segment_cards(
+    transactions: DataFrame, rates: DataFrame, k: int = 4, starts: int = 2
+) -> DataFrame:
     """Add to ``habits`` a ``segment`` from k-means on their standard scores.
 
     K-means can settle in a poor optimum, so the best of several ``starts`` is kept.

@@ -3,11 +3,23 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup
-from tallyworks.sinks.scratch import saved
+from tallyworks.sinks.scratch import saved, saved_with
+
+# The most edges that a task holds in memory to shorten the paths among them.
+EDGES_PER_CHUNK = 1_000_000
+
+# Sent along with each task, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,15 +27,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     An edge from a vertex to itself just names the vertex. In each pass every vertex merges into
     its neighbour with the least hash. That is expected to shrink the graph by a constant factor
-    whatever its shape, so even a long chain takes O(log n) passes.
+    whatever its shape, so even a long chain takes O(log n) passes. Before that, each task turns
+    the paths among its own edges into stars, which merge whole.
     """
     merges = []
-    edges = saved(edges.select("a", "b"))
     while True:
-        merges.append(saved(_choose_merges(edges, seed=len(merges))))
-        edges = saved(_contract(edges, merges[-1]))
-        if edges.isEmpty():
+        stars, found = saved_with(_stars(edges, seed=len(merges)), n=F.count("*"))
+        if merges and not found["n"]:
             break
+        merges.append(saved(_choose_merges(stars, seed=len(merges))))
+        edges = _contract(stars, merges[-1])
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = saved(
@@ -34,23 +47,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    def draw(vertex: str):
-        return F.xxhash64(vertex, F.lit(seed))
+def _draw(vertex: str, seed: int) -> Column:
+    return F.xxhash64(vertex, F.lit(seed))
 
-    lesser = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("vertex"), lesser.alias("offer"))
-        .groupBy("vertex")
-        .agg(F.min_by("offer", draw("offer")).alias("component"))
-    )
+
+def _stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Edges with the same components, each from a hub ``a`` with a hash no greater than ``b``'s."""
+    drawn = edges.select("a", "b", _draw("a", seed).alias("x"), _draw("b", seed).alias("y"))
+    return drawn.mapInArrow(_stars_of_task, edges.select("a", "b").schema)
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    renamed = lookup(edges, merges.toDF("a", "new_a"), ["a"], "inner")
-    renamed = lookup(renamed, merges.toDF("b", "new_b"), ["b"], "inner", sized_by=edges)
+def _choose_merges(stars: DataFrame, seed: int) -> DataFrame:
+    """A hub has an edge to itself, so every vertex occurs as ``b``: once per chunk at most."""
+    least_hub = F.min_by("a", _draw("a", seed))
+    return stars.groupBy(F.col("b").alias("vertex")).agg(least_hub.alias("component"))
+
+
+def _contract(stars: DataFrame, merges: DataFrame) -> DataFrame:
+    moved = stars.join(merges.toDF("b", "new_b"), "b").select("a", "new_b").distinct()
     return (
-        renamed.where(F.col("new_a") != F.col("new_b"))
-        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        .distinct()
+        lookup(moved, merges.toDF("a", "new_a"), ["a"], "inner", sized_by=stars)
+        .where(F.col("new_a") != F.col("new_b"))
+        .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
     )
+
+
+def _stars_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.num_rows
+        if size >= EDGES_PER_CHUNK:
+            yield _stars_of_chunk(pa.concat_batches(chunk))
+            chunk, size = [], 0
+    if size:
+        yield _stars_of_chunk(pa.concat_batches(chunk))
+
+
+def _stars_of_chunk(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    draws = np.empty(len(ends.dictionary), "int64")
+    draws[ends.indices] = np.concatenate([edges["x"], edges["y"]])
+    by_draw = np.argsort(draws)
+    a, b = np.split(np.argsort(by_draw)[ends.indices], 2)
+    hub = np.arange(len(draws))
+    while (hub[a] != hub[b]).any():
+        np.minimum.at(hub, np.maximum(hub[a], hub[b]), np.minimum(hub[a], hub[b]))
+        while (hub[hub] != hub).any():
+            hub = hub[hub]
+    vertices = ends.dictionary.take(by_draw)
+    return pa.record_batch({"a": vertices.take(hub), "b": vertices})

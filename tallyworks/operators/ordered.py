@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column
 from tallyworks.functions.numbers import add_known, floor_div
-from tallyworks.operators.skew import hot_groups
+from tallyworks.operators.skew import by_group_size, hot_groups
 from tallyworks.sinks.scratch import checkpointed
 
 ROWS_PER_STRETCH = 10_000
@@ -52,7 +52,7 @@ def with_preceding(
     """
     if not keys:
         return preceding_in_slices(rows, keys, order, columns)
-    return _by_group_size(
+    return by_group_size(
         rows,
         hot_groups(rows if sized_by is None else sized_by, keys),
         lambda ordinary: _preceding_in_window(ordinary, keys, order, columns),
@@ -97,7 +97,7 @@ def with_trailing_sums(
     Spark adds up a sliding frame afresh for every row, which is quadratic in a burst. Here each
     sum is what has entered the frame so far less what has left it. ``time`` is a non-null integer.
     """
-    return _by_group_size(
+    return by_group_size(
         rows.withColumn("_time", time),
         hot_groups(rows if sized_by is None else sized_by, keys),
         lambda ordinary: _trailing_in_window(ordinary, keys, span, columns),
@@ -122,12 +122,8 @@ def preceding_in_slices(
         *[running.aggregate(running.value).alias(name) for name, running in columns.items()]
     )
     earlier = _before(keys, ["_slice"])
-    carried = summaries.select(
-        "_slice",
-        F.struct(
-            *[running.aggregate(name).over(earlier).alias(name) for name, running in columns.items()]
-        ).alias("_carried"),
-    )
+    carry = [running.aggregate(name).over(earlier).alias(name) for name, running in columns.items()]
+    carried = summaries.select("_slice", F.struct(*carry).alias("_carried"))
     completed = {
         name: running.combine(F.col("_carried")[name], F.col(name))
         for name, running in columns.items()
@@ -141,17 +137,6 @@ def preceding_in_slices(
     )
 
 
-def _by_group_size(
-    rows: DataFrame,
-    hot: Column | None,
-    for_ordinary: Callable[[DataFrame], DataFrame],
-    for_hot: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    if hot is None:
-        return for_ordinary(rows)
-    return for_ordinary(rows.where(~hot)).unionByName(for_hot(rows.where(hot)))
-
-
 def _before(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

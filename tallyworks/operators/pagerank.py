@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.skew import every_salt, hot_groups, salt
-from tallyworks.sinks.scratch import saved
+from tallyworks.session import cached
+from tallyworks.sinks.scratch import saved, saved_with
 
 # Steps between looks at the speed of convergence; a multiple of the common cycle lengths.
 _STEPS_PER_SPELL = 6
@@ -23,20 +24,16 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     their score with all. Scores sum to 1, and each is within ``tolerance`` of its exact value.
     """
     links = saved(links.select("source", "target"))
-    vertices = saved(_degrees(links))
-    n = vertices.count()
-    if not n:
+    vertices, found = saved_with(_degrees(links), n=F.count("*"))
+    if not found["n"]:
         return vertices.select("vertex", "n_in", "n_out", F.lit(0.0).alias("score"))
     shares = saved(_numbered_shares(links, vertices, damping))
     hot = hot_groups(shares, ["id"])
     hot = F.lit(False) if hot is None else hot
     # Partitioned once and cached, so that a step shuffles scores but never the links.
     shares = shares.withColumn("salt", salt(shares, hot)).repartition("id", "salt")
-    shares = shares.sortWithinPartitions("id", "salt").persist()
-    try:
-        scores = _iterate(vertices.select("id"), n, shares, hot, damping, tolerance)
-    finally:
-        shares.unpersist()
+    with cached(shares.sortWithinPartitions("id", "salt")) as shares:
+        scores = _iterate(vertices.select("id"), found["n"], shares, hot, damping, tolerance)
     return vertices.join(scores, "id").select("vertex", "n_in", "n_out", "score")
 
 
@@ -78,14 +75,14 @@ def _iterate(
     scores = vertices.withColumns({"score": F.lit(1.0), "anchor": F.lit(1.0)})
     earlier_movement, extrapolated = float("inf"), False
     for step in count(1):
-        flows = saved(_flow(scores, shares, hot))
-        inflow, rise, fall = flows.select(
-            F.sum("inflow"),
-            F.max(F.col("inflow") - score * (1 + _NOISE)),
-            F.max(score * (1 - _NOISE) - F.col("inflow")),
-        ).first()
-        base = 1 - inflow / n
-        movement = max(rise + base, fall - base)
+        flows, found = saved_with(
+            _flow(scores, shares, hot),
+            inflow=F.sum("inflow"),
+            rise=F.max(F.col("inflow") - score * (1 + _NOISE)),
+            fall=F.max(score * (1 - _NOISE) - F.col("inflow")),
+        )
+        base = 1 - found["inflow"] / n
+        movement = max(found["rise"] + base, found["fall"] - base)
         scores = flows.select("id", (F.col("inflow") + base).alias("score"), "anchor")
         if movement <= 0.45 * tolerance * base:
             return scores.select("id", (score / n).alias("score"))

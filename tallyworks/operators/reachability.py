@@ -2,15 +2,18 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.skew import every_salt, hot_groups, salt
-from tallyworks.sinks.scratch import saved
+from tallyworks.session import cached
+from tallyworks.sinks.scratch import saved, saved_with
 
 # The arrivals of this many hops are folded into one table, so that plans stay short.
 _HOPS_PER_FOLD = 8
 
+_BEFORE_ALL_TIME = -(2**63)
+
 
 def reachable(transfers: DataFrame, sources: DataFrame) -> DataFrame:
     """Find every vertex that a chain of transfers in non-falling time leads to.
@@ -22,29 +25,33 @@ def reachable(transfers: DataFrame, sources: DataFrame) -> DataFrame:
     Each hop goes on only from vertices that were just reached earlier than ever before, and goes
     through the transfer, so senders and receivers are never paired.
     """
-    spark = transfers.sparkSession
     transfers = saved(transfers.withColumn("transfer", F.monotonically_increasing_id()))
     departures = transfers.select(
         F.explode("senders").alias("vertex"), F.col("time").alias("leaves"), "transfer"
     )
     hot = hot_groups(departures, ["vertex"])
     hot = F.lit(False) if hot is None else hot
-    departures = departures.withColumn("salt", salt(departures, hot))
+    # Partitioned once and cached, so that a hop shuffles what it reaches but never the graph.
+    departures = departures.withColumn("salt", salt(departures, hot)).repartition("vertex", "salt")
+    destinations = transfers.drop("senders").repartition("transfer")
+    with cached(departures), cached(destinations):
+        return _search(sources, departures, destinations, hot)
+
 
+def _search(
+    sources: DataFrame, departures: DataFrame, destinations: DataFrame, hot: Column
+) -> DataFrame:
     frontier = arrivals = saved(
-        sources.select("vertex", F.lit(0).alias("hops"), F.lit(-(2**63)).alias("time"))
+        sources.select("vertex", F.lit(0).alias("hops"), F.lit(_BEFORE_ALL_TIME).alias("time"))
     )
     for hops in count(1):
-        taken = (
-            departures.join(frontier.withColumn("salt", every_salt(spark, hot)), ["vertex", "salt"])
-            .where(F.col("leaves") >= F.col("time"))
-            .select("transfer")
-        )
-        offers = transfers.join(taken, "transfer", "left_semi").select(
-            F.explode("receivers").alias("vertex"), F.lit(hops).alias("hops"), "time"
+        starts = frontier.withColumn("salt", every_salt(sources.sparkSession, hot))
+        taken = departures.join(starts, ["vertex", "salt"]).where(F.col("leaves") >= F.col("time"))
+        offers = destinations.join(taken.select("transfer"), "transfer", "left_semi").select(
+            F.explode("receivers").alias("vertex"), "time"
         )
-        frontier = saved(_improved(arrivals, offers, hops))
-        if frontier.isEmpty():
+        frontier, found = saved_with(_improved(arrivals, offers, hops), n=F.count("*"))
+        if not found["n"]:
             return _best(arrivals).where(F.col("hops") > 0)
         arrivals = arrivals.unionByName(frontier)
         if hops % _HOPS_PER_FOLD == 0:

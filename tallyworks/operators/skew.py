@@ -1,6 +1,6 @@
 """Finding the groups that are too large for one task, and spreading them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,29 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return group.isin(hashes) if hashes else None
 
 
+def by_group_size(
+    rows: DataFrame,
+    hot: Column | None,
+    for_ordinary: Callable[[DataFrame], DataFrame],
+    for_hot: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Compute one result in two ways, for the ordinary groups and for those of ``hot_groups``."""
+    if hot is None:
+        return for_ordinary(rows)
+    return for_ordinary(rows.where(~hot)).unionByName(for_hot(rows.where(hot)))
+
+
+def in_one_shuffle(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply several ``steps`` that all group by ``keys`` or more, shuffling ordinary groups once.
+
+    Hot groups are left to a shuffle per step, where they are aggregated in every task first.
+    """
+    hot = hot_groups(rows, keys)
+    return by_group_size(rows, hot, lambda ordinary: steps(ordinary.repartition(*keys)), steps)
+
+
 def salt(rows: DataFrame, hot: Column) -> Column:
     """A number that spreads the hot rows over all tasks, and is 0 for the others.
 

@@ -60,12 +60,19 @@ def subscriptions(
 
     Charges are reduced to their distinct dates first, so the calendar bounds every window.
     """
+    if min_days < 2:
+        raise ValueError("min_days must be at least 2: a single charge is no subscription")
+    day = F.col("day")
     days = charges(transactions).select(*CHARGE_TERMS, day_of("tx_date").alias("day")).distinct()
-    in_order = Window.partitionBy(*CHARGE_TERMS).orderBy("day")
-    gap = F.datediff("day", F.lag("day").over(in_order))
+    in_order = Window.partitionBy(*CHARGE_TERMS).orderBy(day)
+    links = {
+        "follows": F.datediff(day, F.lag(day).over(in_order)).between(*gap_days),
+        "leads": F.datediff(F.lead(day).over(in_order), day).between(*gap_days),
+    }
     return (
-        days.withColumn("breaks", ~gap.between(*gap_days))
-        .withColumn("run", F.count_if("breaks").over(in_order))
+        days.withColumns(links)
+        .where(F.col("follows") | F.col("leads"))
+        .withColumn("run", F.count_if(~F.col("follows").eqNullSafe(True)).over(in_order))
         .groupBy(*CHARGE_TERMS, "run")
         .agg(
             F.min("day").alias("first_day"),

@@ -5,11 +5,41 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.times import seconds_between
 from tallyworks.operators.ranking import first_per_group
+from tallyworks.operators.skew import in_one_shuffle
 from tallyworks.payments.transactions import PENDING
 
 
 def id_conflicts(transactions: DataFrame) -> DataFrame:
     """The ids with several rows: how many versions they have, and in which columns these differ."""
+    return in_one_shuffle(transactions, ["id"], _versions).where(F.col("n_rows") > 1)
+
+
+def status_transitions(transactions: DataFrame) -> DataFrame:
+    """Count the moves from one status to the next, and how long they take."""
+    dated = transactions.select("id", "status", "tx_date").dropna()
+    return (
+        in_one_shuffle(dated, ["id"], _moves)
+        .groupBy("from_status", "to_status")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("seconds").alias("mean_seconds"),
+            F.max("seconds").alias("max_seconds"),
+        )
+    )
+
+
+def current_rows(transactions: DataFrame) -> DataFrame:
+    """The row that stands for each id: the newest, and at equal times one that is not pending.
+
+    The remaining columns settle ties, so the choice never depends on the order of arrival.
+    """
+    settled = ~F.col("status").eqNullSafe(PENDING)
+    ties = ["status", "transaction_amount", "merchant_name", "transaction_currency", "card_id"]
+    order = [F.desc("tx_date"), settled.desc(), *map(F.desc, ties)]
+    return first_per_group(transactions, ["id"], order)
+
+
+def _versions(transactions: DataFrame) -> DataFrame:
     described_by = [name for name in transactions.columns if name != "id"]
     differing = F.array(*[F.when(_varies(name), name) for name in described_by])
     return (
@@ -21,48 +51,23 @@ def id_conflicts(transactions: DataFrame) -> DataFrame:
             F.count("*").alias("n_versions"),
             F.array_compact(differing).alias("differing_columns"),
         )
-        .where(F.col("n_rows") > 1)
     )
 
 
-def status_transitions(transactions: DataFrame) -> DataFrame:
-    """Count the moves from one status to the next, and how long they take.
+def _moves(transactions: DataFrame) -> DataFrame:
+    """Each change of an id's status, with the ``seconds`` since it entered the one before.
 
     A transaction enters each status once, at the earliest time exported for it, which leaves an
     id no more rows than there are statuses. At equal times 'pending' comes first.
     """
-    steps = (
-        transactions.dropna(subset=["status", "tx_date"])
-        .groupBy("id", "status")
-        .agg(F.min("tx_date").alias("entered"))
-    )
+    steps = transactions.groupBy("id", "status").agg(F.min("tx_date").alias("entered"))
     in_order = Window.partitionBy("id").orderBy("entered", F.col("status") != PENDING, "status")
     wait = seconds_between(F.lag("entered").over(in_order), "entered")
-    moves = steps.select(
+    return steps.select(
         F.lag("status").over(in_order).alias("from_status"),
         F.col("status").alias("to_status"),
         wait.cast("double").alias("seconds"),
-    )
-    return (
-        moves.where(F.col("from_status").isNotNull())
-        .groupBy("from_status", "to_status")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("seconds").alias("mean_seconds"),
-            F.max("seconds").alias("max_seconds"),
-        )
-    )
-
-
-def current_rows(transactions: DataFrame) -> DataFrame:
-    """The row that stands for each id: the newest, and at equal times one that is not pending.
-
-    The remaining columns settle ties, so the choice never depends on the order of arrival.
-    """
-    settled = ~F.col("status").eqNullSafe(PENDING)
-    ties = ["status", "transaction_amount", "merchant_name", "transaction_currency", "card_id"]
-    order = [F.desc("tx_date"), settled.desc(), *map(F.desc, ties)]
-    return first_per_group(transactions, ["id"], order)
+    ).where(F.col("from_status").isNotNull())
 
 
 def _varies(name: str) -> Column:

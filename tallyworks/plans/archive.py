@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.exports.lines import FILE, QUARANTINE_SCHEMA, good_rows, malformed_lines, parse
 from tallyworks.functions.times import month_of
 from tallyworks.operators.joins import lacking_keys
-from tallyworks.sinks.scratch import checkpointed
+from tallyworks.sinks.scratch import checkpointed, saved
 from tallyworks.sinks.tables import BatchTable
 from tallyworks.sources.schemas import TRANSACTION
 
@@ -28,12 +28,11 @@ class TransactionArchive:
 
     def add(self, transactions: DataFrame, source: str = INITIAL) -> None:
         """Add the rows that are not stored yet, reading only the months that they fall in."""
-        month = F.col("tx_month")
-        dated = transactions.withColumn("tx_month", month_of("tx_date"))
-        # The calendar bounds this list.
-        months = [row[0] for row in dated.select(month).dropna().distinct().collect()]
-        stored = self.rows.read(month.isin(months) | month.isNull()).drop("source")
-        self.rows.write(lacking_keys(dated.distinct(), stored).withColumn("source", F.lit(source)))
+        new = transactions.withColumn("tx_month", month_of("tx_date")).distinct()
+        if self.rows.next_batch():
+            new = saved(new)
+            new = lacking_keys(new, self._stored_among(new))
+        self.rows.write(new.withColumn("source", F.lit(source)))
 
     def add_exports(self, lines: DataFrame) -> None:
         """Add the good lines of raw transaction exports, and quarantine the others once."""
@@ -49,3 +48,10 @@ class TransactionArchive:
             F.count_if(F.col("source") != INITIAL).alias("n_added"),
             F.count_distinct("id").alias("n_ids"),
         )
+
+    def _stored_among(self, new: DataFrame) -> DataFrame:
+        """The rows of ``new`` that are stored. If they are few, the archive is not shuffled."""
+        month = F.col("tx_month")
+        # The calendar bounds this list.
+        months = [row[0] for row in new.select(month).dropna().distinct().collect()]
+        return self.rows.read(month.isin(months) | month.isNull(), keys=new).drop("source")

@@ -1,6 +1,6 @@
 """The card batch: from a folder of CSV exports and a rate document to five stored reports."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from tallyworks.functions.times import days_between
 from tallyworks.merchants import counts
 from tallyworks.payments import spending
 from tallyworks.rates.replies import read_rate_document
-from tallyworks.sinks.catalog import publish, read_published
+from tallyworks.session import concurrently
+from tallyworks.sinks.catalog import publish, publish_all, read_published
 from tallyworks.sinks.tables import snapshot
 from tallyworks.sources.csv_exports import read_export_folder
 from tallyworks.sources.schemas import EXPORTS
@@ -36,21 +37,22 @@ def run(spark: SparkSession, exports: str, output: str, *, multiline: bool = Fal
     if missing := [f"{stem}.csv" for stem in EXPORTS if stem not in files]:
         raise FileNotFoundError(f"{exports} lacks {', '.join(missing)}")
     files["usd_rates"] = read_rate_document(spark, f"{exports}/{RATE_DOCUMENT}")
-    tables = {stem: snapshot(rows, f"{output}/inputs/{stem}") for stem, rows in files.items()}
+    loads = [partial(snapshot, rows, f"{output}/inputs/{stem}") for stem, rows in files.items()]
+    tables = dict(zip(files, concurrently(spark, *loads), strict=True))
 
     instances, transactions = tables["card_instance"], tables["transactions"]
-    milestones = lifecycle.milestones(
-        tables["card"], instances, tables["card_instance_shipping"], transactions
-    )
-    reports = {"card_lifecycle": publish(milestones, "card_lifecycle", output)}
-    others = {
-        "slow_cards": lifecycle.slow_starters(reports["card_lifecycle"]),
+    independent = {
+        "card_lifecycle": lifecycle.milestones(
+            tables["card"], instances, tables["card_instance_shipping"], transactions
+        ),
         "cancelled_cards": cancellation.cancelled(instances),
         "tx_by_merchant_status": counts.by_merchant_and_status(transactions),
         "top_spenders": spending.top_cards(transactions, tables["usd_rates"]),
     }
-    reports |= {name: publish(rows, name, output) for name, rows in others.items()}
-    return reduce(DataFrame.union, [_control_total(name, rows) for name, rows in reports.items()])
+    reports = dict(zip(independent, publish_all(independent, output), strict=True))
+    slow_cards = lifecycle.slow_starters(reports["card_lifecycle"])
+    reports["slow_cards"] = publish(slow_cards, "slow_cards", output)
+    return reduce(DataFrame.union, [_control_total(name, reports[name]) for name in REPORTS])
 
 
 def preview(spark: SparkSession, output: str, report: str, rows: int = 10) -> DataFrame:

@@ -1,12 +1,13 @@
 """Loading folders of CSV exports into typed tables, a whole file or nothing of it."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.exports.lines import FILE, good_rows, parse
 from tallyworks.operators.joins import lookup
+from tallyworks.session import concurrently
 from tallyworks.sinks.scratch import checkpointed
 from tallyworks.sinks.tables import BatchTable
 from tallyworks.sources.schemas import EXPORTS
@@ -18,7 +19,8 @@ def load(lines: DataFrame, output: str) -> DataFrame:
     One malformed line refuses its file, which may then be sent again. Each table records which
     folders its rows came from, so a second load, also after a stop, adds nothing.
     """
-    return reduce(DataFrame.union, [_load_table(lines, stem, output) for stem in EXPORTS])
+    loads = [partial(_load_table, lines, stem, output) for stem in EXPORTS]
+    return reduce(DataFrame.union, concurrently(lines.sparkSession, *loads))
 
 
 def loaded_table(spark: SparkSession, output: str, stem: str) -> BatchTable:

@@ -69,10 +69,10 @@ class CancelledCards:
         )
         self.report.write(changes.select("card_id", "new.*", F.isnull("new").alias("deleted")))
         self.instances.apply(updates)
-        kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+        kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed")
         return changes.select(
             "card_id",
-            kind.alias("change_kind"),
+            kind.otherwise("changed").alias("change_kind"),
             *[
                 F.col(f"{side}.{name}").alias(f"{side}_{name}")
                 for name in ("deactivation_date", "n_days_active")

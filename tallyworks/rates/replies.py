@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.json_text import STRICT, is_json_object, json_number
 from tallyworks.operators.ranking import first_per_group
-from tallyworks.sinks.catalog import publish
+from tallyworks.sinks.catalog import publish_all
 
 BASE_CURRENCY = "USD"
 
@@ -68,8 +68,11 @@ def rate_history(responses: DataFrame) -> DataFrame:
 def load_history(responses: DataFrame, output: str) -> DataFrame:
     """Publish and return ``daily_rates``; unusable replies go to ``rate_quarantine``."""
     unusable = parse(responses).where(F.col("problem").isNotNull())
-    publish(unusable.select(*responses.columns, "problem"), "rate_quarantine", output)
-    return publish(rate_history(responses), "daily_rates", output)
+    tables = {
+        "daily_rates": rate_history(responses),
+        "rate_quarantine": unusable.select(*responses.columns, "problem"),
+    }
+    return publish_all(tables, output)[0]
 
 
 def read_rate_document(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Publishing a result as a named table."""
+"""Publishing results as named tables."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.session import concurrently
 from tallyworks.sinks.scratch import new_folder
 from tallyworks.sinks.tables import BatchTable, current_folders
 
@@ -23,6 +26,13 @@ def publish(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     return stored
 
 
+def publish_all(tables: dict[str, DataFrame], folder: str) -> list[DataFrame]:
+    """Publish several tables side by side, and return them as stored, in the order given."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(publish, rows, name, folder) for name, rows in tables.items()]
+    return concurrently(spark, *writes)
+
+
 def read_published(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """The newest complete result published below ``folder``, read without a catalog."""
     folders = current_folders(spark, f"{folder}/{name}")

@@ -3,7 +3,7 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,3 +46,10 @@ def saved(rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def saved_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like ``saved``, and also return aggregates over all rows, gathered while writing."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return saved(rows.observe(observation, *named)), observation.get

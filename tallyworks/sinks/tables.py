@@ -27,12 +27,12 @@ FOLDERS_PER_COMPACTION = 16
 _FOLDER_NAME = re.compile(r"batches=(\d+)_(\d+)_[0-9a-f]+")
 
 
-class _Commit(NamedTuple):
-    """A finished folder and the batches, both ends included, that it stands for."""
+class _Part(NamedTuple):
+    """A folder of a table and the batches, both ends included, that it stands for."""
 
     first: int
     last: int
-    path: str
+    name: str
 
 
 class BatchTable:
@@ -59,25 +59,27 @@ class BatchTable:
         self._partition_by = list(partition_by)
         self._folder = Folder(spark, path)
 
+    def next_batch(self) -> int:
+        """The lowest batch number above all that are stored."""
+        return _number_after(_current(self._folder))
+
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store a batch unless it is stored already, and return its stored rows.
 
         Batch numbers must rise. Without one, the rows become the next batch.
         """
-        commits = _commits(self._folder)
+        current = _current(self._folder)
         if batch_id is None:
-            batch_id = _next_batch(commits)
-        stored = next((c for c in commits if c.first == c.last == batch_id), None)
-        if stored is None:
-            if batch_id < _next_batch(commits):
-                raise ValueError(f"batch {batch_id} is older than the newest of {self.path}")
-            stored = self._commit(rows, batch_id, batch_id)
-            self._compact([*_current(commits), stored])
+            batch_id = _number_after(current)
+        elif batch_id < _number_after(current):
+            return self._scan([self._stored_batch(batch_id)])
+        stored = self._write_part(rows, batch_id, batch_id)
+        self._compact([*current, stored])
         return self._scan([stored])
 
     def replace(self, rows: DataFrame) -> str:
         """Make ``rows`` the table's whole content in one step, and return their folder."""
-        return self._commit(rows, 0, _next_batch(_commits(self._folder))).path
+        return f"{self.path}/{self._write_part(rows, 0, self.next_batch()).name}"
 
     def read(self, where: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the result.
@@ -85,49 +87,48 @@ class BatchTable:
         ``where`` and ``keys`` narrow it before rows are merged, which spares shuffling the rest.
         On a keyed table they may only use columns that are the same in all rows of a key.
         """
-        rows = self._scan(_current(_commits(self._folder)))
+        rows = self._scan(_current(self._folder))
         if where is not None:
             rows = rows.where(where)
         if keys is not None:
             rows = having_keys(rows, keys)
         return self._merge(rows).select(self.schema.names)
 
-    def superseded(self) -> list[str]:
-        """Folders that no new read opens, for a retention job to remove."""
-        commits = _commits(self._folder)
-        needed = set(_current(commits))
-        newest = _next_batch(commits) - 1
-        return [c.path for c in commits if c not in needed and c.last < newest]
+    def _stored_batch(self, batch_id: int) -> _Part:
+        for part in _parts(self._folder):
+            if part.first == part.last == batch_id and _is_finished(self._folder, part):
+                return part
+        raise ValueError(f"batch {batch_id} is older than the newest of {self.path}")
 
-    def _commit(self, rows: DataFrame, first: int, last: int) -> _Commit:
-        path = f"{self.path}/batches={first}_{last}_{uuid4().hex}"
+    def _write_part(self, rows: DataFrame, first: int, last: int) -> _Part:
+        part = _Part(first, last, f"batches={first}_{last}_{uuid4().hex}")
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         if self._partition_by:
             typed = typed.hint("rebalance", *self._partition_by)
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path, partitionBy=self._partition_by or None)
-        return _Commit(first, last, path)
+        writer.parquet(f"{self.path}/{part.name}", partitionBy=self._partition_by or None)
+        return part
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*[commit.path for commit in commits]).select(self.schema.names)
+        rows = reader.parquet(*[f"{self.path}/{part.name}" for part in parts])
+        return rows.select(self.schema.names)
 
-    def _compact(self, current: list[_Commit]) -> None:
+    def _compact(self, current: list[_Part]) -> None:
         while len(current) >= FOLDERS_PER_COMPACTION:
             older, newest = current[:-FOLDERS_PER_COMPACTION], current[-FOLDERS_PER_COMPACTION:]
-            if len({commit.last - commit.first for commit in newest}) > 1:
+            if len({part.last - part.first for part in newest}) > 1:
                 return
             merged = self._merge(self._scan(newest))
-            current = [*older, self._commit(merged, newest[0].first, newest[-1].last)]
+            current = [*older, self._write_part(merged, newest[0].first, newest[-1].last)]
 
 
 class ChangeTable:
     """A keyed table that takes inserts, updates and deletes; a key's newest change stands."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._folder = Folder(spark, path)
         self._changes = BatchTable(
             spark,
             path,
@@ -135,10 +136,14 @@ class ChangeTable:
             merge=lambda changes: first_per_group(changes, keys, [F.desc("batch_id")]),
         )
 
+    def next_batch(self) -> int:
+        """The lowest batch number above all that are stored."""
+        return self._changes.next_batch()
+
     def write(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Apply one row per key. A true value in the optional column ``deleted`` removes it."""
         if batch_id is None:
-            batch_id = _next_batch(_commits(self._folder))
+            batch_id = self.next_batch()
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
         self._changes.write(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
@@ -147,10 +152,6 @@ class ChangeTable:
         """The current rows, narrowed as in ``BatchTable.read``."""
         return self._changes.read(where, keys).where(~F.col("deleted")).drop("deleted", "batch_id")
 
-    def superseded(self) -> list[str]:
-        """Folders that no new read opens, for a retention job to remove."""
-        return self._changes.superseded()
-
 
 def snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path``, and return them as stored."""
@@ -161,26 +162,36 @@ def snapshot(rows: DataFrame, path: str) -> DataFrame:
 
 def current_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders that make up the table at ``path`` now, oldest first."""
-    return [commit.path for commit in _current(_commits(Folder(spark, path)))]
+    return [f"{path}/{part.name}" for part in _current(Folder(spark, path))]
 
 
-def _commits(folder: Folder) -> list[_Commit]:
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that no new read or write opens, for a retention job to remove."""
+    folder = Folder(spark, path)
+    current = _current(folder)
+    newest = _number_after(current) - 1
+    return [f"{path}/{p.name}" for p in _parts(folder) if p not in current and p.last < newest]
+
+
+def _parts(folder: Folder) -> list[_Part]:
+    """All folders, finished or not: oldest first, and of those that start alike the widest."""
     names = filter(None, map(_FOLDER_NAME.fullmatch, folder.names()))
-    return [
-        _Commit(int(name[1]), int(name[2]), f"{folder.path}/{name[0]}")
-        for name in names
-        if folder.holds(f"{name[0]}/_SUCCESS")
-    ]
+    parts = [_Part(int(name[1]), int(name[2]), name[0]) for name in names]
+    return sorted(parts, key=lambda part: (part.first, -part.last))
 
 
-def _current(commits: list[_Commit]) -> list[_Commit]:
-    """The commits that no wider one covers, oldest first."""
+def _current(folder: Folder) -> list[_Part]:
+    """The finished folders that no wider one covers, oldest first."""
     current = []
-    for commit in sorted(commits, key=lambda c: (c.first, -c.last, c.path)):
-        if not current or commit.first > current[-1].last:
-            current.append(commit)
+    for part in _parts(folder):
+        if part.first >= _number_after(current) and _is_finished(folder, part):
+            current.append(part)
     return current
 
 
-def _next_batch(commits: list[_Commit]) -> int:
-    return max((commit.last for commit in commits), default=-1) + 1
+def _is_finished(folder: Folder, part: _Part) -> bool:
+    return folder.holds(f"{part.name}/_SUCCESS")
+
+
+def _number_after(current: list[_Part]) -> int:
+    return current[-1].last + 1 if current else 0

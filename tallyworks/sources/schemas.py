@@ -44,6 +44,12 @@ TABLES = {
     """,
 }
 
+# The feed pages without their address lists, which are nearly all of their bytes.
+PAGE_NUMBERS = """
+    fetch_id bigint, fetched_at timestamp_ntz, page int,
+    txs array<struct<fee: bigint, block_time: bigint, block_height: bigint, outputs_value: bigint>>
+"""
+
 CARD_TABLES = ("card", "card_instance", "card_instance_shipping", "card_transactions")
 
 # The card issuer's CSV exports, by file stem.

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.sources.schemas import TABLES
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None
+) -> DataFrame:
+    """Read the file or folder ``<data_dir>/<name>.parquet``, or just the columns in ``schema``."""
+    return spark.read.schema(schema or TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -16,10 +18,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, name: str, max_files: int | None = None
+    spark: SparkSession, folder: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land anywhere below ``<inbox>/<name>``, oldest first."""
-    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
+    """Stream the Parquet files that land anywhere below ``folder``, oldest first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{inbox}/{name}")
+    return reader.parquet(folder)

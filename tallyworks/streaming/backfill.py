@@ -1,11 +1,13 @@
 """Feeding stored history through a streaming job, in the order in which it arrived."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.files import Folder
 from tallyworks.operators.batching import with_batch_number
+from tallyworks.session import concurrently, overridden
 from tallyworks.sinks.scratch import new_folder
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.job import StreamJob
@@ -23,6 +25,9 @@ ARRIVAL_ORDER = {
     "feed_responses": "response_id",
 }
 
+# A batch is written by only some of the tasks. Small row groups let all of them read it.
+_ROW_GROUP_BYTES = 2 * 2**20
+
 
 def backfill(job: StreamJob, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Run ``job`` over its input tables in ``data_dir`` and return its result.
@@ -35,17 +40,25 @@ def backfill(job: StreamJob, data_dir: str, batches: int = DEFAULT_BATCHES) -> D
 
 
 def deliveries(
-    spark: SparkSession, data_dir: str, names: Sequence[str], batches: int = DEFAULT_BATCHES
+    spark: SparkSession, data_dir: str, inputs: Mapping[str, str], batches: int = DEFAULT_BATCHES
 ) -> Iterator[str]:
-    """Land the named tables in a new inbox one batch at a time, yielding the inbox after each."""
-    folder = new_folder(spark, "backfill")
-    for name in names:
-        numbered = with_batch_number(read_table(spark, data_dir, name), ARRIVAL_ORDER[name], batches)
-        numbered.write.partitionBy("batch").parquet(f"{folder}/waiting/{name}")
-        Folder(spark, f"{folder}/inbox/{name}").create()
+    """Land tables in a new inbox one batch at a time, yielding the inbox after each.
+
+    ``inputs`` names the tables, each with the schema of the columns to land.
+    """
+    folder = Folder(spark, new_folder(spark, "backfill"))
+
+    def cut(name: str) -> None:
+        rows = read_table(spark, data_dir, name, inputs[name])
+        writer = with_batch_number(rows, ARRIVAL_ORDER[name], batches).write.partitionBy("batch")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder.path}/cut/{name}")
+        Folder(spark, f"{folder.path}/inbox/{name}").create()
+
+    # With a writer open for each batch, a task need not sort its rows first.
+    with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}):
+        concurrently(spark, *[partial(cut, name) for name in inputs])
     for batch in range(batches):
-        for name in names:
-            waiting = f"waiting/{name}/batch={batch}"
-            if Folder(spark, folder).holds(waiting):
-                Folder(spark, f"{folder}/{waiting}").move_to(f"{folder}/inbox/{name}/{batch}")
-        yield f"{folder}/inbox"
+        for name in inputs:
+            if folder.holds(waiting := f"cut/{name}/batch={batch}"):
+                folder.move(waiting, f"inbox/{name}/{batch}")
+        yield f"{folder.path}/inbox"

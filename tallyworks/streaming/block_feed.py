@@ -7,6 +7,7 @@ from tallyworks.functions.numbers import whole_mean
 from tallyworks.ledger import replies
 from tallyworks.ledger.pages import with_verdict
 from tallyworks.ledger.records import RECORD_SCHEMA, clean_records
+from tallyworks.session import concurrently
 from tallyworks.sources.schemas import TABLES
 from tallyworks.streaming.job import StreamJob
 from tallyworks.streaming.memory import ranges_of
@@ -20,7 +21,8 @@ class BlockFeed(StreamJob):
     reply goes to ``quarantine`` with its reason and marks nothing as seen.
     """
 
-    inputs = ("feed_responses",)
+    inputs = {"feed_responses": TABLES["feed_responses"]}
+    rereads_batch = True
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -41,24 +43,30 @@ class BlockFeed(StreamJob):
             with_verdict(replies.parse(responses))
             .withColumn("reason", reason)
             .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+            .select(*responses.columns, "reason", "page", "txs", "n_txs", "min_height")
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.write(batch.where(F.col("reason").isNotNull()), batch_id)
-        sound = batch.where(F.isnull("reason"))
-        openers = self._open_new_blocks(sound, batch_id).select("response_id", "block_height")
-        handed_on = sound.join(openers, "response_id", "left").where(
-            (F.col("page") != 1) | F.col("block_height").isNotNull()
+        concurrently(
+            self.spark,
+            lambda: self.quarantine.write(batch.where(F.col("reason").isNotNull()), batch_id),
+            lambda: self._hand_on(batch.where(F.isnull("reason")), batch_id),
         )
-        stored = self.records.write(clean_records(handed_on, "response_id"), batch_id)
-        n_sent, n_stored = handed_on.select(F.sum("n_txs")).first()[0] or 0, stored.count()
-        if n_sent != n_stored:
-            raise RuntimeError(f"batch {batch_id}: sent {n_sent} records but stored {n_stored}")
-        self.page_stats.write(_page_stats(stored), batch_id)
 
     def result(self) -> DataFrame:
         return self.page_stats.read()
 
+    def _hand_on(self, sound: DataFrame, batch_id: int) -> None:
+        openers = self._open_new_blocks(sound, batch_id).select("response_id", "block_height")
+        sent = sound.join(openers, "response_id", "left").where(
+            (F.col("page") != 1) | F.col("block_height").isNotNull()
+        )
+        stored = self.records.write(clean_records(sent, "response_id"), batch_id)
+        counts = sent.select(F.col("n_txs").alias("n")).union(stored.select(F.lit(-1)))
+        if n_lost := counts.select(F.sum("n")).first()[0]:
+            raise RuntimeError(f"batch {batch_id}: {n_lost} more records were sent than stored")
+        self.page_stats.write(_page_stats(stored), batch_id)
+
     def _open_new_blocks(self, sound: DataFrame, batch_id: int) -> DataFrame:
         """Record and return the reply that first shows each block not seen before."""
         sightings = sound.select(F.col("min_height").alias("block_height"), "response_id")

@@ -1,12 +1,13 @@
 """What all streaming jobs share: starting, checkpointing and storing each batch once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.session import overridden
-from tallyworks.sinks.tables import BatchTable, Merge
+from tallyworks.session import cached, overridden
+from tallyworks.sinks.tables import BatchTable, ChangeTable, Merge
 from tallyworks.sources.tables import read_inbox
 
 # Repeats may come at any time, so state never expires. It must live on disk, not on the heap.
@@ -24,13 +25,18 @@ class StreamJob(ABC):
 
     Progress is checkpointed beside the tables. After a stop, Spark offers the unfinished batch
     again under the same number; each table that has it skips it, and the others catch up.
+
+    A job names its ``inputs``, each with the schema of the columns it needs, and sets
+    ``rereads_batch`` if ``store`` passes over a batch more than once.
     """
 
-    inputs: tuple[str, ...]
+    inputs: Mapping[str, str]
+    rereads_batch = False
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
+        self._tables: list[BatchTable | ChangeTable] = []
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -59,7 +65,10 @@ class StreamJob(ABC):
 
     def run(self, inbox: str, *, every: str | None = None, max_files: int | None = None) -> None:
         """Process the files below ``<inbox>/<input>`` that are new since the last run."""
-        streams = [read_inbox(self.spark, inbox, name, max_files) for name in self.inputs]
+        streams = [
+            read_inbox(self.spark, f"{inbox}/{name}", schema, max_files)
+            for name, schema in self.inputs.items()
+        ]
         query = self.start(*streams, every=every)
         try:
             query.awaitTermination()
@@ -67,8 +76,16 @@ class StreamJob(ABC):
             query.stop()
 
     def table(self, name: str, schema: str, merge: Merge | None = None) -> BatchTable:
-        """A table of this job."""
-        return BatchTable(self.spark, f"{self.output}/{name}", schema, merge=merge)
+        """Declare a table that the job appends to or merges into."""
+        table = BatchTable(self.spark, f"{self.output}/{name}", schema, merge=merge)
+        self._tables.append(table)
+        return table
+
+    def change_table(self, name: str, schema: str, keys: Sequence[str]) -> ChangeTable:
+        """Declare a table in which the job replaces and deletes rows."""
+        table = ChangeTable(self.spark, f"{self.output}/{name}", schema, keys)
+        self._tables.append(table)
+        return table
 
     def _missing_settings(self) -> dict[str, str]:
         """Defaults for what the session leaves unset. A checkpoint keeps those it began with."""
@@ -77,12 +94,13 @@ class StreamJob(ABC):
         return {key: defaults[key] for key in defaults if self.spark.conf.get(key, None) is None}
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        if any(table.next_batch() > batch_id for table in self._tables):
+            # Writes will be skipped, but state is only committed by reading the whole batch.
+            batch.write.format("noop").mode("append").save()
         # Stateful streams switch adaptive execution off, but a batch is an ordinary table.
         with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            batch.persist()
-            try:
-                # State is only committed by reading every partition, even if all writes are skipped.
-                batch.write.format("noop").mode("append").save()
+            if self.rereads_batch:
+                with cached(batch):
+                    self.store(batch, batch_id)
+            else:
                 self.store(batch, batch_id)
-            finally:
-                batch.unpersist()

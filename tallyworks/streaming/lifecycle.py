@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.cards.lifecycle import MILESTONES
 from tallyworks.cards.shipping import SHIPPED
+from tallyworks.session import concurrently
 from tallyworks.sinks.scratch import checkpointed
-from tallyworks.sinks.tables import ChangeTable
-from tallyworks.sources.schemas import CARD_TABLES
+from tallyworks.sources.schemas import CARD, CARD_INSTANCE, CARD_INSTANCE_SHIPPING
 from tallyworks.streaming.job import StreamJob
 
 _CARD_FACTS = ["is_known", "ordered_date", "first_instance", "activation_date", "first_used_date"]
@@ -23,7 +23,12 @@ class CardLifecycle(StreamJob):
     order, even before their card or plastic is known. A batch rewrites the cards it touches.
     """
 
-    inputs = CARD_TABLES
+    inputs = {
+        "card": CARD,
+        "card_instance": CARD_INSTANCE,
+        "card_instance_shipping": CARD_INSTANCE_SHIPPING,
+        "card_transactions": "card_id bigint, tx_date timestamp_ntz",
+    }
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -40,33 +45,34 @@ class CardLifecycle(StreamJob):
             _fold_instances,
         )
         schema = ", ".join(["card_id bigint", *[f"{name} timestamp_ntz" for name in MILESTONES]])
-        self.lifecycle = ChangeTable(spark, f"{output}/lifecycle", schema, keys=["card_id"])
+        self.lifecycle = self.change_table("lifecycle", schema, keys=["card_id"])
 
     def prepare(
         self, cards: DataFrame, instances: DataFrame, shipping: DataFrame, transactions: DataFrame
     ) -> DataFrame:
-        facts = [
+        events = [
             cards.select(
                 F.col("id").alias("card_id"),
                 F.lit(True).alias("is_known"),
                 F.col("creation_date").alias("ordered_date"),
             ),
             instances.select(
-                "card_id",
-                F.col("id").alias("card_instance_id"),
-                F.struct("creation_date", "id").alias("first_instance"),
-                "activation_date",
+                "card_id", F.col("id").alias("card_instance_id"), "creation_date", "activation_date"
             ),
             shipping.where(F.col("status") == SHIPPED).select(
                 "card_instance_id", F.col("creation_date").alias("issued_date")
             ),
             transactions.select("card_id", F.col("tx_date").alias("first_used_date")),
         ]
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), events)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        cards = self.card_facts.write(_fold_cards(batch), batch_id)
-        plastics = self.instance_facts.write(_fold_instances(batch), batch_id)
+        facts = checkpointed(_facts(batch))
+        cards, plastics = concurrently(
+            self.spark,
+            lambda: self.card_facts.write(_fold_cards(facts), batch_id),
+            lambda: self.instance_facts.write(_fold_instances(facts), batch_id),
+        )
         owners = self.instance_facts.read(keys=plastics.select("card_instance_id"))
         touched = cards.select("card_id").union(owners.select("card_id")).distinct()
         current = checkpointed(
@@ -75,12 +81,22 @@ class CardLifecycle(StreamJob):
             .withColumn("card_instance_id", F.col("first_instance.id"))
         )
         issues = self.instance_facts.read(keys=current.select("card_instance_id").dropna())
-        self.lifecycle.write(current.join(issues, ["card_id", "card_instance_id"], "left"), batch_id)
+        rows = current.join(issues, ["card_id", "card_instance_id"], "left")
+        self.lifecycle.write(rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.lifecycle.read()
 
 
+def _facts(events: DataFrame) -> DataFrame:
+    """A batch reduced in one pass to at most a row per card and two per plastic."""
+    keys = ["card_id", "card_instance_id"]
+    earliest = [F.min(name).alias(name) for name in events.columns if name not in keys]
+    id = F.col("card_instance_id")
+    first_instance = F.when(id.isNotNull(), F.struct("creation_date", id.alias("id")))
+    return events.groupBy(*keys).agg(*earliest).withColumn("first_instance", first_instance)
+
+
 def _fold_cards(facts: DataFrame) -> DataFrame:
     return _least_by(facts, "card_id", _CARD_FACTS)
 

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Column | None = None) -> DataFrame:
+def first_arrivals(
+    stream: DataFrame, keys: Sequence[str], order: Column | None = None
+) -> DataFrame:
     """Emit each key once, in the batch that first has it. For streams in update mode.
 
     Columns other than ``keys`` come from the key's least row in ``order``. Unlike

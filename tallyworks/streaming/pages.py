@@ -7,7 +7,8 @@ from tallyworks.functions.times import seconds_between
 from tallyworks.ledger.handoff import confirmations, sent_pages
 from tallyworks.ledger.pages import PAGE_KEY, fee_stats, of_first_entry, placed
 from tallyworks.operators.ordered import greatest, with_preceding
-from tallyworks.sources.schemas import TABLES
+from tallyworks.session import concurrently
+from tallyworks.sources.schemas import PAGE_NUMBERS, TABLES
 from tallyworks.streaming.job import StreamJob
 from tallyworks.streaming.memory import first_arrivals, ranges_of
 
@@ -17,7 +18,7 @@ _FEE_STATS = "n bigint, total_fees bigint, avg_fee bigint"
 class PageFees(StreamJob):
     """Append the count and mean fee of every page received to ``page_fees``, replays too."""
 
-    inputs = ("block_pages",)
+    inputs = {"block_pages": PAGE_NUMBERS}
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -37,7 +38,7 @@ class PageFees(StreamJob):
 class LatestPageFees(StreamJob):
     """Keep the fee statistics of each page's newest fetch, in whatever order fetches arrive."""
 
-    inputs = ("block_pages",)
+    inputs = {"block_pages": PAGE_NUMBERS}
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -62,7 +63,8 @@ class LatePages(StreamJob):
     of its own batch included, and is a replay if one of them had its block and number.
     """
 
-    inputs = ("block_pages",)
+    inputs = {"block_pages": PAGE_NUMBERS}
+    rereads_batch = True
 
     def __init__(self, spark: SparkSession, output: str, max_lag_seconds: int = 3600):
         super().__init__(spark, output)
@@ -81,8 +83,12 @@ class LatePages(StreamJob):
         return placed(pages).select("fetch_id", *PAGE_KEY, block_time).dropna()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.first_fetches.write(_first_fetch(batch), batch_id)
-        firsts = self.first_fetches.read(ranges_of(batch, "block_height"))
+        heights, _ = concurrently(
+            self.spark,
+            lambda: ranges_of(batch, "block_height"),
+            lambda: self.first_fetches.write(_first_fetch(batch), batch_id),
+        )
+        firsts = self.first_fetches.read(heights)
         newest = F.greatest("newest_in_batch", self.clock.read().scalar())
         late = (
             with_preceding(batch, [], ["fetch_id"], {"newest_in_batch": greatest("block_time")})
@@ -107,10 +113,15 @@ class AckTimeouts(StreamJob):
     themselves. One that is later still corrects ``pages``, but cannot take back an alert.
     """
 
-    inputs = ("block_pages", "page_acks")
+    inputs = {"block_pages": PAGE_NUMBERS, "page_acks": TABLES["page_acks"]}
+    rereads_batch = True
 
     def __init__(
-        self, spark: SparkSession, output: str, timeout_seconds: int = 60, disorder_seconds: int = 600
+        self,
+        spark: SparkSession,
+        output: str,
+        timeout_seconds: int = 60,
+        disorder_seconds: int = 600,
     ):
         super().__init__(spark, output)
         self.timeout_seconds = timeout_seconds
@@ -127,11 +138,15 @@ class AckTimeouts(StreamJob):
         return sent_pages(pages).unionByName(acks, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_ack, touched = F.col("n_sent").isNull(), ranges_of(batch, "fetch_id")
-        new_acks = self.acks.write(batch.where(is_ack), batch_id)
-        page = ["fetch_id", "fetched_at", "n_sent"]
-        sent = self.pages.read(touched).select(page).union(batch.where(~is_ack).select(page))
-        matched = confirmations(sent.distinct(), self.acks.read(touched), self.timeout_seconds)
+        is_ack, page = F.col("n_sent").isNull(), ["fetch_id", "fetched_at", "n_sent"]
+        touched, new_acks = concurrently(
+            self.spark,
+            lambda: ranges_of(batch, "fetch_id"),
+            lambda: self.acks.write(batch.where(is_ack), batch_id),
+        )
+        answered = self.pages.read(touched, keys=new_acks.select("fetch_id").distinct())
+        sent = answered.select(page).union(batch.where(~is_ack).select(page)).distinct()
+        matched = confirmations(sent, self.acks.read(touched), self.timeout_seconds)
         matched = self.pages.write(matched, batch_id)
 
         unconfirmed = matched.where(F.isnull("confirmed_at")).select("fetch_id", "fetched_at")

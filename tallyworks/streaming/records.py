@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import whole_mean
 from tallyworks.functions.times import time_of_epoch
 from tallyworks.ledger.records import (
+    RECORD_COLUMNS,
     RECORD_KEY,
     RECORD_SCHEMA,
     each_address,
@@ -19,6 +20,7 @@ from tallyworks.ledger.records import (
     with_address_sets,
     with_valid_addresses,
 )
+from tallyworks.sources.schemas import PAGE_NUMBERS, TABLES
 from tallyworks.streaming.job import StreamJob
 from tallyworks.streaming.memory import first_arrivals, ranges_of
 
@@ -29,14 +31,15 @@ class NewTransactions(StreamJob):
     The table itself is the memory of what was seen. A batch reads the keys of its own heights.
     """
 
-    inputs = ("block_pages",)
+    inputs = {"block_pages": TABLES["block_pages"]}
+    rereads_batch = True
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.records = self.table("records", f"fetch_id bigint, {RECORD_SCHEMA}")
 
     def prepare(self, pages: DataFrame) -> DataFrame:
-        return entries(pages.select("fetch_id", "page", "txs"))
+        return entries(pages).select("fetch_id", *RECORD_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.store_records(batch, batch_id)
@@ -77,7 +80,7 @@ class BlockTotals(NewTransactions):
 class FeeWindows(StreamJob):
     """Keep fee statistics in sliding windows of block time. Late records count in their own."""
 
-    inputs = ("block_pages",)
+    inputs = {"block_pages": PAGE_NUMBERS}
 
     def __init__(
         self, spark: SparkSession, output: str, length: str = "10 minutes", slide: str = "5 minutes"
@@ -87,7 +90,8 @@ class FeeWindows(StreamJob):
         self.slide = slide
         self.windows = self.table(
             "windows",
-            "window_start timestamp_ntz, n bigint, n_fees bigint, total_fees bigint, max_fee bigint",
+            """window_start timestamp_ntz, n bigint, n_fees bigint, total_fees bigint,
+            max_fee bigint""",
             _add_windows,
         )
 
@@ -116,7 +120,7 @@ class FeeWindows(StreamJob):
 class NewAddresses(StreamJob):
     """Append each valid address to ``addresses`` once, with the place where it first appeared."""
 
-    inputs = ("block_pages",)
+    inputs = {"block_pages": TABLES["block_pages"]}
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -129,7 +133,8 @@ class NewAddresses(StreamJob):
     def prepare(self, pages: DataFrame) -> DataFrame:
         records = with_address_sets(entries(pages))
         sightings = each_address(records, "fetch_id", "pos", "fetched_at", "block_height")
-        return first_arrivals(sightings, ["address"], F.struct("fetch_id", "pos", ~F.col("is_input")))
+        in_order = F.struct("fetch_id", "pos", ~F.col("is_input"))
+        return first_arrivals(sightings, ["address"], in_order)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         side = F.when(F.col("is_input"), "input").otherwise("output")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import floor_div
 from tallyworks.functions.times import epoch_micros
 from tallyworks.operators.intervals import with_run
-from tallyworks.sinks.tables import ChangeTable
 from tallyworks.streaming.job import StreamJob
 from tallyworks.streaming.memory import first_arrivals
 
@@ -20,15 +19,16 @@ class CardSessions(StreamJob):
     a late event extends or joins stored sessions, and only those that change are written.
     """
 
-    inputs = ("card_transactions",)
+    inputs = {"card_transactions": "card_id bigint, id bigint, tx_date timestamp_ntz"}
+    rereads_batch = True
 
     def __init__(self, spark: SparkSession, output: str, idle: timedelta = timedelta(minutes=30)):
         super().__init__(spark, output)
         self.idle = idle
-        self.sessions = ChangeTable(
-            spark,
-            f"{output}/sessions",
-            "card_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_events bigint",
+        self.sessions = self.change_table(
+            "sessions",
+            """card_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
+            n_events bigint""",
             keys=["card_id", "session_start"],
         )
 
@@ -37,7 +37,7 @@ class CardSessions(StreamJob):
         return first_arrivals(transactions.select(event).dropna(), event)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.sessions.read(keys=batch.select("card_id").distinct())
+        stored = self._within_reach(batch)
         pieces = stored.withColumn("is_new", F.lit(False)).unionByName(self._bursts(batch))
         runs = with_run(pieces, "card_id", "session_start", F.col("session_end") + self.idle)
         self.sessions.write(_changes(runs), batch_id)
@@ -45,6 +45,12 @@ class CardSessions(StreamJob):
     def result(self) -> DataFrame:
         return self.sessions.read()
 
+    def _within_reach(self, events: DataFrame) -> DataFrame:
+        """The stored sessions of the events' cards, but for those over before the first event."""
+        earliest = events.select(F.min("tx_date")).scalar()
+        of_cards = self.sessions.read(keys=events.select("card_id").distinct())
+        return of_cards.where(F.col("session_end") + self.idle >= earliest)
+
     def _bursts(self, events: DataFrame) -> DataFrame:
         """A card's events in one clock interval of length ``idle``, which share a session.
 

@@ -19,7 +19,9 @@ _MERCHANT_DAY = ["tx_day", "merchant_name", "status"]
 class MerchantDailyCounts(StreamJob):
     """Keep the number of distinct transactions per day, merchant and status."""
 
-    inputs = ("card_transactions",)
+    inputs = {
+        "card_transactions": "id bigint, merchant_name string, status string, tx_date timestamp_ntz"
+    }
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -41,7 +43,7 @@ class MerchantDailyCounts(StreamJob):
 class CardSpend(StreamJob):
     """Keep every card's spending in dollars, and publish ``live_top_spenders`` after each batch."""
 
-    inputs = ("card_transactions",)
+    inputs = {"card_transactions": TRANSACTION}
 
     def __init__(self, spark: SparkSession, output: str, rates: DataFrame, k: int = 10):
         super().__init__(spark, output)
@@ -66,7 +68,7 @@ class CardSpend(StreamJob):
 class CurrentStatus(StreamJob):
     """Keep the one row that stands for each transaction; a late, older row never displaces it."""
 
-    inputs = ("card_transactions",)
+    inputs = {"card_transactions": TRANSACTION}
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
