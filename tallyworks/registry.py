@@ -1,4 +1,4 @@
-"""All queries that run on a folder of tables, by name."""
+"""All queries that run on a folder of tables, and all streaming jobs, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -6,6 +6,14 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.streaming.block_feed import BlockFeed
+from tallyworks.streaming.job import StreamJob
+from tallyworks.streaming.lifecycle import CardLifecycle
+from tallyworks.streaming.pages import AckTimeouts, LatePages, LatestPageFees, PageFees
+from tallyworks.streaming.records import BlockTotals, FeeWindows, NewAddresses, NewTransactions
+from tallyworks.streaming.sessions import CardSessions
+from tallyworks.streaming.transactions import CardSpend, CurrentStatus, MerchantDailyCounts
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = (
@@ -20,6 +28,23 @@ PACKAGES = (
     "models",
 )
 
+STREAM_JOBS: dict[str, type[StreamJob]] = {
+    "block_feed": BlockFeed,
+    "new_transactions": NewTransactions,
+    "block_totals": BlockTotals,
+    "page_fees": PageFees,
+    "latest_page_fees": LatestPageFees,
+    "fee_windows": FeeWindows,
+    "late_pages": LatePages,
+    "ack_timeouts": AckTimeouts,
+    "new_addresses": NewAddresses,
+    "merchant_daily_counts": MerchantDailyCounts,
+    "card_spend": CardSpend,
+    "current_status": CurrentStatus,
+    "card_lifecycle": CardLifecycle,
+    "card_sessions": CardSessions,
+}
+
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every package's ``queries`` module."""

@@ -6,7 +6,7 @@
 Options are ``feeds``, URL patterns separated by white space, and the fields of ``Pacing``. Each
 feed is polled by a task of its own. Every reply is passed on as it came, errors too, with what
 the poller did next. A live feed cannot be read twice, so land this stream in files and run the
-jobs on those.
+jobs on those; ``tallyworks.streaming.polling`` does that.
 """
 
 import json
@@ -26,6 +26,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 
 from tallyworks.sources.schemas import TABLES
 
+POLL_SCHEMA = f"{TABLES['feed_responses']}, action string, wait_seconds double"
+
 MAX_FEEDS = 1_000
 NO_ANSWER = 0
 REQUEST_TIMEOUT_SECONDS = 30
@@ -36,16 +38,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class Pacing:
-    """Seconds to wait after each kind of reply, and when to give up a sweep or end a batch.
+    """Seconds to wait after each kind of reply, and when to start over or end a batch.
 
-    A sweep reads a block from page 1 to its last page.
+    A sweep reads a block from page 1 to its last page, or finds that there is no new block.
+    After ``max_failures`` unusable replies in a row it starts over; on page 1 the batch fails.
     """
 
     page_delay: float = 3.0
     idle_delay: float = 300.0
     backoff_delay: float = 60.0
     max_failures: int = 5
-    sweeps_per_batch: int = 2
+    sweeps_per_batch: int = 1
 
 
 class Reply(NamedTuple):
@@ -58,6 +61,12 @@ class Reply(NamedTuple):
     body: str | None
 
 
+class _Paging(NamedTuple):
+    page: int
+    page_total: int
+    height: int
+
+
 class Connection(Protocol):
     """How a poller reaches its feed."""
 
@@ -93,16 +102,16 @@ class HttpConnection:
 
 
 class Poller:
-    """Walks the pages of one feed."""
+    """Walks the pages of one feed, whose block ``finished_height`` has been read already."""
 
-    def __init__(self, connection: Connection, pacing: Pacing):
+    def __init__(self, connection: Connection, pacing: Pacing, finished_height: int | None = None):
         self.connection = connection
         self.pacing = pacing
+        self.finished_height = finished_height
+        self.height = None
         self.page = 1
         self.sweeps = 0
         self.failures = 0
-        self.height = None
-        self.finished_height = None
 
     def replies(self) -> Iterator[tuple]:
         """Yield the replies of one batch, each with the action taken and the seconds waited."""
@@ -112,8 +121,6 @@ class Poller:
             if reply is None:
                 return
             action = self._react(reply)
-            if action in ("start_over", "idle"):
-                self.page, self.sweeps, self.failures = 1, self.sweeps + 1, 0
             delay = delays.get(action, self.pacing.page_delay)
             yield *reply, action, delay
             self.connection.wait(delay)
@@ -123,20 +130,32 @@ class Poller:
             return "back_off"
         paging = _paging(reply)
         if paging is None:
-            self.failures += 1
-            return "retry" if self.failures < self.pacing.max_failures else "start_over"
+            return self._count_failure(reply)
+        self.failures = 0
         page, page_total, height = paging
         if page == 1 and height == self.finished_height:
-            return "idle"
-        overtaken = page > 1 and height != self.height
-        self.page, self.height, self.failures = page + 1, height, 0
-        if overtaken:
-            return "start_over"
-        if page < page_total:
-            return "next_page"
-        self.finished_height = height
+            return self._end_sweep("idle")
+        if page > 1 and height != self.height:
+            return self._end_sweep("start_over")
+        if page >= page_total:
+            self.finished_height = height
+            return self._end_sweep("start_over")
+        self.page, self.height = page + 1, height
+        return "next_page"
+
+    def _count_failure(self, reply: Reply) -> str:
+        self.failures += 1
+        if self.failures < self.pacing.max_failures:
+            return "retry"
+        if self.page == 1:
+            raise ConnectionError(f"no usable first page; the last status was {reply.http_status}")
+        self.page, self.failures = 1, 0
         return "start_over"
 
+    def _end_sweep(self, action: str) -> str:
+        self.page, self.sweeps = 1, self.sweeps + 1
+        return action
+
 
 class LedgerFeed(DataSource):
     """The ``ledger_feed`` format. Subclass it with another ``connect`` for another transport."""
@@ -148,7 +167,7 @@ class LedgerFeed(DataSource):
         return "ledger_feed"
 
     def schema(self) -> str:
-        return f"{TABLES['feed_responses']}, action string, wait_seconds double"
+        return POLL_SCHEMA
 
     def streamReader(self, schema) -> DataSourceStreamReader:
         feeds = self.options.get("feeds", "").split()
@@ -163,7 +182,10 @@ class LedgerFeed(DataSource):
 
 
 class _FeedReader(DataSourceStreamReader):
-    """The feed has no position to seek to, so an offset is simply the time of a batch."""
+    """An offset holds the block that each feed showed as its batch was planned.
+
+    That batch reads the block, so the next one, also after a restart, need not read it again.
+    """
 
     def __init__(self, feeds: list[str], pacing: Pacing, connect: Callable[[str, int], Connection]):
         self.feeds = feeds
@@ -171,25 +193,33 @@ class _FeedReader(DataSourceStreamReader):
         self.connect = connect
 
     def initialOffset(self) -> dict:
-        return {"nanos": 0}
+        return {"nanos": 0, "heights": {}}
 
     def latestOffset(self) -> dict:
-        return {"nanos": time.time_ns()}
+        heights = {feed: self._newest_height(number) for number, feed in enumerate(self.feeds)}
+        return {"nanos": time.time_ns(), "heights": heights}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(number) for number in range(len(self.feeds))]
+        finished = [start["heights"].get(feed) for feed in self.feeds]
+        return [InputPartition(task) for task in enumerate(finished)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        connection = self.connect(self.feeds[partition.value], partition.value)
-        return Poller(connection, self.pacing).replies()
+        number, finished_height = partition.value
+        connection = self.connect(self.feeds[number], number)
+        return Poller(connection, self.pacing, finished_height).replies()
+
+    def _newest_height(self, number: int) -> int | None:
+        reply = self.connect(self.feeds[number], number).fetch(1)
+        paging = reply and _paging(reply)
+        return paging and paging.height
 
 
-def _paging(reply: Reply) -> tuple[int, int, int] | None:
-    """A reply's page, page total and block height, if it states them."""
+def _paging(reply: Reply) -> _Paging | None:
     if reply.http_status != HTTPStatus.OK:
         return None
     try:
         data = json.loads(reply.body)["data"]
-        return int(data["page"]), int(data["page_total"]), int(data["list"][0]["block_height"])
+        stated = data["page"], data["page_total"], data["list"][0]["block_height"]
+        return _Paging(*map(int, stated))
     except (ArithmeticError, LookupError, TypeError, ValueError):
         return None
