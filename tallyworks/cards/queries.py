@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.cards import activity, cancellation, instances, lifecycle, quality, shipping
+from tallyworks.cards import (
+    activity,
+    cancellation,
+    history,
+    instances,
+    lifecycle,
+    quality,
+    shipping,
+)
 from tallyworks.sinks.catalog import publish
 from tallyworks.sinks.scratch import new_folder
 from tallyworks.sources.schemas import CARD_TABLES
@@ -50,6 +58,17 @@ def card_first_latest_instance(spark: SparkSession, data_dir: str) -> DataFrame:
     return instances.first_and_latest(*read_tables(spark, data_dir, "card", "card_instance"))
 
 
+def card_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each replacement plastic, why it was needed, and the days without a card."""
+    return history.replacements(read_table(spark, data_dir, "card_instance"))
+
+
+def card_instance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that an update of a plastic changed, before and after."""
+    tables = read_tables(spark, data_dir, "card_instance", "card_instance_updates")
+    return history.field_changes(*tables)
+
+
 def card_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards that came back into use after a time without an active plastic."""
     return activity.reactivations(read_table(spark, data_dir, "card_instance"))

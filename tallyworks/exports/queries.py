@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.exports.drift import schema_drift
 from tallyworks.exports.inference import infer_schemas
 from tallyworks.exports.lines import sift
 from tallyworks.sinks.scratch import new_folder
@@ -13,6 +14,11 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_schemas(read_table(spark, data_dir, "csv_lines"))
 
 
+def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which an export departs from its declared schema."""
+    return schema_drift(read_table(spark, data_dir, "csv_lines"))
+
+
 def csv_tx_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the lines of all transaction exports, setting malformed ones aside."""
     lines = read_table(spark, data_dir, "csv_lines")

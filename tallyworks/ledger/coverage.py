@@ -1,9 +1,10 @@
-"""What the collector missed: pages of known blocks, and whole blocks."""
+"""How well the collector did: the pages and blocks it missed, and how late it got the others."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.ledger.pages import PAGE_KEY, placed
+from tallyworks.functions.times import seconds_between, time_of_epoch
+from tallyworks.ledger.pages import PAGE_KEY, of_first_entry, placed
 from tallyworks.ledger.records import numeric_entries
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.ordered import greatest, total, with_preceding
@@ -67,3 +68,25 @@ def height_gaps(pages: DataFrame) -> DataFrame:
             (F.col("block_time") - F.col("below.block_time")).alias("gap_seconds"),
         )
     )
+
+
+def collection_lag(pages: DataFrame) -> DataFrame:
+    """The seconds from each block's time until the first and the last of its pages had come in.
+
+    A page counts from its earliest fetch, so replays do not make a block look late.
+    """
+    arrivals = (
+        placed(pages)
+        .groupBy(*PAGE_KEY)
+        .agg(
+            F.min(of_first_entry("block_time")).alias("block_time"),
+            F.min("fetched_at").alias("fetched_at"),
+        )
+    )
+    made = time_of_epoch(F.min("block_time"))
+    return arrivals.groupBy("block_height").agg(
+        made.alias("block_time"),
+        F.count("*").alias("n_pages"),
+        seconds_between(made, F.min("fetched_at")).cast("double").alias("seconds_to_first_page"),
+        seconds_between(made, F.max("fetched_at")).cast("double").alias("seconds_to_last_page"),
+    )

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.ledger.records import address_records
+from tallyworks.ledger.records import RECORD_KEY, address_records
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.pagerank import pagerank
 from tallyworks.operators.reachability import reachable
 from tallyworks.operators.skew import shuffle_width
-from tallyworks.sinks.scratch import checkpointed
+from tallyworks.sinks.scratch import checkpointed, saved
 
 # A record with more than this many addresses squared in flows is cut into tiles of that size.
 TILE_SIDE = 256
@@ -32,17 +32,34 @@ def ranks(pages: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> D
 
 
 def wallets(pages: DataFrame) -> DataFrame:
-    """Cluster the addresses that were spent together, naming each cluster by its least address.
+    """Cluster the addresses that were spent together, naming each cluster by its least address."""
+    return _clusters(address_records(pages))
 
-    A record ties its inputs to one of them, which connects them as well as all pairs would.
+
+def flows_between_wallets(pages: DataFrame) -> DataFrame:
+    """The records and value from each wallet to each other one.
+
+    All inputs of a record lie in one wallet, so its value is split among its outputs alone. An
+    address that never spends is a wallet of its own. Change that a wallet pays itself is left out.
     """
-    inputs = address_records(pages).select(F.array_min("input_addresses").alias("a"), "*")
-    labels = connected_components(inputs.select("a", F.explode("input_addresses").alias("b")))
-    clusters = labels.groupBy("component").agg(
-        F.min("vertex").alias("cluster_id"), F.count("*").alias("cluster_size")
+    records = checkpointed(address_records(pages).where(F.array_size("input_addresses") > 0))
+    owners = saved(_clusters(records).select("address", "cluster_id"))
+    sent = records.select(
+        *RECORD_KEY,
+        F.array_min("input_addresses").alias("sender"),
+        "output_addresses",
+        F.try_divide("transaction_value", F.array_size("output_addresses")).alias("share"),
     )
-    return lookup(labels, clusters, ["component"]).select(
-        F.col("vertex").alias("address"), "cluster_id", "cluster_size"
+    paid = ["share", F.explode("output_addresses").alias("receiver")]
+    payments = lookup(sent, owners.toDF("sender", "from_wallet"), ["sender"], "inner").select(
+        *RECORD_KEY, "from_wallet", *paid
+    )
+    return (
+        lookup(payments, owners.toDF("receiver", "owner"), ["receiver"], sized_by=sent.select(paid))
+        .withColumn("to_wallet", F.coalesce("owner", "receiver"))
+        .where(F.col("from_wallet") != F.col("to_wallet"))
+        .groupBy("from_wallet", "to_wallet")
+        .agg(F.count_distinct(*RECORD_KEY).alias("n_txs"), F.sum("share").alias("total_value"))
     )
 
 
@@ -64,6 +81,18 @@ def trace(pages: DataFrame, source: str | None = None) -> DataFrame:
     return reachable(transfers, busiest).toDF("address", "hops", "first_height")
 
 
+def _clusters(records: DataFrame) -> DataFrame:
+    """A record ties its inputs to one of them, which connects them as well as all pairs would."""
+    inputs = records.select(F.array_min("input_addresses").alias("a"), "input_addresses")
+    labels = connected_components(inputs.select("a", F.explode("input_addresses").alias("b")))
+    clusters = labels.groupBy("component").agg(
+        F.min("vertex").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
+    return lookup(labels, clusters, ["component"]).select(
+        F.col("vertex").alias("address"), "cluster_id", "cluster_size"
+    )
+
+
 def _flows(pages: DataFrame) -> DataFrame:
     """One row per record, input address and different output address, with its ``share``.
 

@@ -23,6 +23,11 @@ def feed_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.sift(responses, new_folder(spark, "feed_pages"))
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's replies of the feed: usable, rate-limited, failed and malformed."""
+    return replies.health(read_table(spark, data_dir, "feed_responses"))
+
+
 def block_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per listed ledger transaction, with its value and valid addresses."""
     return records.clean_records(_pages(spark, data_dir))
@@ -83,6 +88,11 @@ def block_height_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.height_gaps(_pages(spark, data_dir))
 
 
+def block_collection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its time each block's first and last page came in."""
+    return coverage.collection_lag(_pages(spark, data_dir))
+
+
 def address_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address with the outcome of its checksum test."""
     return addresses.audit(_pages(spark, data_dir))
@@ -113,6 +123,11 @@ def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.wallets(_pages(spark, data_dir))
 
 
+def wallet_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value flowing between wallets, without the change they pay themselves."""
+    return graph.flows_between_wallets(_pages(spark, data_dir))
+
+
 def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of addresses in the graph of payments."""
     return graph.ranks(_pages(spark, data_dir))

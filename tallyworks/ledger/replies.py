@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.json_text import STRICT, is_json_object, is_json_text_or_null, json_count
 from tallyworks.functions.numbers import array_total
+from tallyworks.functions.times import day_of
 from tallyworks.ledger.pages import of_first_entry
 from tallyworks.ledger.records import SIDES, listed_addresses
 from tallyworks.sinks.catalog import publish_all
@@ -70,6 +71,23 @@ def sift(responses: DataFrame, output: str) -> DataFrame:
     ).unionByName(quarantined.select("response_id", "outcome"), allowMissingColumns=True)
 
 
+def health(responses: DataFrame) -> DataFrame:
+    """Per day of fetching, how the feed answered and how many transactions that brought in."""
+    outcome = F.col("outcome")
+    return (
+        parse(responses)
+        .groupBy(day_of("fetched_at").alias("fetch_day"))
+        .agg(
+            F.count("*").alias("n_replies"),
+            F.count_if(outcome == "rate_limited").alias("n_rate_limited"),
+            F.count_if(outcome == "http_error").alias("n_http_errors"),
+            F.count_if(~outcome.isin("ok", "rate_limited", "http_error")).alias("n_malformed"),
+            F.avg((outcome == "ok").cast("int")).alias("ok_share"),
+            F.zeroifnull(F.sum(F.array_size("txs"))).alias("n_txs"),
+        )
+    )
+
+
 def _read_body(list_type: str) -> Column:
     schema = f"data struct<page: variant, page_total: variant, list: {list_type}>, misfit string"
     return F.from_json("body", schema, {**STRICT, "columnNameOfCorruptRecord": "misfit"})

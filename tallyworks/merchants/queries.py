@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.merchants import counts, names
+from tallyworks.merchants import counts, declines, names
 from tallyworks.sinks.catalog import publish
 from tallyworks.sources.tables import read_table, read_tables
 
@@ -28,6 +28,11 @@ def merchant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.scorecard(*read_tables(spark, data_dir, "card_transactions", "usd_rates"))
 
 
+def merchant_decline_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a merchant had far more declines than in the four weeks before."""
+    return declines.decline_spikes(read_table(spark, data_dir, "card_transactions"))
+
+
 def approx_cards_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each merchant's distinct transactions and cards."""
     return counts.estimated_reach(read_table(spark, data_dir, "card_transactions"))

@@ -33,6 +33,19 @@ def currency_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.coverage(*read_tables(spark, data_dir, "card_transactions", "usd_rates"))
 
 
+def currency_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the current rates misstate each month's spending, per currency."""
+    transactions, responses, rates = read_tables(
+        spark, data_dir, "card_transactions", "rate_responses", "usd_rates"
+    )
+    return spending.revaluation(transactions, rate_history(responses), rates)
+
+
+def unusual_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments of over twenty times their card's median."""
+    return spending.far_above_usual(*read_tables(spark, data_dir, "card_transactions", "usd_rates"))
+
+
 def card_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's dollars per month, with a running total."""
     return spending.monthly_spend(*read_tables(spark, data_dir, "card_transactions", "usd_rates"))
@@ -54,6 +67,11 @@ def tx_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.status_transitions(read_table(spark, data_dir, "card_transactions"))
 
 
+def stale_authorisations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that have been left pending for over a week."""
+    return versions.stale_pending(read_table(spark, data_dir, "card_transactions"))
+
+
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal charges under a new id within a minute."""
     return patterns.likely_double_charges(read_table(spark, data_dir, "card_transactions"))

@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.times import day_of, month_of
+from tallyworks.operators.joins import lookup
+from tallyworks.operators.medians import aggregate_with_median
 from tallyworks.operators.ranking import top, top_per_group
 from tallyworks.payments.transactions import PAYMENT_KEY, payments
-from tallyworks.rates.conversion import at_current_rates, at_dated_rates
+from tallyworks.rates.conversion import CURRENCY, at_current_rates, at_dated_rates
+from tallyworks.sinks.scratch import checkpointed
 
 
 def highest_first() -> list[Column]:
@@ -39,7 +42,7 @@ def top_cards_at_dated_rates(
     transactions: DataFrame, history: DataFrame, rates: DataFrame, k: int = 10
 ) -> DataFrame:
     """The top ``k`` cards at each day's rates, beside their totals at the current rates."""
-    valued = at_current_rates(payments_at_dated_rates(transactions, history), rates, "current_usd")
+    valued = _at_both_rates(transactions, history, rates)
     per_card = valued.groupBy("card_id").agg(
         F.sum("amount_usd").alias("total_spent"),
         F.sum("current_usd").alias("total_at_current_rates"),
@@ -77,10 +80,14 @@ def top_cards_by_month(transactions: DataFrame, rates: DataFrame, k: int = 10) -
 
 def coverage(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Per currency, how much spending the current rates convert and how much they miss."""
-    spent = payments(transactions).groupBy(F.col("transaction_currency").alias("currency")).agg(
-        F.count("*").alias("n_payments"),
-        F.count("transaction_amount").alias("n_amounts"),
-        F.sum("transaction_amount").alias("total_amount"),
+    spent = (
+        payments(transactions)
+        .groupBy(F.col(CURRENCY).alias("currency"))
+        .agg(
+            F.count("*").alias("n_payments"),
+            F.count("transaction_amount").alias("n_amounts"),
+            F.sum("transaction_amount").alias("total_amount"),
+        )
     )
     usable = F.col("dollar") != 0
     listed = rates.select(
@@ -103,6 +110,46 @@ def coverage(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def revaluation(transactions: DataFrame, history: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per month and currency, by how much the current rates misstate what was spent in dollars.
+
+    Only payments that both the rate of their day and the current one can convert are compared.
+    """
+    dated, current = F.col("amount_usd"), F.col("current_usd")
+    return (
+        _at_both_rates(transactions, history, rates)
+        .where(dated.isNotNull() & current.isNotNull())
+        .groupBy(month_of("tx_day").alias("tx_month"), F.col(CURRENCY).alias("currency"))
+        .agg(
+            F.count("*").alias("n_payments"),
+            F.sum(dated).alias("dated_usd"),
+            F.sum(current).alias("current_usd"),
+            F.sum(current - dated).alias("difference_usd"),
+        )
+    )
+
+
+def far_above_usual(
+    transactions: DataFrame, rates: DataFrame, factor: float = 20, min_payments: int = 10
+) -> DataFrame:
+    """The payments of over ``factor`` times their card's median, in dollars, for risk review."""
+    valued = at_current_rates(payments(transactions.dropna(subset=["card_id"])), rates)
+    paid = checkpointed(valued.where(F.col("amount_usd") > 0))
+    cards = aggregate_with_median(paid, ["card_id"], "amount_usd", F.count("*").alias("n"))
+    usual = cards.where(F.col("n") >= min_payments).select(
+        "card_id", F.col("median_amount_usd").alias("median_usd")
+    )
+    return (
+        lookup(paid, usual, ["card_id"], "inner")
+        .where(F.col("amount_usd") > factor * F.col("median_usd"))
+        .select(*paid.columns, "median_usd")
+    )
+
+
+def _at_both_rates(transactions: DataFrame, history: DataFrame, rates: DataFrame) -> DataFrame:
+    return at_current_rates(payments_at_dated_rates(transactions, history), rates, "current_usd")
+
+
 def _monthly_totals(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     placed = payments(transactions.dropna(subset=["card_id", "tx_date"]))
     valued = at_current_rates(placed.withColumn("tx_month", month_of("tx_date")), rates)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.times import seconds_between
+from tallyworks.functions.times import days_between, seconds_between
 from tallyworks.operators.ranking import first_per_group
 from tallyworks.operators.skew import in_one_shuffle
 from tallyworks.payments.transactions import PENDING
@@ -39,6 +39,20 @@ def current_rows(transactions: DataFrame) -> DataFrame:
     return first_per_group(transactions, ["id"], order)
 
 
+def stale_pending(transactions: DataFrame, days: int = 7) -> DataFrame:
+    """The transactions still pending more than ``days`` before the newest one.
+
+    Each holds back a part of its card's funds, although the merchant has not claimed it.
+    """
+    today = transactions.select(F.max("tx_date")).scalar()
+    return (
+        current_rows(transactions)
+        .withColumn("days_pending", days_between("tx_date", today))
+        .where((F.col("status") == PENDING) & (F.col("days_pending") > days))
+        .drop("status")
+    )
+
+
 def _versions(transactions: DataFrame) -> DataFrame:
     described_by = [name for name in transactions.columns if name != "id"]
     differing = F.array(*[F.when(_varies(name), name) for name in described_by])
