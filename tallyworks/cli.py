@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from pathlib import Path
 
 from tallyworks.plans import card_batch
 from tallyworks.rates.replies import read_rate_document
@@ -41,6 +42,10 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("output", help="the folder for the reports")
     batch.add_argument("--multiline", action="store_true", help="allow line breaks inside quotes")
 
+    sql = command("sql", _sql)
+    sql.add_argument("exports", help="as for card-batch; each file is a view named by its stem")
+    sql.add_argument("statements", nargs="+", type=Path, help="files of Spark SQL, run in order")
+
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAM_JOBS, metavar="name", help="see 'list'")
     stream.add_argument("inbox", help="the folder in which <table>/*.parquet lands")
@@ -83,6 +88,18 @@ def _card_batch(options: argparse.Namespace) -> None:
     totals.show(truncate=False)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Preview your own SQL on CSV exports. Later files can read earlier ones by their stem."""
+    spark = build_session()
+    for name, table in card_batch.read_inputs(spark, options.exports).items():
+        table.createOrReplaceTempView(f"`{name}`")
+    for path in options.statements:
+        result = spark.sql(path.read_text(encoding="utf-8"))
+        result.createOrReplaceTempView(f"`{path.stem}`")
+        print(path.stem)
+        result.show(PREVIEW_ROWS)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on what is new in its inbox, going on from where it stopped."""
     job_type = STREAM_JOBS[options.name]

@@ -14,6 +14,8 @@ from tallyworks.sinks.scratch import checkpointed, saved
 # A record with more than this many addresses squared in flows is cut into tiles of that size.
 TILE_SIDE = 256
 
+_BOTH_SIDES = ("input_addresses", "output_addresses")
+
 
 def flow_edges(pages: DataFrame) -> DataFrame:
     """The records and value between each two addresses.
@@ -42,9 +44,11 @@ def flows_between_wallets(pages: DataFrame) -> DataFrame:
     All inputs of a record lie in one wallet, so its value is split among its outputs alone. An
     address that never spends is a wallet of its own. Change that a wallet pays itself is left out.
     """
-    records = checkpointed(address_records(pages).where(F.array_size("input_addresses") > 0))
+    records = checkpointed(
+        address_records(pages).select(*RECORD_KEY, *_BOTH_SIDES, "transaction_value")
+    )
     owners = saved(_clusters(records).select("address", "cluster_id"))
-    sent = records.select(
+    sent = records.where(F.array_size("input_addresses") > 0).select(
         *RECORD_KEY,
         F.array_min("input_addresses").alias("sender"),
         "output_addresses",
@@ -100,16 +104,11 @@ def _flows(pages: DataFrame) -> DataFrame:
     large record are dealt out first, so that no task unfolds it alone.
     """
     n_flows = F.array_size("input_addresses").cast("bigint") * F.array_size("output_addresses")
-    records = checkpointed(
-        address_records(pages).select(
-            "input_addresses",
-            "output_addresses",
-            F.try_divide("transaction_value", n_flows).alias("share"),
-        )
-    )
+    share = F.try_divide("transaction_value", n_flows).alias("share")
+    records = checkpointed(address_records(pages).select(*_BOTH_SIDES, share))
     is_large = n_flows > TILE_SIDE**2
     tiles = records.where(is_large)
-    for side in ("input_addresses", "output_addresses"):
+    for side in _BOTH_SIDES:
         tiles = tiles.withColumn(side, F.explode(_cut(F.col(side))))
     tiles = tiles.repartition(shuffle_width(pages.sparkSession))
     return (

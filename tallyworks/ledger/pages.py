@@ -53,19 +53,15 @@ def sift(pages: DataFrame, output: str) -> DataFrame:
 
 def fee_stats(pages: DataFrame) -> DataFrame:
     """The count, total fees and mean fee of every non-empty page. Needs no shuffle."""
-    n_fees = F.array_size(F.array_compact("txs.fee"))
-    return (
-        pages.where(n_entries() > 0)
-        .withColumns({"total_fees": array_total(F.col("txs.fee")), "n_fees": n_fees})
-        .select(
-            "fetch_id",
-            of_first_entry("block_height").alias("block_height"),
-            "page",
-            n_entries().cast("bigint").alias("n"),
-            "total_fees",
-            whole_mean("total_fees", "n_fees").alias("avg_fee"),
-        )
+    counted = pages.where(n_entries() > 0).select(
+        "fetch_id",
+        of_first_entry("block_height").alias("block_height"),
+        "page",
+        n_entries().cast("bigint").alias("n"),
+        array_total(F.col("txs.fee")).alias("total_fees"),
+        F.array_size(F.array_compact("txs.fee")).alias("n_fees"),
     )
+    return counted.withColumn("avg_fee", whole_mean("total_fees", "n_fees")).drop("n_fees")
 
 
 def conflicting_replays(pages: DataFrame) -> DataFrame:

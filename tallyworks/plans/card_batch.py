@@ -26,6 +26,16 @@ REPORTS = (
 )
 
 
+def read_inputs(
+    spark: SparkSession, exports: str, *, multiline: bool = False
+) -> dict[str, DataFrame]:
+    """Every CSV of the folder under its file stem, and the rate document as ``usd_rates``."""
+    files = read_export_folder(spark, exports, multiline=multiline)
+    if missing := [f"{stem}.csv" for stem in EXPORTS if stem not in files]:
+        raise FileNotFoundError(f"{exports} lacks {', '.join(missing)}")
+    return {**files, "usd_rates": read_rate_document(spark, f"{exports}/{RATE_DOCUMENT}")}
+
+
 def run(spark: SparkSession, exports: str, output: str, *, multiline: bool = False) -> DataFrame:
     """Publish the five reports below ``output`` and return their control totals.
 
@@ -33,10 +43,7 @@ def run(spark: SparkSession, exports: str, output: str, *, multiline: bool = Fal
     before any report changes, and no text is parsed twice. Each report then replaces its
     predecessor in one step, which makes a second run, also after a stop, harmless.
     """
-    files = read_export_folder(spark, exports, multiline=multiline)
-    if missing := [f"{stem}.csv" for stem in EXPORTS if stem not in files]:
-        raise FileNotFoundError(f"{exports} lacks {', '.join(missing)}")
-    files["usd_rates"] = read_rate_document(spark, f"{exports}/{RATE_DOCUMENT}")
+    files = read_inputs(spark, exports, multiline=multiline)
     loads = [partial(snapshot, rows, f"{output}/inputs/{stem}") for stem, rows in files.items()]
     tables = dict(zip(files, concurrently(spark, *loads), strict=True))
 

@@ -22,6 +22,8 @@ def publish(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     stored = table.read()
     columns = stored.schema.toDDL()
     spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({columns}) USING parquet LOCATION {location}")
+    if spark.table(target).dtypes != stored.dtypes:
+        raise ValueError(f"the catalog already has a table {target} with other columns")
     spark.sql(f"ALTER TABLE {target} SET LOCATION {location}")
     return stored
 

@@ -85,7 +85,7 @@ class BatchTable:
         """The table as it is now; later writes do not change the result.
 
         ``where`` and ``keys`` narrow it before rows are merged, which spares shuffling the rest.
-        On a keyed table they may only use columns that are the same in all rows of a key.
+        On a keyed table they must keep either none of a key's rows or all that count.
         """
         rows = self._scan(_current(self._folder))
         if where is not None:

@@ -46,10 +46,12 @@ class CardSessions(StreamJob):
         return self.sessions.read()
 
     def _within_reach(self, events: DataFrame) -> DataFrame:
-        """The stored sessions of the events' cards, but for those over before the first event."""
-        earliest = events.select(F.min("tx_date")).scalar()
-        of_cards = self.sessions.read(keys=events.select("card_id").distinct())
-        return of_cards.where(F.col("session_end") + self.idle >= earliest)
+        """The stored sessions of the events' cards, but for those over before the first event.
+
+        A session's end only moves on, so this hides no change that replaces a row it lets through.
+        """
+        reaches = F.col("session_end") + self.idle >= events.select(F.min("tx_date")).scalar()
+        return self.sessions.read(reaches, keys=events.select("card_id").distinct())
 
     def _bursts(self, events: DataFrame) -> DataFrame:
         """A card's events in one clock interval of length ``idle``, which share a session.

@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from tallyworks.operators.skew import HOT_ROWS_SETTING
 from tallyworks.session import build_session, overridden
 from tests.support.awkward import awkward_tables
+from tests.support.sessions import HOT_PLANS
 from tests.support.tables import write_tables
 
 
@@ -16,7 +16,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "10000",
             # Results must not depend on the zone, so the tests use one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
         }
@@ -52,9 +54,7 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def hot_plans(spark):
-    """Treat groups of three rows as hot and keep all partitions, as a skewed large input would."""
-    settings = {HOT_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with overridden(spark, settings):
+    with overridden(spark, HOT_PLANS):
         yield
 
 

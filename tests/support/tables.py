@@ -36,7 +36,10 @@ def deliver(inbox: Path, **tables: list[dict]) -> str:
     """Land one new file per table in a streaming job's inbox."""
     for name, rows in tables.items():
         (inbox / name).mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(name, rows), inbox / name / f"{uuid4().hex}.parquet")
+        # Streams skip names that start with a dot, so they never see a file half written.
+        hidden = inbox / name / ".landing"
+        pq.write_table(_arrow(name, rows), hidden)
+        hidden.rename(inbox / name / f"{uuid4().hex}.parquet")
     return str(inbox)
 
 
@@ -85,5 +88,20 @@ def payment(id: int, time: str | None, **others) -> dict:
     }
 
 
+def instance(
+    id: int,
+    card_id: int | None,
+    created: str | None,
+    activated: str | None = None,
+    ended: str | None = None,
+) -> dict:
+    times = {"creation_date": created, "activation_date": activated, "deactivation_date": ended}
+    return {"id": id, "card_id": card_id, **{key: time and at(time) for key, time in times.items()}}
+
+
+def shipment(card_instance_id: int, time: str, status: str = "shipped") -> dict:
+    return {"card_instance_id": card_instance_id, "status": status, "creation_date": at(time)}
+
+
 def _arrow(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLES[name])))

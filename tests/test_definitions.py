@@ -4,20 +4,34 @@ import pytest
 
 from tallyworks.definitions import defined_names, definition
 from tallyworks.registry import all_queries
-from tallyworks.streaming.queries import stream_card_lifecycle
 from tests.support.compare import assert_matches_sql
+from tests.support.head_start import head_start
+from tests.support.sessions import HOT_PLANS, own_session
 
 QUERIES = all_queries()
+DEFINITIONS = {name: name for name in sorted(defined_names() & QUERIES.keys())}
+DEFINITIONS["stream_card_lifecycle"] = "card_lifecycle"
 
 
-@pytest.mark.parametrize("name", sorted(defined_names() & QUERIES.keys()))
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
-def test_streamed_lifecycle_equals_the_batch_definition(spark, data_dir):
-    streamed = stream_card_lifecycle(spark, data_dir)
-    assert_matches_sql(streamed, definition("card_lifecycle"), data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    def run(name: str, tables: str):
+        session = own_session(spark, HOT_PLANS if tables == "awkward" else {})
+        return QUERIES[name](session, folders[tables]).toArrow()
+
+    yield from head_start(request, test_query_matches_its_definition, run)
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_matches_its_definition(results, folders, name, tables):
+    result = results[name, tables].result()
+    assert_matches_sql(result, definition(DEFINITIONS[name]), folders[tables])
 
 
 def test_unknown_definition_is_refused():

@@ -1,13 +1,14 @@
 """Parsing raw feed replies and handing pages on, against plain Python."""
 
 import json
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.ledger import handoff, pages, replies
-from tallyworks.ledger.queries import feed_response_parse, page_handoff_json
+from tallyworks.ledger.queries import feed_health, feed_response_parse, page_handoff_json
 from tallyworks.sinks.catalog import read_published
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.backfill import backfill
@@ -30,6 +31,19 @@ def test_replies_get_their_outcome_and_summary(spark, data_dir):
     assert_same_rows(feed_response_parse(spark, data_dir), expected)
 
 
+def test_health_counts_the_outcomes_of_each_day(spark, data_dir):
+    days = defaultdict(Counter)
+    for response in read_rows(data_dir, "feed_responses"):
+        outcome, _, _, listed = read_reply(response)
+        days[response["fetched_at"].date()].update({outcome: 1, "all": 1, "txs": len(listed or [])})
+    expected = []
+    for day, n in days.items():
+        refused = n["rate_limited"], n["http_error"]
+        malformed = n["all"] - n["ok"] - sum(refused)
+        expected.append((day, n["all"], *refused, malformed, n["ok"] / n["all"], n["txs"]))
+    assert_same_rows(feed_health(spark, data_dir), expected)
+
+
 def test_unusable_replies_are_kept_with_their_body(spark, awkward_dir, tmp_path):
     replies.sift(read_table(spark, awkward_dir, "feed_responses"), str(tmp_path))
     quarantine = read_published(spark, "feed_quarantine", str(tmp_path))

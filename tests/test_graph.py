@@ -1,6 +1,6 @@
 """The graph jobs against plain Python and linear algebra."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import count
 from random import Random
 
@@ -14,9 +14,11 @@ from tallyworks.ledger.queries import (
     address_flow_edges,
     address_rank,
     address_trace,
+    wallet_flows,
 )
-from tallyworks.operators.components import connected_components
+from tallyworks.operators import components
 from tallyworks.operators.pagerank import pagerank
+from tallyworks.session import overridden
 from tests.support.brute_force import records
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.tables import address_of, entry, frame, page
@@ -54,11 +56,31 @@ def test_clusters_join_addresses_spent_together(spark, data_dir):
     assert_same_rows(address_clusters(spark, data_dir), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
+def test_wallets_pay_each_other_but_not_themselves(spark, data_dir):
+    found = records(data_dir)
+    wallet = {a: min(cluster) for a, cluster in joined(r["senders"] for r in found).items()}
+    shares = defaultdict(list)
+    for record in filter(lambda record: record["senders"], found):
+        payer, value = wallet[min(record["senders"])], record["transaction_value"]
+        paid = Counter(wallet.get(address, address) for address in record["receivers"])
+        for payee in paid.keys() - {payer}:
+            shares[payer, payee].append(value and value * paid[payee] / paid.total())
+    known = {pair: [float(s) for s in own if s is not None] for pair, own in shares.items()}
+    assert_same_rows(
+        wallet_flows(spark, data_dir),
+        [(*pair, len(shares[pair]), sum(own) if own else None) for pair, own in known.items()],
+    )
+
+
+@pytest.mark.parametrize("chunk", [1, 100_000])
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, monkeypatch, chunk):
+    monkeypatch.setattr(components, "EDGES_PER_CHUNK", chunk)
     random = Random(3)
     edges = [(n, n + 1) for n in range(700)] + [(1000, n) for n in range(1000, 1400)]
     edges += [(random.randrange(2000, 2600), random.randrange(2000, 2600)) for _ in range(300)]
-    labels = rows_of(connected_components(spark.createDataFrame(edges, "a long, b long")))
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        listed = spark.createDataFrame(edges, "a long, b long")
+        labels = rows_of(components.connected_components(listed))
     members = {label: set() for _, label in labels}
     for vertex, label in labels:
         members[label].add(vertex)
