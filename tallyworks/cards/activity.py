@@ -84,11 +84,11 @@ def match_to_instances(transactions: DataFrame, instances: DataFrame) -> DataFra
     uses = transactions.select("id", "card_id", "tx_date").dropna(subset=["card_id", "tx_date"])
     changes = checkpointed(_changes(instances.where(F.col("card_id").isNotNull())))
     matched = with_preceding(
-        uses.distinct().unionByName(changes, allowMissingColumns=True),
+        uses.unionByName(changes, allowMissingColumns=True),
         ["card_id"],
         ["tx_date", F.col("activates").isNull(), "id", "change"],
         {"activated": greatest("activates"), "last_change": greatest("change")},
-        sized_by=uses.select("card_id").union(changes.select("card_id")),
+        prepare=lambda rows: rows.distinct(),
     )
     active_id = F.col("last_change.card_instance_id")
     verdict = (

@@ -41,13 +41,13 @@ def field_changes(instances: DataFrame, updates: DataFrame) -> DataFrame:
     gives no row, and the first update of an unknown instance changes its values from null.
     """
     names = [name for name in instances.columns if name != "id"]
-    versions = updates.distinct().unionByName(instances, allowMissingColumns=True)
+    versions = updates.unionByName(instances, allowMissingColumns=True)
     linked = with_preceding(
         versions,
         ["id"],
         ["update_id"],
         {"old": greatest(F.struct("update_id", *names))},
-        sized_by=updates,
+        prepare=lambda rows: rows.distinct(),
     )
 
     def change(name: str) -> Column:

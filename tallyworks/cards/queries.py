@@ -1,4 +1,7 @@
-"""The card reports, run on a folder of Parquet tables."""
+"""The card reports, run on a folder of Parquet tables.
+
+A job that stores tables keeps them below ``output``, or else in a new scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +20,14 @@ from tallyworks.sources.schemas import CARD_TABLES
 from tallyworks.sources.tables import read_table, read_tables
 
 
-def card_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_lifecycle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every card's order, issue, activation and first-use time."""
-    return publish(_milestones(spark, data_dir), "card_lifecycle")
+    return publish(_milestones(spark, data_dir), "card_lifecycle", output)
 
 
-def slow_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def slow_cards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the cards activated over 3 and first used over 10 days after issue."""
-    return publish(lifecycle.slow_starters(_milestones(spark, data_dir)), "slow_cards")
+    return publish(lifecycle.slow_starters(_milestones(spark, data_dir)), "slow_cards", output)
 
 
 def card_funnel_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +40,10 @@ def lifecycle_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return lifecycle.delay_percentiles(_milestones(spark, data_dir))
 
 
-def cancelled_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancelled_cards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the cancelled cards and the days each was active."""
     report = cancellation.cancelled(read_table(spark, data_dir, "card_instance"))
-    return publish(report, "cancelled_cards")
+    return publish(report, "cancelled_cards", output)
 
 
 def cancellation_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +99,10 @@ def shipment_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipping.tracking(*tables)
 
 
-def card_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_data_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the quality checks on the card tables, storing the rows that fail."""
     tables = read_tables(spark, data_dir, *CARD_TABLES)
-    return quality.audit(*tables, output=new_folder(spark, "card_data_quality"))
+    return quality.audit(*tables, output or new_folder(spark, "card_data_quality"))
 
 
 def _milestones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from tallyworks.plans import card_batch
@@ -10,7 +10,6 @@ from tallyworks.rates.replies import read_rate_document
 from tallyworks.registry import STREAM_JOBS, all_queries
 from tallyworks.session import build_session
 from tallyworks.streaming import polling
-from tallyworks.streaming.transactions import CardSpend
 
 PREVIEW_ROWS = 10
 
@@ -25,7 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyworks")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
@@ -36,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see 'list'")
     query.add_argument("tables", help="the folder with <table>.parquet")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    query.add_argument("--store", help="the folder in which the job keeps its tables between runs")
 
     batch = command("card-batch", _card_batch)
     batch.add_argument("exports", help=f"the folder with the CSVs and {card_batch.RATE_DOCUMENT}")
@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '3 seconds'")
     stream.add_argument("--max-files", type=int, help="the most files per input in one batch")
     stream.add_argument("--rates", help="the JSON document of rates, for card_spend")
+    stream.add_argument("--forget-after", help="how long to remember rows, such as '30 days'")
 
     poll = command("poll", _poll)
     poll.add_argument("inbox", help="the folder to land the replies in")
@@ -71,7 +72,11 @@ def _list(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a query on a folder of Parquet tables, and store or preview its result."""
-    result = all_queries()[options.name](build_session(), options.tables)
+    query = all_queries()[options.name]
+    if options.store and not _takes(query, "output"):
+        raise SystemExit(f"{options.name} does not take --store")
+    store = {"output": options.store} if options.store else {}
+    result = query(build_session(), options.tables, **store)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -103,11 +108,14 @@ def _sql(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on what is new in its inbox, going on from where it stopped."""
     job_type = STREAM_JOBS[options.name]
-    if (job_type is CardSpend) != bool(options.rates):
+    if _takes(job_type, "rates") != bool(options.rates):
         raise SystemExit("card_spend needs --rates, and no other job takes it")
+    if options.forget_after and not _takes(job_type, "forget_after"):
+        raise SystemExit(f"{options.name} does not take --forget-after")
     spark = build_session()
     rates = [read_rate_document(spark, options.rates)] if options.rates else []
-    job = job_type(spark, options.output, *rates)
+    memory = {"forget_after": options.forget_after} if options.forget_after else {}
+    job = job_type(spark, options.output, *rates, **memory)
     job.run(options.inbox, every=options.every, max_files=options.max_files)
     job.result().show(PREVIEW_ROWS)
 
@@ -116,3 +124,7 @@ def _poll(options: argparse.Namespace) -> None:
     """Poll live ledger feeds into an inbox for the block_feed job."""
     replies = polling.poll(build_session(), options.feeds)
     polling.land(replies, options.inbox, once=options.once).awaitTermination()
+
+
+def _takes(job: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(job).parameters

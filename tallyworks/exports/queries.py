@@ -1,25 +1,33 @@
-"""The jobs on raw CSV lines, run on a folder of Parquet tables."""
+"""The jobs on raw CSV lines, run on a folder of Parquet tables.
+
+A job that stores tables keeps them below ``output``, or else in a new scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.exports.drift import schema_drift
 from tallyworks.exports.inference import infer_schemas
 from tallyworks.exports.lines import sift
+from tallyworks.operators.skew import over_all_cores
 from tallyworks.sinks.scratch import new_folder
 from tallyworks.sources.tables import read_table
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types of every CSV file."""
-    return infer_schemas(read_table(spark, data_dir, "csv_lines"))
+    return infer_schemas(_lines(spark, data_dir))
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns in which an export departs from its declared schema."""
-    return schema_drift(read_table(spark, data_dir, "csv_lines"))
+    return schema_drift(_lines(spark, data_dir))
 
 
-def csv_tx_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_tx_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type the lines of all transaction exports, setting malformed ones aside."""
-    lines = read_table(spark, data_dir, "csv_lines")
-    return sift(lines, "transactions", new_folder(spark, "csv_transactions"))
+    lines = _lines(spark, data_dir)
+    return sift(lines, "transactions", output or new_folder(spark, "csv_transactions"))
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return over_all_cores(read_table(spark, data_dir, "csv_lines"))

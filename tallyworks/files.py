@@ -23,6 +23,11 @@ class Folder:
         """Whether something exists at a path below the folder."""
         return self._system.exists(self._hadoop_path(self._location, relative_path))
 
+    def size_of(self, relative_path: str) -> int:
+        """The bytes stored at a path below the folder."""
+        path = self._hadoop_path(self._location, relative_path)
+        return self._system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._system.mkdirs(self._location)

@@ -1,4 +1,7 @@
-"""The ledger reports, run on a folder of Parquet tables."""
+"""The ledger reports, run on a folder of Parquet tables.
+
+A job that stores tables keeps them below ``output``, or else in a new scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,29 +16,30 @@ from tallyworks.ledger import (
     replies,
     sketches,
 )
+from tallyworks.operators.skew import over_all_cores
 from tallyworks.sinks.scratch import new_folder
 from tallyworks.sources.tables import read_table, read_tables
 
 
-def feed_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_response_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the usable feed replies as typed pages, and say why the others are not."""
-    responses = read_table(spark, data_dir, "feed_responses")
-    return replies.sift(responses, new_folder(spark, "feed_pages"))
+    responses = over_all_cores(read_table(spark, data_dir, "feed_responses"))
+    return replies.sift(responses, output or new_folder(spark, "feed_pages"))
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's replies of the feed: usable, rate-limited, failed and malformed."""
-    return replies.health(read_table(spark, data_dir, "feed_responses"))
+    return replies.health(over_all_cores(read_table(spark, data_dir, "feed_responses")))
 
 
 def block_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per listed ledger transaction, with its value and valid addresses."""
-    return records.clean_records(_pages(spark, data_dir))
+    return records.clean_records(over_all_cores(_pages(spark, data_dir)))
 
 
-def page_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_integrity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check that each page is the one requested and holds one block; set the others aside."""
-    return pages.sift(_pages(spark, data_dir), new_folder(spark, "page_integrity"))
+    return pages.sift(_pages(spark, data_dir), output or new_folder(spark, "page_integrity"))
 
 
 def replay_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +47,10 @@ def replay_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.conflicting_replays(_pages(spark, data_dir))
 
 
-def page_handoff_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_handoff_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each page as a JSON message, and read it back as a receiver would."""
-    return handoff.hand_over(_pages(spark, data_dir), new_folder(spark, "page_messages"))
+    sent = over_all_cores(_pages(spark, data_dir))
+    return handoff.hand_over(sent, output or new_folder(spark, "page_messages"))
 
 
 def ack_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +63,10 @@ def block_fee_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees.block_stats(_pages(spark, data_dir))
 
 
-def block_fee_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def block_fee_anomalies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score each block's mean fee against the 20 before it, and store the alerts."""
-    return fees.alert_on_anomalies(_pages(spark, data_dir), new_folder(spark, "fee_alerts"))
+    output = output or new_folder(spark, "fee_alerts")
+    return fees.alert_on_anomalies(_pages(spark, data_dir), output)
 
 
 def tx_fee_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +111,7 @@ def address_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_validity_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the checksum test drops, per block and side."""
-    return addresses.validity_by_block(_pages(spark, data_dir))
+    return addresses.validity_by_block(over_all_cores(_pages(spark, data_dir)))
 
 
 def address_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,10 +149,12 @@ def approx_hot_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.busiest_addresses(_pages(spark, data_dir))
 
 
-def approx_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_addresses(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Estimates of the distinct active addresses per day, per month and overall."""
-    summaries = sketches.ActiveAddresses(spark, new_folder(spark, "active_addresses"))
-    summaries.add(_pages(spark, data_dir))
+    summaries = sketches.ActiveAddresses(spark, output or new_folder(spark, "active_addresses"))
+    summaries.add(over_all_cores(_pages(spark, data_dir)))
     return summaries.estimates()
 
 

@@ -1,8 +1,9 @@
 """Merchant names are free text. These jobs find the spellings that mean one merchant."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.skew import in_one_shuffle
 from tallyworks.operators.spelling import heaviest_neighbours
 
 
@@ -15,20 +16,21 @@ def merchant_key(name: Column) -> Column:
 def variants(transactions: DataFrame) -> DataFrame:
     """Group spellings by ``merchant_key``, with the most used one and the distinct ids of all."""
     name = F.col("merchant_name")
-    key = merchant_key(name).alias("merchant_key")
-    # Only a name of nothing but white space has an empty key.
-    sightings = transactions.where(name.rlike(r"[^ \t-\r]")).select(name, "id").distinct()
-    spellings = sightings.groupBy(name).agg(F.count("*").alias("n_own")).select(key, "*")
-    ids = sightings.groupBy(key).agg(F.count_distinct("id").alias("n_ids"))
-    most_used = F.when(name.isNotNull(), F.struct(-F.col("n_own"), name))
+    named = transactions.select("id", name).dropna()
+    spellings = (
+        in_one_shuffle(named, ["id"], _sightings, for_hot=_sightings_of_hot_ids)
+        .groupBy(name)
+        .agg(F.sum("n_own").alias("n_own"), F.sum("n_ids").alias("n_ids"))
+    )
     return (
-        spellings.unionByName(ids, allowMissingColumns=True)
-        .groupBy("merchant_key")
+        spellings.groupBy(merchant_key(name).alias("merchant_key"))
         .agg(
-            F.min_by(name, most_used).alias("usual_name"),
-            F.count(name).alias("n_spellings"),
-            F.max("n_ids").alias("n_ids"),
+            F.min_by(name, F.struct(-F.col("n_own"), name)).alias("usual_name"),
+            F.count("*").alias("n_spellings"),
+            F.sum("n_ids").alias("n_ids"),
         )
+        # A filter on the key itself would be pushed down to the scan, and run on every row.
+        .where(merchant_key(F.col("usual_name")) != "")
     )
 
 
@@ -46,3 +48,31 @@ def typo_matches(transactions: DataFrame, min_ratio: int = 5) -> DataFrame:
         .where(F.col("neighbour_weight") >= min_ratio * F.col("n_ids"))
         .withColumnsRenamed({"neighbour": "matched_name", "neighbour_weight": "matched_n_ids"})
     )
+
+
+def _sightings(named: DataFrame) -> DataFrame:
+    """An id adds 1 to ``n_own`` of each of its spellings, and to ``n_ids`` of one per key.
+
+    Keys are costly to make, so they are made only for the few ids with several rows.
+    """
+    name = F.col("merchant_name")
+    is_repeated = F.count("*").over(Window.partitionBy("id")) > 1
+    previous = F.lag(name).over(Window.partitionBy("id", "key").orderBy(name))
+    return (
+        named.withColumn("is_repeated", is_repeated)
+        .withColumn("key", F.when(F.col("is_repeated"), merchant_key(name)))
+        .select(
+            name,
+            (~previous.eqNullSafe(name)).cast("int").alias("n_own"),
+            previous.isNull().cast("int").alias("n_ids"),
+        )
+    )
+
+
+def _sightings_of_hot_ids(named: DataFrame) -> DataFrame:
+    name, one = F.col("merchant_name"), F.lit(1)
+    spellings = named.distinct()
+    keys = spellings.groupBy("id", merchant_key(name)).agg(F.min(name).alias("merchant_name"))
+    return spellings.select(name, one.alias("n_own")).unionByName(
+        keys.select(name, one.alias("n_ids")), allowMissingColumns=True
+    )

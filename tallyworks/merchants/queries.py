@@ -1,4 +1,7 @@
-"""The merchant reports, run on a folder of Parquet tables."""
+"""The merchant reports, run on a folder of Parquet tables.
+
+A job that stores tables keeps them below ``output``, or else in a new scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,10 +10,12 @@ from tallyworks.sinks.catalog import publish
 from tallyworks.sources.tables import read_table, read_tables
 
 
-def tx_by_merchant_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def tx_by_merchant_status(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the transaction counts per merchant and status, largest first."""
     report = counts.by_merchant_and_status(read_table(spark, data_dir, "card_transactions"))
-    return publish(report, "tx_by_merchant_status").orderBy(*counts.busiest_first())
+    return publish(report, "tx_by_merchant_status", output).orderBy(*counts.busiest_first())
 
 
 def tx_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:

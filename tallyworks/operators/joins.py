@@ -1,14 +1,18 @@
 """Joins that stay balanced when one key dominates, and joins on keys that may be null."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.skew import every_salt, hot_groups, salt
+from tallyworks.session import cached
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+Probe = Callable[[DataFrame], DataFrame]
+
 
 def lookup(
     rows: DataFrame,
@@ -39,6 +43,27 @@ def lookup_small(
     return lookup(rows, table, keys)
 
 
+@contextmanager
+def prepared_for_joins(rows: DataFrame, key: str) -> Iterator[Probe]:
+    """For loops: yield a function that inner-joins ``rows`` to a table with one row per ``key``.
+
+    ``rows`` is salted, partitioned, sorted and cached once, so a pass shuffles the table alone.
+    """
+    hot = hot_groups(rows, [key])
+    keys = [key] if hot is None else [key, "_salt"]
+    salted = rows if hot is None else rows.withColumn("_salt", salt(rows, hot))
+
+    def probe(table: DataFrame) -> DataFrame:
+        if hot is not None:
+            table = table.withColumn("_salt", every_salt(rows.sparkSession, hot))
+        return prepared.join(table, keys).drop("_salt")
+
+    with cached(salted.repartition(*keys).sortWithinPartitions(*keys)) as prepared:
+        # Until the cache is filled, plans do not know its partitioning and would shuffle it again.
+        prepared.write.format("noop").mode("append").save()
+        yield probe
+
+
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all its columns; null equals null."""
     return _match(rows, keys, "left_semi")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column
 from tallyworks.functions.numbers import add_known, floor_div
-from tallyworks.operators.skew import by_group_size, hot_groups
+from tallyworks.operators.skew import Steps, in_one_shuffle
 from tallyworks.sinks.scratch import checkpointed
 
 ROWS_PER_STRETCH = 10_000
@@ -37,27 +37,32 @@ def greatest(value: ColumnOrName) -> Running:
     return Running(as_column(value), F.max, F.greatest)
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     columns: Mapping[str, Running],
     *,
-    sized_by: DataFrame | None = None,
+    prepare: Steps = _unchanged,
 ) -> DataFrame:
     """Add aggregates over the rows that come before each row in its group; null without any.
 
     ``order`` should tell the rows of a group apart, since ties cannot be cut. With no ``keys``
-    the whole table is one group. ``sized_by`` is a cheaper table with the same hot groups.
+    the whole table is one group. ``prepare`` runs first, for example to remove repeats. It must
+    group by ``keys`` or more, and shares the shuffle of the window.
     """
-    if not keys:
-        return preceding_in_slices(rows, keys, order, columns)
-    return by_group_size(
-        rows,
-        hot_groups(rows if sized_by is None else sized_by, keys),
-        lambda ordinary: _preceding_in_window(ordinary, keys, order, columns),
-        lambda hot: preceding_in_slices(hot, keys, order, columns),
-    )
+
+    def in_slices(groups: DataFrame) -> DataFrame:
+        return preceding_in_slices(prepare(groups), keys, order, columns)
+
+    def in_window(groups: DataFrame) -> DataFrame:
+        return _preceding_in_window(prepare(groups), keys, order, columns)
+
+    return in_one_shuffle(rows, keys, in_window, for_hot=in_slices) if keys else in_slices(rows)
 
 
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -90,18 +95,23 @@ def with_trailing_sums(
     span: int,
     columns: Mapping[str, Column],
     *,
-    sized_by: DataFrame | None = None,
+    prepare: Steps = _unchanged,
 ) -> DataFrame:
     """Add sums of integers over the group's rows from ``time - span`` to ``time``, inclusive.
 
     Spark adds up a sliding frame afresh for every row, which is quadratic in a burst. Here each
     sum is what has entered the frame so far less what has left it. ``time`` is a non-null integer.
+    ``prepare`` is as for ``with_preceding``.
     """
-    return by_group_size(
-        rows.withColumn("_time", time),
-        hot_groups(rows if sized_by is None else sized_by, keys),
-        lambda ordinary: _trailing_in_window(ordinary, keys, span, columns),
-        lambda hot: _trailing_in_slices(hot, keys, span, columns),
+
+    def timed(groups: DataFrame) -> DataFrame:
+        return prepare(groups).withColumn("_time", time)
+
+    return in_one_shuffle(
+        rows,
+        keys,
+        lambda ordinary: _trailing_in_window(timed(ordinary), keys, span, columns),
+        for_hot=lambda hot: _trailing_in_slices(timed(hot), keys, span, columns),
     ).drop("_time")
 
 

@@ -5,14 +5,15 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import lookup
-from tallyworks.operators.skew import every_salt, hot_groups, salt
-from tallyworks.session import cached
+from tallyworks.operators.joins import Probe, lookup, prepared_for_joins
 from tallyworks.sinks.scratch import saved, saved_with
 
-# Steps between looks at the speed of convergence; a multiple of the common cycle lengths.
+# Steps that run as one Spark action; a multiple of the common cycle lengths.
 _STEPS_PER_SPELL = 6
 
+# Leaps speed convergence up but do not guarantee it, so later spells take plain steps alone.
+_SPELLS_WITH_LEAPS = 6
+
 # The share of a score by which it may wobble, since sums of doubles depend on their order.
 _NOISE = 1e-7
 
@@ -23,17 +24,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     Returns ``vertex``, ``n_in``, ``n_out`` and ``score``. Vertices without outgoing links share
     their score with all. Scores sum to 1, and each is within ``tolerance`` of its exact value.
     """
+    if not 0 < damping < 1 or tolerance <= 0:
+        raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
     links = saved(links.select("source", "target"))
     vertices, found = saved_with(_degrees(links), n=F.count("*"))
     if not found["n"]:
         return vertices.select("vertex", "n_in", "n_out", F.lit(0.0).alias("score"))
-    shares = saved(_numbered_shares(links, vertices, damping))
-    hot = hot_groups(shares, ["id"])
-    hot = F.lit(False) if hot is None else hot
-    # Partitioned once and cached, so that a step shuffles scores but never the links.
-    shares = shares.withColumn("salt", salt(shares, hot)).repartition("id", "salt")
-    with cached(shares.sortWithinPartitions("id", "salt")) as shares:
-        scores = _iterate(vertices.select("id"), found["n"], shares, hot, damping, tolerance)
+    with prepared_for_joins(saved(_shares(links, vertices, damping)), "id") as shares_of:
+        scores = _iterate(vertices.select("id"), shares_of, damping, tolerance)
     return vertices.join(scores, "id").select("vertex", "n_in", "n_out", "score")
 
 
@@ -49,60 +47,60 @@ def _degrees(links: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_shares(links: DataFrame, vertices: DataFrame, damping: float) -> DataFrame:
+def _shares(links: DataFrame, vertices: DataFrame, damping: float) -> DataFrame:
+    """The share of its score that ``id`` passes to ``target_id``; each also passes 0 to itself."""
     sources = vertices.select(
         F.col("vertex").alias("source"), "id", F.try_divide(F.lit(damping), "n_out").alias("share")
     )
     targets = vertices.select(F.col("vertex").alias("target"), F.col("id").alias("target_id"))
     numbered = lookup(links, sources, ["source"], "inner")
     numbered = lookup(numbered, targets, ["target"], "inner", sized_by=links)
-    return numbered.select("id", "target_id", "share")
-
+    return numbered.select("id", "target_id", "share").union(vertices.select("id", "id", F.lit(0)))
 
-def _iterate(
-    vertices: DataFrame, n: int, shares: DataFrame, hot: Column, damping: float, tolerance: float
-) -> DataFrame:
-    """Power iteration on scores scaled to a mean of 1.
 
-    A step gives each vertex its inflow plus a ``base`` that is the same for all. If no score
-    moves by more than e * base, every score is within about 2e of exact, relative to its size.
+def _iterate(vertices: DataFrame, shares_of: Probe, damping: float, tolerance: float) -> DataFrame:
+    """Solve score = 1 + inflow, and scale the solution to a sum of 1.
 
-    Closed cycles converge no faster than the damping. When they come to dominate, one
-    extrapolation removes their error (Haveliwala et al., "Computing PageRank using Power
-    Extrapolation", 2003). A plain step always has the last word on convergence.
+    If a step moves no score by more than e, each is within e of exact, relative to its size.
+    Scaling can double that error.
     """
-    score, anchor = F.col("score"), F.col("anchor")
-    scores = vertices.withColumns({"score": F.lit(1.0), "anchor": F.lit(1.0)})
-    earlier_movement, extrapolated = float("inf"), False
-    for step in count(1):
-        flows, found = saved_with(
-            _flow(scores, shares, hot),
-            inflow=F.sum("inflow"),
-            rise=F.max(F.col("inflow") - score * (1 + _NOISE)),
-            fall=F.max(score * (1 - _NOISE) - F.col("inflow")),
+    score, gain = F.col("score"), F.col("gain")
+    scores = vertices.withColumns({"score": F.lit(1.0), "gain": F.lit(0.0)})
+    for spell in count(1):
+        stepped = scores
+        for _ in range(_STEPS_PER_SPELL):
+            stepped = _step(stepped, shares_of)
+        stepped, found = saved_with(
+            stepped.join(scores.toDF("id", "old_score", "old_gain"), "id"),
+            total=F.sum(score),
+            mean_gain=F.avg(gain),
+            movement=F.max(F.abs(gain) - _NOISE * score),
         )
-        base = 1 - found["inflow"] / n
-        movement = max(found["rise"] + base, found["fall"] - base)
-        scores = flows.select("id", (F.col("inflow") + base).alias("score"), "anchor")
-        if movement <= 0.45 * tolerance * base:
-            return scores.select("id", (score / n).alias("score"))
-        if step % _STEPS_PER_SPELL == 0:
-            if not extrapolated and movement > 0.9 * damping * earlier_movement:
-                decay = damping**_STEPS_PER_SPELL
-                scores = scores.withColumn("score", (score - decay * anchor) / (1 - decay))
-                extrapolated = True
-            scores = scores.withColumn("anchor", score)
-        earlier_movement = movement
-
-
-def _flow(scores: DataFrame, shares: DataFrame, hot: Column) -> DataFrame:
-    """Add to ``scores`` the ``inflow`` that each vertex receives over its links."""
-    senders = scores.withColumn("salt", every_salt(scores.sparkSession, hot))
-    sent = shares.join(senders, ["id", "salt"]).select(
-        F.col("target_id").alias("id"), (F.col("score") * F.col("share")).alias("inflow")
-    )
+        if found["movement"] <= 0.45 * tolerance:
+            return stepped.select("id", (score / found["total"]).alias("score"))
+        ahead = _leap(damping, found["mean_gain"]) if spell <= _SPELLS_WITH_LEAPS else score
+        scores = stepped.select("id", ahead.alias("score"), gain)
+
+
+def _step(scores: DataFrame, shares_of: Probe) -> DataFrame:
+    """Each vertex's next ``score``, and the ``gain`` on its present one."""
+    following = 1 + F.sum(F.col("score") * F.col("share"))
+    present = F.max(F.when(F.col("share") == 0, F.col("score")))
     return (
-        sent.unionByName(scores.withColumn("inflow", F.lit(0.0)), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(*[F.sum(name).alias(name) for name in ("inflow", "score", "anchor")])
+        shares_of(scores.select("id", "score").hint("merge"))
+        .groupBy(F.col("target_id").alias("id"))
+        .agg(following.alias("score"), (following - present).alias("gain"))
     )
+
+
+def _leap(damping: float, mean_gain: float) -> Column:
+    """A guess at where the scores are heading, which removes the two slowest kinds of error.
+
+    A score in a closed cycle gains less each step by exactly the damping, so its series can be
+    summed (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003). And all
+    scores together gain until the graph loses as much as it is given, which scaling brings about.
+    """
+    score, gain, decay = F.col("score"), F.col("gain"), damping**_STEPS_PER_SPELL
+    is_trapped = F.abs(gain - decay * F.col("old_gain")) < 0.1 * F.abs(gain)
+    summed = F.when(is_trapped, (score - decay * F.col("old_score")) / (1 - decay)).otherwise(score)
+    return 1 + (summed - 1) / (1 - min(mean_gain, decay))

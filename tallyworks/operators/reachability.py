@@ -2,10 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.skew import every_salt, hot_groups, salt
+from tallyworks.operators.joins import Probe, prepared_for_joins
 from tallyworks.session import cached
 from tallyworks.sinks.scratch import saved, saved_with
 
@@ -29,24 +29,19 @@ def reachable(transfers: DataFrame, sources: DataFrame) -> DataFrame:
     departures = transfers.select(
         F.explode("senders").alias("vertex"), F.col("time").alias("leaves"), "transfer"
     )
-    hot = hot_groups(departures, ["vertex"])
-    hot = F.lit(False) if hot is None else hot
-    # Partitioned once and cached, so that a hop shuffles what it reaches but never the graph.
-    departures = departures.withColumn("salt", salt(departures, hot)).repartition("vertex", "salt")
-    destinations = transfers.drop("senders").repartition("transfer")
-    with cached(departures), cached(destinations):
-        return _search(sources, departures, destinations, hot)
+    with (
+        prepared_for_joins(departures, "vertex") as departures_from,
+        cached(transfers.drop("senders").repartition("transfer")) as destinations,
+    ):
+        return _search(sources, departures_from, destinations)
 
 
-def _search(
-    sources: DataFrame, departures: DataFrame, destinations: DataFrame, hot: Column
-) -> DataFrame:
+def _search(sources: DataFrame, departures_from: Probe, destinations: DataFrame) -> DataFrame:
     frontier = arrivals = saved(
         sources.select("vertex", F.lit(0).alias("hops"), F.lit(_BEFORE_ALL_TIME).alias("time"))
     )
     for hops in count(1):
-        starts = frontier.withColumn("salt", every_salt(sources.sparkSession, hot))
-        taken = departures.join(starts, ["vertex", "salt"]).where(F.col("leaves") >= F.col("time"))
+        taken = departures_from(frontier).where(F.col("leaves") >= F.col("time"))
         offers = destinations.join(taken.select("transfer"), "transfer", "left_semi").select(
             F.explode("receivers").alias("vertex"), "time"
         )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HOT_ROWS_SETTING = "spark.tallyworks.hotGroupRows"
@@ -14,6 +14,8 @@ MAX_HOT_GROUPS = 1_000
 # Rows that the size estimate draws from a group at the threshold: enough for an error of 7%.
 _DRAWS_PER_HOT_GROUP = 200
 
+Steps = Callable[[DataFrame], DataFrame]
+
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the rows of oversized groups, or None if there are none.
@@ -31,27 +33,45 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return group.isin(hashes) if hashes else None
 
 
-def by_group_size(
+def in_one_shuffle(
     rows: DataFrame,
-    hot: Column | None,
-    for_ordinary: Callable[[DataFrame], DataFrame],
-    for_hot: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    steps: Steps,
+    *,
+    for_hot: Steps | None = None,
+    min_rows: int = 1,
 ) -> DataFrame:
-    """Compute one result in two ways, for the ordinary groups and for those of ``hot_groups``."""
+    """Apply several ``steps`` that all group by ``keys`` or more, shuffling ordinary groups once.
+
+    Hot groups are left to a shuffle per step, where they are aggregated in every task first.
+    Steps that need a whole group in one task must name another way to the result in ``for_hot``.
+    If groups of under ``min_rows`` rows give no result, saying so spares the steps their work.
+
+    Spark never reuses a partitioning by a double, so such a key needs a hash of it beside it.
+    """
+    exact = [name for name, kind in rows.select(*keys).dtypes if kind != "double"]
+
+    def for_ordinary(groups: DataFrame) -> DataFrame:
+        groups = groups.repartition(*exact)
+        if min_rows > 1:
+            sized = groups.withColumn("_size", F.count("*").over(Window.partitionBy(*exact)))
+            groups = sized.where(F.col("_size") >= min_rows).drop("_size")
+        return steps(groups)
+
+    hot = hot_groups(rows, keys)
     if hot is None:
         return for_ordinary(rows)
-    return for_ordinary(rows.where(~hot)).unionByName(for_hot(rows.where(hot)))
+    return for_ordinary(rows.where(~hot)).unionByName((for_hot or steps)(rows.where(hot)))
 
 
-def in_one_shuffle(
-    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Apply several ``steps`` that all group by ``keys`` or more, shuffling ordinary groups once.
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, deal out a scan that would leave most cores idle.
 
-    Hot groups are left to a shuffle per step, where they are aggregated in every task first.
+    Spark splits files by their compressed size, which says little of the work in JSON or CSV
+    text. An input with a split for every core, as any large one has, is left as it is.
     """
-    hot = hot_groups(rows, keys)
-    return by_group_size(rows, hot, lambda ordinary: steps(ordinary.repartition(*keys)), steps)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def salt(rows: DataFrame, hot: Column) -> Column:

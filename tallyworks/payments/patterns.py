@@ -11,17 +11,24 @@ from tallyworks.functions.times import (
     seconds_between,
 )
 from tallyworks.operators.ordered import greatest, with_preceding, with_trailing_sums
-from tallyworks.payments.transactions import CHARGE_TERMS, DECLINED, charges
+from tallyworks.operators.skew import in_one_shuffle
+from tallyworks.payments.transactions import (
+    CHARGE_TERMS,
+    DECLINED,
+    SAME_TERMS,
+    charge_rows,
+    charges,
+)
 
 
 def likely_double_charges(transactions: DataFrame, within_seconds: int = 60) -> DataFrame:
     """The charges that closely follow one with the same card, merchant, amount and currency."""
     linked = with_preceding(
-        charges(transactions),
-        CHARGE_TERMS,
+        charge_rows(transactions),
+        SAME_TERMS,
         ["tx_date", "id"],
         {"previous": greatest(F.struct("tx_date", "id"))},
-        sized_by=transactions,
+        prepare=charges,
     )
     gap = seconds_between("previous.tx_date", "tx_date")
     return linked.where(gap <= within_seconds).select(
@@ -37,18 +44,13 @@ def velocity_alerts(
     transactions: DataFrame, min_attempts: int = 5, within_seconds: int = 600
 ) -> DataFrame:
     """The attempts to pay, of any status, that end a burst on their card."""
-    timed = transactions.dropna(subset=["card_id", "tx_date"])
-    attempts = timed.groupBy("card_id", "id").agg(
-        F.min("tx_date").alias("tx_date"),
-        F.max(F.col("status").eqNullSafe(DECLINED).cast("int")).alias("declined"),
-    )
     counted = with_trailing_sums(
-        attempts,
+        _attempt_rows(transactions),
         ["card_id"],
         epoch_micros("tx_date"),
         within_seconds * MICROS_PER_SECOND,
         {"n_attempts": F.lit(1), "n_declined": F.col("declined")},
-        sized_by=timed,
+        prepare=_attempts,
     )
     return counted.where(F.col("n_attempts") >= min_attempts).drop("declined")
 
@@ -62,26 +64,13 @@ def subscriptions(
     """
     if min_days < 2:
         raise ValueError("min_days must be at least 2: a single charge is no subscription")
-    day = F.col("day")
-    days = charges(transactions).select(*CHARGE_TERMS, day_of("tx_date").alias("day")).distinct()
-    in_order = Window.partitionBy(*CHARGE_TERMS).orderBy(day)
-    links = {
-        "follows": F.datediff(day, F.lag(day).over(in_order)).between(*gap_days),
-        "leads": F.datediff(F.lead(day).over(in_order), day).between(*gap_days),
-    }
-    return (
-        days.withColumns(links)
-        .where(F.col("follows") | F.col("leads"))
-        .withColumn("run", F.count_if(~F.col("follows").eqNullSafe(True)).over(in_order))
-        .groupBy(*CHARGE_TERMS, "run")
-        .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.count("*").alias("n_days"),
-        )
-        .where(F.col("n_days") >= min_days)
-        .drop("run")
+    runs = in_one_shuffle(
+        charge_rows(transactions),
+        SAME_TERMS,
+        lambda rows: _regular_runs(charges(rows), gap_days),
+        min_rows=min_days,
     )
+    return runs.where(F.col("n_days") >= min_days)
 
 
 def cohort_retention(transactions: DataFrame) -> DataFrame:
@@ -101,3 +90,38 @@ def cohort_retention(transactions: DataFrame) -> DataFrame:
         .withColumn("cohort_size", cohort_size)
         .withColumn("retention", F.col("n_active") / F.col("cohort_size"))
     )
+
+
+def _attempt_rows(transactions: DataFrame) -> DataFrame:
+    declined = F.col("status").eqNullSafe(DECLINED).cast("int").alias("declined")
+    return transactions.select("card_id", "id", "tx_date", declined).dropna()
+
+
+def _attempts(rows: DataFrame) -> DataFrame:
+    """Each transaction of a card once, at its earliest time; declined if any of its rows is."""
+    return rows.groupBy("card_id", "id").agg(
+        F.min("tx_date").alias("tx_date"), F.max("declined").alias("declined")
+    )
+
+
+def _regular_runs(charged: DataFrame, gap_days: tuple[int, int]) -> DataFrame:
+    day = F.col("day")
+    in_order = Window.partitionBy(*SAME_TERMS).orderBy(day)
+    links = {
+        "follows": F.datediff(day, F.lag(day).over(in_order)).between(*gap_days),
+        "leads": F.datediff(F.lead(day).over(in_order), day).between(*gap_days),
+    }
+    return (
+        charged.select(*SAME_TERMS, day_of("tx_date").alias("day"))
+        .distinct()
+        .withColumns(links)
+        .where(F.col("follows") | F.col("leads"))
+        .withColumn("run", F.count_if(~F.col("follows").eqNullSafe(True)).over(in_order))
+        .groupBy(*SAME_TERMS, "run")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("n_days"),
+        )
+        .drop("terms_hash", "run")
+    )

@@ -1,4 +1,7 @@
-"""The payment reports, run on a folder of Parquet tables."""
+"""The payment reports, run on a folder of Parquet tables.
+
+A job that stores tables keeps them below ``output``, or else in a new scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +11,10 @@ from tallyworks.sinks.catalog import publish
 from tallyworks.sources.tables import read_table, read_tables
 
 
-def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_spenders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the ten cards that spent most at the current rates, highest first."""
     report = spending.top_cards(*read_tables(spark, data_dir, "card_transactions", "usd_rates"))
-    return publish(report, "top_spenders").orderBy(*spending.highest_first())
+    return publish(report, "top_spenders", output).orderBy(*spending.highest_first())
 
 
 def tx_usd_dated(spark: SparkSession, data_dir: str) -> DataFrame:

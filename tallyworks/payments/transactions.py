@@ -14,6 +14,9 @@ PENDING = "pending"
 PAYMENT_KEY = ["id", "card_id", "transaction_amount", "transaction_currency"]
 CHARGE_TERMS = ["card_id", "merchant_name", "transaction_amount", "transaction_currency"]
 
+# The key of equal charges. Leading with a hash lets sorts compare one number instead of texts.
+SAME_TERMS = ["terms_hash", *CHARGE_TERMS]
+
 
 def completed(transactions: DataFrame) -> DataFrame:
     """The rows whose status is exactly 'completed'."""
@@ -25,12 +28,16 @@ def payments(transactions: DataFrame) -> DataFrame:
     return completed(transactions).groupBy(*PAYMENT_KEY).agg(F.min("tx_date").alias("tx_date"))
 
 
-def charges(transactions: DataFrame) -> DataFrame:
-    """Each positive, fully described payment to a merchant once, at its earliest ``tx_date``."""
+def charge_rows(transactions: DataFrame) -> DataFrame:
+    """The completed rows that have a positive amount and lack no value, with ``terms_hash``."""
     return (
         completed(transactions)
-        .dropna(subset=["id", *CHARGE_TERMS, "tx_date"])
+        .select(F.xxhash64(*CHARGE_TERMS).alias("terms_hash"), *CHARGE_TERMS, "id", "tx_date")
+        .dropna(subset=[*CHARGE_TERMS, "id", "tx_date"])
         .where(F.col("transaction_amount") > 0)
-        .groupBy("id", *CHARGE_TERMS)
-        .agg(F.min("tx_date").alias("tx_date"))
     )
+
+
+def charges(rows: DataFrame) -> DataFrame:
+    """Each payment to a merchant among ``charge_rows`` once, at its earliest ``tx_date``."""
+    return rows.groupBy(*SAME_TERMS, "id").agg(F.min("tx_date").alias("tx_date"))

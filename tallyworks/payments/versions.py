@@ -11,7 +11,7 @@ from tallyworks.payments.transactions import PENDING
 
 def id_conflicts(transactions: DataFrame) -> DataFrame:
     """The ids with several rows: how many versions they have, and in which columns these differ."""
-    return in_one_shuffle(transactions, ["id"], _versions).where(F.col("n_rows") > 1)
+    return in_one_shuffle(transactions, ["id"], _versions, min_rows=2).where(F.col("n_rows") > 1)
 
 
 def status_transitions(transactions: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The jobs that keep stored tables, run once on a folder of Parquet tables."""
+"""The jobs that keep stored tables, run once on a folder of Parquet tables.
+
+A job that stores tables keeps them below ``output``, or else in a new scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +16,25 @@ from tallyworks.sources.tables import read_table
 UPDATE_BATCHES = 3
 
 
-def csv_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_folder_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the CSV exports into typed tables, refusing files with a malformed line."""
-    return export_load.load(read_table(spark, data_dir, "csv_lines"), new_folder(spark, "exports"))
+    lines = read_table(spark, data_dir, "csv_lines")
+    return export_load.load(lines, output or new_folder(spark, "exports"))
 
 
-def tx_archive_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def tx_archive_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the transactions by month, add the CSV exports, and summarise each month."""
-    archive = TransactionArchive(spark, new_folder(spark, "archive"))
+    archive = TransactionArchive(spark, output or new_folder(spark, "archive"))
     archive.add(read_table(spark, data_dir, "card_transactions"))
     archive.add_exports(read_table(spark, data_dir, "csv_lines"))
     return archive.summary()
 
 
-def card_instance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_instance_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the instances and apply their updates, batch by batch in the order of export."""
-    table = InstanceTable(spark, new_folder(spark, "instances"))
+    table = InstanceTable(spark, output or new_folder(spark, "instances"))
     table.start_from(read_table(spark, data_dir, "card_instance"))
     updates = read_table(spark, data_dir, "card_instance_updates")
     batches = checkpointed(with_batch_number(updates, "exported_at", UPDATE_BATCHES))
@@ -37,8 +43,10 @@ def card_instance_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def cancelled_cards_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancelled_cards_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the report of cancelled cards, apply the updates, and list what changed."""
-    report = CancelledCards(spark, new_folder(spark, "cancelled_cards"))
+    report = CancelledCards(spark, output or new_folder(spark, "cancelled_cards"))
     report.start_from(read_table(spark, data_dir, "card_instance"))
     return report.refresh(read_table(spark, data_dir, "card_instance_updates"))

@@ -1,4 +1,7 @@
-"""The rate loads, run on a folder of Parquet tables."""
+"""The rate loads, run on a folder of Parquet tables.
+
+A job that stores tables keeps them below ``output``, or else in a new scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,13 +11,13 @@ from tallyworks.sinks.scratch import new_folder
 from tallyworks.sources.tables import read_table
 
 
-def usd_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def usd_rates_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the newest usable rates as the lookup table ``current_usd_rates``."""
     responses = read_table(spark, data_dir, "rate_responses")
-    return publish(replies.current_rates(responses), "current_usd_rates")
+    return publish(replies.current_rates(responses), "current_usd_rates", output)
 
 
-def daily_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rates_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the history of rates with their periods of validity."""
     responses = read_table(spark, data_dir, "rate_responses")
-    return replies.load_history(responses, new_folder(spark, "daily_rates"))
+    return replies.load_history(responses, output or new_folder(spark, "daily_rates"))

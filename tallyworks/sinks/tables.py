@@ -8,6 +8,7 @@ writer at a time and any number of readers.
 
 import re
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -63,6 +64,11 @@ class BatchTable:
         """The lowest batch number above all that are stored."""
         return _number_after(_current(self._folder))
 
+    def is_larger_than(self, n_bytes: int) -> bool:
+        """Whether a full read would scan more than ``n_bytes``."""
+        sizes = (self._folder.size_of(part.name) for part in _current(self._folder))
+        return any(total > n_bytes for total in accumulate(sizes))
+
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store a batch unless it is stored already, and return its stored rows.
 
@@ -111,7 +117,8 @@ class BatchTable:
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         rows = reader.parquet(*[f"{self.path}/{part.name}" for part in parts])
         return rows.select(self.schema.names)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.files import Folder
 from tallyworks.operators.batching import with_batch_number
+from tallyworks.operators.skew import over_all_cores
 from tallyworks.session import concurrently, overridden
 from tallyworks.sinks.scratch import new_folder
 from tallyworks.sources.tables import read_table
@@ -25,6 +26,9 @@ ARRIVAL_ORDER = {
     "feed_responses": "response_id",
 }
 
+# Tables whose parsing is the bulk of the work, so that a batch should have a file per core.
+_RAW_TEXT = {"feed_responses"}
+
 # A batch is written by only some of the tasks. Small row groups let all of them read it.
 _ROW_GROUP_BYTES = 2 * 2**20
 
@@ -50,6 +54,7 @@ def deliveries(
 
     def cut(name: str) -> None:
         rows = read_table(spark, data_dir, name, inputs[name])
+        rows = over_all_cores(rows) if name in _RAW_TEXT else rows
         writer = with_batch_number(rows, ARRIVAL_ORDER[name], batches).write.partitionBy("batch")
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder.path}/cut/{name}")
         Folder(spark, f"{folder.path}/inbox/{name}").create()

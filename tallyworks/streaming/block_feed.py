@@ -10,7 +10,7 @@ from tallyworks.ledger.records import RECORD_SCHEMA, clean_records
 from tallyworks.session import concurrently
 from tallyworks.sources.schemas import TABLES
 from tallyworks.streaming.job import StreamJob
-from tallyworks.streaming.memory import ranges_of
+from tallyworks.streaming.memory import near
 
 
 class BlockFeed(StreamJob):
@@ -62,24 +62,30 @@ class BlockFeed(StreamJob):
             (F.col("page") != 1) | F.col("block_height").isNotNull()
         )
         stored = self.records.write(clean_records(sent, "response_id"), batch_id)
-        counts = sent.select(F.col("n_txs").alias("n")).union(stored.select(F.lit(-1)))
-        if n_lost := counts.select(F.sum("n")).first()[0]:
-            raise RuntimeError(f"batch {batch_id}: {n_lost} more records were sent than stored")
-        self.page_stats.write(_page_stats(stored), batch_id)
+        self.page_stats.write(checked_page_stats(sent, stored), batch_id)
 
     def _open_new_blocks(self, sound: DataFrame, batch_id: int) -> DataFrame:
         """Record and return the reply that first shows each block not seen before."""
         sightings = sound.select(F.col("min_height").alias("block_height"), "response_id")
-        known = self.seen_blocks.read(ranges_of(sightings, "block_height"))
+        known = self.seen_blocks.read(near(sightings, "block_height", self.seen_blocks))
         firsts = sightings.groupBy("block_height").agg(F.min("response_id").alias("response_id"))
         return self.seen_blocks.write(firsts.join(known, "block_height", "left_anti"), batch_id)
 
 
-def _page_stats(records: DataFrame) -> DataFrame:
+def checked_page_stats(sent: DataFrame, stored: DataFrame) -> DataFrame:
+    """Statistics of each page's stored records. Fails if they are not the ``n_txs`` it sent."""
+    n_stored, n_sent = F.count("pos"), F.zeroifnull(F.sum("n_txs"))
+    mismatch = F.format_string("reply %d sent %d records, not %d", "response_id", n_sent, n_stored)
     n_addresses = F.array_size("input_addresses") + F.array_size("output_addresses")
-    return records.groupBy("response_id", "block_height", "page").agg(
-        F.count("*").alias("n"),
-        whole_mean(F.try_sum("fee"), F.count("fee")).alias("avg_fee"),
-        F.try_sum("transaction_value").alias("total_value"),
-        F.sum(n_addresses).alias("n_addresses"),
+    return (
+        stored.unionByName(sent.select("response_id", "n_txs"), allowMissingColumns=True)
+        .groupBy("response_id")
+        .agg(
+            F.max("block_height").alias("block_height"),
+            F.max("page").alias("page"),
+            F.when(n_stored == n_sent, n_stored).otherwise(F.raise_error(mismatch)).alias("n"),
+            whole_mean(F.try_sum("fee"), F.count("fee")).alias("avg_fee"),
+            F.try_sum("transaction_value").alias("total_value"),
+            F.sum(n_addresses).alias("n_addresses"),
+        )
     )

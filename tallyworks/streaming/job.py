@@ -10,7 +10,7 @@ from tallyworks.session import cached, overridden
 from tallyworks.sinks.tables import BatchTable, ChangeTable, Merge
 from tallyworks.sources.tables import read_inbox
 
-# Repeats may come at any time, so state never expires. It must live on disk, not on the heap.
+# Repeats may come at any time, so state can grow large. It must live on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,6 +37,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
         self._tables: list[BatchTable | ChangeTable] = []
+        self._prepared: dict[tuple[str, int | None], DataFrame] = {}
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -52,24 +53,17 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on streams from any source: at an interval like '3 seconds', or until drained."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.prepare(*streams)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.output}/_progress")
-            .foreachBatch(self._handle)
-            .trigger(**trigger)
-        )
-        with overridden(self.spark, self._missing_settings()):
-            return writer.start()
+        return self._start(self.prepare(*streams), every)
 
     def run(self, inbox: str, *, every: str | None = None, max_files: int | None = None) -> None:
         """Process the files below ``<inbox>/<input>`` that are new since the last run."""
-        streams = [
-            read_inbox(self.spark, f"{inbox}/{name}", schema, max_files)
-            for name, schema in self.inputs.items()
-        ]
-        query = self.start(*streams, every=every)
+        if (inbox, max_files) not in self._prepared:
+            streams = [
+                read_inbox(self.spark, f"{inbox}/{name}", schema, max_files)
+                for name, schema in self.inputs.items()
+            ]
+            self._prepared[inbox, max_files] = self.prepare(*streams)
+        query = self._start(self._prepared[inbox, max_files], every)
         try:
             query.awaitTermination()
         finally:
@@ -87,6 +81,17 @@ class StreamJob(ABC):
         self._tables.append(table)
         return table
 
+    def _start(self, prepared: DataFrame, every: str | None) -> StreamingQuery:
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = (
+            prepared.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.output}/_progress")
+            .foreachBatch(self._handle)
+            .trigger(**trigger)
+        )
+        with overridden(self.spark, self._missing_settings()):
+            return writer.start()
+
     def _missing_settings(self) -> dict[str, str]:
         """Defaults for what the session leaves unset. A checkpoint keeps those it began with."""
         width = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}

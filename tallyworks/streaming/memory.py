@@ -7,6 +7,29 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.sinks.tables import BatchTable
+
+# Up to this size, reading a table whole is cheaper than finding out which part to read.
+SMALL_TABLE_SETTING = "spark.tallyworks.smallTableBytes"
+DEFAULT_SMALL_TABLE_BYTES = 32 * 2**20
+
+
+def without_repeats(stream: DataFrame, forget_after: str | None = None) -> DataFrame:
+    """Emit each distinct row once. For streams in update mode.
+
+    By default a row is remembered for ever. ``forget_after``, such as '30 days', bounds the
+    state: a repeat that arrives later than that after the row counts again. It goes by the time
+    of arrival, so unlike a watermark on event time it never drops a late row.
+    """
+    if forget_after is None:
+        return first_arrivals(stream, stream.columns)
+    return (
+        stream.withColumn("_arrived", F.current_timestamp())
+        .withWatermark("_arrived", forget_after)
+        .dropDuplicatesWithinWatermark(stream.columns)
+        .drop("_arrived")
+    )
+
 
 def first_arrivals(
     stream: DataFrame, keys: Sequence[str], order: Column | None = None
@@ -27,6 +50,12 @@ def first_arrivals(
     )
 
 
+def near(batch: DataFrame, name: str, *tables: BatchTable) -> Column | None:
+    """A filter for ``tables`` that keeps all rows sharing a value of ``name`` with the batch."""
+    small = int(batch.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+    return ranges_of(batch, name) if any(table.is_larger_than(small) for table in tables) else None
+
+
 def ranges_of(batch: DataFrame, name: str) -> Column:
     """A predicate of a few ranges that cover all of a batch's values in an integer column.
 

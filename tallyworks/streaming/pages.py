@@ -10,7 +10,7 @@ from tallyworks.operators.ordered import greatest, with_preceding
 from tallyworks.session import concurrently
 from tallyworks.sources.schemas import PAGE_NUMBERS, TABLES
 from tallyworks.streaming.job import StreamJob
-from tallyworks.streaming.memory import first_arrivals, ranges_of
+from tallyworks.streaming.memory import first_arrivals, near
 
 _FEE_STATS = "n bigint, total_fees bigint, avg_fee bigint"
 
@@ -85,7 +85,7 @@ class LatePages(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         heights, _ = concurrently(
             self.spark,
-            lambda: ranges_of(batch, "block_height"),
+            lambda: near(batch, "block_height", self.first_fetches),
             lambda: self.first_fetches.write(_first_fetch(batch), batch_id),
         )
         firsts = self.first_fetches.read(heights)
@@ -141,7 +141,7 @@ class AckTimeouts(StreamJob):
         is_ack, page = F.col("n_sent").isNull(), ["fetch_id", "fetched_at", "n_sent"]
         touched, new_acks = concurrently(
             self.spark,
-            lambda: ranges_of(batch, "fetch_id"),
+            lambda: near(batch, "fetch_id", self.acks, self.pages),
             lambda: self.acks.write(batch.where(is_ack), batch_id),
         )
         answered = self.pages.read(touched, keys=new_acks.select("fetch_id").distinct())
@@ -166,7 +166,8 @@ class AckTimeouts(StreamJob):
         return self.pages.read().drop("n_sent").withColumn("timed_out", F.isnull("confirmed_at"))
 
     def _alert(self, pages: DataFrame) -> None:
-        self.alerts.write(pages.join(self.alerts.read(), "fetch_id", "left_anti"))
+        known = self.alerts.read(near(pages, "fetch_id", self.alerts))
+        self.alerts.write(pages.join(known, "fetch_id", "left_anti"))
 
 
 def _newest_fetch(rows: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from tallyworks.ledger.records import (
 )
 from tallyworks.sources.schemas import PAGE_NUMBERS, TABLES
 from tallyworks.streaming.job import StreamJob
-from tallyworks.streaming.memory import first_arrivals, ranges_of
+from tallyworks.streaming.memory import first_arrivals, near
 
 
 class NewTransactions(StreamJob):
@@ -46,7 +46,7 @@ class NewTransactions(StreamJob):
 
     def store_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the records that are new in this batch."""
-        known = self.records.read(ranges_of(batch, "block_height"))
+        known = self.records.read(near(batch, "block_height", self.records))
         new = first_copies(batch).join(known, RECORD_KEY, "left_anti")
         return self.records.write(with_valid_addresses(new), batch_id)
 

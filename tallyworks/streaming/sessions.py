@@ -9,7 +9,7 @@ from tallyworks.functions.numbers import floor_div
 from tallyworks.functions.times import epoch_micros
 from tallyworks.operators.intervals import with_run
 from tallyworks.streaming.job import StreamJob
-from tallyworks.streaming.memory import first_arrivals
+from tallyworks.streaming.memory import without_repeats
 
 
 class CardSessions(StreamJob):
@@ -22,9 +22,16 @@ class CardSessions(StreamJob):
     inputs = {"card_transactions": "card_id bigint, id bigint, tx_date timestamp_ntz"}
     rereads_batch = True
 
-    def __init__(self, spark: SparkSession, output: str, idle: timedelta = timedelta(minutes=30)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        idle: timedelta = timedelta(minutes=30),
+        forget_after: str | None = None,
+    ):
         super().__init__(spark, output)
         self.idle = idle
+        self.forget_after = forget_after
         self.sessions = self.change_table(
             "sessions",
             """card_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
@@ -33,8 +40,8 @@ class CardSessions(StreamJob):
         )
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
-        event = ["card_id", "id", "tx_date"]
-        return first_arrivals(transactions.select(event).dropna(), event)
+        events = transactions.select("tx_date", "card_id", "id").dropna()
+        return without_repeats(events, self.forget_after)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         stored = self._within_reach(batch)
@@ -50,7 +57,7 @@ class CardSessions(StreamJob):
 
         A session's end only moves on, so this hides no change that replaces a row it lets through.
         """
-        reaches = F.col("session_end") + self.idle >= events.select(F.min("tx_date")).scalar()
+        reaches = F.col("session_end") >= events.select(F.min("tx_date") - self.idle).scalar()
         return self.sessions.read(reaches, keys=events.select("card_id").distinct())
 
     def _bursts(self, events: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Streams over card transactions. Rows may arrive in any order, repeatedly and at any delay."""
+"""Streams over card transactions. Rows may arrive in any order, repeatedly and at any delay.
+
+``forget_after`` bounds how long a job remembers a row; see ``memory.without_repeats``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from tallyworks.rates.conversion import at_current_rates
 from tallyworks.sinks.catalog import publish
 from tallyworks.sources.schemas import TRANSACTION
 from tallyworks.streaming.job import StreamJob
-from tallyworks.streaming.memory import first_arrivals
+from tallyworks.streaming.memory import without_repeats
 
 _MERCHANT_DAY = ["tx_day", "merchant_name", "status"]
 
@@ -23,15 +26,15 @@ class MerchantDailyCounts(StreamJob):
         "card_transactions": "id bigint, merchant_name string, status string, tx_date timestamp_ntz"
     }
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, forget_after: str | None = None):
         super().__init__(spark, output)
+        self.forget_after = forget_after
         schema = "tx_day date, merchant_name string, status string, n bigint"
         self.counts = self.table("counts", schema, _add_counts)
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
         dated = transactions.withColumn("tx_day", day_of("tx_date")).dropna(subset=["tx_day"])
-        keys = [*_MERCHANT_DAY, "id"]
-        return first_arrivals(dated.select(keys), keys)
+        return without_repeats(dated.select(*_MERCHANT_DAY, "id"), self.forget_after)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.write(_add_counts(batch.withColumn("n", F.lit(1))), batch_id)
@@ -43,17 +46,28 @@ class MerchantDailyCounts(StreamJob):
 class CardSpend(StreamJob):
     """Keep every card's spending in dollars, and publish ``live_top_spenders`` after each batch."""
 
-    inputs = {"card_transactions": TRANSACTION}
+    inputs = {
+        "card_transactions": """id bigint, card_id bigint, status string,
+            transaction_amount double, transaction_currency string, tx_date timestamp_ntz"""
+    }
 
-    def __init__(self, spark: SparkSession, output: str, rates: DataFrame, k: int = 10):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        rates: DataFrame,
+        k: int = 10,
+        forget_after: str | None = None,
+    ):
         super().__init__(spark, output)
         self.rates = rates
         self.k = k
+        self.forget_after = forget_after
         schema = "card_id bigint, n_payments bigint, n_unconverted bigint, total_spent double"
         self.totals = self.table("totals", schema, _add_spending)
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
-        return first_arrivals(completed(transactions).select(PAYMENT_KEY), PAYMENT_KEY)
+        return without_repeats(completed(transactions).select(PAYMENT_KEY), self.forget_after)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.write(spending.totals(at_current_rates(batch, self.rates), "card_id"), batch_id)

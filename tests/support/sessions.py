@@ -3,9 +3,14 @@
 from pyspark.sql import SparkSession
 
 from tallyworks.operators.skew import HOT_ROWS_SETTING
+from tallyworks.streaming.memory import SMALL_TABLE_SETTING
 
-# Groups of three rows count as hot and all partitions stay, as on a large and skewed input.
-HOT_PLANS = {HOT_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# The plans of a large and skewed input: three rows are hot, no table is small, all partitions stay.
+HOT_PLANS = {
+    HOT_ROWS_SETTING: "3",
+    SMALL_TABLE_SETTING: "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def own_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
