@@ -1,6 +1,6 @@
 """When cards could be used, and how that compares with when they were."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.cards.instances import latest_instances, reporting_day
@@ -30,18 +30,17 @@ def reactivations(instances: DataFrame) -> DataFrame:
     )
 
 
-def active_days(instances: DataFrame) -> DataFrame:
-    """Count each card's usable days and their unbroken spells, overlaps counted once.
+def spells(instances: DataFrame) -> DataFrame:
+    """Each card's unbroken runs of usable days, from ``since`` to the day before ``until``.
 
     A plastic is usable from its day of activation until the day before its deactivation, or
-    before the reporting day if it is still active.
+    before the reporting day if it is still active. A card that never was has a row of nulls.
     """
     ranges = (
         instances.where(F.col("card_id").isNotNull())
         .withColumn("until", F.coalesce(day_of("deactivation_date"), reporting_day(instances)))
         .withColumn("since", day_of("activation_date"))
     )
-    # An empty range stays as nulls, so that a card that was never usable keeps a row.
     covers = F.col("since") < F.col("until")
     by_day = ranges.groupBy("card_id", F.when(covers, F.col("since")).alias("since")).agg(
         F.max(F.when(covers, F.col("until"))).alias("until")
@@ -49,16 +48,53 @@ def active_days(instances: DataFrame) -> DataFrame:
     return (
         with_run(by_day, "card_id", "since", F.col("until"))
         .groupBy("card_id", "run")
-        .agg(F.datediff(F.max("until"), F.min("since")).alias("days"))
+        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        .drop("run")
+    )
+
+
+def active_days(instances: DataFrame) -> DataFrame:
+    """Count each card's usable days and their unbroken spells, overlaps counted once."""
+    days = F.datediff("until", "since")
+    return (
+        spells(instances)
         .groupBy("card_id")
         .agg(
-            F.zeroifnull(F.sum("days")).cast("int").alias("n_active_days"),
-            F.count("days").cast("int").alias("n_spells"),
-            F.zeroifnull(F.max("days")).alias("longest_spell_days"),
+            F.zeroifnull(F.sum(days)).cast("int").alias("n_active_days"),
+            F.count(days).cast("int").alias("n_spells"),
+            F.zeroifnull(F.max(days)).alias("longest_spell_days"),
         )
     )
 
 
+def portfolio_by_day(instances: DataFrame) -> DataFrame:
+    """For every day before the reporting day: the cards usable, and those that began or ceased.
+
+    Only the two ends of a spell are counted. That leaves a row per day for the running total.
+    """
+    day, is_end = F.col("day"), F.col("end") == 1
+    changes = (
+        spells(instances)
+        .select(F.posexplode(F.array("since", "until")).alias("end", "day"))
+        .groupBy(day)
+        .agg(F.count_if(~is_end).alias("n_started"), F.count_if(is_end).alias("n_ended"))
+        .withColumn("today", reporting_day(instances))
+        .where(day < F.col("today"))
+    )
+    in_order = Window.orderBy(day)
+    steady_days = F.sequence(day, F.date_sub(F.coalesce(F.lead(day).over(in_order), "today"), 1))
+
+    def on_first_day(name: str) -> Column:
+        return F.when(F.col("offset") == 0, F.col(name)).otherwise(0).alias(name)
+
+    return (
+        changes.withColumn("n_active", F.sum(F.col("n_started") - F.col("n_ended")).over(in_order))
+        .withColumn("days", steady_days)
+        .select(F.posexplode("days").alias("offset", "day"), "n_active", "n_started", "n_ended")
+        .select("day", "n_active", on_first_day("n_started"), on_first_day("n_ended"))
+    )
+
+
 def dormant(instances: DataFrame, transactions: DataFrame, idle_days: int = 90) -> DataFrame:
     """The live cards neither activated nor used within ``idle_days`` of the newest transaction."""
     live = latest_instances(instances.where(F.col("card_id").isNotNull())).where(

@@ -82,6 +82,11 @@ def card_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.active_days(read_table(spark, data_dir, "card_instance"))
 
 
+def active_cards_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of usable cards on every day, with those gained and lost."""
+    return activity.portfolio_by_day(read_table(spark, data_dir, "card_instance"))
+
+
 def dormant_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live cards that have been idle for over 90 days."""
     return activity.dormant(*read_tables(spark, data_dir, "card_instance", "card_transactions"))

@@ -11,25 +11,32 @@ from tallyworks.operators.ordered import greatest, total, with_preceding
 from tallyworks.sinks.scratch import checkpointed
 
 
-def completeness(pages: DataFrame) -> DataFrame:
-    """Tell for each block how many of its pages are missing, and which to fetch first.
+def fetched_pages(pages: DataFrame) -> DataFrame:
+    """Each block and page once, with its ``n_fetches`` and the greatest total it ``announced``."""
+    announced = F.when(F.col("page_total") > 0, F.col("page_total"))
+    return add_fetches(placed(pages).withColumns({"n_fetches": F.lit(1), "announced": announced}))
+
+
+def add_fetches(fetched: DataFrame) -> DataFrame:
+    """Fold the rows of several results of ``fetched_pages`` into one per page."""
+    return fetched.groupBy(*PAGE_KEY).agg(
+        F.sum("n_fetches").alias("n_fetches"), F.max("announced").alias("announced")
+    )
+
+
+def completeness(fetched: DataFrame) -> DataFrame:
+    """Tell for each block of ``fetched_pages`` how many pages it lacks, and which to fetch first.
 
     A block should have as many pages as the greatest total ever announced for it. The missing
     numbers are counted rather than listed, so an absurd total costs nothing.
     """
-    page, announced = F.col("page"), F.when(F.col("page_total") > 0, F.col("page_total"))
-    fetched = checkpointed(
-        placed(pages)
-        .groupBy(*PAGE_KEY)
-        .agg(F.count("*").alias("n_fetches"), F.max(announced).alias("announced"))
-    )
-    expected = fetched.groupBy("block_height").agg(F.max("announced").alias("n_expected"))
+    fetched, page = checkpointed(fetched), F.col("page")
     counted = with_preceding(
         fetched, ["block_height"], ["page"], {"n_before": total((page > 0).cast("int"))}
     )
     follows_unbroken = page == F.zeroifnull("n_before") + 1
     blocks = (
-        lookup(counted, expected, ["block_height"], sized_by=fetched)
+        lookup(counted, _expected(fetched), ["block_height"], sized_by=fetched)
         .groupBy("block_height")
         .agg(
             F.sum("n_fetches").alias("n_fetches"),
@@ -49,6 +56,26 @@ def completeness(pages: DataFrame) -> DataFrame:
     ).drop("n_found", "n_unbroken")
 
 
+def missing_pages(fetched: DataFrame) -> DataFrame:
+    """The work list of a repair: every range of pages that a block of ``fetched_pages`` lacks."""
+    fetched, page = checkpointed(fetched), F.col("page")
+    expected = _expected(fetched).dropna()
+    found = lookup(fetched, expected, ["block_height"]).where(page.between(1, F.col("n_expected")))
+    # A page just beyond the last closes a range that reaches the end of its block.
+    beyond = expected.select("block_height", F.col("n_expected").cast("bigint") + 1)
+    marks = checkpointed(found.select(PAGE_KEY).union(beyond))
+    first = F.zeroifnull("previous") + 1
+    return (
+        with_preceding(marks, ["block_height"], [page], {"previous": greatest(page)})
+        .where(first < page)
+        .select(
+            "block_height",
+            first.cast("int").alias("first_page"),
+            (page - 1).cast("int").alias("last_page"),
+        )
+    )
+
+
 def height_gaps(pages: DataFrame) -> DataFrame:
     """The ranges of heights never seen between two that were, and the time they span."""
     seen = (
@@ -90,3 +117,7 @@ def collection_lag(pages: DataFrame) -> DataFrame:
         seconds_between(made, F.min("fetched_at")).cast("double").alias("seconds_to_first_page"),
         seconds_between(made, F.max("fetched_at")).cast("double").alias("seconds_to_last_page"),
     )
+
+
+def _expected(fetched: DataFrame) -> DataFrame:
+    return fetched.groupBy("block_height").agg(F.max("announced").alias("n_expected"))

@@ -86,7 +86,12 @@ def approx_fee_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether all pages of each block were fetched, and where to resume."""
-    return coverage.completeness(_pages(spark, data_dir))
+    return coverage.completeness(coverage.fetched_pages(_pages(spark, data_dir)))
+
+
+def block_missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of pages to fetch again so that every block seen is whole."""
+    return coverage.missing_pages(coverage.fetched_pages(_pages(spark, data_dir)))
 
 
 def block_height_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

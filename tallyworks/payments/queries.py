@@ -5,7 +5,7 @@ A job that stores tables keeps them below ``output``, or else in a new scratch f
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.payments import patterns, spending, versions
+from tallyworks.payments import losses, patterns, spending, versions
 from tallyworks.rates.replies import rate_history
 from tallyworks.sinks.catalog import publish
 from tallyworks.sources.tables import read_table, read_tables
@@ -17,6 +17,11 @@ def top_spenders(spark: SparkSession, data_dir: str, output: str | None = None)
     return publish(report, "top_spenders", output).orderBy(*spending.highest_first())
 
 
+def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of all spending that each percent of the cards accounts for."""
+    return spending.concentration(*read_tables(spark, data_dir, "card_transactions", "usd_rates"))
+
+
 def tx_usd_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment in dollars at the rate of its day."""
     transactions, responses = read_tables(spark, data_dir, "card_transactions", "rate_responses")
@@ -49,6 +54,12 @@ def unusual_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.far_above_usual(*read_tables(spark, data_dir, "card_transactions", "usd_rates"))
 
 
+def lost_card_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was spent in the three days before each plastic was reported lost."""
+    tables = read_tables(spark, data_dir, "card_instance", "card_transactions", "usd_rates")
+    return losses.exposure(*tables)
+
+
 def card_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's dollars per month, with a running total."""
     return spending.monthly_spend(*read_tables(spark, data_dir, "card_transactions", "usd_rates"))

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import floor_div
 from tallyworks.functions.times import day_of, month_of
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.medians import aggregate_with_median
+from tallyworks.operators.ordered import with_position
 from tallyworks.operators.ranking import top, top_per_group
 from tallyworks.payments.transactions import PAYMENT_KEY, payments
 from tallyworks.rates.conversion import CURRENCY, at_current_rates, at_dated_rates
@@ -32,6 +34,29 @@ def top_cards(transactions: DataFrame, rates: DataFrame, k: int = 10) -> DataFra
     return per_card.select("card_id", "total_spent").orderBy(*highest_first()).limit(k)
 
 
+def concentration(transactions: DataFrame, rates: DataFrame, bands: int = 100) -> DataFrame:
+    """Cut the ranking of all cards into equal ``bands``, each with the share spent down to it.
+
+    This shows how much the issuer depends on its largest cards. Cards are ranked across tasks;
+    only the bands meet in one.
+    """
+    valued = at_current_rates(payments(transactions), rates)
+    cards = checkpointed(totals(valued, "card_id").select("card_id", "total_spent").dropna())
+    band = floor_div(F.col("position") * bands, max(cards.count(), 1)) + 1
+    spent = F.sum("total_usd")
+    share = F.try_divide(spent.over(Window.orderBy("band")), spent.over(Window.partitionBy()))
+    return (
+        with_position(cards, highest_first())
+        .groupBy(band.cast("int").alias("band"))
+        .agg(
+            F.count("*").alias("n_cards"),
+            F.min("total_spent").alias("least_spent"),
+            F.sum("total_spent").alias("total_usd"),
+        )
+        .withColumn("cumulative_share", share)
+    )
+
+
 def payments_at_dated_rates(transactions: DataFrame, history: DataFrame) -> DataFrame:
     """Every payment in dollars at the rate that was valid on its day."""
     dated = payments(transactions).select(*PAYMENT_KEY, day_of("tx_date").alias("tx_day"))

@@ -46,7 +46,7 @@ TABLES = {
 
 # The feed pages without their address lists, which are nearly all of their bytes.
 PAGE_NUMBERS = """
-    fetch_id bigint, fetched_at timestamp_ntz, page int,
+    fetch_id bigint, fetched_at timestamp_ntz, page int, page_total int,
     txs array<struct<fee: bigint, block_time: bigint, block_height: bigint, outputs_value: bigint>>
 """
 

@@ -1,9 +1,10 @@
-"""Streams over whole feed pages: their fees, their lateness and their acknowledgements."""
+"""Streams over whole feed pages: fees, completeness, lateness and acknowledgements."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.times import seconds_between
+from tallyworks.ledger.coverage import add_fetches, completeness, fetched_pages
 from tallyworks.ledger.handoff import confirmations, sent_pages
 from tallyworks.ledger.pages import PAGE_KEY, fee_stats, of_first_entry, placed
 from tallyworks.operators.ordered import greatest, with_preceding
@@ -56,6 +57,38 @@ class LatestPageFees(StreamJob):
         return self.page_fees.read()
 
 
+class BlockCompleteness(StreamJob):
+    """Keep in ``blocks`` which blocks are whole, so that readers know whose totals are final.
+
+    Pages may arrive in any order. A batch judges only the blocks that it brings pages of.
+    """
+
+    inputs = {"block_pages": PAGE_NUMBERS}
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.fetched = self.table(
+            "fetched", "block_height bigint, page int, n_fetches bigint, announced int", add_fetches
+        )
+        self.blocks = self.change_table(
+            "blocks",
+            """block_height bigint, n_fetches bigint, n_expected int, n_pages bigint,
+            n_missing int, first_missing_page int, is_complete boolean""",
+            keys=["block_height"],
+        )
+
+    def prepare(self, pages: DataFrame) -> DataFrame:
+        return pages
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        touched = self.fetched.write(fetched_pages(batch), batch_id).select("block_height")
+        known = self.fetched.read(near(touched, "block_height", self.fetched), touched.distinct())
+        self.blocks.write(completeness(known), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.blocks.read()
+
+
 class LatePages(StreamJob):
     """Keep in ``late_pages`` the pages that a watermark on block time would silently drop.
 

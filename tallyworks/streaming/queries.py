@@ -8,7 +8,13 @@ from tallyworks.streaming import recovery
 from tallyworks.streaming.backfill import backfill
 from tallyworks.streaming.block_feed import BlockFeed
 from tallyworks.streaming.lifecycle import CardLifecycle
-from tallyworks.streaming.pages import AckTimeouts, LatePages, LatestPageFees, PageFees
+from tallyworks.streaming.pages import (
+    AckTimeouts,
+    BlockCompleteness,
+    LatePages,
+    LatestPageFees,
+    PageFees,
+)
 from tallyworks.streaming.records import FeeWindows, NewAddresses, NewTransactions
 from tallyworks.streaming.sessions import CardSessions
 from tallyworks.streaming.transactions import CardSpend, CurrentStatus, MerchantDailyCounts
@@ -44,6 +50,11 @@ def stream_fee_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(FeeWindows(spark, new_folder(spark, "fee_windows")), data_dir)
 
 
+def stream_block_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which blocks have all their pages, kept current as pages arrive."""
+    return backfill(BlockCompleteness(spark, new_folder(spark, "block_completeness")), data_dir)
+
+
 def stream_late_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that came over an hour behind the newest block."""
     return backfill(LatePages(spark, new_folder(spark, "late_pages")), data_dir)

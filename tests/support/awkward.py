@@ -23,6 +23,8 @@ MERCHANTS = [
     *[LONG_NAME[1:], LONG_NAME + "!", LONG_NAME[:32] + LONG_NAME[33:], LONG_NAME[:-2]],
 ]
 STATUSES = [*["completed"] * 8, "pending", "pending", "declined", "refunded", "Completed", "", None]
+SHIPPING_STATUSES = ["shipped", "shipped", "delivered", "returned", "Shipped", "", None]
+CURRENCIES = [*["USD"] * 12, "EUR", "GBP", "BRL", "NEG", "eur", None]
 
 VALID = [address_of(bytes([0, 0, n]) * 7) for n in range(1, 40)]
 ADDRESSES = [
@@ -32,6 +34,8 @@ ADDRESSES = [
     *[address_of(b""), address_of(b"\xff" * 150), "", " ", "1111", "z", "0OIl", "é", None, None],
 ]
 
+BAD_DAYS = ['"2030-02-30"', '"2030-1-1"', '"2030-01-01 00:00"', "20300101"]
+
 CSV_VALUES = {
     "i": ["1", "2", "-0", "007", '"3"', "", "9223372036854775807", "2147483648"],
     "d": ["8", "0.5", "-2.25", '""', "-0.0"],
@@ -57,7 +61,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     pages = [_page(random, fetch_id) for fetch_id in random.sample(range(-20, 400), 150)]
     updates = [
-        {"update_id": n, "exported_at": _time(random, 0), **_instance(random, random.randrange(110))}
+        dict(update_id=n, exported_at=_time(random, 0), **_instance(random, random.randrange(110)))
         for n in random.sample(range(200), 50)
     ]
     return {
@@ -96,7 +100,8 @@ def _maybe(random: Random, value, null_share: float = 0.08):
 
 
 def _time(random: Random, null_share: float = 0.1) -> datetime | None:
-    return _maybe(random, START + timedelta(random.choice(DAYS), random.choice(SECONDS)), null_share)
+    time = START + timedelta(random.choice(DAYS), random.choice(SECONDS))
+    return _maybe(random, time, null_share)
 
 
 def _card_id(random: Random) -> int | None:
@@ -111,14 +116,14 @@ def _instance(random: Random, id: int) -> dict:
         "activation_date": _time(random, 0.2),
         "deactivation_date": _time(random, 0.25),
         "status": random.choice(["active", "damaged", None]),
-        "deactivation_reason": random.choice([None, None, "", "damaged"]),
+        "deactivation_reason": random.choice([None, "reported_lost", "", "damaged"]),
     }
 
 
 def _shipping(random: Random) -> dict:
     return {
         "card_instance_id": _maybe(random, random.randrange(105)),
-        "status": random.choice(["shipped", "shipped", "delivered", "returned", "Shipped", "", None]),
+        "status": random.choice(SHIPPING_STATUSES),
         "creation_date": _time(random),
     }
 
@@ -131,7 +136,7 @@ def _transaction(random: Random) -> dict:
         "merchant_name": random.choice(MERCHANTS),
         "status": random.choice(STATUSES),
         "transaction_amount": random.choice([*[8.0] * 10, 0.5, 64.0, -4.0, 0.0, -0.0, None]),
-        "transaction_currency": random.choice([*["USD"] * 12, "EUR", "GBP", "BRL", "NEG", "eur", None]),
+        "transaction_currency": random.choice(CURRENCIES),
         "tx_date": _time(random),
     }
 
@@ -164,19 +169,26 @@ def _rate_response(random: Random, response_id: int) -> dict:
     body = '{{"rates": {}, "base": {}, "date": {}}}'.format(
         random.choice([rates] * 12 + ["{}", "[]", "null", '"{}"']),
         random.choice(['"USD"'] * 12 + ['"EUR"', '"usd"', "null"]),
-        random.choice([day] * 12 + ['"2030-02-30"', '"2030-1-1"', '"2030-01-01 00:00"', "20300101"]),
+        random.choice([day] * 12 + BAD_DAYS),
     )
-    return {"response_id": response_id, "fetched_at": _time(random, 0), "body": _damage(random, body)}
+    return {
+        "response_id": response_id,
+        "fetched_at": _time(random, 0),
+        "body": _damage(random, body),
+    }
 
 
 def _damage(random: Random, body: str) -> str | None:
-    damaged = [None, "", body[:-1], body + "x", body + body, f"[{body}]", body.replace('"', "'"), "null"]
+    damaged = [None, "", body[:-1], body + "x", body + body, f"[{body}]"]
+    damaged += [body.replace('"', "'"), "null"]
     return random.choice([body] * 40 + [f" \n{body}\t"] + damaged)
 
 
 def _entries(random: Random) -> list | None:
     def parts(name: str) -> list | None:
-        lists = [random.choices(ADDRESSES, k=random.randrange(3)) for _ in range(random.randrange(3))]
+        lists = [
+            random.choices(ADDRESSES, k=random.randrange(3)) for _ in range(random.randrange(3))
+        ]
         return _maybe(random, [_maybe(random, {name: _maybe(random, found)}) for found in lists])
 
     height = random.choice([7, 7, random.randrange(-2, 30), random.randrange(30), 10**12])

@@ -116,6 +116,14 @@ def test_command_lists_and_runs_queries(spark, command, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
 
 
+def test_command_keeps_a_jobs_tables_in_the_folder_given(spark, command, small_dir, tmp_path):
+    for _ in range(2):
+        command("query", "top_spenders", small_dir, "--store", tmp_path)
+    assert read_published(spark, "top_spenders", str(tmp_path)).count() == 10
+    with pytest.raises(SystemExit, match="--store"):
+        command("query", "tx_by_merchant", small_dir, "--store", tmp_path)
+
+
 def test_command_previews_the_card_batch(command, tmp_path):
     printed = command("card-batch", export(tmp_path / "in"), tmp_path / "out")
     assert all(name in printed for name in card_batch.REPORTS) and "51.0" in printed

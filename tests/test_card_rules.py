@@ -101,7 +101,9 @@ def test_spenders_are_ranked_in_dollars_with_unknown_totals_last(spark):
         payment(6, "2024-01-01", card_id=0),
     ]
     rates = [{"symbol": s, "dollar": d} for s, d in {"USD": 1, "EUR": 0.5, "ZERO": 0}.items()]
-    top = spending.top_cards(frame(spark, "card_transactions", rows), frame(spark, "usd_rates", rates))
+    top = spending.top_cards(
+        frame(spark, "card_transactions", rows), frame(spark, "usd_rates", rates)
+    )
     assert rows_of(top) == [(2, 16.0), (0, 8.0), (1, 8.0), (3, None)]
 
 
@@ -120,4 +122,6 @@ def test_declines_are_a_spike_only_against_a_quieter_past(spark):
         *day("Risky", "2024-01-29", 300, 10),
     ]
     spikes = decline_spikes(frame(spark, "card_transactions", rows))
-    assert_same_rows(spikes.select("merchant_name", "n_declined", "usual_rate"), [("Quiet", 10, 1 / 22)])
+    assert_same_rows(
+        spikes.select("merchant_name", "n_declined", "usual_rate"), [("Quiet", 10, 1 / 22)]
+    )

@@ -11,6 +11,7 @@ from tests.support.sessions import HOT_PLANS, own_session
 QUERIES = all_queries()
 DEFINITIONS = {name: name for name in sorted(defined_names() & QUERIES.keys())}
 DEFINITIONS["stream_card_lifecycle"] = "card_lifecycle"
+DEFINITIONS["stream_block_completeness"] = "block_completeness"
 
 
 @pytest.fixture(scope="module")

@@ -7,12 +7,12 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.ledger import handoff, pages, replies
+from tallyworks.ledger import handoff, pages, records, replies
 from tallyworks.ledger.queries import feed_health, feed_response_parse, page_handoff_json
 from tallyworks.sinks.catalog import read_published
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.backfill import backfill
-from tallyworks.streaming.block_feed import BlockFeed
+from tallyworks.streaming.block_feed import BlockFeed, checked_page_stats
 from tests.support.brute_force import clean, known, n_addresses, read_reply, total
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import entry, frame, page, read_rows
@@ -25,9 +25,8 @@ def test_replies_get_their_outcome_and_summary(spark, data_dir):
         found = [clean(item) for item in listed or []]
         n_txs = len(found) if outcome == "ok" else None
         height = found[0]["block_height"] if found else None
-        expected.append(
-            (response["response_id"], outcome, number, page_total, n_txs, height, total(found, "fee"))
-        )
+        summary = number, page_total, n_txs, height, total(found, "fee")
+        expected.append((response["response_id"], outcome, *summary))
     assert_same_rows(feed_response_parse(spark, data_dir), expected)
 
 
@@ -51,7 +50,7 @@ def test_unusable_replies_are_kept_with_their_body(spark, awkward_dir, tmp_path)
     assert len({outcome for _, outcome in outcomes}) == 7
     assert_same_rows(
         quarantine.select("response_id", "body", "outcome"),
-        [(row["response_id"], row["body"], outcome) for row, outcome in outcomes if outcome != "ok"],
+        [(row["response_id"], row["body"], found) for row, found in outcomes if found != "ok"],
     )
 
 
@@ -69,7 +68,8 @@ def test_feed_job_hands_on_sound_pages_of_unseen_blocks(spark, data_dir, tmp_pat
             fees = known(found, "fee")
             mean = round(Fraction(sum(fees), len(fees))) if fees else None
             value = total(found, "transaction_value")
-            stats.append((response_id, *heights, number, len(found), mean, value, n_addresses(found)))
+            figures = len(found), mean, value, n_addresses(found)
+            stats.append((response_id, *heights, number, *figures))
             stored += [(response_id, pos, r["input_addresses"]) for pos, r in enumerate(found)]
         seen |= heights
 
@@ -79,6 +79,15 @@ def test_feed_job_hands_on_sound_pages_of_unseen_blocks(spark, data_dir, tmp_pat
     assert_same_rows(job.quarantine.read().select("response_id", "body"), unsound)
 
 
+@pytest.mark.parametrize("n_stored", [0, 1, 3])
+def test_a_page_that_was_not_stored_as_sent_fails_its_batch(spark, n_stored):
+    sent = spark.createDataFrame([(42, 2)], "response_id bigint, n_txs int")
+    listed = frame(spark, "block_pages", [page(42, 1, [entry(5)] * n_stored)])
+    stored = records.clean_records(listed).withColumnRenamed("fetch_id", "response_id")
+    with pytest.raises(Exception, match=f"reply 42 sent 2 records, not {n_stored}"):
+        checked_page_stats(sent, stored).collect()
+
+
 def test_messages_read_back_without_loss(spark, data_dir):
     expected = []
     for sent in read_rows(data_dir, "block_pages"):
@@ -104,5 +113,6 @@ def test_faulty_pages_are_set_aside_whole(spark, tmp_path):
     columns = ["fetch_id", "verdict", "txs.block_height"]
     assert_same_rows(spark.table("sound_pages").select(columns), [(1, "ok", [5])])
     assert_same_rows(
-        spark.table("page_quarantine").select(columns), [(2, "mixed_blocks", [5, 6]), (3, "empty", None)]
+        spark.table("page_quarantine").select(columns),
+        [(2, "mixed_blocks", [5, 6]), (3, "empty", None)],
     )

@@ -93,12 +93,18 @@ def test_ranks_are_within_one_percent(spark, data_dir):
 
 
 def test_ranks_converge_where_closed_cycles_trap_the_score(spark):
-    cycles = {(10 * size + i, 10 * size + (i + 1) % size) for size in (2, 3, 5) for i in range(size)}
+    cycles = {(10 * n + i, 10 * n + (i + 1) % n) for n in (2, 3, 5) for i in range(n)}
     links = cycles | {(n, 0) for n in range(100, 300)} | {(0, 20), (0, 30), (0, 50), (0, 1)}
     ranked = pagerank(spark.createDataFrame(sorted(links), "source long, target long"), 0.7, 0.005)
     assert_is_pagerank(ranked, links, 0.7, 0.005)
 
 
+def test_ranks_converge_along_a_chain_into_a_long_cycle(spark):
+    links = {(n, n + 1) for n in range(40)} | {(40, 34)} | {(n, 0) for n in range(100, 400)}
+    ranked = pagerank(spark.createDataFrame(sorted(links), "source long, target long"))
+    assert_is_pagerank(ranked, links)
+
+
 def test_trace_follows_funds_from_the_busiest_sender(spark, data_dir):
     found = records(data_dir)
     sent = Counter(address for record in found for address in record["senders"])
@@ -120,7 +126,7 @@ def test_trace_follows_funds_from_the_busiest_sender(spark, data_dir):
 def test_trace_never_goes_back_and_keeps_hops_and_height_apart(spark):
     a, b, c, d, e, f = [address_of(bytes([n])) for n in range(6)]
     moves = [(9, a, d), (1, a, b), (1, b, c), (2, c, d), (5, d, e), (0, b, f), (6, e, a)]
-    listed = [entry(height, inputs=[sender], outputs=[receiver]) for height, sender, receiver in moves]
+    listed = [entry(height, inputs=[payer], outputs=[payee]) for height, payer, payee in moves]
     pages = frame(spark, "block_pages", [page(1, 1, listed)])
     assert_same_rows(graph.trace(pages, a), [(b, 1, 1), (c, 2, 1), (d, 1, 2), (e, 4, 5)])
 

@@ -59,7 +59,8 @@ def test_a_shrinking_page_total_ends_the_sweep():
 
 
 def test_failures_restart_the_sweep_without_ending_the_batch():
-    found = polled(Script((7, 2), 502, 200, (7, 2), (7, 2), (7, 2)), max_failures=2, sweeps_per_batch=1)
+    script = Script((7, 2), 502, 200, (7, 2), (7, 2), (7, 2))
+    found = polled(script, max_failures=2, sweeps_per_batch=1)
     assert found[1:] == [(2, "retry"), (2, "start_over"), (1, "next_page"), (2, "start_over")]
 
 

@@ -56,7 +56,9 @@ def test_decline_scores_ignore_the_statuses_of_test_examples(spark, small_dir):
     flipped = (
         transactions.dropna(subset=["status"])
         .join(scored.select("id", "split"), "id")
-        .withColumn("status", F.when(F.col("split") == "test", "declined").otherwise(F.col("status")))
+        .withColumn(
+            "status", F.when(F.col("split") == "test", "declined").otherwise(F.col("status"))
+        )
     )
     rescored = score_declines(flipped, rates)
     assert scores_by(rescored, "id") == pytest.approx(scores_by(scored, "id"), abs=1e-6)
@@ -70,7 +72,9 @@ def test_cancellations_are_ranked_on_younger_cards(spark, large_dir):
 def test_cancellation_scores_ignore_transactions_after_the_first_month(spark, small_dir):
     cards, instances, shipping, transactions = read_tables(spark, small_dir, *CARD_TABLES)
     ordered = cards.select(F.col("id").alias("card_id"), "creation_date")
-    early = transactions.join(ordered, "card_id").where(F.datediff("tx_date", "creation_date") <= 30)
+    early = transactions.join(ordered, "card_id").where(
+        F.datediff("tx_date", "creation_date") <= 30
+    )
     with_all = scores_by(score_cancellations(cards, instances, shipping, transactions), "card_id")
     with_early = scores_by(score_cancellations(cards, instances, shipping, early), "card_id")
     assert with_early == pytest.approx(with_all, abs=1e-6)
@@ -133,7 +137,8 @@ def test_anomaly_scores_single_out_planted_oddities(spark):
     }
     # A fee that is usual with eight inputs, and only stands out because there is just one.
     mismatched = ordinary(1, fee=8000)
-    crowd = [ordinary(random.randint(1, 8)) for _ in range(2000)] + [ordinary(4, outputs_value=None)]
+    crowd = [ordinary(random.randint(1, 8)) for _ in range(2000)]
+    crowd.append(ordinary(4, outputs_value=None))
     pages = [page(1, 1, [*planted.values(), mismatched]), page(2, 2, crowd)]
     alerts = anomaly_scores(frame(spark, "block_pages", pages)).where("is_alert")
     found = sorted(rows_of(alerts.select("page", "pos", "main_trait")))

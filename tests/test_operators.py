@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from tallyworks.operators import ordered, spelling
 from tallyworks.operators.batching import with_batch_number
 from tallyworks.operators.intervals import prevailing
-from tallyworks.operators.joins import having_keys, lacking_keys, lookup, lookup_small
+from tallyworks.operators.joins import (
+    having_keys,
+    lacking_keys,
+    lookup,
+    lookup_small,
+    prepared_for_joins,
+)
 from tallyworks.operators.medians import aggregate_with_median
-from tallyworks.operators.skew import HOT_ROWS_SETTING, hot_groups, in_one_shuffle
+from tallyworks.operators.skew import HOT_ROWS_SETTING, hot_groups, in_one_shuffle, over_all_cores
 from tallyworks.session import overridden
 from tests.support.compare import assert_same_rows, plan_of, rows_of
 from tests.support.sessions import HOT_PLANS
@@ -65,6 +71,13 @@ def test_lookup_equals_a_plain_join(spark, rows, both_plans, how):
     assert_same_rows(lookup(rows, table, ["key"], how), rows_of(rows.join(table, "key", how)))
 
 
+def test_rows_prepared_once_are_joined_many_times(spark, rows, both_plans):
+    with prepared_for_joins(rows, "key") as joined_to:
+        for step in (2, 3):
+            table = spark.range(0, 250, step).toDF("key")
+            assert_same_rows(joined_to(table), rows_of(rows.join(table, "key")))
+
+
 def test_a_table_is_broadcast_only_within_its_bound(spark, rows):
     table = spark.range(10).select(F.col("id").alias("key"), F.lit("x").alias("name"))
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -86,6 +99,20 @@ def test_steps_in_one_shuffle_give_the_same_result(rows, both_plans):
     assert_same_rows(in_one_shuffle(rows, ["key"], steps), rows_of(steps(rows)))
 
 
+def test_skipping_small_groups_loses_no_large_one(rows, both_plans):
+    def steps(frame):
+        return frame.groupBy("key").count().where("count >= 2")
+
+    assert_same_rows(in_one_shuffle(rows, ["key"], steps, min_rows=2), rows_of(steps(rows)))
+
+
+def test_only_an_input_of_few_splits_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = [spark.range(100, numPartitions=n) for n in (1, cores)]
+    assert over_all_cores(narrow).rdd.getNumPartitions() == cores
+    assert over_all_cores(wide) is wide
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_preceding_aggregates(rows, events, both_plans, keys):
     expected = []

@@ -6,7 +6,7 @@ from tallyworks.cards import lifecycle
 from tallyworks.exports.inference import infer_schemas
 from tallyworks.ledger import fees, handoff, pages, records
 from tallyworks.merchants import counts
-from tallyworks.payments import spending, versions
+from tallyworks.payments import patterns, spending, versions
 from tallyworks.sources.schemas import CARD_TABLES
 from tallyworks.sources.tables import read_table, read_tables
 from tests.support.compare import plan_of
@@ -48,6 +48,20 @@ def test_steps_by_transaction_id_share_a_shuffle(table, job, shuffles):
     assert plan_of(job(table("card_transactions"))).count("Exchange") == shuffles
 
 
+@pytest.mark.parametrize(
+    "job", [patterns.likely_double_charges, patterns.velocity_alerts, patterns.subscriptions]
+)
+def test_removing_repeats_shares_the_shuffle_of_the_window(table, job):
+    assert plan_of(job(table("card_transactions"))).count("Exchange") == 1
+
+
+def test_transactions_bucketed_by_id_lose_their_repeats_without_a_shuffle(spark, table, tmp_path):
+    writer = table("card_transactions").write.bucketBy(4, "id")
+    writer.saveAsTable("bucketed_transactions", path=str(tmp_path))
+    counted = counts.by_merchant_and_status(spark.table("bucketed_transactions"))
+    assert plan_of(counted).count("Exchange") == 1
+
+
 def test_the_current_row_is_chosen_before_the_shuffle_too(table):
     assert plan_of(versions.current_rows(table("card_transactions"))).count("WindowGroupLimit") == 2
 

@@ -70,7 +70,10 @@ def test_drift_names_what_changed_in_an_export(spark):
     drift = schema_drift(csv_lines(spark, *files, name="card.csv"))
     assert_same_rows(
         drift.select("drop_id", "column_no", "drift"),
-        [(1, 1, "retyped"), (1, 2, "renamed"), (1, 4, "extra"), (2, 2, "retyped"), (2, 3, "missing")],
+        [
+            *[(1, 1, "retyped"), (1, 2, "renamed"), (1, 4, "extra")],
+            *[(2, 2, "retyped"), (2, 3, "missing")],
+        ],
     )
 
 

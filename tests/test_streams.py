@@ -9,14 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyworks.registry import STREAM_JOBS
+from tallyworks.session import overridden
 from tallyworks.sinks.catalog import read_published
 from tallyworks.sinks.tables import BatchTable
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.lifecycle import CardLifecycle
-from tallyworks.streaming.memory import ranges_of
+from tallyworks.streaming.memory import SMALL_TABLE_SETTING, near, ranges_of
 from tallyworks.streaming.pages import AckTimeouts, PageFees
 from tallyworks.streaming.sessions import CardSessions
-from tallyworks.streaming.transactions import CardSpend
+from tallyworks.streaming.transactions import CardSpend, MerchantDailyCounts
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.head_start import head_start
 from tests.support.sessions import own_session
@@ -74,7 +75,9 @@ def outcomes(request, spark, awkward_dir, tmp_path_factory):
     root, stops = tmp_path_factory.mktemp("streams"), Stops()
 
     def run(name: str):
-        session = own_session(spark, {"spark.sql.shuffle.partitions": "2"})
+        session = own_session(
+            spark, {"spark.sql.shuffle.partitions": "2", SMALL_TABLE_SETTING: "0"}
+        )
         rates = [read_table(session, awkward_dir, "usd_rates")] if name == "card_spend" else []
 
         def new_job(output):
@@ -155,6 +158,17 @@ def test_the_top_spenders_are_published_after_each_batch(spark, tmp_path):
         assert rows_of(read_published(spark, "live_top_spenders", job.output)) == [leader]
 
 
+@pytest.mark.parametrize(("forget_after", "n"), [("1 hour", 2), ("1 millisecond", 3)])
+def test_a_forgotten_row_counts_again_but_a_late_one_is_never_lost(
+    spark, tmp_path, forget_after, n
+):
+    job = MerchantDailyCounts(spark, str(tmp_path / "out"), forget_after)
+    recent, late = payment(1, "2024-06-01"), payment(2, "2001-01-01")
+    for rows in ([recent, recent], [late], [recent]):
+        job.run(deliver(tmp_path / "in", card_transactions=rows))
+    assert sum(count for (count,) in rows_of(job.result().select("n"))) == n
+
+
 def test_a_page_is_alerted_on_once_and_only_after_its_acknowledgement_is_overdue(spark, tmp_path):
     def ack(fetch_id: int, seconds: int) -> dict:
         time = at("2024-01-01") + timedelta(seconds=seconds)
@@ -177,3 +191,11 @@ def test_ranges_cover_a_batch_but_not_the_history_between_its_values(spark):
     covered = ranges_of(batch, "id")
     assert batch.where(covered).count() == len(values)
     assert spark.range(10_000).where(covered).count() == len(values) - 1
+
+
+def test_only_a_large_table_is_read_in_part(spark, tmp_path):
+    table, batch = BatchTable(spark, str(tmp_path), "id bigint"), spark.range(98, 100)
+    table.write(spark.range(100))
+    assert near(batch, "id", table) is None
+    with overridden(spark, {SMALL_TABLE_SETTING: "100"}):
+        assert table.read(near(batch, "id", table)).count() == 2
