@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from tallyworks.rates.replies import read_rate_document
 from tallyworks.registry import STREAM_JOBS, all_queries
 from tallyworks.session import build_session
 from tallyworks.streaming import polling
+from tallyworks.streaming.backfill import DEFAULT_BATCHES, backfill
 
 PREVIEW_ROWS = 10
 
@@ -17,6 +19,8 @@ PREVIEW_ROWS = 10
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyworks").setLevel(logging.INFO)
     options.run(options)
 
 
@@ -40,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     batch = command("card-batch", _card_batch)
     batch.add_argument("exports", help=f"the folder with the CSVs and {card_batch.RATE_DOCUMENT}")
     batch.add_argument("output", help="the folder for the reports")
+    batch.add_argument("--rates", help="the path or URL of the rates, if they lie elsewhere")
     batch.add_argument("--multiline", action="store_true", help="allow line breaks inside quotes")
 
     sql = command("sql", _sql)
@@ -52,8 +57,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output", help="the folder for the job's tables and progress")
     stream.add_argument("--every", help="keep running at this interval, such as '3 seconds'")
     stream.add_argument("--max-files", type=int, help="the most files per input in one batch")
-    stream.add_argument("--rates", help="the JSON document of rates, for card_spend")
+    stream.add_argument("--rates", help="the path or URL of the rates, for card_spend")
     stream.add_argument("--forget-after", help="how long to remember rows, such as '30 days'")
+    stream.add_argument("--history", help="on the first run, a folder of tables to replay first")
+    stream.add_argument("--history-batches", type=int, default=DEFAULT_BATCHES, metavar="N")
 
     poll = command("poll", _poll)
     poll.add_argument("inbox", help="the folder to land the replies in")
@@ -86,7 +93,9 @@ def _query(options: argparse.Namespace) -> None:
 def _card_batch(options: argparse.Namespace) -> None:
     """Build the five card reports from CSV exports, and preview each."""
     spark = build_session()
-    totals = card_batch.run(spark, options.exports, options.output, multiline=options.multiline)
+    totals = card_batch.run(
+        spark, options.exports, options.output, rates=options.rates, multiline=options.multiline
+    )
     for report in card_batch.REPORTS:
         print(report)
         card_batch.preview(spark, options.output, report, PREVIEW_ROWS).show()
@@ -116,6 +125,8 @@ def _stream(options: argparse.Namespace) -> None:
     rates = [read_rate_document(spark, options.rates)] if options.rates else []
     memory = {"forget_after": options.forget_after} if options.forget_after else {}
     job = job_type(spark, options.output, *rates, **memory)
+    if options.history:
+        backfill(job, options.history, options.history_batches)
     job.run(options.inbox, every=options.every, max_files=options.max_files)
     job.result().show(PREVIEW_ROWS)
 

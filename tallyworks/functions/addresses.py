@@ -88,8 +88,12 @@ def _check(digits: bytes, short_value: bytes) -> tuple[str, bytes | None]:
 
 
 def _short_values(numbers: list[bytes]) -> list[bytes]:
-    """The big-endian values of short base-58 numbers, all in one exact matrix product."""
-    padded = b"".join(digits[:_SHORT].rjust(_SHORT, b"\0") for digits in numbers)
+    """The big-endian values of base-58 numbers, all in one exact matrix product.
+
+    A long number gets a zero here, and its value from ``_long_value``.
+    """
+    short = [digits if len(digits) <= _SHORT else b"" for digits in numbers]
+    padded = b"".join(digits.rjust(_SHORT, b"\0") for digits in short)
     words = (np.frombuffer(padded, "uint8").reshape(-1, _SHORT) @ _PLACE_VALUES).astype("uint64")
     for word in reversed(range(1, _WORDS)):
         words[:, word - 1] += words[:, word] >> 32

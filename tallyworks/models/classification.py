@@ -47,5 +47,6 @@ def with_probability(
     # A freshly fitted model drags its session into every task; the stored one is just coefficients.
     path = new_folder(examples.sparkSession, "model")
     fitted.save(path)
-    scored = LogisticRegressionModel.load(path).transform(encoder.transform(examples))
+    model = LogisticRegressionModel.load(path).setRawPredictionCol("")
+    scored = model.transform(encoder.transform(examples))
     return scored.select(*examples.columns, vector_to_array(F.col("probability"))[1].alias("score"))

@@ -3,6 +3,7 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+import logging
 import sys
 from collections.abc import Iterator
 
@@ -18,6 +19,8 @@ from tallyworks.sinks.scratch import saved, saved_with
 # The most edges that a task holds in memory to shorten the paths among them.
 EDGES_PER_CHUNK = 1_000_000
 
+log = logging.getLogger(__name__)
+
 # Sent along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,6 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while True:
         stars, found = saved_with(_stars(edges, seed=len(merges)), n=F.count("*"))
+        log.info("pass %d: %d edges left", len(merges), found["n"])
         if merges and not found["n"]:
             break
         merges.append(saved(_choose_merges(stars, seed=len(merges))))

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.skew import every_salt, hot_groups, salt
+from tallyworks.operators.skew import hot_groups, salts
 from tallyworks.session import cached
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -29,8 +29,8 @@ def lookup(
     hot = hot_groups(rows if sized_by is None else sized_by, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
-    spread = rows.withColumn("_salt", salt(rows, hot))
-    repeated = table.withColumn("_salt", every_salt(rows.sparkSession, hot))
+    salt, every_salt = salts(rows, hot)
+    spread, repeated = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -50,15 +50,16 @@ def prepared_for_joins(rows: DataFrame, key: str) -> Iterator[Probe]:
     ``rows`` is salted, partitioned, sorted and cached once, so a pass shuffles the table alone.
     """
     hot = hot_groups(rows, [key])
-    keys = [key] if hot is None else [key, "_salt"]
-    salted = rows if hot is None else rows.withColumn("_salt", salt(rows, hot))
+    keys = [key]
+    if hot is not None:
+        salt, every_salt = salts(rows, hot)
+        rows, keys = rows.withColumn("_salt", salt), [key, "_salt"]
 
     def probe(table: DataFrame) -> DataFrame:
-        if hot is not None:
-            table = table.withColumn("_salt", every_salt(rows.sparkSession, hot))
-        return prepared.join(table, keys).drop("_salt")
+        repeated = table if hot is None else table.withColumn("_salt", every_salt)
+        return prepared.join(repeated, keys).drop("_salt")
 
-    with cached(salted.repartition(*keys).sortWithinPartitions(*keys)) as prepared:
+    with cached(rows.repartition(*keys).sortWithinPartitions(*keys)) as prepared:
         # Until the cache is filled, plans do not know its partitioning and would shuffle it again.
         prepared.write.format("noop").mode("append").save()
         yield probe

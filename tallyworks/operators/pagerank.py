@@ -1,5 +1,6 @@
 """PageRank with a guaranteed relative error for every vertex."""
 
+import logging
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ _SPELLS_WITH_LEAPS = 6
 # The share of a score by which it may wobble, since sums of doubles depend on their order.
 _NOISE = 1e-7
 
+log = logging.getLogger(__name__)
+
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Score the vertices of the distinct links ``(source, target)``.
@@ -76,6 +79,7 @@ def _iterate(vertices: DataFrame, shares_of: Probe, damping: float, tolerance: f
             mean_gain=F.avg(gain),
             movement=F.max(F.abs(gain) - _NOISE * score),
         )
+        log.info("spell %d: scores still move by %.2g", spell, found["movement"])
         if found["movement"] <= 0.45 * tolerance:
             return stepped.select("id", (score / found["total"]).alias("score"))
         ahead = _leap(damping, found["mean_gain"]) if spell <= _SPELLS_WITH_LEAPS else score

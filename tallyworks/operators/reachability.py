@@ -1,5 +1,6 @@
 """Breadth-first search along paths that never go back in time."""
 
+import logging
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ _HOPS_PER_FOLD = 8
 
 _BEFORE_ALL_TIME = -(2**63)
 
+log = logging.getLogger(__name__)
+
 
 def reachable(transfers: DataFrame, sources: DataFrame) -> DataFrame:
     """Find every vertex that a chain of transfers in non-falling time leads to.
@@ -46,6 +49,7 @@ def _search(sources: DataFrame, departures_from: Probe, destinations: DataFrame)
             F.explode("receivers").alias("vertex"), "time"
         )
         frontier, found = saved_with(_improved(arrivals, offers, hops), n=F.count("*"))
+        log.info("hop %d: %d vertices to go on from", hops, found["n"])
         if not found["n"]:
             return _best(arrivals).where(F.col("hops") > 0)
         arrivals = arrivals.unionByName(frontier)

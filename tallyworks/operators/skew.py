@@ -1,5 +1,6 @@
 """Finding the groups that are too large for one task, and spreading them."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,8 @@ _DRAWS_PER_HOT_GROUP = 200
 
 Steps = Callable[[DataFrame], DataFrame]
 
+log = logging.getLogger(__name__)
+
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the rows of oversized groups, or None if there are none.
@@ -30,7 +33,10 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sizes = rows.sample(draws / threshold, seed=0).groupBy(group.alias("group")).count()
     largest = sizes.where(F.col("count") >= draws).orderBy(F.desc("count")).limit(MAX_HOT_GROUPS)
     hashes = [row["group"] for row in largest.collect()]
-    return group.isin(hashes) if hashes else None
+    if not hashes:
+        return None
+    log.info("splitting %d hot groups of %s", len(hashes), ", ".join(keys))
+    return group.isin(hashes)
 
 
 def in_one_shuffle(
@@ -74,20 +80,15 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def salt(rows: DataFrame, hot: Column) -> Column:
-    """A number that spreads the hot rows over all tasks, and is 0 for the others.
+def salts(rows: DataFrame, hot: Column) -> tuple[Column, Column]:
+    """The two extra keys of a salted join: one for ``rows``, one for the table they look up.
 
-    It is a hash of the row, so a task that is run again deals its rows out in the same way.
-    Exact copies share a salt: count them first.
+    The first spreads hot rows over all tasks, and the second repeats a hot key for each of them.
+    The first is a hash of the row, so a task that is run again deals its rows out in the same
+    way. Exact copies share a salt: count them first.
     """
-    spread = F.pmod(F.hash(*rows.columns), F.lit(shuffle_width(rows.sparkSession)))
-    return F.when(hot, spread).otherwise(0)
-
-
-def every_salt(spark: SparkSession, hot: Column) -> Column:
-    """One row per value that ``salt`` can take, for the other side of a salted join."""
-    highest = F.when(hot, shuffle_width(spark) - 1).otherwise(0)
-    return F.explode(F.sequence(F.lit(0), highest))
+    width = F.when(hot, shuffle_width(rows.sparkSession)).otherwise(1)
+    return F.pmod(F.hash(*rows.columns), width), F.explode(F.sequence(F.lit(0), width - 1))
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -27,23 +27,33 @@ REPORTS = (
 
 
 def read_inputs(
-    spark: SparkSession, exports: str, *, multiline: bool = False
+    spark: SparkSession, exports: str, *, rates: str | None = None, multiline: bool = False
 ) -> dict[str, DataFrame]:
-    """Every CSV of the folder under its file stem, and the rate document as ``usd_rates``."""
+    """Every CSV of the folder under its file stem, and the rate document as ``usd_rates``.
+
+    ``rates`` is the path or URL of that document, if it does not lie among the exports.
+    """
     files = read_export_folder(spark, exports, multiline=multiline)
     if missing := [f"{stem}.csv" for stem in EXPORTS if stem not in files]:
         raise FileNotFoundError(f"{exports} lacks {', '.join(missing)}")
-    return {**files, "usd_rates": read_rate_document(spark, f"{exports}/{RATE_DOCUMENT}")}
+    return {**files, "usd_rates": read_rate_document(spark, rates or f"{exports}/{RATE_DOCUMENT}")}
 
 
-def run(spark: SparkSession, exports: str, output: str, *, multiline: bool = False) -> DataFrame:
+def run(
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    *,
+    rates: str | None = None,
+    multiline: bool = False,
+) -> DataFrame:
     """Publish the five reports below ``output`` and return their control totals.
 
     All exports are parsed in full and stored as Parquet first. So a malformed line stops the run
     before any report changes, and no text is parsed twice. Each report then replaces its
     predecessor in one step, which makes a second run, also after a stop, harmless.
     """
-    files = read_inputs(spark, exports, multiline=multiline)
+    files = read_inputs(spark, exports, rates=rates, multiline=multiline)
     loads = [partial(snapshot, rows, f"{output}/inputs/{stem}") for stem, rows in files.items()]
     tables = dict(zip(files, concurrently(spark, *loads), strict=True))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.exports.lines import FILE, good_rows, parse
 from tallyworks.operators.joins import lookup
 from tallyworks.session import concurrently
+from tallyworks.sinks.pruning import near
 from tallyworks.sinks.scratch import checkpointed
 from tallyworks.sinks.tables import BatchTable
 from tallyworks.sources.schemas import EXPORTS
@@ -31,22 +32,22 @@ def loaded_table(spark: SparkSession, output: str, stem: str) -> BatchTable:
 def _load_table(lines: DataFrame, stem: str, output: str) -> DataFrame:
     table = loaded_table(lines.sparkSession, output, stem)
     parsed = checkpointed(parse(lines, stem))
+    # Taken from the raw lines, because a file may hold nothing but its header.
+    files = lines.where(F.col("file_name") == f"{stem}.csv").select(FILE).distinct()
+    these_drops = near(files, "drop_id", table)
+
+    def loaded() -> DataFrame:
+        return table.read(these_drops).groupBy("drop_id").agg(F.count("*").alias("n_loaded"))
+
     checked = parsed.groupBy("drop_id").agg(
         F.count("*").alias("n_lines"),
         F.min(F.when(F.col("problem").isNotNull(), F.col("line_no"))).alias("first_bad_line"),
     )
-    accepted = checked.where(F.isnull("first_bad_line")).join(_sizes(table), "drop_id", "left_anti")
+    accepted = checked.where(F.isnull("first_bad_line")).join(loaded(), "drop_id", "left_anti")
     table.write(lookup(good_rows(parsed), accepted, ["drop_id"], "left_semi"))
-
-    # Taken from the raw lines, because a file may hold nothing but its header.
-    files = lines.where(F.col("file_name") == f"{stem}.csv").select(FILE).distinct()
     return (
         files.withColumn("table_name", F.lit(stem))
         .join(checked, "drop_id", "left")
-        .join(_sizes(table), "drop_id", "left")
+        .join(loaded(), "drop_id", "left")
         .fillna({"n_lines": 0, "n_loaded": 0})
     )
-
-
-def _sizes(table: BatchTable) -> DataFrame:
-    return table.read().groupBy("drop_id").agg(F.count("*").alias("n_loaded"))

@@ -65,7 +65,7 @@ class CancelledCards:
         cards = checkpointed(former.select("card_id").union(updated.select("card_id")).distinct())
         instances = _newest(self.instances.read().unionByName(updated))
         changes = checkpointed(
-            _differences(self.report.read(keys=cards), cancelled(having_keys(instances, cards)))
+            _differences(self.report.read(keys=cards), having_keys(cancelled(instances), cards))
         )
         self.report.write(changes.select("card_id", "new.*", F.isnull("new").alias("deleted")))
         self.instances.apply(updates)

@@ -1,5 +1,7 @@
 """From the JSON replies of a rate service to tables of units per US dollar."""
 
+from urllib.request import urlopen
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tallyworks.operators.ranking import first_per_group
 from tallyworks.sinks.catalog import publish_all
 
 BASE_CURRENCY = "USD"
+REQUEST_TIMEOUT_SECONDS = 30
 
 _REPLY = "base string, date string, rates map<string, variant>"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -75,15 +78,28 @@ def load_history(responses: DataFrame, output: str) -> DataFrame:
     return publish_all(tables, output)[0]
 
 
-def read_rate_document(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``(symbol, dollar)`` from one JSON document. It may leave out its base and date."""
-    document = parse(spark.read.text(path, wholetext=True).toDF("body"))
+def read_rate_document(spark: SparkSession, location: str) -> DataFrame:
+    """Read ``(symbol, dollar)`` from one JSON document, which may leave out its base and date.
+
+    ``location`` is a path, or the URL of a rate service. That is asked once, so that every task
+    converts at the same rates.
+    """
+    document = parse(_read_body(spark, location))
     base = F.coalesce(F.get_json_object("body", "$.base"), F.lit(BASE_CURRENCY))
     is_sound = is_json_object(F.col("body")) & F.col("rates").isNotNull() & (base == BASE_CURRENCY)
     if [row[0] for row in document.select(is_sound).take(2)] != [True]:
-        raise ValueError(f"{path} is not one JSON object with rates per {BASE_CURRENCY}")
+        # The query string of a URL may hold an access key.
+        name = location.partition("?")[0]
+        raise ValueError(f"{name} is not one JSON object with rates per {BASE_CURRENCY}")
     return quotes(document).select("symbol", "dollar")
 
 
+def _read_body(spark: SparkSession, location: str) -> DataFrame:
+    if not location.startswith(("http://", "https://")):
+        return spark.read.text(location, wholetext=True).toDF("body")
+    with urlopen(location, timeout=REQUEST_TIMEOUT_SECONDS) as reply:
+        return spark.createDataFrame([(reply.read().decode(),)], "body string")
+
+
 def _usable(responses: DataFrame) -> DataFrame:
     return parse(responses).where(F.col("problem").isNull())

@@ -1,5 +1,6 @@
 """Publishing results as named tables."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from tallyworks.session import concurrently
 from tallyworks.sinks.scratch import new_folder
 from tallyworks.sinks.tables import BatchTable, current_folders
 
+log = logging.getLogger(__name__)
+
 
 def publish(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Store ``rows`` below ``folder``, point the catalog table ``name`` at them and return them.
@@ -25,6 +28,7 @@ def publish(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     if spark.table(target).dtypes != stored.dtypes:
         raise ValueError(f"the catalog already has a table {target} with other columns")
     spark.sql(f"ALTER TABLE {target} SET LOCATION {location}")
+    log.info("published %s at %s", target, location)
     return stored
 
 

@@ -20,7 +20,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_inbox(
     spark: SparkSession, folder: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land anywhere below ``folder``, oldest first."""
+    """Stream the Parquet files that land anywhere below ``folder``, oldest first.
+
+    Spark overlooks a file dated over a week before the newest, so copy old files in afresh.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)

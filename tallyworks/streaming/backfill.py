@@ -36,8 +36,11 @@ _ROW_GROUP_BYTES = 2 * 2**20
 def backfill(job: StreamJob, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Run ``job`` over its input tables in ``data_dir`` and return its result.
 
-    The job starts from its checkpoint for every batch, as it would on a schedule.
+    The job starts from its checkpoint for every batch, as it would on a schedule. It can
+    then go on with live input. History must come first, so a job that has run before is refused.
     """
+    if job.has_run():
+        raise ValueError(f"{job.output} is in use; a backfill needs a new output folder")
     for inbox in deliveries(job.spark, data_dir, job.inputs, batches):
         job.run(inbox)
     return job.result()

@@ -8,9 +8,9 @@ from tallyworks.ledger import replies
 from tallyworks.ledger.pages import with_verdict
 from tallyworks.ledger.records import RECORD_SCHEMA, clean_records
 from tallyworks.session import concurrently
+from tallyworks.sinks.pruning import near
 from tallyworks.sources.schemas import TABLES
 from tallyworks.streaming.job import StreamJob
-from tallyworks.streaming.memory import near
 
 
 class BlockFeed(StreamJob):
@@ -18,7 +18,8 @@ class BlockFeed(StreamJob):
 
     Replies must arrive in ``response_id`` order. The feed keeps showing the newest block, so
     page 1 of a block that was seen before is skipped; its other pages never are. An unsound
-    reply goes to ``quarantine`` with its reason and marks nothing as seen.
+    reply goes to ``quarantine`` with its reason and marks nothing as seen. For monitoring, each
+    batch's progress report counts its replies under the observed metric ``feed``.
     """
 
     inputs = {"feed_responses": TABLES["feed_responses"]}
@@ -44,6 +45,7 @@ class BlockFeed(StreamJob):
             .withColumn("reason", reason)
             .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
             .select(*responses.columns, "reason", "page", "txs", "n_txs", "min_height")
+            .observe("feed", F.count("*").alias("n_replies"), F.count("reason").alias("n_unsound"))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,9 @@
 """What all streaming jobs share: starting, checkpointing and storing each batch once."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A stream that keeps tables below ``output`` current.
@@ -69,6 +73,10 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def has_run(self) -> bool:
+        """Whether any batch has been stored below ``output``."""
+        return any(table.next_batch() for table in self._tables)
+
     def table(self, name: str, schema: str, merge: Merge | None = None) -> BatchTable:
         """Declare a table that the job appends to or merges into."""
         table = BatchTable(self.spark, f"{self.output}/{name}", schema, merge=merge)
@@ -103,9 +111,9 @@ class StreamJob(ABC):
             # Writes will be skipped, but state is only committed by reading the whole batch.
             batch.write.format("noop").mode("append").save()
         # Stateful streams switch adaptive execution off, but a batch is an ordinary table.
-        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            if self.rereads_batch:
-                with cached(batch):
-                    self.store(batch, batch_id)
-            else:
-                self.store(batch, batch_id)
+        with (
+            overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}),
+            cached(batch) if self.rereads_batch else nullcontext(),
+        ):
+            self.store(batch, batch_id)
+        log.info("stored batch %d in %s", batch_id, self.output)

@@ -1,18 +1,10 @@
-"""Two ways for a stream to know what it has seen, at a cost that follows the batch."""
+"""Dropping repeats from a stream, with Spark's state store as the memory of what was seen."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.sinks.tables import BatchTable
-
-# Up to this size, reading a table whole is cheaper than finding out which part to read.
-SMALL_TABLE_SETTING = "spark.tallyworks.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 32 * 2**20
-
 
 def without_repeats(stream: DataFrame, forget_after: str | None = None) -> DataFrame:
     """Emit each distinct row once. For streams in update mode.
@@ -48,27 +40,3 @@ def first_arrivals(
         .where("_is_new")
         .select(stream.columns)
     )
-
-
-def near(batch: DataFrame, name: str, *tables: BatchTable) -> Column | None:
-    """A filter for ``tables`` that keeps all rows sharing a value of ``name`` with the batch."""
-    small = int(batch.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    return ranges_of(batch, name) if any(table.is_larger_than(small) for table in tables) else None
-
-
-def ranges_of(batch: DataFrame, name: str) -> Column:
-    """A predicate of a few ranges that cover all of a batch's values in an integer column.
-
-    On a table that grows along this column, Parquet statistics then skip all but the newest
-    files and those of late rows. Values are grouped by the logarithm of their distance from the
-    greatest, which gives at most 46 ranges.
-    """
-    behind = batch.select(F.max(name)).scalar().cast("double") - F.col(name)
-    bounds = (
-        batch.where(F.col(name).isNotNull())
-        .select(name, F.ceil(F.log1p(behind)).alias("_band"))
-        .groupBy("_band")
-        .agg(F.min(name), F.max(name))
-    )
-    ranges = [F.col(name).between(low, high) for _, low, high in bounds.collect()]
-    return reduce(operator.or_, ranges, F.lit(False))

@@ -9,9 +9,10 @@ from tallyworks.ledger.handoff import confirmations, sent_pages
 from tallyworks.ledger.pages import PAGE_KEY, fee_stats, of_first_entry, placed
 from tallyworks.operators.ordered import greatest, with_preceding
 from tallyworks.session import concurrently
+from tallyworks.sinks.pruning import near
 from tallyworks.sources.schemas import PAGE_NUMBERS, TABLES
 from tallyworks.streaming.job import StreamJob
-from tallyworks.streaming.memory import first_arrivals, near
+from tallyworks.streaming.memory import first_arrivals
 
 _FEE_STATS = "n bigint, total_fees bigint, avg_fee bigint"
 

@@ -20,9 +20,10 @@ from tallyworks.ledger.records import (
     with_address_sets,
     with_valid_addresses,
 )
+from tallyworks.sinks.pruning import near
 from tallyworks.sources.schemas import PAGE_NUMBERS, TABLES
 from tallyworks.streaming.job import StreamJob
-from tallyworks.streaming.memory import first_arrivals, near
+from tallyworks.streaming.memory import first_arrivals
 
 
 class NewTransactions(StreamJob):

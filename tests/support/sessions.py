@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tallyworks.operators.skew import HOT_ROWS_SETTING
-from tallyworks.streaming.memory import SMALL_TABLE_SETTING
+from tallyworks.sinks.pruning import SMALL_TABLE_SETTING
 
 # The plans of a large and skewed input: three rows are hot, no table is small, all partitions stay.
 HOT_PLANS = {

@@ -1,13 +1,16 @@
 """The card batch and the command line, on CSV files that are made up for the tests."""
 
+from io import BytesIO
+
 import pytest
 
 from tallyworks import cli
 from tallyworks.plans import card_batch
+from tallyworks.rates import replies
 from tallyworks.sinks.catalog import read_published
 from tallyworks.sources.csv_exports import read_export_folder
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import deliver, entry, page
+from tests.support.tables import deliver, entry, page, write_tables
 
 FILES = {
     "card.csv": ["id,creation_date,status", "1,2024-01-01 09:00:00,ACTIVE", "2,,"],
@@ -90,6 +93,17 @@ def test_missing_files_and_unusable_rates_are_named(spark, tmp_path):
             card_batch.run(spark, export(tmp_path / name, rates=[document]), str(tmp_path / "out"))
 
 
+def test_a_rate_service_is_asked_once_and_its_key_is_never_shown(spark, tmp_path, monkeypatch):
+    answers = [BytesIO(b'{"error": "quota"}'), BytesIO(b'{"rates": {"USD": 1, "EUR": 0.25}}')]
+    monkeypatch.setattr(replies, "urlopen", lambda url, timeout: answers.pop())
+    # The address and its key are made up.
+    url = "https://rates.example/latest?key=made-up"
+    inputs = card_batch.read_inputs(spark, export(tmp_path / "in", rates=None), rates=url)
+    assert_same_rows(inputs["usd_rates"], [("USD", 1.0), ("EUR", 0.25)])
+    with pytest.raises(ValueError, match="^https://rates.example/latest is not"):
+        replies.read_rate_document(spark, url)
+
+
 def test_other_files_become_tables_with_inferred_types(spark, tmp_path):
     exports = export(tmp_path / "in")
     (tmp_path / "in" / "limits.csv").write_text("card_id,limit,name\n1,2.5,a\n")
@@ -145,3 +159,13 @@ def test_command_runs_a_stream(command, tmp_path):
     assert "618" in command("stream", "page_fees", inbox, tmp_path / "out")
     with pytest.raises(SystemExit, match="--rates"):
         command("stream", "card_spend", inbox, tmp_path / "spend")
+
+
+def test_command_replays_history_once_and_goes_on_with_the_inbox(command, tmp_path):
+    history = write_tables(tmp_path, block_pages=[page(1, 1, [entry(5, 1000)])])
+    live = [page(2, 1, [entry(5, 9)]), page(3, 2, [entry(5, 234)])]
+    inbox = deliver(tmp_path / "in", block_pages=live)
+    arguments = "stream", "block_totals", inbox, tmp_path / "out"
+    assert "1234|" in command(*arguments, "--history", history)
+    with pytest.raises(ValueError, match="new output folder"):
+        command(*arguments, "--history", history)

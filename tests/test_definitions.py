@@ -1,4 +1,9 @@
-"""Every query that has an SQL definition returns what that definition does."""
+"""Every query that has an SQL definition returns what that definition does.
+
+None may get there by pairing all rows, or by calling Python row by row.
+"""
+
+import re
 
 import pytest
 
@@ -23,7 +28,8 @@ def folders(sample_dir, awkward_dir, empty_dir):
 def results(request, spark, folders):
     def run(name: str, tables: str):
         session = own_session(spark, HOT_PLANS if tables == "awkward" else {})
-        return QUERIES[name](session, folders[tables]).toArrow()
+        result = QUERIES[name](session, folders[tables])
+        return result, result.toArrow()
 
     yield from head_start(request, test_query_matches_its_definition, run)
 
@@ -31,8 +37,9 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("name", DEFINITIONS)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_query_matches_its_definition(results, folders, name, tables):
-    result = results[name, tables].result()
-    assert_matches_sql(result, definition(DEFINITIONS[name]), folders[tables])
+    result, rows = results[name, tables].result()
+    assert_matches_sql(rows, definition(DEFINITIONS[name]), folders[tables])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 def test_unknown_definition_is_refused():

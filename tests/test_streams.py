@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyworks.registry import STREAM_JOBS
-from tallyworks.session import overridden
 from tallyworks.sinks.catalog import read_published
+from tallyworks.sinks.pruning import SMALL_TABLE_SETTING
 from tallyworks.sinks.tables import BatchTable
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import read_inbox, read_table
+from tallyworks.streaming.block_feed import BlockFeed
 from tallyworks.streaming.lifecycle import CardLifecycle
-from tallyworks.streaming.memory import SMALL_TABLE_SETTING, near, ranges_of
 from tallyworks.streaming.pages import AckTimeouts, PageFees
 from tallyworks.streaming.sessions import CardSessions
 from tallyworks.streaming.transactions import CardSpend, MerchantDailyCounts
@@ -124,6 +124,15 @@ def test_a_running_job_takes_files_as_they_land(spark, tmp_path):
     assert_same_rows(job.result().select("fetch_id", "avg_fee"), [(1, 2), (2, 4)])
 
 
+def test_the_feed_job_reports_its_replies_to_monitoring(spark, awkward_dir, tmp_path):
+    job, replies = BlockFeed(spark, str(tmp_path / "out")), read_rows(awkward_dir, "feed_responses")
+    inbox = deliver(tmp_path / "in", feed_responses=replies)
+    query = job.start(read_inbox(spark, f"{inbox}/feed_responses", job.inputs["feed_responses"]))
+    query.awaitTermination()
+    observed = query.lastProgress.observedMetrics["feed"]
+    assert tuple(observed) == (len(replies), job.quarantine.read().count())
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     job = CardSessions(spark, str(tmp_path / "out"))
     early = [payment(1, "2024-01-01 10:00"), payment(2, "2024-01-01 11:00")]
@@ -183,19 +192,3 @@ def test_a_page_is_alerted_on_once_and_only_after_its_acknowledgement_is_overdue
     job.run(deliver(tmp_path / "in", page_acks=[ack(3, 6000)]))
     job.finish()
     assert rows_of(job.alerts.read().select("fetch_id")) == [(3,)]
-
-
-def test_ranges_cover_a_batch_but_not_the_history_between_its_values(spark):
-    values = [-(2**63), 17, *range(9_990, 10_000)]
-    batch = spark.createDataFrame([(value,) for value in [None, *values]], "id bigint")
-    covered = ranges_of(batch, "id")
-    assert batch.where(covered).count() == len(values)
-    assert spark.range(10_000).where(covered).count() == len(values) - 1
-
-
-def test_only_a_large_table_is_read_in_part(spark, tmp_path):
-    table, batch = BatchTable(spark, str(tmp_path), "id bigint"), spark.range(98, 100)
-    table.write(spark.range(100))
-    assert near(batch, "id", table) is None
-    with overridden(spark, {SMALL_TABLE_SETTING: "100"}):
-        assert table.read(near(batch, "id", table)).count() == 2
