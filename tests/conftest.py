@@ -2,9 +2,11 @@ import os
 
 import pytest
 
+from tallyworks.registry import all_queries
 from tallyworks.session import build_session, overridden
 from tests.support.awkward import awkward_tables
-from tests.support.sessions import HOT_PLANS
+from tests.support.head_start import Outcome, head_start
+from tests.support.sessions import HOT_PLANS, own_session
 from tests.support.tables import write_tables
 
 
@@ -74,3 +76,21 @@ def data_dir(request):
     if request.param == "awkward":
         request.getfixturevalue("hot_plans")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, sample_dir, large_dir, awkward_dir, empty_dir):
+    folders = {"sample": sample_dir, "large": large_dir, "awkward": awkward_dir, "empty": empty_dir}
+    queries = all_queries()
+
+    def run(name: str, tables: str) -> Outcome:
+        session = own_session(spark, HOT_PLANS if tables == "awkward" else {})
+        result = queries[name](session, folders[tables])
+        return Outcome(result, result.toArrow(), folders[tables])
+
+    yield from head_start(request, run)
+
+
+@pytest.fixture
+def outcome(request, running_queries, name, tables):
+    return running_queries[request.node.name].result()

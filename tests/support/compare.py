@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from tallyworks.sources.schemas import TABLES
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return _tuples(frame.toArrow())
+def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
+    return _tuples(frame.toArrow() if isinstance(frame, DataFrame) else frame)
 
 
 def plan_of(frame: DataFrame) -> str:

@@ -1,17 +1,38 @@
-"""Running the cases of a slow test side by side; small inputs leave most cores idle."""
+"""Running the cases of slow tests side by side; small inputs leave most cores idle."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
+
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame
 
 THREADS = 5
 
 
-def head_start(request, test: Callable, run: Callable) -> Iterator[dict[tuple, Future]]:
-    """For a fixture: start ``run`` on the parameters of each selected case of ``test``.
+class Outcome(NamedTuple):
+    """A query's ``result`` and its ``rows`` on the tables in ``data_dir``."""
+
+    result: DataFrame
+    rows: pa.Table
+    data_dir: str
+
+
+def runs(*names: str, on=("sample", "awkward", "empty")) -> pytest.MarkDecorator:
+    """Mark a test to get the ``outcome`` of each named query on each set of tables."""
+    return pytest.mark.parametrize(("tables", "name"), [(it, name) for it in on for name in names])
+
+
+def head_start(request, run: Callable) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``run`` on the parameters of each of the module's tests that uses it.
 
-    Yields the futures, keyed by the parameters in the order of their names.
+    Yields the futures by the names of those tests.
     """
-    cases = [item.callspec.params for item in request.session.items if item.function is test]
     pool = ThreadPoolExecutor(THREADS)
-    yield {tuple(case[name] for name in sorted(case)): pool.submit(run, **case) for case in cases}
+    yield {
+        item.name: pool.submit(run, **item.callspec.params)
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    }
     pool.shutdown(cancel_futures=True)

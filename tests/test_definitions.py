@@ -9,37 +9,18 @@ import pytest
 
 from tallyworks.definitions import defined_names, definition
 from tallyworks.registry import all_queries
-from tests.support.compare import assert_matches_sql
-from tests.support.head_start import head_start
-from tests.support.sessions import HOT_PLANS, own_session
+from tests.support.compare import assert_matches_sql, plan_of
+from tests.support.head_start import runs
 
-QUERIES = all_queries()
-DEFINITIONS = {name: name for name in sorted(defined_names() & QUERIES.keys())}
+DEFINITIONS = {name: name for name in sorted(defined_names() & all_queries().keys())}
 DEFINITIONS["stream_card_lifecycle"] = "card_lifecycle"
 DEFINITIONS["stream_block_completeness"] = "block_completeness"
 
 
-@pytest.fixture(scope="module")
-def folders(sample_dir, awkward_dir, empty_dir):
-    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    def run(name: str, tables: str):
-        session = own_session(spark, HOT_PLANS if tables == "awkward" else {})
-        result = QUERIES[name](session, folders[tables])
-        return result, result.toArrow()
-
-    yield from head_start(request, test_query_matches_its_definition, run)
-
-
-@pytest.mark.parametrize("name", DEFINITIONS)
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_query_matches_its_definition(results, folders, name, tables):
-    result, rows = results[name, tables].result()
-    assert_matches_sql(rows, definition(DEFINITIONS[name]), folders[tables])
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+@runs(*DEFINITIONS)
+def test_query_matches_its_definition(outcome, name):
+    assert_matches_sql(outcome.rows, definition(DEFINITIONS[name]), outcome.data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(outcome.result))
 
 
 def test_unknown_definition_is_refused():

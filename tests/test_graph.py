@@ -9,18 +9,13 @@ import pytest
 
 from tallyworks.definitions import definition
 from tallyworks.ledger import graph
-from tallyworks.ledger.queries import (
-    address_clusters,
-    address_flow_edges,
-    address_rank,
-    address_trace,
-    wallet_flows,
-)
+from tallyworks.ledger.queries import address_flow_edges
 from tallyworks.operators import components
 from tallyworks.operators.pagerank import pagerank
 from tallyworks.session import overridden
 from tests.support.brute_force import records
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.head_start import runs
 from tests.support.tables import address_of, entry, frame, page
 
 
@@ -50,14 +45,16 @@ def assert_is_pagerank(ranked, links: set[tuple], damping=0.85, tolerance=0.01):
     assert sum(scores) == pytest.approx(1)
 
 
-def test_clusters_join_addresses_spent_together(spark, data_dir):
-    clusters = joined(record["senders"] for record in records(data_dir))
+@runs("address_clusters")
+def test_clusters_join_addresses_spent_together(outcome):
+    clusters = joined(record["senders"] for record in records(outcome.data_dir))
     expected = [(address, min(cluster), len(cluster)) for address, cluster in clusters.items()]
-    assert_same_rows(address_clusters(spark, data_dir), expected)
+    assert_same_rows(rows_of(outcome.rows), expected)
 
 
-def test_wallets_pay_each_other_but_not_themselves(spark, data_dir):
-    found = records(data_dir)
+@runs("wallet_flows")
+def test_wallets_pay_each_other_but_not_themselves(outcome):
+    found = records(outcome.data_dir)
     wallet = {a: min(cluster) for a, cluster in joined(r["senders"] for r in found).items()}
     shares = defaultdict(list)
     for record in filter(lambda record: record["senders"], found):
@@ -67,7 +64,7 @@ def test_wallets_pay_each_other_but_not_themselves(spark, data_dir):
             shares[payer, payee].append(value and value * paid[payee] / paid.total())
     known = {pair: [float(s) for s in own if s is not None] for pair, own in shares.items()}
     assert_same_rows(
-        wallet_flows(spark, data_dir),
+        rows_of(outcome.rows),
         [(*pair, len(shares[pair]), sum(own) if own else None) for pair, own in known.items()],
     )
 
@@ -87,9 +84,11 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, monkeypatch
     assert {vertex: members[label] for vertex, label in labels} == joined(edges)
 
 
-def test_ranks_are_within_one_percent(spark, data_dir):
-    links = {(a, b) for r in records(data_dir) for a in r["senders"] for b in r["receivers"] - {a}}
-    assert_is_pagerank(address_rank(spark, data_dir), links)
+@runs("address_rank")
+def test_ranks_are_within_one_percent(outcome):
+    found = records(outcome.data_dir)
+    links = {(a, b) for r in found for a in r["senders"] for b in r["receivers"] - {a}}
+    assert_is_pagerank(outcome.rows, links)
 
 
 def test_ranks_converge_where_closed_cycles_trap_the_score(spark):
@@ -105,8 +104,9 @@ def test_ranks_converge_along_a_chain_into_a_long_cycle(spark):
     assert_is_pagerank(ranked, links)
 
 
-def test_trace_follows_funds_from_the_busiest_sender(spark, data_dir):
-    found = records(data_dir)
+@runs("address_trace")
+def test_trace_follows_funds_from_the_busiest_sender(outcome):
+    found = records(outcome.data_dir)
     sent = Counter(address for record in found for address in record["senders"])
     source = min(sent, key=lambda address: (-sent[address], address), default=None)
     heights, hops = {source: -np.inf}, {}
@@ -120,7 +120,7 @@ def test_trace_follows_funds_from_the_busiest_sender(spark, data_dir):
                     heights[receiver] = min(height, heights.get(receiver, height))
         if heights == before:
             break
-    assert_same_rows(address_trace(spark, data_dir), [(a, hops[a], heights[a]) for a in hops])
+    assert_same_rows(rows_of(outcome.rows), [(a, hops[a], heights[a]) for a in hops])
 
 
 def test_trace_never_goes_back_and_keeps_hops_and_height_apart(spark):

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.definitions import definition
-from tallyworks.models import queries
 from tallyworks.models.anomalies import anomaly_scores
 from tallyworks.models.cancellations import score_cancellations
 from tallyworks.models.declines import score_declines
@@ -16,8 +15,17 @@ from tallyworks.models.segments import HABITS, segment_cards
 from tallyworks.sources.schemas import CARD_TABLES
 from tallyworks.sources.tables import read_tables
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.head_start import runs
 from tests.support.tables import entry, frame, page, payment
 
+# Each model's examples as SQL, the column that it learns, and the bounds of that column.
+MODELS = {
+    "decline_model": ("decline_examples", "score", 0, 1),
+    "cancellation_model": ("cancellation_examples", "score", 0, 1),
+    "fee_model": ("fee_examples", "expected_fee", 1e-3, 1e12),
+    "card_segments": ("card_habits", "segment", 0, 3),
+}
+
 
 def area_under_curve(scored) -> float:
     n_true, n_false = scored.label.sum(), len(scored) - scored.label.sum()
@@ -29,23 +37,16 @@ def scores_by(scored, key: str) -> dict:
     return dict(rows_of(scored.select(key, "score")))
 
 
-@pytest.mark.parametrize(
-    ("query", "examples", "learned", "low", "high"),
-    [
-        (queries.decline_model, "decline_examples", "score", 0, 1),
-        (queries.cancellation_model, "cancellation_examples", "score", 0, 1),
-        (queries.fee_model, "fee_examples", "expected_fee", 1e-3, 1e12),
-        (queries.card_segments, "card_habits", "segment", 0, 3),
-    ],
-)
-def test_every_example_gets_an_answer(spark, data_dir, query, examples, learned, low, high):
-    result = query(spark, data_dir)
-    assert_matches_sql(result.drop(learned), definition(examples), data_dir)
-    assert all(low <= value <= high for (value,) in rows_of(result.select(learned)))
+@runs(*MODELS)
+def test_every_example_gets_an_answer(outcome, name):
+    examples, learned, low, high = MODELS[name]
+    assert_matches_sql(outcome.rows.drop_columns(learned), definition(examples), outcome.data_dir)
+    assert all(low <= value <= high for value in outcome.rows[learned].to_pylist())
 
 
-def test_declines_are_ranked_and_calibrated_on_later_days(spark, large_dir):
-    held_out = queries.decline_model(spark, large_dir).where("split = 'test'").toArrow().to_pandas()
+@runs("decline_model", on=["large"])
+def test_declines_are_ranked_and_calibrated_on_later_days(outcome):
+    held_out = outcome.rows.to_pandas().query("split == 'test'")
     assert area_under_curve(held_out) >= 0.68
     assert held_out.score.mean() == pytest.approx(held_out.label.mean(), abs=0.01)
 
@@ -64,9 +65,9 @@ def test_decline_scores_ignore_the_statuses_of_test_examples(spark, small_dir):
     assert scores_by(rescored, "id") == pytest.approx(scores_by(scored, "id"), abs=1e-6)
 
 
-def test_cancellations_are_ranked_on_younger_cards(spark, large_dir):
-    held_out = queries.cancellation_model(spark, large_dir).where("split = 'test'")
-    assert area_under_curve(held_out.toArrow().to_pandas()) >= 0.66
+@runs("cancellation_model", on=["large"])
+def test_cancellations_are_ranked_on_younger_cards(outcome):
+    assert area_under_curve(outcome.rows.to_pandas().query("split == 'test'")) >= 0.66
 
 
 def test_cancellation_scores_ignore_transactions_after_the_first_month(spark, small_dir):
@@ -80,8 +81,9 @@ def test_cancellation_scores_ignore_transactions_after_the_first_month(spark, sm
     assert with_early == pytest.approx(with_all, abs=1e-6)
 
 
-def test_expected_fees_beat_the_median_on_later_blocks(spark, large_dir):
-    fees = queries.fee_model(spark, large_dir).toArrow().to_pandas()
+@runs("fee_model", on=["large"])
+def test_expected_fees_beat_the_median_on_later_blocks(outcome):
+    fees = outcome.rows.to_pandas()
     train, test = fees[fees.split == "train"], fees[fees.split == "test"]
     error = np.log(test.expected_fee / test.fee).abs().mean()
     assert error <= 0.7 * np.log(train.fee.median() / test.fee).abs().mean()
@@ -96,9 +98,9 @@ def test_expected_fees_ignore_the_fees_of_their_own_block(spark):
     assert expected_in_last_block(1) == pytest.approx(expected_in_last_block(10**9))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
-def test_segments_are_tight_and_settled(spark, request, tables):
-    cards = queries.card_segments(spark, request.getfixturevalue(tables)).toArrow().to_pandas()
+@runs("card_segments", on=["sample", "large"])
+def test_segments_are_tight_and_settled(outcome):
+    cards = outcome.rows.to_pandas()
     points = (cards[HABITS] - cards[HABITS].mean()) / cards[HABITS].std(ddof=0)
     means = points.groupby(cards.segment).mean()
     assert list(means.index) == [0, 1, 2, 3]
@@ -146,7 +148,8 @@ def test_anomaly_scores_single_out_planted_oddities(spark):
     assert [row[2] for row in found[:3]] == list(planted)
 
 
-def test_anomaly_scores_are_finite_and_alerts_are_rare(spark, data_dir):
-    scored = queries.ledger_anomaly_scores(spark, data_dir).toArrow().to_pandas()
+@runs("ledger_anomaly_scores")
+def test_anomaly_scores_are_finite_and_alerts_are_rare(outcome):
+    scored = outcome.rows.to_pandas()
     assert np.isfinite(scored.score).all()
     assert scored.is_alert.sum() <= 0.1 * len(scored)

@@ -71,7 +71,7 @@ class Stops:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, awkward_dir, tmp_path_factory):
+def running_jobs(request, spark, awkward_dir, tmp_path_factory):
     root, stops = tmp_path_factory.mktemp("streams"), Stops()
 
     def run(name: str):
@@ -100,12 +100,12 @@ def outcomes(request, spark, awkward_dir, tmp_path_factory):
         return n_stops, rows_of(new_job(output).result()), rows_of(whole.result())
 
     with patch.object(BatchTable, "_write_part", lambda *arguments: stops.after_write(*arguments)):
-        yield from head_start(request, test_a_stop_after_any_write_changes_nothing, run)
+        yield from head_start(request, run)
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_a_stop_after_any_write_changes_nothing(outcomes, name):
-    n_stops, broken, whole = outcomes[name,].result()
+def test_a_stop_after_any_write_changes_nothing(request, running_jobs, name):
+    n_stops, broken, whole = running_jobs[request.node.name].result()
     assert n_stops and whole
     assert_same_rows(broken, whole)
 
