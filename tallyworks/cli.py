@@ -6,10 +6,12 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from tallyworks.files import Folder
 from tallyworks.plans import card_batch
 from tallyworks.rates.replies import read_rate_document
 from tallyworks.registry import STREAM_JOBS, all_queries
 from tallyworks.session import build_session
+from tallyworks.sinks.tables import superseded_folders
 from tallyworks.streaming import polling
 from tallyworks.streaming.backfill import DEFAULT_BATCHES, backfill
 
@@ -66,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     poll.add_argument("inbox", help="the folder to land the replies in")
     poll.add_argument("feeds", nargs="+", help="URL patterns with {page}")
     poll.add_argument("--once", action="store_true", help="stop after one block")
+
+    superseded = command("superseded", _superseded)
+    superseded.add_argument("output", help="the folder with a job's tables")
     return parser
 
 
@@ -137,5 +142,13 @@ def _poll(options: argparse.Namespace) -> None:
     polling.land(replies, options.inbox, once=options.once).awaitTermination()
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """List the folders that a job's tables no longer need, for a retention job to remove."""
+    spark = build_session()
+    for table in Folder(spark, options.output).names():
+        for folder in superseded_folders(spark, f"{options.output}/{table}"):
+            print(folder)
+
+
 def _takes(job: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(job).parameters

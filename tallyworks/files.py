@@ -8,7 +8,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._location = self._hadoop_path(path)
         self._system = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -17,7 +18,10 @@ class Folder:
         if not self._system.exists(self._location):
             return []
         entries = self._system.listStatus(self._location)
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # Joined in the JVM, because fetching each name would cost three round trips.
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def holds(self, relative_path: str) -> bool:
         """Whether something exists at a path below the folder."""

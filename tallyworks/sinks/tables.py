@@ -42,6 +42,9 @@ class BatchTable:
     ``merge`` makes it a keyed table: it folds all rows of a key into one, for example by adding
     counts or by keeping the newest, and is applied on reading and on compaction. It must give
     the same answer in whichever order and grouping rows reach it.
+
+    ``sorted_by`` names the column that reads filter on. Compaction sorts files by it, so that
+    Parquet statistics still skip most of them after late rows have been mixed in.
     """
 
     def __init__(
@@ -52,12 +55,14 @@ class BatchTable:
         *,
         merge: Merge | None = None,
         partition_by: Sequence[str] = (),
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge or (lambda rows: rows)
         self._partition_by = list(partition_by)
+        self._sorted_by = sorted_by
         self._folder = Folder(spark, path)
 
     def next_batch(self) -> int:
@@ -129,18 +134,28 @@ class BatchTable:
             if len({part.last - part.first for part in newest}) > 1:
                 return
             merged = self._merge(self._scan(newest))
+            if self._sorted_by:
+                merged = merged.sortWithinPartitions(self._sorted_by)
             current = [*older, self._write_part(merged, newest[0].first, newest[-1].last)]
 
 
 class ChangeTable:
     """A keyed table that takes inserts, updates and deletes; a key's newest change stands."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        sorted_by: str | None = None,
+    ):
         self._changes = BatchTable(
             spark,
             path,
             f"{schema}, deleted boolean, batch_id bigint",
             merge=lambda changes: first_per_group(changes, keys, [F.desc("batch_id")]),
+            sorted_by=sorted_by,
         )
 
     def next_batch(self) -> int:
@@ -177,7 +192,8 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     folder = Folder(spark, path)
     current = _current(folder)
     newest = _number_after(current) - 1
-    return [f"{path}/{p.name}" for p in _parts(folder) if p not in current and p.last < newest]
+    unused = [part for part in _parts(folder) if part not in current and part.last < newest]
+    return [f"{path}/{part.name}" for part in unused]
 
 
 def _parts(folder: Folder) -> list[_Part]:

@@ -1,9 +1,12 @@
 """Reading the card issuer's CSV exports from files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyworks.files import Folder
+from tallyworks.session import concurrently
 from tallyworks.sources.schemas import EXPORTS
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -51,7 +54,9 @@ def read_export_folder(
     """Read every ``*.csv`` of a folder as a typed table, keyed by its file stem."""
     names = Folder(spark, folder).names()
     stems = [name.removesuffix(".csv") for name in names if name.endswith(".csv")]
-    return {
-        stem: read_export(spark, f"{folder}/{stem}.csv", EXPORTS.get(stem), multiline=multiline)
-        for stem in stems
-    }
+
+    def read(stem: str) -> DataFrame:
+        return read_export(spark, f"{folder}/{stem}.csv", EXPORTS.get(stem), multiline=multiline)
+
+    tables = concurrently(spark, *[partial(read, stem) for stem in stems])
+    return dict(zip(stems, tables, strict=True))

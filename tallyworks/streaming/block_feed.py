@@ -28,7 +28,9 @@ class BlockFeed(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.quarantine = self.table("quarantine", f"{TABLES['feed_responses']}, reason string")
-        self.seen_blocks = self.table("seen_blocks", "block_height bigint, response_id bigint")
+        self.seen_blocks = self.table(
+            "seen_blocks", "block_height bigint, response_id bigint", sorted_by="block_height"
+        )
         self.records = self.table("records", f"response_id bigint, {RECORD_SCHEMA}")
         self.page_stats = self.table(
             "page_stats",

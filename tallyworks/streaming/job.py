@@ -8,10 +8,13 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.files import Folder
 from tallyworks.session import cached, overridden
 from tallyworks.sinks.tables import BatchTable, ChangeTable, Merge
 from tallyworks.sources.tables import read_inbox
 
+PROGRESS = "_progress"
+
 # Repeats may come at any time, so state can grow large. It must live on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -77,23 +80,31 @@ class StreamJob(ABC):
         """Whether any batch has been stored below ``output``."""
         return any(table.next_batch() for table in self._tables)
 
-    def table(self, name: str, schema: str, merge: Merge | None = None) -> BatchTable:
+    def table(
+        self, name: str, schema: str, merge: Merge | None = None, sorted_by: str | None = None
+    ) -> BatchTable:
         """Declare a table that the job appends to or merges into."""
-        table = BatchTable(self.spark, f"{self.output}/{name}", schema, merge=merge)
+        path = f"{self.output}/{name}"
+        table = BatchTable(self.spark, path, schema, merge=merge, sorted_by=sorted_by)
         self._tables.append(table)
         return table
 
-    def change_table(self, name: str, schema: str, keys: Sequence[str]) -> ChangeTable:
+    def change_table(
+        self, name: str, schema: str, keys: Sequence[str], sorted_by: str | None = None
+    ) -> ChangeTable:
         """Declare a table in which the job replaces and deletes rows."""
-        table = ChangeTable(self.spark, f"{self.output}/{name}", schema, keys)
+        table = ChangeTable(self.spark, f"{self.output}/{name}", schema, keys, sorted_by)
         self._tables.append(table)
         return table
 
     def _start(self, prepared: DataFrame, every: str | None) -> StreamingQuery:
+        # Without its checkpoint a job would number batches from 0 again, and skip them as stored.
+        if not Folder(self.spark, self.output).holds(PROGRESS) and self.has_run():
+            raise FileNotFoundError(f"{self.output} holds tables but has lost {PROGRESS}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             prepared.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.output}/_progress")
+            .option("checkpointLocation", f"{self.output}/{PROGRESS}")
             .foreachBatch(self._handle)
             .trigger(**trigger)
         )

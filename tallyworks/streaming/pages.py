@@ -68,9 +68,8 @@ class BlockCompleteness(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.fetched = self.table(
-            "fetched", "block_height bigint, page int, n_fetches bigint, announced int", add_fetches
-        )
+        schema = "block_height bigint, page int, n_fetches bigint, announced int"
+        self.fetched = self.table("fetched", schema, add_fetches, sorted_by="block_height")
         self.blocks = self.change_table(
             "blocks",
             """block_height bigint, n_fetches bigint, n_expected int, n_pages bigint,
@@ -104,7 +103,10 @@ class LatePages(StreamJob):
         super().__init__(spark, output)
         self.max_lag_seconds = max_lag_seconds
         self.first_fetches = self.table(
-            "first_fetches", "block_height bigint, page int, fetch_id bigint", _first_fetch
+            "first_fetches",
+            "block_height bigint, page int, fetch_id bigint",
+            _first_fetch,
+            sorted_by="block_height",
         )
         self.clock = self.table("clock", "block_time bigint", _newest_time)
         self.late_pages = self.table(
@@ -161,12 +163,11 @@ class AckTimeouts(StreamJob):
         self.timeout_seconds = timeout_seconds
         self.disorder_seconds = disorder_seconds
         page = "fetch_id bigint, fetched_at timestamp_ntz"
-        self.acks = self.table("acks", TABLES["page_acks"])
-        self.pages = self.table(
-            "pages", f"{page}, n_sent int, confirmed_at timestamp_ntz", _first_confirmation
-        )
+        matched = f"{page}, n_sent int, confirmed_at timestamp_ntz"
+        self.acks = self.table("acks", TABLES["page_acks"], sorted_by="fetch_id")
+        self.pages = self.table("pages", matched, _first_confirmation, sorted_by="fetch_id")
         self.waiting = self.table("waiting", page)
-        self.alerts = self.table("alerts", page)
+        self.alerts = self.table("alerts", page, sorted_by="fetch_id")
 
     def prepare(self, pages: DataFrame, acks: DataFrame) -> DataFrame:
         return sent_pages(pages).unionByName(acks, allowMissingColumns=True)

@@ -37,7 +37,8 @@ class NewTransactions(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.records = self.table("records", f"fetch_id bigint, {RECORD_SCHEMA}")
+        schema = f"fetch_id bigint, {RECORD_SCHEMA}"
+        self.records = self.table("records", schema, sorted_by="block_height")
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         return entries(pages).select("fetch_id", *RECORD_COLUMNS)

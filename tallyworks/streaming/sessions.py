@@ -37,6 +37,7 @@ class CardSessions(StreamJob):
             """card_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
             n_events bigint""",
             keys=["card_id", "session_start"],
+            sorted_by="session_end",
         )
 
     def prepare(self, transactions: DataFrame) -> DataFrame:

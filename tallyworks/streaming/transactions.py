@@ -44,7 +44,10 @@ class MerchantDailyCounts(StreamJob):
 
 
 class CardSpend(StreamJob):
-    """Keep every card's spending in dollars, and publish ``live_top_spenders`` after each batch."""
+    """Keep every card's spending in dollars, and publish ``live_top_spenders`` after each batch.
+
+    A payment keeps the value it had on arrival, even if the job is restarted with other rates.
+    """
 
     inputs = {
         "card_transactions": """id bigint, card_id bigint, status string,

@@ -134,6 +134,7 @@ def test_command_keeps_a_jobs_tables_in_the_folder_given(spark, command, small_d
     for _ in range(2):
         command("query", "top_spenders", small_dir, "--store", tmp_path)
     assert read_published(spark, "top_spenders", str(tmp_path)).count() == 10
+    assert command("superseded", tmp_path).count("top_spenders/batches=0_0_") == 1
     with pytest.raises(SystemExit, match="--store"):
         command("query", "tx_by_merchant", small_dir, "--store", tmp_path)
 

@@ -1,4 +1,4 @@
-"""Streaming jobs give the same tables however input is cut, ordered or interrupted."""
+"""Streaming jobs give the same tables however input is cut, ordered, interrupted or compacted."""
 
 from datetime import timedelta
 from pathlib import Path
@@ -99,7 +99,10 @@ def running_jobs(request, spark, awkward_dir, tmp_path_factory):
         new_job(output).run(deliver(inbox, **dict.fromkeys(tables, [])))
         return n_stops, rows_of(new_job(output).result()), rows_of(whole.result())
 
-    with patch.object(BatchTable, "_write_part", lambda *arguments: stops.after_write(*arguments)):
+    with (
+        patch.object(BatchTable, "_write_part", lambda *arguments: stops.after_write(*arguments)),
+        patch("tallyworks.sinks.tables.FOLDERS_PER_COMPACTION", 2),
+    ):
         yield from head_start(request, run)
 
 
@@ -124,6 +127,13 @@ def test_a_running_job_takes_files_as_they_land(spark, tmp_path):
     assert_same_rows(job.result().select("fetch_id", "avg_fee"), [(1, 2), (2, 4)])
 
 
+def test_a_job_refuses_tables_whose_progress_is_missing(spark, tmp_path):
+    job, pages = PageFees(spark, str(tmp_path / "out")), [page(1, 1, [entry(5)])]
+    job.store(job.prepare(frame(spark, "block_pages", pages)), 0)
+    with pytest.raises(FileNotFoundError, match="_progress"):
+        job.run(deliver(tmp_path / "in", block_pages=pages))
+
+
 def test_the_feed_job_reports_its_replies_to_monitoring(spark, awkward_dir, tmp_path):
     job, replies = BlockFeed(spark, str(tmp_path / "out")), read_rows(awkward_dir, "feed_responses")
     inbox = deliver(tmp_path / "in", feed_responses=replies)

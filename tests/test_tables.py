@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.files import Folder
 from tallyworks.session import concurrently, overridden
 from tallyworks.sinks import tables
 from tallyworks.sinks.catalog import publish, read_published
@@ -80,6 +81,22 @@ def test_compaction_keeps_the_content_and_frees_old_folders(spark, counts, monke
     assert rows_of(counts.read()) == [("a", 15)]
 
 
+def test_compaction_sorts_late_rows_into_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_COMPACTION", 2)
+    table = BatchTable(spark, str(tmp_path), SCHEMA, merge=added_up, sorted_by="n")
+    table.write(batch(spark, a=4, b=2))
+    table.write(batch(spark, c=1, d=3))
+    compacted = spark.read.parquet(*current_folders(spark, table.path))
+    assert [n for _, n in rows_of(compacted)] == [1, 2, 3, 4]
+
+
+def test_a_folder_lists_any_names(spark, tmp_path):
+    assert Folder(spark, str(tmp_path)).names() == []
+    for name in (names := ["a, b", "c\nd", "é 100%"]):
+        (tmp_path / name).mkdir()
+    assert Folder(spark, str(tmp_path)).names() == names
+
+
 def test_changes_insert_replace_and_delete(spark, tmp_path):
     table = ChangeTable(spark, str(tmp_path), SCHEMA, keys=["key"])
     table.write(batch(spark, a=1, b=2, c=3))
