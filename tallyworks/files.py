@@ -13,6 +13,10 @@ class Folder:
         self._location = self._hadoop_path(path)
         self._system = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The full path, with its scheme."""
+        return self._system.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The sorted names of what the folder holds."""
         if not self._system.exists(self._location):

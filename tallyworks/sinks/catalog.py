@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.files import Folder
 from tallyworks.session import concurrently
 from tallyworks.sinks.scratch import new_folder
 from tallyworks.sinks.tables import BatchTable, current_folders
@@ -20,7 +21,8 @@ def publish(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     table = BatchTable(spark, f"{folder or new_folder(spark, 'published')}/{name}", rows.schema)
-    location = _literal(table.replace(rows))
+    # The catalog would look for a relative path in its warehouse.
+    location = _literal(Folder(spark, table.replace(rows)).absolute())
     target = f"{_identifier(spark.catalog.currentDatabase())}.{_identifier(name)}"
     stored = table.read()
     columns = stored.schema.toDDL()

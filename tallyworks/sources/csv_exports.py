@@ -43,9 +43,9 @@ def read_export(
 
     if declared is None:
         return reader().csv(path, inferSchema=True)
-    known = {field.name: field for field in StructType.fromDDL(declared)}
-    header = reader().csv(path).schema
-    return reader().csv(path, StructType([known.get(field.name, field) for field in header]))
+    known = {field.name.lower(): field for field in StructType.fromDDL(declared)}
+    columns = [known.get(field.name.lower(), field) for field in reader().csv(path).schema]
+    return reader().csv(path, StructType(columns))
 
 
 def read_export_folder(

@@ -19,7 +19,7 @@ FILES = {
         "10,1,2024-01-02 00:00:00,2024-01-08 00:00:00,2024-02-01 00:00:00,damaged,damaged",
     ],
     "card_instance_shipping.csv": [
-        "status,card_instance_id,creation_date,carrier",
+        "status,CARD_INSTANCE_ID,creation_date,carrier",
         "shipped,10,2024-01-03 00:00:00,by hand",
     ],
     "transactions.csv": [

@@ -134,6 +134,11 @@ def test_a_published_name_moves_only_to_a_complete_result(spark, tmp_path):
     assert rows_of(read_published(spark, "moving_name", folder)) == [("b", 2)]
 
 
+def test_a_name_finds_rows_published_below_a_relative_path(spark, tmp_path):
+    publish(batch(spark, a=1), "relative_name", os.path.relpath(tmp_path))
+    assert rows_of(spark.table("relative_name")) == [("a", 1)]
+
+
 def test_a_table_with_other_columns_is_not_taken_over(spark, tmp_path):
     publish(batch(spark, a=1), "taken_name", str(tmp_path / "first"))
     with pytest.raises(ValueError, match="other columns"):
