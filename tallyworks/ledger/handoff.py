@@ -85,12 +85,10 @@ def reconcile(pages: DataFrame, acks: DataFrame) -> DataFrame:
 
 
 def confirmations(sent: DataFrame, acks: DataFrame, within_seconds: int) -> DataFrame:
-    """Give each page sent the time of its first timely acknowledgement with the right count."""
+    """A page of ``sent`` and ``confirmed_at`` for each timely acknowledgement of its count."""
     timely = seconds_between("fetched_at", "acked_at").between(0, within_seconds)
-    confirmed = (
+    return (
         lookup(acks.distinct(), sent, ["fetch_id"], "inner", sized_by=acks)
         .where(timely & (F.col("total_processed") == F.col("n_sent")))
-        .groupBy("fetch_id")
-        .agg(F.min("acked_at").alias("confirmed_at"))
+        .select(*sent.columns, F.col("acked_at").alias("confirmed_at"))
     )
-    return sent.join(confirmed, "fetch_id", "left")

@@ -6,16 +6,11 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.streaming.acks import AckTimeouts
 from tallyworks.streaming.block_feed import BlockFeed
 from tallyworks.streaming.job import StreamJob
 from tallyworks.streaming.lifecycle import CardLifecycle
-from tallyworks.streaming.pages import (
-    AckTimeouts,
-    BlockCompleteness,
-    LatePages,
-    LatestPageFees,
-    PageFees,
-)
+from tallyworks.streaming.pages import BlockCompleteness, LatePages, LatestPageFees, PageFees
 from tallyworks.streaming.records import BlockTotals, FeeWindows, NewAddresses, NewTransactions
 from tallyworks.streaming.sessions import CardSessions
 from tallyworks.streaming.transactions import CardSpend, CurrentStatus, MerchantDailyCounts

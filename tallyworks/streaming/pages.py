@@ -1,16 +1,14 @@
-"""Streams over whole feed pages: fees, completeness, lateness and acknowledgements."""
+"""Streams over whole feed pages: their fees, their lateness and the blocks they complete."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.times import seconds_between
 from tallyworks.ledger.coverage import add_fetches, completeness, fetched_pages
-from tallyworks.ledger.handoff import confirmations, sent_pages
 from tallyworks.ledger.pages import PAGE_KEY, fee_stats, of_first_entry, placed
 from tallyworks.operators.ordered import greatest, with_preceding
 from tallyworks.session import concurrently
 from tallyworks.sinks.pruning import near
-from tallyworks.sources.schemas import PAGE_NUMBERS, TABLES
+from tallyworks.sources.schemas import PAGE_NUMBERS
 from tallyworks.streaming.job import StreamJob
 from tallyworks.streaming.memory import first_arrivals
 
@@ -61,7 +59,7 @@ class LatestPageFees(StreamJob):
 class BlockCompleteness(StreamJob):
     """Keep in ``blocks`` which blocks are whole, so that readers know whose totals are final.
 
-    Pages may arrive in any order. A batch judges only the blocks that it brings pages of.
+    Pages may arrive in any order. A batch rewrites only the blocks that it brings pages of.
     """
 
     inputs = {"block_pages": PAGE_NUMBERS}
@@ -141,70 +139,6 @@ class LatePages(StreamJob):
         return self.late_pages.read()
 
 
-class AckTimeouts(StreamJob):
-    """Match pages sent with their acknowledgements, and alert once on each page left unconfirmed.
-
-    Either stream may run ahead by any amount. A page waits until the acknowledgements have
-    passed its deadline by ``disorder_seconds``, the most by which they come out of order among
-    themselves. One that is later still corrects ``pages``, but cannot take back an alert.
-    """
-
-    inputs = {"block_pages": PAGE_NUMBERS, "page_acks": TABLES["page_acks"]}
-    rereads_batch = True
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        timeout_seconds: int = 60,
-        disorder_seconds: int = 600,
-    ):
-        super().__init__(spark, output)
-        self.timeout_seconds = timeout_seconds
-        self.disorder_seconds = disorder_seconds
-        page = "fetch_id bigint, fetched_at timestamp_ntz"
-        matched = f"{page}, n_sent int, confirmed_at timestamp_ntz"
-        self.acks = self.table("acks", TABLES["page_acks"], sorted_by="fetch_id")
-        self.pages = self.table("pages", matched, _first_confirmation, sorted_by="fetch_id")
-        self.waiting = self.table("waiting", page)
-        self.alerts = self.table("alerts", page, sorted_by="fetch_id")
-
-    def prepare(self, pages: DataFrame, acks: DataFrame) -> DataFrame:
-        return sent_pages(pages).unionByName(acks, allowMissingColumns=True)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_ack, page = F.col("n_sent").isNull(), ["fetch_id", "fetched_at", "n_sent"]
-        touched, new_acks = concurrently(
-            self.spark,
-            lambda: near(batch, "fetch_id", self.acks, self.pages),
-            lambda: self.acks.write(batch.where(is_ack), batch_id),
-        )
-        answered = self.pages.read(touched, keys=new_acks.select("fetch_id").distinct())
-        sent = answered.select(page).union(batch.where(~is_ack).select(page)).distinct()
-        matched = confirmations(sent, self.acks.read(touched), self.timeout_seconds)
-        matched = self.pages.write(matched, batch_id)
-
-        unconfirmed = matched.where(F.isnull("confirmed_at")).select("fetch_id", "fetched_at")
-        waiting = self.waiting.read().join(matched, "fetch_id", "left_anti").union(unconfirmed)
-        waited = seconds_between("fetched_at", new_acks.select(F.max("acked_at")).scalar())
-        is_due = F.coalesce(waited > self.timeout_seconds + self.disorder_seconds, F.lit(False))
-        self._alert(waiting.where(is_due))
-        self.waiting.replace(waiting.where(~is_due))
-
-    def finish(self) -> None:
-        """Declare that no more acknowledgements will come, and alert on all pages still waiting."""
-        waiting = self.waiting.read()
-        self._alert(waiting)
-        self.waiting.replace(waiting.limit(0))
-
-    def result(self) -> DataFrame:
-        return self.pages.read().drop("n_sent").withColumn("timed_out", F.isnull("confirmed_at"))
-
-    def _alert(self, pages: DataFrame) -> None:
-        known = self.alerts.read(near(pages, "fetch_id", self.alerts))
-        self.alerts.write(pages.join(known, "fetch_id", "left_anti"))
-
-
 def _newest_fetch(rows: DataFrame) -> DataFrame:
     described_by = ("fetch_id", "n", "total_fees", "avg_fee")
     return rows.groupBy(*PAGE_KEY).agg(
@@ -219,9 +153,3 @@ def _first_fetch(rows: DataFrame) -> DataFrame:
 
 def _newest_time(rows: DataFrame) -> DataFrame:
     return rows.agg(F.max("block_time").alias("block_time"))
-
-
-def _first_confirmation(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("fetch_id", "fetched_at", "n_sent").agg(
-        F.min("confirmed_at").alias("confirmed_at")
-    )

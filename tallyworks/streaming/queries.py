@@ -5,16 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.sinks.scratch import new_folder
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming import recovery
+from tallyworks.streaming.acks import AckTimeouts
 from tallyworks.streaming.backfill import backfill
 from tallyworks.streaming.block_feed import BlockFeed
 from tallyworks.streaming.lifecycle import CardLifecycle
-from tallyworks.streaming.pages import (
-    AckTimeouts,
-    BlockCompleteness,
-    LatePages,
-    LatestPageFees,
-    PageFees,
-)
+from tallyworks.streaming.pages import BlockCompleteness, LatePages, LatestPageFees, PageFees
 from tallyworks.streaming.records import FeeWindows, NewAddresses, NewTransactions
 from tallyworks.streaming.sessions import CardSessions
 from tallyworks.streaming.transactions import CardSpend, CurrentStatus, MerchantDailyCounts

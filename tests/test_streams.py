@@ -13,9 +13,10 @@ from tallyworks.sinks.catalog import read_published
 from tallyworks.sinks.pruning import SMALL_TABLE_SETTING
 from tallyworks.sinks.tables import BatchTable
 from tallyworks.sources.tables import read_inbox, read_table
+from tallyworks.streaming.acks import AckTimeouts
 from tallyworks.streaming.block_feed import BlockFeed
 from tallyworks.streaming.lifecycle import CardLifecycle
-from tallyworks.streaming.pages import AckTimeouts, PageFees
+from tallyworks.streaming.pages import PageFees
 from tallyworks.streaming.sessions import CardSessions
 from tallyworks.streaming.transactions import CardSpend, MerchantDailyCounts
 from tests.support.compare import assert_same_rows, rows_of
