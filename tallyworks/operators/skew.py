@@ -53,9 +53,9 @@ def in_one_shuffle(
     Steps that need a whole group in one task must name another way to the result in ``for_hot``.
     If groups of under ``min_rows`` rows give no result, saying so spares the steps their work.
 
-    Spark never reuses a partitioning by a double, so such a key needs a hash of it beside it.
+    Spark never reuses a partitioning by a double, so add a hash of such a key to ``keys``.
     """
-    exact = [name for name, kind in rows.select(*keys).dtypes if kind != "double"]
+    exact = [name for name, kind in rows.select(*keys).dtypes if kind != "double"] or list(keys)
 
     def for_ordinary(groups: DataFrame) -> DataFrame:
         groups = groups.repartition(*exact)

@@ -99,6 +99,12 @@ def test_steps_in_one_shuffle_give_the_same_result(rows, both_plans):
     assert_same_rows(in_one_shuffle(rows, ["key"], steps), rows_of(steps(rows)))
 
 
+def test_a_double_may_be_the_only_key(rows, both_plans):
+    halved = rows.withColumn("key", F.col("key") / 2)
+    counted = in_one_shuffle(halved, ["key"], lambda frame: frame.groupBy("key").count())
+    assert_same_rows(counted, rows_of(halved.groupBy("key").count()))
+
+
 def test_skipping_small_groups_loses_no_large_one(rows, both_plans):
     def steps(frame):
         return frame.groupBy("key").count().where("count >= 2")
