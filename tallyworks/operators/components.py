@@ -51,6 +51,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def least_reachable(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """Within a task: for each of ``n`` vertices, the least that the edges ``(a, b)`` lead to."""
+    hub = np.arange(n)
+    while (hub[a] != hub[b]).any():
+        np.minimum.at(hub, np.maximum(hub[a], hub[b]), np.minimum(hub[a], hub[b]))
+        while (hub[hub] != hub).any():
+            hub = hub[hub]
+    return hub
+
+
 def _draw(vertex: str, seed: int) -> Column:
     return F.xxhash64(vertex, F.lit(seed))
 
@@ -94,10 +104,6 @@ def _stars_of_chunk(edges: pa.RecordBatch) -> pa.RecordBatch:
     draws[ends.indices] = np.concatenate([edges["x"], edges["y"]])
     by_draw = np.argsort(draws)
     a, b = np.split(np.argsort(by_draw)[ends.indices], 2)
-    hub = np.arange(len(draws))
-    while (hub[a] != hub[b]).any():
-        np.minimum.at(hub, np.maximum(hub[a], hub[b]), np.minimum(hub[a], hub[b]))
-        while (hub[hub] != hub).any():
-            hub = hub[hub]
+    hub = least_reachable(a, b, len(draws))
     vertices = ends.dictionary.take(by_draw)
     return pa.record_batch({"a": vertices.take(hub), "b": vertices})
