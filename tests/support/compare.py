@@ -4,13 +4,12 @@ import math
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyworks.sources.schemas import TABLES
-
 
 def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
     return _tuples(frame.toArrow() if isinstance(frame, DataFrame) else frame)
@@ -24,8 +23,8 @@ def plan_of(frame: DataFrame) -> str:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 
