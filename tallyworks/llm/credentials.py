@@ -62,8 +62,11 @@ _SCAN = (
 )
 
 
-def frequent_words(docs: DataFrame, limit: int = 30_000) -> list[str]:
-    """The commonest words of all texts in lower case, for an attacker who knows the corpus."""
+def frequent_words(docs: DataFrame, limit: int = 30_000, min_count: int = 10) -> list[str]:
+    """The commonest words of all texts in lower case, for an attacker who knows the corpus.
+
+    ``min_count`` keeps the secrets themselves out of the list.
+    """
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -74,7 +77,8 @@ def frequent_words(docs: DataFrame, limit: int = 30_000) -> list[str]:
             yield pa.record_batch({"word": words, "n": counts}).filter(wanted)
 
     partial = docs.select(F.col("text").cast("string")).mapInArrow(of_task, "word string, n long")
-    ranked = partial.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
+    counts = partial.groupBy("word").agg(F.sum("n").alias("n"))
+    ranked = counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word")
     return [row["word"] for row in ranked.limit(limit).collect()]
 
 
