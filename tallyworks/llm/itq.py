@@ -53,14 +53,15 @@ def fit_index(sample: np.ndarray, n_vectors: int, threshold: float, recall: floa
 
     Keys are long enough to leave most buckets empty. Rotations from different starts lengthen
     the code, until its tables find ``recall`` of the pairs that are made by turning sample vectors
-    just to the threshold. If no number of tables does, the keys are shortened.
+    just to the threshold. If no number of tables does, the keys are shortened. Those pairs come
+    from one half of the sample and the rotations from the other, which they would flatter.
     """
     random = np.random.default_rng(0)
     mean = sample.mean(axis=0)
     centre = mean / max(1.0, np.linalg.norm(mean) / _MAX_CENTRE)
-    near, far = (probes - centre for probes in _pairs_at(threshold, sample, random))
+    near, far = (probes - centre for probes in _pairs_at(threshold, sample[::2], random))
     # The turned vectors stand in for the directions that a tiny sample lacks.
-    points = np.vstack([sample - centre, far[len(sample) :]])
+    points = np.vstack([sample[1::2] - centre, far[len(sample) : 4 * MAX_COMPONENTS]])
     axes = np.linalg.eigh(points.T @ points)[1][:, -MAX_COMPONENTS:]
     rotations, flips = [], np.empty((len(near), 0), bool)
     for key_bits in range(math.ceil(math.log2(n_vectors)) + 2, 0, -1):
