@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm import crf
-from tallyworks.llm.arrays import offsets_of, places, scrambled
+from tallyworks.llm.arrays import places, scrambled
 from tallyworks.llm.words import per_text
 
 UNDETERMINED = "und"
