@@ -17,11 +17,12 @@ class Folder:
         """The full path, with its scheme."""
         return self._system.makeQualified(self._location).toString()
 
-    def names(self) -> list[str]:
-        """The sorted names of what the folder holds."""
-        if not self._system.exists(self._location):
+    def names(self, relative_path: str = ".") -> list[str]:
+        """The sorted names of what the folder, or one below it, holds."""
+        location = self._hadoop_path(self._location, relative_path)
+        if not self._system.exists(location):
             return []
-        entries = self._system.listStatus(self._location)
+        entries = self._system.listStatus(location)
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
         # Joined in the JVM, because fetching each name would cost three round trips.
         joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
@@ -40,8 +41,7 @@ class Folder:
         """Make the folder and its parents."""
         self._system.mkdirs(self._location)
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a path below the folder. The parent of ``target`` must exist."""
-        paths = [self._hadoop_path(self._location, relative) for relative in (source, target)]
-        if not self._system.rename(*paths):
-            raise OSError(f"could not move {source} to {target} in {self.path}")
+    def remove(self, relative_path: str) -> None:
+        """Delete a path below the folder. Only for what the caller has itself just written."""
+        if not self._system.delete(self._hadoop_path(self._location, relative_path), True):
+            raise OSError(f"could not remove {relative_path} from {self.path}")

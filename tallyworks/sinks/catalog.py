@@ -2,12 +2,12 @@
 
 import logging
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.files import Folder
 from tallyworks.session import concurrently
-from tallyworks.sinks.scratch import new_folder
 from tallyworks.sinks.tables import BatchTable, current_folders
 
 log = logging.getLogger(__name__)
@@ -17,10 +17,11 @@ def publish(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Store ``rows`` below ``folder``, point the catalog table ``name`` at them and return them.
 
     The name moves to the new files only when they are complete, so readers see the old result
-    or the new one. Without ``folder`` the files go to the cluster's shared folder.
+    or the new one. Without ``folder`` the files go to a new folder in the warehouse.
     """
     spark = rows.sparkSession
-    table = BatchTable(spark, f"{folder or new_folder(spark, 'published')}/{name}", rows.schema)
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/tallyworks/{uuid4().hex}"
+    table = BatchTable(spark, f"{folder}/{name}", rows.schema)
     # The catalog would look for a relative path in its warehouse.
     location = _literal(Folder(spark, table.replace(rows)).absolute())
     target = f"{_identifier(spark.catalog.currentDatabase())}.{_identifier(name)}"

@@ -1,22 +1,37 @@
 """Reading only that part of a stored table which a batch can concern."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.sinks.tables import BatchTable
+from tallyworks.sinks.tables import BatchTable, ChangeTable
 
 # Up to this size, reading a table whole is cheaper than finding out which part to read.
 SMALL_TABLE_SETTING = "spark.tallyworks.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 32 * 2**20
 
+# Up to this many values are looked up one by one, and more by ranges.
+MAX_LISTED_VALUES = 500
+
 
-def near(batch: DataFrame, name: str, *tables: BatchTable) -> Column | None:
+def near(batch: DataFrame, name: str, *tables: BatchTable | ChangeTable) -> Column | None:
     """A filter for ``tables`` that keeps all rows sharing a value of ``name`` with the batch."""
     small = int(batch.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    return ranges_of(batch, name) if any(table.is_larger_than(small) for table in tables) else None
+    if not any(table.is_larger_than(small) for table in tables):
+        return None
+    listed = values_of(batch, name)
+    return ranges_of(batch, name) if listed is None else listed
+
+
+def values_of(batch: DataFrame, name: str) -> Column | None:
+    """A predicate for just the batch's non-null values in a column, or None if they are many.
+
+    On rows sorted by that column it reads a page per value. It is spelled as equalities, because
+    Spark widens a long ``IN`` list to the range from its least to its greatest value.
+    """
+    values = batch.select(name).dropna().distinct().take(MAX_LISTED_VALUES + 1)
+    if len(values) > MAX_LISTED_VALUES:
+        return None
+    return _any_of([F.col(name) == value for (value,) in values])
 
 
 def ranges_of(batch: DataFrame, name: str) -> Column:
@@ -34,4 +49,11 @@ def ranges_of(batch: DataFrame, name: str) -> Column:
         .agg(F.min(name), F.max(name))
     )
     ranges = [F.col(name).between(low, high) for _, low, high in bounds.collect()]
-    return reduce(operator.or_, ranges, F.lit(False))
+    return _any_of(ranges)
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """Joined as a balanced tree, since a long chain overflows the planner's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

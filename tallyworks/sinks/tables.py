@@ -4,10 +4,14 @@ Every write goes to a folder of its own and counts only once Spark has put its s
 there. So a stopped write is invisible, a repeated one is skipped, and a batch costs what it
 holds rather than what the table holds. Nothing is overwritten or removed. A table has one
 writer at a time and any number of readers.
+
+Later folders are filed on nested shelves by their batch number, so finding the current ones lists
+a few short directories however old the table is.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 from uuid import uuid4
@@ -25,7 +29,10 @@ Merge = Callable[[DataFrame], DataFrame]
 # This many folders of equal span are rewritten as one, so a read opens O(log batches) folders.
 FOLDERS_PER_COMPACTION = 16
 
+BATCHES_PER_SHELF = 32
+
 _FOLDER_NAME = re.compile(r"batches=(\d+)_(\d+)_[0-9a-f]+")
+_SHELF_NAME = re.compile(r"from_(\d+)")
 
 
 class _Part(NamedTuple):
@@ -43,8 +50,8 @@ class BatchTable:
     counts or by keeping the newest, and is applied on reading and on compaction. It must give
     the same answer in whichever order and grouping rows reach it.
 
-    ``sorted_by`` names the column that reads filter on. Compaction sorts files by it, so that
-    Parquet statistics still skip most of them after late rows have been mixed in.
+    ``sorted_by`` names the column that reads filter on. Files are sorted by it, so that Parquet
+    statistics skip all but the pages with the values wanted.
     """
 
     def __init__(
@@ -64,14 +71,15 @@ class BatchTable:
         self._partition_by = list(partition_by)
         self._sorted_by = sorted_by
         self._folder = Folder(spark, path)
+        self._known: list[_Part] = []
 
     def next_batch(self) -> int:
         """The lowest batch number above all that are stored."""
-        return _number_after(_current(self._folder))
+        return _number_after(self._current())
 
     def is_larger_than(self, n_bytes: int) -> bool:
         """Whether a full read would scan more than ``n_bytes``."""
-        sizes = (self._folder.size_of(part.name) for part in _current(self._folder))
+        sizes = (self._folder.size_of(part.name) for part in self._current())
         return any(total > n_bytes for total in accumulate(sizes))
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -79,7 +87,7 @@ class BatchTable:
 
         Batch numbers must rise. Without one, the rows become the next batch.
         """
-        current = _current(self._folder)
+        current = self._current()
         if batch_id is None:
             batch_id = _number_after(current)
         elif batch_id < _number_after(current):
@@ -98,24 +106,30 @@ class BatchTable:
         ``where`` and ``keys`` narrow it before rows are merged, which spares shuffling the rest.
         On a keyed table they must keep either none of a key's rows or all that count.
         """
-        rows = self._scan(_current(self._folder))
+        rows = self._scan(self._current())
         if where is not None:
             rows = rows.where(where)
         if keys is not None:
             rows = having_keys(rows, keys)
         return self._merge(rows).select(self.schema.names)
 
+    def _current(self) -> list[_Part]:
+        self._known = _current(self._folder, self._known)
+        return self._known
+
     def _stored_batch(self, batch_id: int) -> _Part:
-        for part in _parts(self._folder):
+        for part in _newest_first(self._folder, lambda number: number <= batch_id):
             if part.first == part.last == batch_id and _is_finished(self._folder, part):
                 return part
         raise ValueError(f"batch {batch_id} is older than the newest of {self.path}")
 
     def _write_part(self, rows: DataFrame, first: int, last: int) -> _Part:
-        part = _Part(first, last, f"batches={first}_{last}_{uuid4().hex}")
+        part = _Part(first, last, f"{_shelf_of(last)}batches={first}_{last}_{uuid4().hex}")
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         if self._partition_by:
             typed = typed.hint("rebalance", *self._partition_by)
+        if self._sorted_by:
+            typed = typed.sortWithinPartitions(self._sorted_by)
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{part.name}", partitionBy=self._partition_by or None)
         return part
@@ -123,10 +137,12 @@ class BatchTable:
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{part.name}" for part in parts])
-        return rows.select(self.schema.names)
+            return self.spark.range(1).select(nulls).limit(0)
+        paths = [f"{self.path}/{part.name}" for part in parts]
+        # Spark discovers partitions below one root at a time.
+        roots = [[path] for path in paths] if self._partition_by else [paths]
+        scans = [self.spark.read.schema(self.schema).parquet(*root) for root in roots]
+        return reduce(DataFrame.unionByName, scans).select(self.schema.names)
 
     def _compact(self, current: list[_Part]) -> None:
         while len(current) >= FOLDERS_PER_COMPACTION:
@@ -134,8 +150,6 @@ class BatchTable:
             if len({part.last - part.first for part in newest}) > 1:
                 return
             merged = self._merge(self._scan(newest))
-            if self._sorted_by:
-                merged = merged.sortWithinPartitions(self._sorted_by)
             current = [*older, self._write_part(merged, newest[0].first, newest[-1].last)]
 
 
@@ -162,6 +176,10 @@ class ChangeTable:
         """The lowest batch number above all that are stored."""
         return self._changes.next_batch()
 
+    def is_larger_than(self, n_bytes: int) -> bool:
+        """Whether a full read would scan more than ``n_bytes``."""
+        return self._changes.is_larger_than(n_bytes)
+
     def write(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Apply one row per key. A true value in the optional column ``deleted`` removes it."""
         if batch_id is None:
@@ -192,23 +210,42 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     folder = Folder(spark, path)
     current = _current(folder)
     newest = _number_after(current) - 1
-    unused = [part for part in _parts(folder) if part not in current and part.last < newest]
-    return [f"{path}/{part.name}" for part in unused]
+    older = _newest_first(folder, lambda number: number < newest)
+    return [f"{path}/{part.name}" for part in sorted(older) if part not in current]
+
+
+def _shelf_of(number: int) -> str:
+    """The path to the shelf of a batch: a directory per higher digit of its number but zero."""
+    sizes = [BATCHES_PER_SHELF**power for power in (4, 3, 2, 1)]
+    starts = dict.fromkeys(number - number % size for size in sizes)
+    return "".join(f"from_{start}/" for start in starts if start)
 
 
-def _parts(folder: Folder) -> list[_Part]:
-    """All folders, finished or not: oldest first, and of those that start alike the widest."""
-    names = filter(None, map(_FOLDER_NAME.fullmatch, folder.names()))
-    parts = [_Part(int(name[1]), int(name[2]), name[0]) for name in names]
-    return sorted(parts, key=lambda part: (part.first, -part.last))
+def _newest_first(
+    folder: Folder, is_wanted: Callable[[int], bool], shelf: str = ""
+) -> Iterator[_Part]:
+    """The folders, finished or not, that end at a wanted number; the wider of two comes first."""
+    names = folder.names(shelf or ".")
+    starts = [int(name[1]) for name in map(_SHELF_NAME.fullmatch, names) if name]
+    for start in filter(is_wanted, sorted(starts, reverse=True)):
+        yield from _newest_first(folder, is_wanted, f"{shelf}from_{start}/")
+    own = filter(None, map(_FOLDER_NAME.fullmatch, names))
+    parts = [_Part(int(name[1]), int(name[2]), shelf + name[0]) for name in own]
+    parts.sort(key=lambda part: (-part.last, part.first))
+    yield from (part for part in parts if is_wanted(part.last))
 
 
-def _current(folder: Folder) -> list[_Part]:
-    """The finished folders that no wider one covers, oldest first."""
+def _current(folder: Folder, known: Sequence[_Part] = ()) -> list[_Part]:
+    """The finished folders that no wider one covers, oldest first.
+
+    What precedes a folder never changes, so the search ends at one of an earlier answer.
+    """
     current = []
-    for part in _parts(folder):
-        if part.first >= _number_after(current) and _is_finished(folder, part):
-            current.append(part)
+    for part in _newest_first(folder, lambda number: not current or number < current[0].first):
+        if part in known:
+            return [*known[: known.index(part) + 1], *current]
+        if _is_finished(folder, part):
+            current.insert(0, part)
     return current
 
 

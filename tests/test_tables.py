@@ -1,7 +1,9 @@
 """Stored tables: each batch once, whole or not at all, and named in the catalog."""
 
 import os
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from tallyworks.sinks.pruning import SMALL_TABLE_SETTING, near, ranges_of
 from tallyworks.sinks.scratch import SHARED_FOLDER_SETTING, saved, saved_with, shared_folder
 from tallyworks.sinks.tables import BatchTable, ChangeTable, current_folders, superseded_folders
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.sessions import own_session
 
 SCHEMA = "key string, n bigint"
 
@@ -90,6 +93,38 @@ def test_compaction_sorts_late_rows_into_place(spark, tmp_path, monkeypatch):
     assert [n for _, n in rows_of(compacted)] == [1, 2, 3, 4]
 
 
+def test_a_write_lists_no_more_after_a_thousand_batches_than_after_a_hundred(spark, tmp_path):
+    def leave_marker(path: str, **options) -> None:
+        Path(path).mkdir(parents=True)
+        Path(path, "_SUCCESS").touch()
+
+    def counting(folder: Folder, shelf: str) -> list[str]:
+        names = os.listdir(tmp_path / shelf)
+        listed[-1] += len(names)
+        return names
+
+    rows, listed = MagicMock(), []
+    rows.select().write.option().parquet = leave_marker
+    table = BatchTable(spark, str(tmp_path), SCHEMA)
+    with patch.object(Folder, "names", counting), patch.object(table, "_scan", lambda parts: rows):
+        for number in range(1100):
+            listed.append(0)
+            table.write(rows, number)
+    assert max(listed[1000:]) <= 2 * max(listed[:100])
+    spans = [os.path.basename(f).split("_")[1] for f in current_folders(spark, table.path)]
+    assert spans[:6] == ["255", "511", "767", "1023", "1039", "1055"] and len(spans) == 20
+
+
+def test_a_small_batch_reads_a_few_pages_of_a_large_table(spark, tmp_path):
+    session = own_session(spark, {SMALL_TABLE_SETTING: "0"})
+    table = BatchTable(session, str(tmp_path), "id bigint", sorted_by="id")
+    table.write(session.range(10**6, numPartitions=1).selectExpr("id * 7919 % 1000000 AS id"))
+    found = table.read(near(session.range(5, 10**6, 300_000), "id", table))
+    assert len(found.collect()) == 4
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def test_a_folder_lists_any_names(spark, tmp_path):
     assert Folder(spark, str(tmp_path)).names() == []
     for name in (names := ["a, b", "c\nd", "é 100%"]):
@@ -134,6 +169,12 @@ def test_a_published_name_moves_only_to_a_complete_result(spark, tmp_path):
     assert rows_of(read_published(spark, "moving_name", folder)) == [("b", 2)]
 
 
+def test_by_default_a_table_is_published_in_the_warehouse(spark):
+    publish(batch(spark, a=1), "lasting_name")
+    (file,) = spark.table("lasting_name").inputFiles()
+    assert spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:") in file
+
+
 def test_a_name_finds_rows_published_below_a_relative_path(spark, tmp_path):
     publish(batch(spark, a=1), "relative_name", os.path.relpath(tmp_path))
     assert rows_of(spark.table("relative_name")) == [("a", 1)]
