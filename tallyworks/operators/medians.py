@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import lookup_small
 from tallyworks.operators.ordered import preceding_in_slices, total
 from tallyworks.operators.skew import hot_groups
 
@@ -38,9 +39,9 @@ def _median_by_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_equal"))
     sizes = counts.groupBy(*keys).agg(F.sum("_equal").alias("_size"))
     below = F.zeroifnull("_below")
+    ranked = preceding_in_slices(counts, keys, [value], {"_below": total("_equal")})
     return (
-        preceding_in_slices(counts, keys, [value], {"_below": total("_equal")})
-        .join(F.broadcast(sizes), list(keys))  # one row per hot group
+        lookup_small(ranked, sizes, keys)
         .where(F.col("_size").between(2 * below, 2 * (below + F.col("_equal"))))
         .groupBy(*keys)
         .agg(F.avg(value).alias("_middle"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column
 from tallyworks.functions.numbers import add_known, floor_div
+from tallyworks.operators.joins import lookup_small
 from tallyworks.operators.skew import Steps, in_one_shuffle
 from tallyworks.sinks.scratch import checkpointed
 
@@ -121,7 +122,7 @@ def preceding_in_slices(
     order: Sequence[ColumnOrName],
     columns: Mapping[str, Running],
 ) -> DataFrame:
-    """``with_preceding`` for a table that holds only a few groups, such as the hot ones."""
+    """``with_preceding`` for a table of large groups, such as the hot ones."""
     # Range bounds are drawn at random. The checkpoint makes both reads see the same slices.
     sliced = checkpointed(
         rows.repartitionByRange(*keys, *order).withColumn(
@@ -138,13 +139,9 @@ def preceding_in_slices(
         name: running.combine(F.col("_carried")[name], F.col(name))
         for name, running in columns.items()
     }
-    # There are at most as many slices as shuffle partitions and groups together.
-    return (
-        _preceding_in_window(sliced, ["_slice"], order, columns)
-        .join(F.broadcast(carried), "_slice")
-        .withColumns(completed)
-        .drop("_slice", "_carried")
-    )
+    within_slices = _preceding_in_window(sliced, ["_slice"], order, columns)
+    joined = lookup_small(within_slices, checkpointed(carried), ["_slice"])
+    return joined.withColumns(completed).drop("_slice", "_carried")
 
 
 def _before(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:

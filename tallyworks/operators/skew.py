@@ -6,11 +6,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyworks.session import cached
+
 HOT_ROWS_SETTING = "spark.tallyworks.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
 
-# A group that is not among this many largest holds under a thousandth of all rows.
-MAX_HOT_GROUPS = 1_000
+# Up to this many hot groups are named one by one. More are marked in a bitmap of bounded size.
+MAX_LISTED_GROUPS = 1_000
+MAX_BITMAP_WORDS = 1 << 18
 
 # Rows that the size estimate draws from a group at the threshold: enough for an error of 7%.
 _DRAWS_PER_HOT_GROUP = 200
@@ -26,17 +29,37 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     Sizes are estimated from a thin sample. They only choose between two exact plans, so no
     result depends on them. The predicate is never null, and fits any table that has ``keys``
     with the same types. The session setting ``spark.tallyworks.hotGroupRows`` is the threshold.
+    However many groups are over it, all are marked; among very many, so are a few others.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     draws = min(_DRAWS_PER_HOT_GROUP, threshold)
     group = F.xxhash64(*keys)
     sizes = rows.sample(draws / threshold, seed=0).groupBy(group.alias("group")).count()
-    largest = sizes.where(F.col("count") >= draws).orderBy(F.desc("count")).limit(MAX_HOT_GROUPS)
-    hashes = [row["group"] for row in largest.collect()]
+    oversized = sizes.where(F.col("count") >= draws).select("group")
+    hashes = [row["group"] for row in oversized.orderBy("group").take(MAX_LISTED_GROUPS + 1)]
     if not hashes:
         return None
-    log.info("splitting %d hot groups of %s", len(hashes), ", ".join(keys))
-    return group.isin(hashes)
+    log.info("splitting the hot groups of %s", ", ".join(keys))
+    return group.isin(hashes) if len(hashes) <= MAX_LISTED_GROUPS else _is_marked(group, oversized)
+
+
+def _is_marked(group: Column, marked: DataFrame) -> Column:
+    """Test a hash against a bitmap of the hashes ``marked``, in which about a bit in 64 is set."""
+    with cached(marked):
+        words = [0] * min(marked.count(), MAX_BITMAP_WORDS)
+
+        def place(hashed: Column) -> tuple[Column, Column]:
+            word = F.pmod(hashed, F.lit(len(words)))
+            return word.cast("int"), F.shiftrightunsigned(hashed, 58).cast("int")
+
+        word, bit = place(F.col("group"))
+        bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+        for index, value in marked.groupBy(word).agg(bits).collect():
+            words[index] = value
+    # One text becomes a constant array, where a list would be handed to the JVM item by item.
+    bitmap = F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
+    word, bit = place(group)
+    return F.bit_get(F.get(bitmap, word), bit) == 1
 
 
 def in_one_shuffle(
