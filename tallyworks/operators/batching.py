@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.bisection import with_bounds_passed
+
 
 def with_batch_number(rows: DataFrame, order: str, batches: int) -> DataFrame:
     """Add ``batch``, from 0, which never falls along ``order``. Needs no sort and no shuffle.
@@ -11,5 +13,4 @@ def with_batch_number(rows: DataFrame, order: str, batches: int) -> DataFrame:
     """
     shares = [end / batches for end in range(1, batches + 1)]
     ends = rows.select(F.percentile_approx(order, shares, 100 * batches)).scalar()
-    passed = [F.when(F.col(order) > F.col("_ends")[i], 1).otherwise(0) for i in range(batches - 1)]
-    return rows.withColumn("_ends", ends).withColumn("batch", sum(passed, F.lit(0))).drop("_ends")
+    return with_bounds_passed(rows, "batch", F.col(order), ends, batches - 1, strictly=True)

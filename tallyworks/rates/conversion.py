@@ -4,9 +4,10 @@ A rate is the units of a currency per dollar. Currencies match exactly. An amoun
 usable rate converts to null, never to zero, so that the loss stays visible.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.bisection import with_bounds_passed
 from tallyworks.operators.joins import lookup_small
 from tallyworks.sinks.scratch import checkpointed
 
@@ -26,20 +27,26 @@ def at_current_rates(rows: DataFrame, rates: DataFrame, name: str = "amount_usd"
 def at_dated_rates(rows: DataFrame, history: DataFrame, day: str = "tx_day") -> DataFrame:
     """Add ``rate_date``, ``dollar`` and ``amount_usd`` under the rate valid on each row's day.
 
-    The periods of ``history`` are spelled out by day, which makes this an equality join. Days
-    after the newest quote all use that last day.
+    A binary search finds each row's last day with any quote, and the periods of ``history`` are
+    spelled out for those days only. That makes this an equality join with a table whose size does
+    not depend on how far apart the quotes lie.
     """
     history = checkpointed(history)
-    last_day = F.lit(history.select(F.max("valid_from")).first()[0]).cast("date")
-    days = F.sequence("valid_from", F.coalesce(F.date_sub("valid_to", 1), last_day))
-    calendar = history.select(
+    quote_days = history.select("valid_from").distinct()
+    n_days, bounds = quote_days.count(), quote_days.agg(F.sort_array(F.collect_list("valid_from")))
+
+    def numbered(table: DataFrame, name: str, date: str) -> DataFrame:
+        return with_bounds_passed(table, name, F.col(date), bounds.scalar(), n_days, strictly=False)
+
+    following = F.lead("_first", 1, n_days + 1).over(Window.partitionBy("symbol").orderBy("_first"))
+    periods = numbered(history, "_first", "valid_from").withColumn("_last", following - 1)
+    calendar = periods.select(
         F.col("symbol").alias(CURRENCY),
-        F.explode(days).alias("_day"),
+        F.explode(F.sequence("_first", "_last")).alias("_day"),
         F.col("valid_from").alias("rate_date"),
         "dollar",
     )
-    dated = rows.withColumn("_day", F.when(F.col(day) > last_day, last_day).otherwise(F.col(day)))
-    return lookup_small(dated, calendar, [CURRENCY, "_day"]).select(
+    return lookup_small(numbered(rows, "_day", day), calendar, [CURRENCY, "_day"]).select(
         *rows.columns,
         "rate_date",
         "dollar",
