@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import Probe, prepared_for_joins
 from tallyworks.session import cached
+from tallyworks.sinks.pruning import values_of
 from tallyworks.sinks.scratch import saved, saved_with
 
 # The arrivals of this many hops are folded into one table, so that plans stay short.
 _HOPS_PER_FOLD = 8
 
+_THIN_FRONTIER = 50
+
 _BEFORE_ALL_TIME = -(2**63)
 
 log = logging.getLogger(__name__)
@@ -26,35 +29,45 @@ def reachable(transfers: DataFrame, sources: DataFrame) -> DataFrame:
     the fewest ``hops`` and the earliest ``time`` of any path, which may be different paths.
 
     Each hop goes on only from vertices that were just reached earlier than ever before, and goes
-    through the transfer, so senders and receivers are never paired.
+    through the transfer, so senders and receivers are never paired. A hop from few vertices
+    skips the stored blocks that hold none of them, so a long thin chain stays cheap.
     """
     transfers = saved(transfers.withColumn("transfer", F.monotonically_increasing_id()))
     departures = transfers.select(
         F.explode("senders").alias("vertex"), F.col("time").alias("leaves"), "transfer"
     )
-    with (
-        prepared_for_joins(departures, "vertex") as departures_from,
-        cached(transfers.drop("senders").repartition("transfer")) as destinations,
-    ):
-        return _search(sources, departures_from, destinations)
+    in_order = transfers.drop("senders").repartition("transfer").sortWithinPartitions("transfer")
+    with prepared_for_joins(departures, "vertex") as departures_from, cached(in_order):
+        return _search(sources, departures_from, in_order)
 
 
 def _search(sources: DataFrame, departures_from: Probe, destinations: DataFrame) -> DataFrame:
-    frontier = arrivals = saved(
-        sources.select("vertex", F.lit(0).alias("hops"), F.lit(_BEFORE_ALL_TIME).alias("time"))
-    )
+    start = sources.select("vertex", F.lit(0).alias("hops"), F.lit(_BEFORE_ALL_TIME).alias("time"))
+    frontier, found = saved_with(start, n=F.count("*"))
+    arrivals = frontier
     for hops in count(1):
+        is_thin = found["n"] <= _THIN_FRONTIER
         taken = departures_from(frontier).where(F.col("leaves") >= F.col("time"))
-        offers = destinations.join(taken.select("transfer"), "transfer", "left_semi").select(
+        if is_thin:
+            taken = taken.where(values_of(frontier, "vertex"))
+        offers = _sharing(destinations, taken, "transfer", is_thin).select(
             F.explode("receivers").alias("vertex"), "time"
         )
-        frontier, found = saved_with(_improved(arrivals, offers, hops), n=F.count("*"))
+        offers = offers.groupBy("vertex").agg(F.min("time").alias("time"))
+        known = _sharing(arrivals, offers, "vertex", is_thin)
+        frontier, found = saved_with(_improved(known, offers, hops), n=F.count("*"))
         log.info("hop %d: %d vertices to go on from", hops, found["n"])
         if not found["n"]:
             return _best(arrivals).where(F.col("hops") > 0)
         arrivals = arrivals.unionByName(frontier)
         if hops % _HOPS_PER_FOLD == 0:
-            arrivals = saved(_best(arrivals))
+            arrivals = saved(_best(arrivals).sortWithinPartitions("vertex"))
+
+
+def _sharing(rows: DataFrame, others: DataFrame, key: str, may_be_few: bool) -> DataFrame:
+    """The rows with a key of ``others``: by a filter at the scan if those are few."""
+    listed = values_of(others, key) if may_be_few else None
+    return rows.join(others.select(key), key, "left_semi") if listed is None else rows.where(listed)
 
 
 def _best(arrivals: DataFrame) -> DataFrame:

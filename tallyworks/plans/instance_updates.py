@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.cards.cancellation import cancelled
 from tallyworks.operators.joins import having_keys
 from tallyworks.operators.ranking import first_per_group
-from tallyworks.sinks.scratch import checkpointed
+from tallyworks.sinks.scratch import checkpointed, saved
 from tallyworks.sinks.tables import BatchTable, ChangeTable
 from tallyworks.sources.schemas import CARD_INSTANCE
 
@@ -62,8 +62,10 @@ class CancelledCards:
         """
         updated = _as_versions(updates)
         former = self.instances.versions.read(keys=updated.select("id").distinct())
-        cards = checkpointed(former.select("card_id").union(updated.select("card_id")).distinct())
-        instances = _newest(self.instances.read().unionByName(updated))
+        cards = saved(former.select("card_id").union(updated.select("card_id")).distinct())
+        ever_theirs = self.instances.versions.read(keys=cards.dropna())
+        ids = saved(ever_theirs.select("id").union(updated.select("id")).distinct())
+        instances = _newest(self.instances.versions.read(keys=ids).unionByName(updated))
         changes = checkpointed(
             _differences(self.report.read(keys=cards), having_keys(cancelled(instances), cards))
         )

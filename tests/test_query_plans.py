@@ -1,15 +1,27 @@
 """What the physical plans must keep for the jobs to hold up on large inputs."""
 
+from datetime import date
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.cards import lifecycle
 from tallyworks.exports.inference import infer_schemas
 from tallyworks.ledger import fees, handoff, pages, records
 from tallyworks.merchants import counts
+from tallyworks.merchants.queries import tx_by_merchant_status
+from tallyworks.operators.ordered import total, with_preceding
+from tallyworks.operators.ranking import first_per_group
+from tallyworks.operators.skew import hot_groups
 from tallyworks.payments import patterns, spending, versions
+from tallyworks.payments.queries import top_spenders
+from tallyworks.plans import instance_updates
+from tallyworks.rates.replies import rate_history
 from tallyworks.sources.schemas import CARD_TABLES
 from tallyworks.sources.tables import read_table, read_tables
-from tests.support.compare import plan_of
+from tests.support.compare import plan_of, rows_of
+from tests.support.tables import at, frame, instance, payment
 
 
 @pytest.fixture
@@ -68,3 +80,44 @@ def test_the_current_row_is_chosen_before_the_shuffle_too(table):
 
 def test_schemas_are_inferred_in_one_scan(table):
     assert plan_of(infer_schemas(table("csv_lines"))).count("FileScan") == 1
+
+
+def test_both_rankings_come_in_order(spark, small_dir):
+    for query, measure in [(tx_by_merchant_status, "n"), (top_spenders, "total_spent")]:
+        values = [row[measure] for row in query(spark, small_dir).collect()]
+        assert values == sorted(values, reverse=True) and values[0] > values[-1]
+
+
+def test_rates_dated_far_apart_are_still_broadcast(spark):
+    body = '{{"base": "USD", "date": "{}", "rates": {{"EUR": {}}}}}'.format
+    quotes = {1: "0001-01-01", 2: "2024-01-01", 4: "9999-12-31"}
+    replies = [{"response_id": rate, "body": body(day, rate)} for rate, day in quotes.items()]
+    days = ["2023-12-31", "2024-01-01", "9999-12-30", "9999-12-31", None]
+    paid = [payment(id, day, transaction_currency="EUR") for id, day in enumerate(days)]
+    history = rate_history(frame(spark, "rate_responses", replies))
+    converted = spending.payments_at_dated_rates(frame(spark, "card_transactions", paid), history)
+    assert "BroadcastHashJoin" in plan_of(converted) and "SortMergeJoin" not in plan_of(converted)
+    rows = converted.orderBy("id").collect()
+    assert [row["amount_usd"] for row in rows] == [8.0, 4.0, 4.0, 2.0, None]
+    assert rows[0]["rate_date"] == date.min
+
+
+def test_a_refresh_ranks_only_the_instances_of_the_touched_cards(spark, tmp_path):
+    report = instance_updates.CancelledCards(spark, str(tmp_path))
+    stored = [instance(id, id // 2, "2024-01-01") for id in range(100)]
+    report.start_from(frame(spark, "card_instance", stored))
+    update = {"update_id": 1, "exported_at": at("2025-01-01"), **instance(0, 7, "2024-01-01")}
+    ranking = patch.object(instance_updates, "first_per_group", wraps=first_per_group)
+    with ranking as ranked:
+        report.refresh(frame(spark, "card_instance_updates", [update]))
+    ids = {id for call in ranked.call_args_list for (id,) in rows_of(call.args[0].select("id"))}
+    assert ids == {0, 1, 14, 15}
+
+
+def test_thousands_of_oversized_groups_are_all_split(spark, hot_plans):
+    key = F.when(F.col("id") < 8000, F.col("id") % 2000).otherwise(F.col("id"))
+    rows = spark.range(18_000).withColumn("key", key)
+    marked = rows.where(hot_groups(rows, ["key"]))
+    assert marked.where("key < 2000").count() == 8000 and marked.count() < 8500
+    counted = with_preceding(rows, ["key"], ["id"], {"n": total(F.lit(1))})
+    assert counted.select(F.sum("n")).first()[0] == 2000 * (1 + 2 + 3)
