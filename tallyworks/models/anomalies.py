@@ -23,16 +23,23 @@ def anomaly_scores(pages: DataFrame, refits: int = 2) -> DataFrame:
     The traits are taken as logarithms and weighed together, so a high fee is unremarkable with
     many inputs. The model is fitted again without the records it found unusual, so that these do
     not hide each other. ``main_trait`` adds most to the ``score``; ``is_alert`` marks the far out.
-    A missing trait counts as typical. Minting transactions have no inputs and are not scored.
+    A missing trait counts as typical.
+
+    Every record is scored. One that ``is_minting``, with neither inputs nor a fee, is unusual by
+    design, so it neither shapes the model nor raises an alert. A fee without inputs always does.
     """
     sizes = {f"n_{side}": F.array_size(side) for side in ("input_addresses", "output_addresses")}
-    records = first_copies(entries(pages).withColumns(sizes)).where(F.col("n_inputs") > 0)
-    records = checkpointed(records.select(*RECORD_KEY, *TRAITS))
-    complete = records.dropna(subset=TRAITS)
+    has_inputs, has_fee = F.col("n_inputs") > 0, F.zeroifnull("fee") != 0
+    records = first_copies(entries(pages).withColumns(sizes)).select(
+        *RECORD_KEY, *TRAITS, "n_inputs", (~has_inputs & ~has_fee).alias("is_minting")
+    )
+    records = checkpointed(records)
+    complete = records.where(has_inputs).dropna(subset=TRAITS)
     model = _fit(complete)
     for _ in range(refits):
         model = _fit(_score(complete, *model).where(F.col("score") <= ORDINARY_DISTANCE))
-    return _score(records, *model).withColumn("is_alert", F.col("score") > ALERT_DISTANCE)
+    is_alert = F.when(has_inputs, F.col("score") > ALERT_DISTANCE).otherwise(has_fee)
+    return _score(records, *model).withColumn("is_alert", is_alert).drop("n_inputs")
 
 
 def _logarithms() -> list[Column]:

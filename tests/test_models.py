@@ -148,6 +148,13 @@ def test_anomaly_scores_single_out_planted_oddities(spark):
     assert [row[2] for row in found[:3]] == list(planted)
 
 
+def test_records_without_inputs_are_scored_and_alert_only_with_a_fee(spark):
+    listed = [entry(1, 5, inputs=["a"]), entry(1, 0), entry(1, None), entry(1, 5)]
+    scored = anomaly_scores(frame(spark, "block_pages", [page(1, 1, listed)])).orderBy("pos")
+    found = rows_of(scored.dropna(subset=["score"]).select("is_minting", "is_alert"))
+    assert found == [(False, False), (True, False), (True, False), (False, True)]
+
+
 @runs("ledger_anomaly_scores")
 def test_anomaly_scores_are_finite_and_alerts_are_rare(outcome):
     scored = outcome.rows.to_pandas()
