@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column
 
+# Holds any sum of 64-bit integers.
+WIDE_INTEGER = "decimal(38, 0)"
+
 
 def floor_div(value: ColumnOrName, divisor: Column | int) -> Column:
     """Divide by a positive integer, towards minus infinity."""
@@ -20,10 +23,14 @@ def whole_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
     return below + F.when(excess > 0, 1).when(excess == 0, F.pmod(below, F.lit(2))).otherwise(0)
 
 
+def wide_total(values: Column) -> Column:
+    """The exact sum of an array's non-null integers; null if there are none."""
+    return F.aggregate(values, F.lit(None).cast(WIDE_INTEGER), add_known)
+
+
 def array_total(values: Column) -> Column:
-    """The sum of an array's non-null integers; null if there are none."""
-    nothing = F.lit(None).cast("bigint")
-    return F.aggregate(values, nothing, add_known)
+    """Like ``wide_total``, as a 64-bit integer; null if it does not fit."""
+    return wide_total(values).try_cast("bigint")
 
 
 def add_known(left: Column, right: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import array_total, whole_mean
+from tallyworks.functions.numbers import whole_mean, wide_total
 from tallyworks.ledger.records import SIDES
 from tallyworks.operators.ranking import top_per_group
 from tallyworks.sinks.catalog import publish_all
@@ -52,16 +52,21 @@ def sift(pages: DataFrame, output: str) -> DataFrame:
 
 
 def fee_stats(pages: DataFrame) -> DataFrame:
-    """The count, total fees and mean fee of every non-empty page. Needs no shuffle."""
+    """The count, total fees and mean fee of every non-empty page. Needs no shuffle.
+
+    A total beyond 64 bits is null, while its mean is still exact.
+    """
     counted = pages.where(n_entries() > 0).select(
         "fetch_id",
         of_first_entry("block_height").alias("block_height"),
         "page",
         n_entries().cast("bigint").alias("n"),
-        array_total(F.col("txs.fee")).alias("total_fees"),
+        wide_total(F.col("txs.fee")).alias("total"),
         F.array_size(F.array_compact("txs.fee")).alias("n_fees"),
     )
-    return counted.withColumn("avg_fee", whole_mean("total_fees", "n_fees")).drop("n_fees")
+    return counted.withColumns(
+        {"total_fees": F.col("total").try_cast("bigint"), "avg_fee": whole_mean("total", "n_fees")}
+    ).drop("total", "n_fees")
 
 
 def conflicting_replays(pages: DataFrame) -> DataFrame:
