@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources.schemas import TABLES
 
+# By default Spark overlooks a file dated over a week before the newest.
+_ANY_AGE = "3650000d"
+
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: str | None = None
@@ -20,11 +23,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_inbox(
     spark: SparkSession, folder: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land anywhere below ``folder``, oldest first.
-
-    Spark overlooks a file dated over a week before the newest, so copy old files in afresh.
-    """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """Stream the Parquet files that land anywhere below ``folder``, oldest first, of any age."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)

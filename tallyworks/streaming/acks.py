@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.times import MICROS_PER_SECOND, epoch_micros
+from tallyworks.functions.times import seconds_between
 from tallyworks.ledger.handoff import confirmations, sent_pages
 from tallyworks.session import concurrently
 from tallyworks.sinks.pruning import near
@@ -16,55 +16,53 @@ _PAGE = ["fetch_id", "fetched_at", "n_sent"]
 class AckTimeouts(StreamJob):
     """Match pages sent with their acknowledgements, and alert once on each page left unconfirmed.
 
-    Either stream may run ahead by any amount. A page waits until the acknowledgements have
-    passed its deadline by ``disorder_seconds``, the most by which they come out of order among
-    themselves. One that is later still corrects ``pages``, but cannot take back an alert.
+    Both streams advance one clock, so pages alone expose a silent receiver. A page enters
+    ``alerts`` once the clock has passed its deadline, and leaves it if a timely acknowledgement is
+    delivered after all. So either stream may run ahead by any amount, in any order.
     """
 
     inputs = {"block_pages": PAGE_NUMBERS, "page_acks": TABLES["page_acks"]}
     rereads_batch = True
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        timeout_seconds: int = 60,
-        disorder_seconds: int = 600,
-    ):
+    def __init__(self, spark: SparkSession, output: str, timeout_seconds: int = 60):
         super().__init__(spark, output)
         self.timeout_seconds = timeout_seconds
-        self.disorder_seconds = disorder_seconds
         page = "fetch_id bigint, fetched_at timestamp_ntz"
         matched = f"{page}, n_sent int, confirmed_at timestamp_ntz"
         self.acks = self.table("acks", TABLES["page_acks"], sorted_by="fetch_id")
         self.pages = self.table("pages", matched, _first_confirmation, sorted_by="fetch_id")
+        self.clock = self.table("clock", "time timestamp_ntz", _newest_time)
         self.waiting = self.table("waiting", matched)
-        self.alerts = self.table("alerts", page, sorted_by="fetch_id")
+        self.alerts = self.change_table("alerts", page, ["fetch_id"], sorted_by="fetch_id")
 
     def prepare(self, pages: DataFrame, acks: DataFrame) -> DataFrame:
         return sent_pages(pages).unionByName(acks, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         pages, acks = batch.dropna(subset=["n_sent"]), batch.dropna(subset=["acked_at"])
-        touched, newest_ack, acks = concurrently(
+        times = batch.select(F.coalesce("fetched_at", "acked_at").alias("time"))
+        touched, acks, _ = concurrently(
             self.spark,
             lambda: near(batch, "fetch_id", self.acks, self.pages),
-            lambda: batch.select(epoch_micros(F.max("acked_at"))).first()[0],
             lambda: self.acks.write(acks, batch_id),
+            lambda: self.clock.write(_newest_time(times), batch_id),
         )
         matched = self.pages.write(self._match(pages.select(_PAGE), acks, touched), batch_id)
 
         open_pages = _first_confirmation(self.waiting.read().union(matched))
         waiting = open_pages.where(F.isnull("confirmed_at"))
-        waited = (F.lit(newest_ack) - epoch_micros("fetched_at")) / MICROS_PER_SECOND
-        is_due = F.coalesce(waited > self.timeout_seconds + self.disorder_seconds, F.lit(False))
-        self._alert(waiting.where(is_due))
+        is_due = seconds_between("fetched_at", self.clock.read().scalar()) > self.timeout_seconds
+        confirmed = matched.dropna(subset=["confirmed_at"]).select("fetch_id")
+        lifted = self.alerts.read(touched, keys=confirmed).withColumn("deleted", F.lit(True))
+        raised = waiting.where(is_due).withColumn("deleted", F.lit(False))
+        # Both writes can be repeated, so they need no batch number, which ``finish`` would upset.
+        self.alerts.write(lifted.union(raised.select(lifted.columns)))
         self.waiting.replace(waiting.where(~is_due))
 
     def finish(self) -> None:
         """Declare that no more acknowledgements will come, and alert on all pages still waiting."""
         waiting = self.waiting.read()
-        self._alert(waiting)
+        self.alerts.write(waiting)
         self.waiting.replace(waiting.limit(0))
 
     def result(self) -> DataFrame:
@@ -77,9 +75,9 @@ class AckTimeouts(StreamJob):
         confirmed = confirmations(sent, self.acks.read(touched), self.timeout_seconds)
         return _first_confirmation(confirmed.unionByName(pages, allowMissingColumns=True))
 
-    def _alert(self, pages: DataFrame) -> None:
-        known = self.alerts.read(near(pages, "fetch_id", self.alerts))
-        self.alerts.write(pages.join(known, "fetch_id", "left_anti"))
+
+def _newest_time(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.max("time").alias("time"))
 
 
 def _first_confirmation(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Feeding stored history through a streaming job, in the order in which it arrived."""
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,10 @@ from tallyworks.sinks.scratch import new_folder
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.job import StreamJob
 
-DEFAULT_BATCHES = 3
+# The stored bytes that make a batch. Even a small history comes in a few, as a live stream would.
+BATCH_BYTES_SETTING = "spark.tallyworks.backfillBatchBytes"
+DEFAULT_BYTES_PER_CORE = 64 * 2**20
+MIN_BATCHES = 3
 
 # The column along which each table's rows arrive.
 ARRIVAL_ORDER = {
@@ -32,41 +36,52 @@ _RAW_TEXT = {"feed_responses"}
 # A batch is written by only some of the tasks. Small row groups let all of them read it.
 _ROW_GROUP_BYTES = 2 * 2**20
 
+# A task whose rows fall into no more batches than this need not sort them before writing.
+_OPEN_WRITERS = 8
 
-def backfill(job: StreamJob, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+
+def backfill(job: StreamJob, data_dir: str, batches: int | None = None) -> DataFrame:
     """Run ``job`` over its input tables in ``data_dir`` and return its result.
 
     The job starts from its checkpoint for every batch, as it would on a schedule. It can
     then go on with live input. History must come first, so a job that has run before is refused.
+    Unless ``batches`` fixes their number, batches are of bounded size.
     """
     if job.has_run():
         raise ValueError(f"{job.output} is in use; a backfill needs a new output folder")
-    for inbox in deliveries(job.spark, data_dir, job.inputs, batches):
-        job.run(inbox)
+    batches = batches or batches_for(job.spark, data_dir, job.inputs)
+    for folders in deliveries(job.spark, data_dir, job.inputs, batches):
+        job.run(folders)
     return job.result()
 
 
+def batches_for(spark: SparkSession, data_dir: str, names: Iterable[str]) -> int:
+    """How many batches it takes for none to exceed the session's size for one."""
+    default = DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    size = sum(Folder(spark, data_dir).size_of(f"{name}.parquet") for name in names)
+    batch_size = int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+    return max(MIN_BATCHES, math.ceil(size / batch_size))
+
+
 def deliveries(
-    spark: SparkSession, data_dir: str, inputs: Mapping[str, str], batches: int = DEFAULT_BATCHES
-) -> Iterator[str]:
-    """Land tables in a new inbox one batch at a time, yielding the inbox after each.
+    spark: SparkSession, data_dir: str, inputs: Mapping[str, str], batches: int
+) -> Iterator[dict[str, str]]:
+    """Cut tables into batches, and yield for one batch after another the folder of each table.
 
-    ``inputs`` names the tables, each with the schema of the columns to land.
+    ``inputs`` names the tables, each with the schema of the columns to deliver.
     """
-    folder = Folder(spark, new_folder(spark, "backfill"))
+    root = new_folder(spark, "backfill")
 
     def cut(name: str) -> None:
         rows = read_table(spark, data_dir, name, inputs[name])
         rows = over_all_cores(rows) if name in _RAW_TEXT else rows
         writer = with_batch_number(rows, ARRIVAL_ORDER[name], batches).write.partitionBy("batch")
-        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder.path}/cut/{name}")
-        Folder(spark, f"{folder.path}/inbox/{name}").create()
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{root}/{name}")
 
-    # With a writer open for each batch, a task need not sort its rows first.
-    with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}):
+    with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_WRITERS)}):
         concurrently(spark, *[partial(cut, name) for name in inputs])
     for batch in range(batches):
-        for name in inputs:
-            if folder.holds(waiting := f"cut/{name}/batch={batch}"):
-                folder.move(waiting, f"inbox/{name}/{batch}")
-        yield f"{folder.path}/inbox"
+        folders = {name: f"{root}/{name}/batch={batch}" for name in inputs}
+        for folder in folders.values():
+            Folder(spark, folder).create()
+        yield folders

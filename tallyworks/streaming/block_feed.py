@@ -24,6 +24,7 @@ class BlockFeed(StreamJob):
 
     inputs = {"feed_responses": TABLES["feed_responses"]}
     rereads_batch = True
+    ordered_by = "response_id"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)

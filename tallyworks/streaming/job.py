@@ -4,12 +4,14 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.files import Folder
-from tallyworks.session import cached, overridden
+from tallyworks.session import cached, concurrently, overridden
 from tallyworks.sinks.tables import BatchTable, ChangeTable, Merge
 from tallyworks.sources.tables import read_inbox
 
@@ -35,16 +37,23 @@ class StreamJob(ABC):
 
     A job names its ``inputs``, each with the schema of the columns it needs, and sets
     ``rereads_batch`` if ``store`` passes over a batch more than once.
+
+    A job that goes by what came first names the column that input must be ``ordered_by``. Its
+    table ``arrivals`` then holds the ``highest`` value so far, and counts in ``n_out_of_order`` the
+    values that came in a later batch than a higher one. Each such batch is logged as a warning.
     """
 
     inputs: Mapping[str, str]
     rereads_batch = False
+    ordered_by: str | None = None
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
-        self._tables: list[BatchTable | ChangeTable] = []
-        self._prepared: dict[tuple[str, int | None], DataFrame] = {}
+        self.tables: dict[str, BatchTable | ChangeTable] = {}
+        if self.ordered_by:
+            schema = "highest bigint, n_out_of_order bigint"
+            self.arrivals = self.table("arrivals", schema, _add_arrivals)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -62,15 +71,21 @@ class StreamJob(ABC):
         """Start on streams from any source: at an interval like '3 seconds', or until drained."""
         return self._start(self.prepare(*streams), every)
 
-    def run(self, inbox: str, *, every: str | None = None, max_files: int | None = None) -> None:
-        """Process the files below ``<inbox>/<input>`` that are new since the last run."""
-        if (inbox, max_files) not in self._prepared:
-            streams = [
-                read_inbox(self.spark, f"{inbox}/{name}", schema, max_files)
-                for name, schema in self.inputs.items()
-            ]
-            self._prepared[inbox, max_files] = self.prepare(*streams)
-        query = self._start(self._prepared[inbox, max_files], every)
+    def run(
+        self,
+        inbox: str | Mapping[str, str],
+        *,
+        every: str | None = None,
+        max_files: int | None = None,
+    ) -> None:
+        """Process the new files below ``<inbox>/<input>``, or below a given folder per input."""
+        if isinstance(inbox, str):
+            inbox = {name: f"{inbox}/{name}" for name in self.inputs}
+        streams = [
+            read_inbox(self.spark, inbox[name], schema, max_files)
+            for name, schema in self.inputs.items()
+        ]
+        query = self.start(*streams, every=every)
         try:
             query.awaitTermination()
         finally:
@@ -78,7 +93,7 @@ class StreamJob(ABC):
 
     def has_run(self) -> bool:
         """Whether any batch has been stored below ``output``."""
-        return any(table.next_batch() for table in self._tables)
+        return any(table.next_batch() for table in self.tables.values())
 
     def table(
         self, name: str, schema: str, merge: Merge | None = None, sorted_by: str | None = None
@@ -86,7 +101,7 @@ class StreamJob(ABC):
         """Declare a table that the job appends to or merges into."""
         path = f"{self.output}/{name}"
         table = BatchTable(self.spark, path, schema, merge=merge, sorted_by=sorted_by)
-        self._tables.append(table)
+        self.tables[name] = table
         return table
 
     def change_table(
@@ -94,7 +109,7 @@ class StreamJob(ABC):
     ) -> ChangeTable:
         """Declare a table in which the job replaces and deletes rows."""
         table = ChangeTable(self.spark, f"{self.output}/{name}", schema, keys, sorted_by)
-        self._tables.append(table)
+        self.tables[name] = table
         return table
 
     def _start(self, prepared: DataFrame, every: str | None) -> StreamingQuery:
@@ -118,13 +133,26 @@ class StreamJob(ABC):
         return {key: defaults[key] for key in defaults if self.spark.conf.get(key, None) is None}
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        if any(table.next_batch() > batch_id for table in self._tables):
+        if any(table.next_batch() > batch_id for table in self.tables.values()):
             # Writes will be skipped, but state is only committed by reading the whole batch.
             batch.write.format("noop").mode("append").save()
         # Stateful streams switch adaptive execution off, but a batch is an ordinary table.
         with (
             overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}),
-            cached(batch) if self.rereads_batch else nullcontext(),
+            cached(batch) if self.rereads_batch or self.ordered_by else nullcontext(),
         ):
-            self.store(batch, batch_id)
+            steps = [self.store, self._watch_order] if self.ordered_by else [self.store]
+            concurrently(self.spark, *[partial(step, batch, batch_id) for step in steps])
         log.info("stored batch %d in %s", batch_id, self.output)
+
+    def _watch_order(self, batch: DataFrame, batch_id: int) -> None:
+        values = batch.select(F.col(self.ordered_by).alias("highest")).distinct()
+        is_late = F.col("highest") < self.arrivals.read().select("highest").scalar()
+        counted = _add_arrivals(values.withColumn("n_out_of_order", is_late.cast("int")))
+        if n := self.arrivals.write(counted, batch_id).first()["n_out_of_order"]:
+            log.warning("%d values of %s came out of order in %s", n, self.ordered_by, self.output)
+
+
+def _add_arrivals(rows: DataFrame) -> DataFrame:
+    n_late = F.zeroifnull(F.sum("n_out_of_order"))
+    return rows.agg(F.max("highest").alias("highest"), n_late.alias("n_out_of_order"))

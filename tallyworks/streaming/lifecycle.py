@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallyworks.cards.lifecycle import MILESTONES
 from tallyworks.cards.shipping import SHIPPED
 from tallyworks.session import concurrently
+from tallyworks.sinks.pruning import near
 from tallyworks.sinks.scratch import checkpointed
+from tallyworks.sinks.tables import BatchTable
 from tallyworks.sources.schemas import CARD, CARD_INSTANCE, CARD_INSTANCE_SHIPPING
 from tallyworks.streaming.job import StreamJob
 
@@ -38,11 +40,13 @@ class CardLifecycle(StreamJob):
             first_instance struct<creation_date: timestamp_ntz, id: bigint>,
             activation_date timestamp_ntz, first_used_date timestamp_ntz""",
             _fold_cards,
+            sorted_by="card_id",
         )
         self.instance_facts = self.table(
             "instance_facts",
             "card_instance_id bigint, card_id bigint, issued_date timestamp_ntz",
             _fold_instances,
+            sorted_by="card_instance_id",
         )
         schema = ", ".join(["card_id bigint", *[f"{name} timestamp_ntz" for name in MILESTONES]])
         self.lifecycle = self.change_table("lifecycle", schema, keys=["card_id"])
@@ -73,14 +77,14 @@ class CardLifecycle(StreamJob):
             lambda: self.card_facts.write(_fold_cards(facts), batch_id),
             lambda: self.instance_facts.write(_fold_instances(facts), batch_id),
         )
-        owners = self.instance_facts.read(keys=plastics.select("card_instance_id"))
+        owners = _facts_of(self.instance_facts, plastics, "card_instance_id")
         touched = cards.select("card_id").union(owners.select("card_id")).distinct()
         current = checkpointed(
-            self.card_facts.read(keys=touched)
+            _facts_of(self.card_facts, touched, "card_id")
             .where("is_known")
             .withColumn("card_instance_id", F.col("first_instance.id"))
         )
-        issues = self.instance_facts.read(keys=current.select("card_instance_id").dropna())
+        issues = _facts_of(self.instance_facts, current, "card_instance_id")
         rows = current.join(issues, ["card_id", "card_instance_id"], "left")
         self.lifecycle.write(rows, batch_id)
 
@@ -88,6 +92,11 @@ class CardLifecycle(StreamJob):
         return self.lifecycle.read()
 
 
+def _facts_of(table: BatchTable, rows: DataFrame, key: str) -> DataFrame:
+    """The stored facts for the keys of ``rows``, read from only the pages that can hold them."""
+    return table.read(near(rows, key, table), keys=rows.select(key).dropna())
+
+
 def _facts(events: DataFrame) -> DataFrame:
     """A batch reduced in one pass to at most a row per card and two per plastic."""
     keys = ["card_id", "card_instance_id"]

@@ -6,21 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def without_repeats(stream: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """Emit each distinct row once. For streams in update mode.
-
-    By default a row is remembered for ever. ``forget_after``, such as '30 days', bounds the
-    state: a repeat that arrives later than that after the row counts again. It goes by the time
-    of arrival, so unlike a watermark on event time it never drops a late row.
-    """
-    if forget_after is None:
-        return first_arrivals(stream, stream.columns)
-    return (
-        stream.withColumn("_arrived", F.current_timestamp())
-        .withWatermark("_arrived", forget_after)
-        .dropDuplicatesWithinWatermark(stream.columns)
-        .drop("_arrived")
-    )
+def without_repeats(stream: DataFrame) -> DataFrame:
+    """Emit each distinct row once, however late a repeat comes. For streams in update mode."""
+    return first_arrivals(stream, stream.columns)
 
 
 def first_arrivals(
@@ -32,11 +20,21 @@ def first_arrivals(
     ``dropDuplicates``, which keeps an arbitrary row and shuffles every copy, this is an aggregate:
     copies collapse before the shuffle. A key is new if all its rows bear one batch's timestamp.
     """
+    return _least_rows(stream, keys, order).where("is_new").select(stream.columns)
+
+
+def least_arrivals(stream: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Like ``first_arrivals``, but a key comes again, not ``is_new``, with any lesser row."""
+    least_came_at = F.min_by("_batch_time", F.struct(order, "_batch_time"))
+    is_fresh = (least_came_at == F.max("_batch_time")).alias("_is_fresh")
+    fresh = _least_rows(stream, keys, order, is_fresh).where("_is_fresh")
+    return fresh.select(*stream.columns, "is_new")
+
+
+def _least_rows(
+    stream: DataFrame, keys: Sequence[str], order: Column | None, *aggregates: Column
+) -> DataFrame:
     others = [F.min_by(name, order).alias(name) for name in stream.columns if name not in keys]
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"), *others)
-        .where("_is_new")
-        .select(stream.columns)
-    )
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(is_new, *others, *aggregates)

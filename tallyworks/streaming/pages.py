@@ -96,6 +96,7 @@ class LatePages(StreamJob):
 
     inputs = {"block_pages": PAGE_NUMBERS}
     rereads_batch = True
+    ordered_by = "fetch_id"
 
     def __init__(self, spark: SparkSession, output: str, max_lag_seconds: int = 3600):
         super().__init__(spark, output)

@@ -3,10 +3,10 @@
 None of these jobs sets a watermark: a page may be months late and still new.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import whole_mean
+from tallyworks.functions.numbers import WIDE_INTEGER, whole_mean
 from tallyworks.functions.times import time_of_epoch
 from tallyworks.ledger.records import (
     RECORD_COLUMNS,
@@ -23,7 +23,7 @@ from tallyworks.ledger.records import (
 from tallyworks.sinks.pruning import near
 from tallyworks.sources.schemas import PAGE_NUMBERS, TABLES
 from tallyworks.streaming.job import StreamJob
-from tallyworks.streaming.memory import first_arrivals
+from tallyworks.streaming.memory import least_arrivals
 
 
 class NewTransactions(StreamJob):
@@ -34,6 +34,7 @@ class NewTransactions(StreamJob):
 
     inputs = {"block_pages": TABLES["block_pages"]}
     rereads_batch = True
+    ordered_by = "fetch_id"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -64,7 +65,7 @@ class BlockTotals(NewTransactions):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        schema = "block_height bigint, n_counted bigint, total_fees bigint"
+        schema = f"block_height bigint, n_counted bigint, total_fees {WIDE_INTEGER}"
         self.totals = self.table("totals", schema, _add_block_totals)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -76,13 +77,14 @@ class BlockTotals(NewTransactions):
     def result(self) -> DataFrame:
         """Each block's number of stored records beside its stored totals."""
         stored = self.records.read().groupBy("block_height").agg(F.count("*").alias("n_stored"))
-        return stored.join(self.totals.read(), "block_height", "full")
+        return stored.join(_with_plain_total(self.totals.read()), "block_height", "full")
 
 
 class FeeWindows(StreamJob):
     """Keep fee statistics in sliding windows of block time. Late records count in their own."""
 
     inputs = {"block_pages": PAGE_NUMBERS}
+    ordered_by = "fetch_id"
 
     def __init__(
         self, spark: SparkSession, output: str, length: str = "10 minutes", slide: str = "5 minutes"
@@ -92,7 +94,7 @@ class FeeWindows(StreamJob):
         self.slide = slide
         self.windows = self.table(
             "windows",
-            """window_start timestamp_ntz, n bigint, n_fees bigint, total_fees bigint,
+            f"""window_start timestamp_ntz, n bigint, n_fees bigint, total_fees {WIDE_INTEGER},
             max_fee bigint""",
             _add_windows,
         )
@@ -100,12 +102,12 @@ class FeeWindows(StreamJob):
     def prepare(self, pages: DataFrame) -> DataFrame:
         listed = identified(numeric_entries(pages))
         needed = listed.select(*RECORD_KEY, "fetch_id", "fee", "block_time")
-        return first_arrivals(needed, RECORD_KEY, F.col("fetch_id"))
+        return least_arrivals(needed, RECORD_KEY, F.col("fetch_id")).drop(*RECORD_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         fee = F.col("fee")
         window = F.window(time_of_epoch("block_time"), self.length, self.slide)
-        windowed = batch.select(
+        windowed = batch.where("is_new").select(
             window["start"].alias("window_start"),
             F.lit(1).alias("n"),
             fee.isNotNull().cast("int").alias("n_fees"),
@@ -116,13 +118,15 @@ class FeeWindows(StreamJob):
 
     def result(self) -> DataFrame:
         avg_fee = whole_mean("total_fees", "n_fees").alias("avg_fee")
-        return self.windows.read().select("window_start", "n", "total_fees", avg_fee, "max_fee")
+        windows = self.windows.read().select("window_start", "n", "total_fees", avg_fee, "max_fee")
+        return _with_plain_total(windows)
 
 
 class NewAddresses(StreamJob):
     """Append each valid address to ``addresses`` once, with the place where it first appeared."""
 
     inputs = {"block_pages": TABLES["block_pages"]}
+    ordered_by = "fetch_id"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -136,25 +140,33 @@ class NewAddresses(StreamJob):
         records = with_address_sets(entries(pages))
         sightings = each_address(records, "fetch_id", "pos", "fetched_at", "block_height")
         in_order = F.struct("fetch_id", "pos", ~F.col("is_input"))
-        return first_arrivals(sightings, ["address"], in_order)
+        return least_arrivals(sightings, ["address"], in_order)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         side = F.when(F.col("is_input"), "input").otherwise("output")
         described = batch.withColumns({"side": side, "first_seen_at": F.col("fetched_at")})
-        self.addresses.write(described, batch_id)
+        self.addresses.write(described.where("is_new"), batch_id)
 
     def result(self) -> DataFrame:
         return self.addresses.read()
 
 
+def _total_fees() -> Column:
+    """Summed wide, since an overflow would stop the stream at the same batch for ever."""
+    return F.sum(F.col("total_fees").cast(WIDE_INTEGER)).alias("total_fees")
+
+
+def _with_plain_total(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("total_fees", F.col("total_fees").try_cast("bigint"))
+
+
 def _add_block_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("block_height").agg(
-        F.sum("n_counted").alias("n_counted"), F.sum("total_fees").alias("total_fees")
-    )
+    return rows.groupBy("block_height").agg(F.sum("n_counted").alias("n_counted"), _total_fees())
 
 
 def _add_windows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("window_start").agg(
-        *[F.sum(name).alias(name) for name in ("n", "n_fees", "total_fees")],
+        *[F.sum(name).alias(name) for name in ("n", "n_fees")],
+        _total_fees(),
         F.max("max_fee").alias("max_fee"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import floor_div
 from tallyworks.functions.times import epoch_micros
 from tallyworks.operators.intervals import with_run
+from tallyworks.sinks.pruning import near
 from tallyworks.streaming.job import StreamJob
 from tallyworks.streaming.memory import without_repeats
 
@@ -22,27 +23,20 @@ class CardSessions(StreamJob):
     inputs = {"card_transactions": "card_id bigint, id bigint, tx_date timestamp_ntz"}
     rereads_batch = True
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        idle: timedelta = timedelta(minutes=30),
-        forget_after: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, output: str, idle: timedelta = timedelta(minutes=30)):
         super().__init__(spark, output)
         self.idle = idle
-        self.forget_after = forget_after
         self.sessions = self.change_table(
             "sessions",
             """card_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
             n_events bigint""",
             keys=["card_id", "session_start"],
-            sorted_by="session_end",
+            sorted_by="card_id",
         )
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
         events = transactions.select("tx_date", "card_id", "id").dropna()
-        return without_repeats(events, self.forget_after)
+        return without_repeats(events)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         stored = self._within_reach(batch)
@@ -57,8 +51,11 @@ class CardSessions(StreamJob):
         """The stored sessions of the events' cards, but for those over before the first event.
 
         A session's end only moves on, so this hides no change that replaces a row it lets through.
+        The time skips old files, and if one late event opens them, the cards skip their pages.
         """
         reaches = F.col("session_end") >= events.select(F.min("tx_date") - self.idle).scalar()
+        if (of_these_cards := near(events, "card_id", self.sessions)) is not None:
+            reaches &= of_these_cards
         return self.sessions.read(reaches, keys=events.select("card_id").distinct())
 
     def _bursts(self, events: DataFrame) -> DataFrame:

@@ -1,17 +1,17 @@
-"""Streams over card transactions. Rows may arrive in any order, repeatedly and at any delay.
+"""Streams over card transactions. Rows may arrive in any order, repeatedly and at any delay."""
 
-``forget_after`` bounds how long a job remembers a row; see ``memory.without_repeats``.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.times import day_of
+from tallyworks.operators import ranking
+from tallyworks.operators.joins import lacking_keys
 from tallyworks.payments import spending
 from tallyworks.payments.transactions import PAYMENT_KEY, completed
 from tallyworks.payments.versions import current_rows
 from tallyworks.rates.conversion import at_current_rates
 from tallyworks.sinks.catalog import publish
+from tallyworks.sinks.pruning import near
 from tallyworks.sources.schemas import TRANSACTION
 from tallyworks.streaming.job import StreamJob
 from tallyworks.streaming.memory import without_repeats
@@ -26,15 +26,14 @@ class MerchantDailyCounts(StreamJob):
         "card_transactions": "id bigint, merchant_name string, status string, tx_date timestamp_ntz"
     }
 
-    def __init__(self, spark: SparkSession, output: str, forget_after: str | None = None):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.forget_after = forget_after
         schema = "tx_day date, merchant_name string, status string, n bigint"
         self.counts = self.table("counts", schema, _add_counts)
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
         dated = transactions.withColumn("tx_day", day_of("tx_date")).dropna(subset=["tx_day"])
-        return without_repeats(dated.select(*_MERCHANT_DAY, "id"), self.forget_after)
+        return without_repeats(dated.select(*_MERCHANT_DAY, "id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.write(_add_counts(batch.withColumn("n", F.lit(1))), batch_id)
@@ -47,6 +46,10 @@ class CardSpend(StreamJob):
     """Keep every card's spending in dollars, and publish ``live_top_spenders`` after each batch.
 
     A payment keeps the value it had on arrival, even if the job is restarted with other rates.
+
+    Refunds lower totals, so any card may move up. ``leaders`` therefore lists ``reserve`` more
+    cards than are published, and a floor that no unlisted card is above. A batch reads only its
+    own cards, unless so many leaders have sunk below the floor that all must be ranked again.
     """
 
     inputs = {
@@ -55,32 +58,44 @@ class CardSpend(StreamJob):
     }
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        rates: DataFrame,
-        k: int = 10,
-        forget_after: str | None = None,
+        self, spark: SparkSession, output: str, rates: DataFrame, k: int = 10, reserve: int = 1_000
     ):
         super().__init__(spark, output)
         self.rates = rates
         self.k = k
-        self.forget_after = forget_after
+        self.reserve = reserve
         schema = "card_id bigint, n_payments bigint, n_unconverted bigint, total_spent double"
-        self.totals = self.table("totals", schema, _add_spending)
+        self.totals = self.table("totals", schema, _add_spending, sorted_by="card_id")
+        self.leaders = self.table("leaders", "card_id bigint, total_spent double, is_floor boolean")
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
-        return without_repeats(completed(transactions).select(PAYMENT_KEY), self.forget_after)
+        return without_repeats(completed(transactions).select(PAYMENT_KEY))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.write(spending.totals(at_current_rates(batch, self.rates), "card_id"), batch_id)
-        # Refunds lower totals, so any card may move up: the leaders are drawn from all of them.
-        ranked = self.result().select("card_id", "total_spent").orderBy(*spending.highest_first())
-        publish(ranked.limit(self.k), "live_top_spenders", self.output)
+        added = spending.totals(at_current_rates(batch, self.rates), "card_id")
+        touched = self.totals.write(added, batch_id).select("card_id")
+        if (nearby := near(touched, "card_id", self.totals)) is not None:
+            nearby |= F.isnull("card_id")
+        fresh = self.totals.read(nearby, keys=touched)
+        others = lacking_keys(self.leaders.read(), touched.withColumn("is_floor", F.lit(False)))
+        top = self._lead_with(others.unionByName(_as_leaders(fresh)))
+        if not top.where("is_floor").isEmpty():
+            top = self._lead_with(_as_leaders(self.result()))
+        publish(top.drop("is_floor"), "live_top_spenders", self.output)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
+    def _lead_with(self, candidates: DataFrame) -> DataFrame:
+        """Store the best candidates down to the floor, or to a new one; return the first ``k``."""
+        order, places = [*spending.highest_first(), "is_floor"], self.k + self.reserve + 1
+        is_floor = F.col("is_floor") | (F.col("place") == places)
+        ranked = ranking.top(candidates, order, places).withColumn("is_floor", is_floor)
+        ahead = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+        floors_ahead = F.count_if("is_floor").over(ahead)
+        self.leaders.replace(ranked.withColumn("floors", floors_ahead).where(F.col("floors") == 0))
+        return self.leaders.read().orderBy(*order).limit(self.k)
+
 
 class CurrentStatus(StreamJob):
     """Keep the one row that stands for each transaction; a late, older row never displaces it."""
@@ -101,6 +116,10 @@ class CurrentStatus(StreamJob):
         return self.transactions.read()
 
 
+def _as_leaders(totals: DataFrame) -> DataFrame:
+    return totals.select("card_id", "total_spent", F.lit(False).alias("is_floor"))
+
+
 def _add_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_MERCHANT_DAY).agg(F.sum("n").alias("n"))
 

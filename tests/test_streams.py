@@ -1,5 +1,7 @@
 """Streaming jobs give the same tables however input is cut, ordered, interrupted or compacted."""
 
+import os
+import time
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -8,18 +10,21 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyworks.definitions import definition
 from tallyworks.registry import STREAM_JOBS
 from tallyworks.sinks.catalog import read_published
 from tallyworks.sinks.pruning import SMALL_TABLE_SETTING
 from tallyworks.sinks.tables import BatchTable
 from tallyworks.sources.tables import read_inbox, read_table
 from tallyworks.streaming.acks import AckTimeouts
+from tallyworks.streaming.backfill import BATCH_BYTES_SETTING, backfill, batches_for
 from tallyworks.streaming.block_feed import BlockFeed
 from tallyworks.streaming.lifecycle import CardLifecycle
 from tallyworks.streaming.pages import PageFees
+from tallyworks.streaming.records import FeeWindows, NewTransactions
 from tallyworks.streaming.sessions import CardSessions
 from tallyworks.streaming.transactions import CardSpend, MerchantDailyCounts
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.head_start import head_start
 from tests.support.sessions import own_session
 from tests.support.tables import (
@@ -34,15 +39,16 @@ from tests.support.tables import (
     shipment,
 )
 
-# The jobs whose answer depends on the order of arrival, with the column that gives it.
-ORDERED_BY = {
-    "block_feed": "response_id",
-    "new_transactions": "fetch_id",
-    "block_totals": "fetch_id",
-    "fee_windows": "fetch_id",
-    "late_pages": "fetch_id",
-    "new_addresses": "fetch_id",
-}
+
+def contents(job) -> dict[str, list[tuple]]:
+    """The job's result and every table that it keeps."""
+    tables = {name: rows_of(table.read()) for name, table in job.tables.items()}
+    return {**tables, "result": rows_of(job.result())}
+
+
+def ack(fetch_id: int, seconds: int) -> dict:
+    acked_at = at("2024-01-01") + timedelta(seconds=seconds)
+    return {"fetch_id": fetch_id, "acked_at": acked_at, "total_processed": 1}
 
 
 class Stops:
@@ -87,8 +93,8 @@ def running_jobs(request, spark, awkward_dir, tmp_path_factory):
         tables = {table: read_rows(awkward_dir, table) for table in STREAM_JOBS[name].inputs}
         for rows in tables.values():
             Random(1).shuffle(rows)
-            if name in ORDERED_BY:
-                rows.sort(key=lambda row: row[ORDERED_BY[name]])
+            if order := STREAM_JOBS[name].ordered_by:
+                rows.sort(key=lambda row: row[order])
         whole = new_job(root / name / "whole")
         whole.run(deliver(root / name / "at_once", **tables))
 
@@ -98,7 +104,7 @@ def running_jobs(request, spark, awkward_dir, tmp_path_factory):
         new_job(output).run(deliver(inbox, **first))
         n_stops = stops.run(new_job, deliver(inbox, **second), output)
         new_job(output).run(deliver(inbox, **dict.fromkeys(tables, [])))
-        return n_stops, rows_of(new_job(output).result()), rows_of(whole.result())
+        return n_stops, contents(new_job(output)), contents(whole)
 
     with (
         patch.object(BatchTable, "_write_part", lambda *arguments: stops.after_write(*arguments)),
@@ -110,8 +116,9 @@ def running_jobs(request, spark, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_a_stop_after_any_write_changes_nothing(request, running_jobs, name):
     n_stops, broken, whole = running_jobs[request.node.name].result()
-    assert n_stops and whole
-    assert_same_rows(broken, whole)
+    assert n_stops and whole["result"]
+    for table, rows in whole.items():
+        assert_same_rows(broken[table], rows)
 
 
 def test_a_running_job_takes_files_as_they_land(spark, tmp_path):
@@ -178,28 +185,87 @@ def test_the_top_spenders_are_published_after_each_batch(spark, tmp_path):
         assert rows_of(read_published(spark, "live_top_spenders", job.output)) == [leader]
 
 
-@pytest.mark.parametrize(("forget_after", "n"), [("1 hour", 2), ("1 millisecond", 3)])
-def test_a_forgotten_row_counts_again_but_a_late_one_is_never_lost(
-    spark, tmp_path, forget_after, n
-):
-    job = MerchantDailyCounts(spark, str(tmp_path / "out"), forget_after)
+def test_leaders_are_ranked_from_all_cards_only_when_too_many_have_sunk(spark, tmp_path):
+    session = own_session(spark, {"spark.sql.shuffle.partitions": "2", SMALL_TABLE_SETTING: "0"})
+    rates = frame(session, "usd_rates", [{"symbol": "USD", "dollar": 1.0}])
+    job = CardSpend(session, str(tmp_path / "out"), rates, k=1, reserve=1)
+    batches = [({1: 9.0, 2: 8.0, 3: 7.0, None: 6.0}, 1), ({1: -9.0}, 2), ({2: -8.0, 3: -2.0}, None)]
+    with patch.object(job, "result", wraps=job.result) as full_reads:
+        for id, (amounts, leader) in enumerate(batches):
+            rows = [payment(id, None, card_id=c, transaction_amount=amounts[c]) for c in amounts]
+            job.run(deliver(tmp_path / "in", card_transactions=rows))
+            assert read_published(spark, "live_top_spenders", job.output).first()[0] == leader
+            assert full_reads.call_count == (leader is None)
+
+
+def test_a_repeat_never_counts_again_and_a_late_row_is_never_lost(spark, tmp_path):
+    job = MerchantDailyCounts(spark, str(tmp_path / "out"))
     recent, late = payment(1, "2024-06-01"), payment(2, "2001-01-01")
     for rows in ([recent, recent], [late], [recent]):
         job.run(deliver(tmp_path / "in", card_transactions=rows))
-    assert sum(count for (count,) in rows_of(job.result().select("n"))) == n
+    assert sum(count for (count,) in rows_of(job.result().select("n"))) == 2
+
+
+def test_an_old_file_is_stored_once_after_a_backfill_and_a_restart(spark, awkward_dir, tmp_path):
+    output = str(tmp_path / "out")
+    backfill(PageFees(spark, output), awkward_dir, batches=1)
+    inbox = deliver(tmp_path / "in", block_pages=[page(1000, 1, [entry(5)])])
+    (landed,) = Path(inbox).glob("*/*.parquet")
+    os.utime(landed, (0, time.time() - timedelta(days=30).total_seconds()))
+    for _ in range(2):
+        PageFees(spark, output).run(inbox)
+        assert PageFees(spark, output).result().where("fetch_id = 1000").count() == 1
+
+
+@pytest.mark.parametrize("batches", [1, 20])
+def test_a_backfill_gives_the_same_result_in_any_batches(spark, awkward_dir, tmp_path, batches):
+    job = FeeWindows(own_session(spark, {"spark.sql.shuffle.partitions": "1"}), str(tmp_path))
+    result = backfill(job, awkward_dir, batches)
+    assert_matches_sql(result, definition("stream_fee_windows"), awkward_dir)
+    assert job.windows.next_batch() == batches
+
 
+def test_the_size_of_the_history_sets_the_number_of_batches(spark, awkward_dir):
+    size = Path(awkward_dir, "block_pages.parquet").stat().st_size
+    session = own_session(spark, {BATCH_BYTES_SETTING: str(size // 20 + 1)})
+    assert batches_for(session, awkward_dir, ["block_pages"]) == 20
 
-def test_a_page_is_alerted_on_once_and_only_after_its_acknowledgement_is_overdue(spark, tmp_path):
-    def ack(fetch_id: int, seconds: int) -> dict:
-        time = at("2024-01-01") + timedelta(seconds=seconds)
-        return {"fetch_id": fetch_id, "acked_at": time, "total_processed": 1}
+
+@pytest.mark.parametrize("job_type", [NewTransactions, FeeWindows])
+def test_input_out_of_order_is_reported(spark, tmp_path, caplog, job_type):
+    job = job_type(own_session(spark, {"spark.sql.shuffle.partitions": "1"}), str(tmp_path / "out"))
+    for fetch_id in (5, 3):
+        job.run(deliver(tmp_path / "in", block_pages=[page(fetch_id, 1, [entry(5)] * 2)]))
+    assert rows_of(job.arrivals.read()) == [(5, 1)] and "out of order" in caplog.text
+
+
+@pytest.mark.parametrize("job_type", [PageFees, FeeWindows])
+def test_fees_that_overflow_do_not_stop_a_stream(spark, tmp_path, job_type):
+    job = job_type(spark, str(tmp_path / "out"))
+    job.run(deliver(tmp_path / "in", block_pages=[page(1, 1, [entry(5, 2**62)] * 2)]))
+    assert set(rows_of(job.result().select("total_fees", "avg_fee"))) == {(None, 2**62)}
+
+
+def test_pages_alone_raise_alerts_and_a_timely_acknowledgement_lifts_one(spark, tmp_path):
+    def alerts_after(**rows) -> list[int]:
+        job.run(deliver(tmp_path / "in", **rows))
+        return sorted(row["fetch_id"] for row in job.alerts.read().collect())
 
     job = AckTimeouts(spark, str(tmp_path / "out"))
     pages = [page(fetch_id, 1, [entry(5)]) for fetch_id in (1, 2, 3)]
-    job.run(deliver(tmp_path / "in", block_pages=pages, page_acks=[ack(1, 5), ack(3, 61)]))
-    assert job.alerts.read().isEmpty()
-    job.run(deliver(tmp_path / "in", page_acks=[ack(2, 60), ack(3, 5000)]))
-    assert rows_of(job.alerts.read().select("fetch_id")) == [(3,)]
-    job.run(deliver(tmp_path / "in", page_acks=[ack(3, 6000)]))
+    newest = page(4, 1, [entry(5)], fetched_at=at("2024-02-01"))
+    assert alerts_after(block_pages=[*pages, newest], page_acks=[]) == [1, 2, 3]
+    assert alerts_after(block_pages=pages, page_acks=[ack(1, 5), ack(3, 61)]) == [2, 3]
+    job.finish()
+    assert alerts_after(page_acks=[ack(2, 60)]) == [3, 4]
+    assert_same_rows(job.result().where("timed_out").select("fetch_id"), [(3,), (4,)])
+
+
+def test_alerts_equal_the_timed_out_pages_under_shuffled_deliveries(spark, awkward_dir, tmp_path):
+    job = AckTimeouts(spark, str(tmp_path / "out"))
+    tables = {name: read_rows(awkward_dir, name) for name in job.inputs}
+    for third in range(3):
+        job.run(deliver(tmp_path / "in", **{name: tables[name][third::3] for name in tables}))
     job.finish()
-    assert rows_of(job.alerts.read().select("fetch_id")) == [(3,)]
+    timed_out = job.result().where("timed_out").select("fetch_id", "fetched_at")
+    assert_same_rows(job.alerts.read(), rows_of(timed_out))
