@@ -3,16 +3,18 @@
     spark.dataSource.register(LedgerFeed)
     replies = spark.readStream.format("ledger_feed").option("feeds", "https://host/tx?page={page}")
 
-Options are ``feeds``, URL patterns separated by white space, and the fields of ``Pacing``. Each
-feed is polled by a task of its own. Every reply is passed on as it came, errors too, with what
-the poller did next. A live feed cannot be read twice, so land this stream in files and run the
-jobs on those; ``tallyworks.streaming.polling`` does that.
+Options are ``feeds``, URL patterns separated by white space, and the fields of ``Pacing``. The
+feeds are polled side by side. Every reply is passed on, errors too, with what the poller did next.
+An offset says for each feed which block it was last seen to show and which of its pages are still
+to get. A live feed cannot be read twice, so land this stream in files and run the jobs on those;
+``tallyworks.streaming.polling`` does that.
 """
 
 import json
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 from datetime import UTC, datetime
 from http import HTTPStatus
@@ -22,13 +24,17 @@ from urllib.error import HTTPError
 from urllib.request import urlopen
 
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from tallyworks.sources.schemas import TABLES
 
 POLL_SCHEMA = f"{TABLES['feed_responses']}, action string, wait_seconds double"
 
 MAX_FEEDS = 1_000
+
+# A reply that announces more pages is garbled: they would take over a month to poll.
+MAX_PAGES = 1_000_000
+
 NO_ANSWER = 0
 REQUEST_TIMEOUT_SECONDS = 30
 
@@ -38,17 +44,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class Pacing:
-    """Seconds to wait after each kind of reply, and when to start over or end a batch.
+    """Seconds to wait after each kind of reply, and when to leave a page for later.
 
-    A sweep reads a block from page 1 to its last page, or finds that there is no new block.
-    After ``max_failures`` unusable replies in a row it starts over; on page 1 the batch fails.
+    A batch is one sweep: it asks for page 1, and then for the pages of that block still to get.
+    After ``max_failures`` unusable replies a page waits for the next sweep; page 1 fails the batch.
     """
 
     page_delay: float = 3.0
     idle_delay: float = 300.0
     backoff_delay: float = 60.0
     max_failures: int = 5
-    sweeps_per_batch: int = 1
 
 
 class Reply(NamedTuple):
@@ -61,17 +66,24 @@ class Reply(NamedTuple):
     body: str | None
 
 
+class Position(NamedTuple):
+    """The block that a feed last showed, its number of pages, and those not obtained yet."""
+
+    height: int | None = None
+    page_total: int = 0
+    missing: Sequence[int] = ()
+
+
 class _Paging(NamedTuple):
-    page: int
     page_total: int
-    height: int
+    height: int | None
 
 
 class Connection(Protocol):
     """How a poller reaches its feed."""
 
-    def fetch(self, page: int) -> Reply | None:
-        """Ask for a page; None means that the feed has closed."""
+    def fetch(self, page: int) -> Reply:
+        """Ask for a page."""
 
     def wait(self, seconds: float) -> None:
         """Pause before the next request."""
@@ -102,27 +114,27 @@ class HttpConnection:
 
 
 class Poller:
-    """Walks the pages of one feed, whose block ``finished_height`` has been read already."""
+    """Obtains each page of a feed's newest block once. ``position`` holds only what was read."""
 
-    def __init__(self, connection: Connection, pacing: Pacing, finished_height: int | None = None):
+    def __init__(self, connection: Connection, pacing: Pacing, position: Position = Position()):
         self.connection = connection
         self.pacing = pacing
-        self.finished_height = finished_height
-        self.height = None
-        self.page = 1
-        self.sweeps = 0
-        self.failures = 0
+        self.position = position
+        self._page: int | None = None
+        self._failures = 0
 
-    def replies(self) -> Iterator[tuple]:
+    def sweep(self) -> Iterator[tuple]:
         """Yield the replies of one batch, each with the action taken and the seconds waited."""
         delays = {"back_off": self.pacing.backoff_delay, "idle": self.pacing.idle_delay}
-        while self.sweeps < self.pacing.sweeps_per_batch:
-            reply = self.connection.fetch(self.page)
-            if reply is None:
-                return
+        self._go_to(1)
+        while self._page is not None:
+            reply = self.connection.fetch(self._page)
             action = self._react(reply)
+            if action == "new_block":
+                # Passed on, this page would come twice and make page 1 look like a replay.
+                reply = reply._replace(body=None)
             delay = delays.get(action, self.pacing.page_delay)
-            yield *reply, action, delay
+            yield *reply, action, float(delay)
             self.connection.wait(delay)
 
     def _react(self, reply: Reply) -> str:
@@ -131,30 +143,43 @@ class Poller:
         paging = _paging(reply)
         if paging is None:
             return self._count_failure(reply)
-        self.failures = 0
-        page, page_total, height = paging
-        if page == 1 and height == self.finished_height:
-            return self._end_sweep("idle")
-        if page > 1 and height != self.height:
-            return self._end_sweep("start_over")
-        if page >= page_total:
-            self.finished_height = height
-            return self._end_sweep("start_over")
-        self.page, self.height = page + 1, height
-        return "next_page"
+        is_new_block = paging.height not in (None, self.position.height)
+        if is_new_block and self._page > 1:
+            self._go_to(None)
+            return "new_block"
+        is_news = is_new_block or self._page > 1
+        if is_new_block:
+            self.position = Position(paging.height)
+        if paging.height is None and self._page == 1:
+            self._go_to(None)
+            return "idle"
+        self._tick_off(paging.page_total)
+        if self._advance():
+            return "next_page"
+        return "start_over" if is_news else "idle"
+
+    def _tick_off(self, page_total: int) -> None:
+        """Note the current page as obtained, and follow a total that has grown or shrunk."""
+        height, known_total, missing = self.position
+        wanted = [*missing, *range(known_total + 1, page_total + 1)]
+        left = [page for page in wanted if page != self._page and page <= page_total]
+        self.position = Position(height, max(known_total, page_total), left)
 
     def _count_failure(self, reply: Reply) -> str:
-        self.failures += 1
-        if self.failures < self.pacing.max_failures:
+        self._failures += 1
+        if self._failures < self.pacing.max_failures:
             return "retry"
-        if self.page == 1:
+        if self._page == 1:
             raise ConnectionError(f"no usable first page; the last status was {reply.http_status}")
-        self.page, self.failures = 1, 0
-        return "start_over"
+        self._advance()
+        return "postpone"
+
+    def _advance(self) -> bool:
+        self._go_to(next((page for page in self.position.missing if page > self._page), None))
+        return self._page is not None
 
-    def _end_sweep(self, action: str) -> str:
-        self.page, self.sweeps = 1, self.sweeps + 1
-        return action
+    def _go_to(self, page: int | None) -> None:
+        self._page, self._failures = page, 0
 
 
 class LedgerFeed(DataSource):
@@ -169,7 +194,7 @@ class LedgerFeed(DataSource):
     def schema(self) -> str:
         return POLL_SCHEMA
 
-    def streamReader(self, schema) -> DataSourceStreamReader:
+    def simpleStreamReader(self, schema) -> SimpleDataSourceStreamReader:
         feeds = self.options.get("feeds", "").split()
         if not 0 < len(feeds) <= MAX_FEEDS:
             raise ValueError(f"the option 'feeds' must name 1 to {MAX_FEEDS} feeds")
@@ -181,11 +206,8 @@ class LedgerFeed(DataSource):
         return _FeedReader(feeds, Pacing(**given), type(self).connect)
 
 
-class _FeedReader(DataSourceStreamReader):
-    """An offset holds the block that each feed showed as its batch was planned.
-
-    That batch reads the block, so the next one, also after a restart, need not read it again.
-    """
+class _FeedReader(SimpleDataSourceStreamReader):
+    """An offset is the number of batches and each feed's ``Position`` after them."""
 
     def __init__(self, feeds: list[str], pacing: Pacing, connect: Callable[[str, int], Connection]):
         self.feeds = feeds
@@ -193,33 +215,41 @@ class _FeedReader(DataSourceStreamReader):
         self.connect = connect
 
     def initialOffset(self) -> dict:
-        return {"nanos": 0, "heights": {}}
+        return {"batches": 0, "positions": {}}
 
-    def latestOffset(self) -> dict:
-        heights = {feed: self._newest_height(number) for number, feed in enumerate(self.feeds)}
-        return {"nanos": time.time_ns(), "heights": heights}
+    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
+        sweeps = self._sweep_all(start)
+        positions = {feed: [*position[:2], [*position.missing]] for feed, position, _ in sweeps}
+        end = {"batches": start["batches"] + 1, "positions": start["positions"] | positions}
+        return iter([reply for _, _, replies in sweeps for reply in replies]), end
 
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        finished = [start["heights"].get(feed) for feed in self.feeds]
-        return [InputPartition(task) for task in enumerate(finished)]
+    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
+        """Get the pages of a lost batch again, but none that a later batch will ask for."""
+        for feed, position, replies in self._sweep_all(start):
+            reached = Position(*end["positions"].get(feed, ()))
+            if position.height == reached.height:
+                yield from (reply for reply in replies if reply[2] not in reached.missing)
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        number, finished_height = partition.value
-        connection = self.connect(self.feeds[number], number)
-        return Poller(connection, self.pacing, finished_height).replies()
+    def _sweep_all(self, start: dict) -> list[tuple[str, Position, list[tuple]]]:
+        def sweep(number: int, feed: str) -> tuple[str, Position, list[tuple]]:
+            position = Position(*start["positions"].get(feed, ()))
+            poller = Poller(self.connect(feed, number), self.pacing, position)
+            replies = list(poller.sweep())
+            return feed, poller.position, replies
 
-    def _newest_height(self, number: int) -> int | None:
-        reply = self.connect(self.feeds[number], number).fetch(1)
-        paging = reply and _paging(reply)
-        return paging and paging.height
+        with ThreadPoolExecutor(len(self.feeds)) as pool:
+            return list(pool.map(sweep, range(len(self.feeds)), self.feeds))
 
 
 def _paging(reply: Reply) -> _Paging | None:
+    """None if the reply is unusable or is another page than asked for. No entries, no height."""
     if reply.http_status != HTTPStatus.OK:
         return None
     try:
         data = json.loads(reply.body)["data"]
-        stated = data["page"], data["page_total"], data["list"][0]["block_height"]
-        return _Paging(*map(int, stated))
+        if int(data["page"]) != reply.requested_page or int(data["page_total"]) > MAX_PAGES:
+            return None
+        height = None if data["list"] == [] else int(data["list"][0]["block_height"])
+        return _Paging(int(data["page_total"]), height)
     except (ArithmeticError, LookupError, TypeError, ValueError):
         return None

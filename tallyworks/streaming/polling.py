@@ -24,7 +24,7 @@ def poll(
 def land(replies: DataFrame, inbox: str, *, once: bool = False) -> StreamingQuery:
     """Write replies to ``<inbox>/feed_responses``, batch after batch or for one batch only.
 
-    Readers see a batch only once it is complete, and a restart goes on from the last block read.
+    Readers see a batch only once it is complete, and a restart goes on from the last page read.
     """
     writer = replies.writeStream.option("checkpointLocation", f"{inbox}/_polling_progress")
     if once:

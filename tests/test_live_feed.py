@@ -4,37 +4,59 @@ import json
 
 import pytest
 
-from tallyworks.sources.live_feed import NO_ANSWER, HttpConnection, Pacing, Poller, Reply
+from tallyworks.sources.live_feed import (
+    NO_ANSWER,
+    HttpConnection,
+    LedgerFeed,
+    Pacing,
+    Poller,
+    Reply,
+)
 from tallyworks.streaming import polling
 from tallyworks.streaming.block_feed import BlockFeed
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import at, entry
 
 
-def body(height: int, page: int, page_total: int) -> str:
-    return json.dumps({"data": {"page": page, "page_total": page_total, "list": [entry(height)]}})
+def body(height: int | None, page: int, page_total: int) -> str:
+    listed = [] if height is None else [entry(height)]
+    return json.dumps({"data": {"page": page, "page_total": page_total, "list": listed}})
 
 
 class Script:
-    """Answers with a status, or with the page asked for of a block given as (height, pages)."""
+    """Answers with a status, a body, or the page asked for of a block given as (height, pages)."""
 
-    def __init__(self, *answers: int | tuple[int, int]):
-        self.answers = iter(answers)
+    def __init__(self, *answers: int | str | tuple[int | None, int]):
+        self.answers = list(answers)
         self.waits = []
 
-    def fetch(self, page: int) -> Reply | None:
-        answer = next(self.answers, None)
-        if isinstance(answer, tuple):
-            return Reply(0, at("2024-01-01"), page, 200, body(answer[0], page, answer[1]))
-        return answer and Reply(0, at("2024-01-01"), page, answer, "")
+    def fetch(self, page: int) -> Reply:
+        answer = self.answers.pop(0)
+        if isinstance(answer, int):
+            return Reply(0, at("2024-01-01"), page, answer, "")
+        text = answer if isinstance(answer, str) else body(answer[0], page, answer[1])
+        return Reply(0, at("2024-01-01"), page, 200, text)
 
     def wait(self, seconds: float) -> None:
         self.waits.append(seconds)
 
 
+def steps(replies) -> list[tuple[int, str]]:
+    return [(page, action) for _, _, page, _, _, action, _ in replies]
+
+
 def polled(script: Script, **pacing) -> list[tuple[int, str]]:
-    poller = Poller(script, Pacing(**{"sweeps_per_batch": 99, **pacing}))
-    return [(page, action) for _, _, page, _, _, action, _ in poller.replies()]
+    poller, found = Poller(script, Pacing(**pacing)), []
+    while script.answers:
+        found += steps(poller.sweep())
+    return found
+
+
+def reader_of(script: Script):
+    class Scripted(LedgerFeed):
+        connect = staticmethod(lambda url, number: script)
+
+    return Scripted({"feeds": "scripted", "max_failures": "1"}).simpleStreamReader(None)
 
 
 def test_a_block_is_read_page_by_page_and_then_left_alone():
@@ -49,19 +71,32 @@ def test_a_block_is_read_page_by_page_and_then_left_alone():
     assert script.waits == [3, 60, 3, 300, 3]
 
 
-def test_a_block_that_appears_midway_is_read_from_its_first_page():
+def test_a_block_that_appears_midway_is_passed_on_from_its_first_page():
     found = polled(Script((7, 3), (8, 2), (8, 2), (8, 2)))
-    assert found == [(1, "next_page"), (2, "start_over"), (1, "next_page"), (2, "start_over")]
+    assert found == [(1, "next_page"), (2, "new_block"), (1, "next_page"), (2, "start_over")]
+    *_, glimpse = Poller(Script((7, 3), (8, 2)), Pacing()).sweep()
+    assert Reply(*glimpse[:5]).body is None
 
 
-def test_a_shrinking_page_total_ends_the_sweep():
+def test_the_sweep_follows_a_page_total_that_shrinks_or_grows():
     assert polled(Script((7, 3), (7, 1), (7, 1)))[1:] == [(2, "start_over"), (1, "idle")]
+    assert [page for page, _ in polled(Script((7, 2), (7, 3), (7, 3)))] == [1, 2, 3]
+
+
+def test_another_page_than_was_asked_for_is_a_failure():
+    found = polled(Script((7, 3), body(7, 3, 3), (7, 3), (7, 3)))
+    assert found[1:] == [(2, "retry"), (2, "next_page"), (3, "start_over")]
 
 
-def test_failures_restart_the_sweep_without_ending_the_batch():
-    script = Script((7, 2), 502, 200, (7, 2), (7, 2), (7, 2))
-    found = polled(script, max_failures=2, sweeps_per_batch=1)
-    assert found[1:] == [(2, "retry"), (2, "start_over"), (1, "next_page"), (2, "start_over")]
+def test_an_empty_page_is_recorded_and_passed():
+    found = polled(Script((7, 3), (None, 3), (7, 3), (7, 3)))
+    assert found == [(1, "next_page"), (2, "next_page"), (3, "start_over"), (1, "idle")]
+
+
+def test_a_failing_page_hides_no_other_and_is_the_only_one_asked_for_again():
+    found = polled(Script((7, 3), 502, 200, (7, 3), (7, 3), (7, 3), (7, 3)), max_failures=2)
+    assert found[1:4] == [(2, "retry"), (2, "postpone"), (3, "start_over")]
+    assert found[4:] == [(1, "next_page"), (2, "start_over"), (1, "idle")]
 
 
 def test_a_feed_without_a_first_page_fails_the_batch():
@@ -69,6 +104,22 @@ def test_a_feed_without_a_first_page_fails_the_batch():
         polled(Script(404, 404), max_failures=2)
 
 
+def test_a_rate_limit_as_a_batch_is_planned_doubles_nothing():
+    reader = reader_of(Script(429, (7, 2), (7, 2), 429, (7, 2)))
+    first, offset = reader.read(reader.initialOffset())
+    second, _ = reader.read(json.loads(json.dumps(offset)))
+    assert steps(first) == [(1, "back_off"), (1, "next_page"), (2, "start_over")]
+    assert steps(second) == [(1, "back_off"), (1, "idle")]
+
+
+@pytest.mark.parametrize(("height", "pages"), [(7, [1, 3]), (8, [])])
+def test_a_lost_batch_is_read_again_without_the_pages_of_the_next(height, pages):
+    reader = reader_of(Script((7, 3), 502, (7, 3), *[(height, 3)] * 3))
+    _, offset = reader.read(reader.initialOffset())
+    again = reader.readBetweenOffsets(reader.initialOffset(), offset)
+    assert [page for page, _ in steps(again)] == pages
+
+
 def test_an_unreachable_feed_gives_replies_with_rising_ids(tmp_path):
     connection = HttpConnection(f"{tmp_path.as_uri()}/{{page}}.json", number=3)
     first, second = connection.fetch(1), connection.fetch(1)
