@@ -8,22 +8,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive throughout, so that long fields neither backtrack nor exhaust the stack.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED}"|[^",]*+)'
 
 # How a value of each type must be written.
 _SPELLINGS = {
+    "int": r"-?[0-9]++",
     "bigint": r"-?[0-9]++",
     "double": r"-?[0-9]++(?:\.[0-9]++)?",
     "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
 
+def is_well_quoted(line: Column, *, starts_open: bool = False, ends_open: bool = False) -> Column:
+    """Whether quotes only enclose fields, given whether the line starts and ends inside one."""
+    rest = rf'(?:{_FIELD},)*+"{_QUOTED}' if ends_open else rf"{_FIELD}(?:,{_FIELD})*+"
+    if starts_open:
+        rest = rf'{_QUOTED}(?:",{rest})?' if ends_open else rf'{_QUOTED}"(?:,{rest})?'
+    return line.rlike(rf"\A{rest}\z")
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line, unquoted and untrimmed; null if the line misuses quotes."""
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        well_quoted, F.transform(written, _unquote)
+        is_well_quoted(line), F.transform(written, _unquote)
     )
 
 

@@ -1,11 +1,14 @@
 """Reading the card issuer's CSV exports from files."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.files import Folder
+from tallyworks.functions.csv_text import is_well_quoted, narrowest_type, typed_field
 from tallyworks.session import concurrently
 from tallyworks.sources.schemas import EXPORTS
 
@@ -21,6 +24,8 @@ DIALECT = {
     "timestampNTZFormat": TIME_FORMAT,
 }
 
+_NUMERIC = ["int", "bigint", "double"]
+
 
 def read_export(
     spark: SparkSession, path: str, declared: str | None = None, *, multiline: bool = False
@@ -28,35 +33,84 @@ def read_export(
     """Read a CSV file, or a folder of its parts. A malformed line fails the job that reads it.
 
     The header decides the columns and their order. Those in the ``declared`` schema get its
-    types and the rest are text; with no schema, all types are inferred in an extra pass.
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file.
+    types and the rest are text; with no schema, all types are inferred in an extra pass. Fields
+    must be spelled as ``typed_field`` asks, so ``NaN`` is no number. Misused quotes are refused
+    at once. ``multiline`` allows line breaks inside quotes, at the price of one task per file.
     """
-
-    def reader():
-        return spark.read.options(
-            **DIALECT,
-            mode="FAILFAST",
-            unescapedQuoteHandling="RAISE_ERROR",
-            enforceSchema=False,
-            multiLine=multiline,
-        )
-
+    _check_quotes(spark, path, multiline)
+    fields = spark.read.options(
+        **DIALECT,
+        mode="FAILFAST",
+        unescapedQuoteHandling="RAISE_ERROR",
+        enforceSchema=False,
+        multiLine=multiline,
+        columnPruning=False,
+    ).csv(path)
     if declared is None:
-        return reader().csv(path, inferSchema=True)
-    known = {field.name.lower(): field for field in StructType.fromDDL(declared)}
-    columns = [known.get(field.name.lower(), field) for field in reader().csv(path).schema]
-    return reader().csv(path, StructType(columns))
+        columns = zip(fields.columns, _inferred_types(fields), strict=True)
+    else:
+        known = {field.name.lower(): field for field in StructType.fromDDL(declared)}
+        chosen = [known.get(field.name.lower(), field) for field in fields.schema]
+        columns = [(field.name, field.dataType.simpleString()) for field in chosen]
+    return fields.select([_typed(text, *column) for text, column in zip(_each(fields), columns)])
 
 
 def read_export_folder(
-    spark: SparkSession, folder: str, *, multiline: bool = False
+    spark: SparkSession,
+    folder: str,
+    schemas: Mapping[str, str] = EXPORTS,
+    *,
+    multiline: bool = False,
 ) -> dict[str, DataFrame]:
     """Read every ``*.csv`` of a folder as a typed table, keyed by its file stem."""
     names = Folder(spark, folder).names()
     stems = [name.removesuffix(".csv") for name in names if name.endswith(".csv")]
 
     def read(stem: str) -> DataFrame:
-        return read_export(spark, f"{folder}/{stem}.csv", EXPORTS.get(stem), multiline=multiline)
+        return read_export(spark, f"{folder}/{stem}.csv", schemas.get(stem), multiline=multiline)
 
     tables = concurrently(spark, *[partial(read, stem) for stem in stems])
     return dict(zip(stems, tables, strict=True))
+
+
+def _each(fields: DataFrame) -> list[Column]:
+    return [F.col("`" + name.replace("`", "``") + "`") for name in fields.columns]
+
+
+def _typed(text: Column, name: str, type_name: str) -> Column:
+    complaint = F.concat(F.lit(f"MALFORMED field: {name} is no {type_name}: "), text)
+    misfit = F.when(text != "", F.raise_error(complaint))
+    return F.coalesce(typed_field(text, type_name), misfit).alias(name)
+
+
+def _inferred_types(fields: DataFrame) -> list[str]:
+    def widest(kinds: list[str]) -> str:
+        if kinds == ["timestamp"]:
+            return "timestamp_ntz"
+        is_numeric = kinds and set(kinds) <= set(_NUMERIC)
+        return max(kinds, key=_NUMERIC.index) if is_numeric else "string"
+
+    seen = [F.collect_set(narrowest_type(text)) for text in _each(fields)]
+    return [widest(kinds) for kinds in fields.select(seen).first() or []]
+
+
+def _check_quotes(spark: SparkSession, path: str, multiline: bool) -> None:
+    """Spark's parser lets a quote inside a bare field pass, so the raw lines are checked.
+
+    A line alone does not tell whether it starts inside quotes. But one with an odd number of them
+    must open or close a field, and there must be as many of the one as of the other.
+    """
+    line = F.col("value")
+    stays_outside, opens, closes, stays_inside = (
+        is_well_quoted(line, starts_open=starts, ends_open=ends)
+        for starts in (False, True)
+        for ends in (False, True)
+    )
+    lines = spark.read.text(path).where(line.contains('"') & ~stays_outside)
+    is_hopeless = ~(opens | closes | stays_inside) if multiline else F.lit(True)
+    hopeless, only_opening, only_closing, either = lines.select(
+        *map(F.count_if, [is_hopeless, opens & ~closes, closes & ~opens, opens & closes])
+    ).first()
+    unmatched = abs(only_opening - only_closing)
+    if hopeless or unmatched > either or (unmatched + either) % 2:
+        raise ValueError(f"MALFORMED line: {path} has quotes that enclose no field")
