@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.ledger import (
     addresses,
+    amounts,
     coverage,
     fees,
     graph,
@@ -53,6 +54,17 @@ def page_handoff_json(spark: SparkSession, data_dir: str, output: str | None = N
     return handoff.hand_over(sent, output or new_folder(spark, "page_messages"))
 
 
+def ledger_amount_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whether each transaction's inputs equal its outputs plus its fee; the rest is set aside."""
+    tables = read_tables(spark, data_dir, "block_pages", "page_amounts")
+    return amounts.audit(*tables, output or new_folder(spark, "amount_audit"))
+
+
+def address_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each address received and spent in each block, and its running balance."""
+    return amounts.statements(*read_tables(spark, data_dir, "block_pages", "page_amounts"))
+
+
 def ack_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records sent per page against the count that the receiver acknowledged."""
     return handoff.reconcile(*read_tables(spark, data_dir, "block_pages", "page_acks"))

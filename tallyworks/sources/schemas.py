@@ -37,6 +37,10 @@ TABLES = {
         fetch_id bigint, fetched_at timestamp_ntz, requested_page int, page int, page_total int,
         txs {page_entries()}
     """,
+    "page_amounts": """
+        fetch_id bigint,
+        entries array<struct<input_amounts: array<bigint>, output_amounts: array<bigint>>>
+    """,
     "page_acks": "fetch_id bigint, acked_at timestamp_ntz, total_processed int",
     "feed_responses": """
         response_id bigint, fetched_at timestamp_ntz, requested_page int, http_status int,

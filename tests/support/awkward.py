@@ -86,6 +86,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "block_pages": pages,
         "page_acks": _with_copies(random, [_ack(random, random.choice(pages)) for _ in range(200)]),
         "feed_responses": [_feed_response(random, n) for n in random.sample(range(900), 300)],
+        "page_amounts": [_amounts(random, page) for page in [*pages[10:], _page(random, 999)]],
     }
 
 
@@ -221,6 +222,23 @@ def _page(random: Random, fetch_id: int) -> dict:
     }
 
 
+def _amounts(random: Random, page: dict) -> dict:
+    def split(parts: list | None, whole: int) -> list | None:
+        right = [whole, *[0] * (len(parts) - 1)] if parts else []
+        wrong = [None, right[1:], [*right, 1], *([value] * len(right) for value in (None, -1, 7))]
+        return random.choice([right] * 20 + wrong)
+
+    def worth(entry: dict) -> dict:
+        value, fee = entry.get("outputs_value") or 0, entry.get("fee") or 0
+        return {
+            "input_amounts": split(entry.get("inputs"), value + fee),
+            "output_amounts": split(entry.get("outputs"), value),
+        }
+
+    entries = [_maybe(random, worth(entry or {})) for entry in page["txs"] or []]
+    return {"fetch_id": page["fetch_id"], "entries": _maybe(random, entries[:4])}
+
+
 def _ack(random: Random, page: dict) -> dict:
     delay = random.choice([-1, 0, 5, 60, 60.000001, 9000])
     return {
