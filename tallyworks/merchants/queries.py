@@ -5,7 +5,7 @@ A job that stores tables keeps them below ``output``, or else in a new scratch f
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.merchants import counts, declines, names
+from tallyworks.merchants import affinity, counts, declines, names
 from tallyworks.sinks.catalog import publish
 from tallyworks.sources.tables import read_table, read_tables
 
@@ -51,3 +51,8 @@ def merchant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_typo_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rare merchant names that are one typing slip from a much more common one."""
     return names.typo_matches(read_table(spark, data_dir, "card_transactions"))
+
+
+def merchant_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each merchant, the five others whose customers overlap most with its own."""
+    return affinity.closest_merchants(read_table(spark, data_dir, "card_transactions"))
