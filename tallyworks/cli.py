@@ -7,13 +7,13 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from tallyworks.files import Folder
-from tallyworks.plans import card_batch
+from tallyworks.plans import card_batch, user_sql
 from tallyworks.rates.replies import read_rate_document
 from tallyworks.registry import STREAM_JOBS, all_queries
 from tallyworks.session import build_session
 from tallyworks.sinks.tables import superseded_folders
 from tallyworks.streaming import polling
-from tallyworks.streaming.backfill import DEFAULT_BATCHES, backfill
+from tallyworks.streaming.backfill import backfill
 
 PREVIEW_ROWS = 10
 
@@ -50,8 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--multiline", action="store_true", help="allow line breaks inside quotes")
 
     sql = command("sql", _sql)
-    sql.add_argument("exports", help="as for card-batch; each file is a view named by its stem")
-    sql.add_argument("statements", nargs="+", type=Path, help="files of Spark SQL, run in order")
+    sql.add_argument("folder", help="any folder of CSV files; each is a table named by its stem")
+    sql.add_argument("statements", nargs="+", type=Path, help="files or folders of Spark SQL")
+    sql.add_argument("--rates", help="the path or URL of the rates, for the table usd_rates")
+    sql.add_argument("--output", help="the folder for the results, instead of the warehouse")
+    sql.add_argument("--multiline", action="store_true", help="allow line breaks inside quotes")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAM_JOBS, metavar="name", help="see 'list'")
@@ -60,9 +63,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '3 seconds'")
     stream.add_argument("--max-files", type=int, help="the most files per input in one batch")
     stream.add_argument("--rates", help="the path or URL of the rates, for card_spend")
-    stream.add_argument("--forget-after", help="how long to remember rows, such as '30 days'")
     stream.add_argument("--history", help="on the first run, a folder of tables to replay first")
-    stream.add_argument("--history-batches", type=int, default=DEFAULT_BATCHES, metavar="N")
+    stream.add_argument("--history-batches", type=int, metavar="N", help="by default, by size")
 
     poll = command("poll", _poll)
     poll.add_argument("inbox", help="the folder to land the replies in")
@@ -108,15 +110,13 @@ def _card_batch(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Preview your own SQL on CSV exports. Later files can read earlier ones by their stem."""
+    """Publish and preview your own SQL on CSV files, the card reports and its other results."""
     spark = build_session()
-    for name, table in card_batch.read_inputs(spark, options.exports).items():
-        table.createOrReplaceTempView(f"`{name}`")
-    for path in options.statements:
-        result = spark.sql(path.read_text(encoding="utf-8"))
-        result.createOrReplaceTempView(f"`{path.stem}`")
-        print(path.stem)
-        result.show(PREVIEW_ROWS)
+    tables = user_sql.csv_tables(spark, options.folder, options.rates, multiline=options.multiline)
+    results = user_sql.run_files(spark, tables, options.statements, options.output)
+    for name, result in results.items():
+        print(name)
+        user_sql.preview(result, PREVIEW_ROWS).show()
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -124,12 +124,9 @@ def _stream(options: argparse.Namespace) -> None:
     job_type = STREAM_JOBS[options.name]
     if _takes(job_type, "rates") != bool(options.rates):
         raise SystemExit("card_spend needs --rates, and no other job takes it")
-    if options.forget_after and not _takes(job_type, "forget_after"):
-        raise SystemExit(f"{options.name} does not take --forget-after")
     spark = build_session()
     rates = [read_rate_document(spark, options.rates)] if options.rates else []
-    memory = {"forget_after": options.forget_after} if options.forget_after else {}
-    job = job_type(spark, options.output, *rates, **memory)
+    job = job_type(spark, options.output, *rates)
     if options.history:
         backfill(job, options.history, options.history_batches)
     job.run(options.inbox, every=options.every, max_files=options.max_files)

@@ -1,5 +1,6 @@
 """The card batch: from a folder of CSV exports and a rate document to five stored reports."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,21 +58,19 @@ def run(
     loads = [partial(snapshot, rows, f"{output}/inputs/{stem}") for stem, rows in files.items()]
     tables = dict(zip(files, concurrently(spark, *loads), strict=True))
 
-    instances, transactions = tables["card_instance"], tables["transactions"]
-    independent = {
-        "card_lifecycle": lifecycle.milestones(
-            tables["card"], instances, tables["card_instance_shipping"], transactions
-        ),
-        "cancelled_cards": cancellation.cancelled(instances),
-        "tx_by_merchant_status": counts.by_merchant_and_status(transactions),
-        "top_spenders": spending.top_cards(transactions, tables["usd_rates"]),
-    }
+    independent = _first_reports(tables)
     reports = dict(zip(independent, publish_all(independent, output), strict=True))
     slow_cards = lifecycle.slow_starters(reports["card_lifecycle"])
     reports["slow_cards"] = publish(slow_cards, "slow_cards", output)
     return reduce(DataFrame.union, [_control_total(name, reports[name]) for name in REPORTS])
 
 
+def build_reports(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five reports by name, not stored, from tables named as by ``read_inputs``."""
+    reports = _first_reports(tables)
+    return {**reports, "slow_cards": lifecycle.slow_starters(reports["card_lifecycle"])}
+
+
 def preview(spark: SparkSession, output: str, report: str, rows: int = 10) -> DataFrame:
     """The first rows of a stored report: a ranking from its top, the others by card."""
     rankings = {
@@ -82,6 +81,18 @@ def preview(spark: SparkSession, output: str, report: str, rows: int = 10) -> Da
     return read_published(spark, report, output).orderBy(*order).limit(rows)
 
 
+def _first_reports(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    instances, transactions = tables["card_instance"], tables["transactions"]
+    return {
+        "card_lifecycle": lifecycle.milestones(
+            tables["card"], instances, tables["card_instance_shipping"], transactions
+        ),
+        "cancelled_cards": cancellation.cancelled(instances),
+        "tx_by_merchant_status": counts.by_merchant_and_status(transactions),
+        "top_spenders": spending.top_cards(transactions, tables["usd_rates"]),
+    }
+
+
 def _control_total(report: str, rows: DataFrame) -> DataFrame:
     return rows.agg(
         F.lit(report).alias("report"),

@@ -3,18 +3,24 @@
 A job that stores tables keeps them below ``output``, or else in a new scratch folder.
 """
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.batching import with_batch_number
-from tallyworks.plans import export_load
+from tallyworks.plans import export_load, user_sql
 from tallyworks.plans.archive import TransactionArchive
 from tallyworks.plans.instance_updates import CancelledCards, InstanceTable
+from tallyworks.plans.purge import CardStore, purge
 from tallyworks.sinks.scratch import checkpointed, new_folder
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.schemas import CARD_TABLES
+from tallyworks.sources.tables import read_table, read_tables
 
 UPDATE_BATCHES = 3
 
+MONTHLY_CARDS = Path(__file__).with_name("monthly_cards")
+
 
 def csv_folder_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the CSV exports into typed tables, refusing files with a malformed line."""
@@ -50,3 +56,17 @@ def cancelled_cards_refresh(
     report = CancelledCards(spark, output or new_folder(spark, "cancelled_cards"))
     report.start_from(read_table(spark, data_dir, "card_instance"))
     return report.refresh(read_table(spark, data_dir, "card_instance_updates"))
+
+
+def report_sql_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run a folder of SQL files on top of the card reports: the cards by month of ordering."""
+    tables = {name: read_table(spark, data_dir, name) for name in (*CARD_TABLES, "usd_rates")}
+    return user_sql.run_files(spark, tables, [MONTHLY_CARDS], output)["by_month"]
+
+
+def card_data_purge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the card tables, erase the cards cancelled over a year ago, and count what is left."""
+    tables = read_tables(spark, data_dir, *CARD_TABLES)
+    store = CardStore(spark, output or new_folder(spark, "card_store"))
+    store.load(*tables)
+    return purge(store, tables[-1].select(F.max("tx_date").cast("date")).first()[0])

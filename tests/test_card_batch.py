@@ -5,7 +5,7 @@ from io import BytesIO
 import pytest
 
 from tallyworks import cli
-from tallyworks.plans import card_batch
+from tallyworks.plans import card_batch, user_sql
 from tallyworks.rates import replies
 from tallyworks.sinks.catalog import read_published
 from tallyworks.sources.csv_exports import read_export_folder
@@ -76,6 +76,8 @@ def test_previews_start_at_the_top(spark, reports):
         "4,1,Shop,completed,one,USD,2024-01-20 00:00:00",
         "4,1,Shop,completed,1,USD,2024-02-30 00:00:00",
         '4,1,"Sh"op",completed,1,USD,2024-01-20 00:00:00',
+        '4,1,Sh"op,completed,1,USD,2024-01-20 00:00:00',
+        "4,1,Shop,completed,NaN,USD,2024-01-20 00:00:00",
     ],
 )
 def test_a_malformed_line_fails_the_run_and_changes_no_report(spark, reports, tmp_path, line):
@@ -85,6 +87,13 @@ def test_a_malformed_line_fails_the_run_and_changes_no_report(spark, reports, tm
     assert read_published(spark, "top_spenders", reports).count() == 2
 
 
+@pytest.mark.parametrize("line", ['1,b"c', '1,b"', '1,"b', "1", "1,b,c"])
+def test_sql_on_any_folder_fails_on_a_malformed_line_that_it_does_not_read(spark, tmp_path, line):
+    (tmp_path / "things.csv").write_text(f'id,name\n2,"two\nlines"\n{line}\n')
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        user_sql.query_csv_folder(spark, str(tmp_path), "SELECT 1 FROM things", multiline=True)
+
+
 def test_missing_files_and_unusable_rates_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="card_instance.csv"):
         card_batch.run(spark, export(tmp_path / "a", card_instance=None), str(tmp_path / "out"))
@@ -155,6 +164,27 @@ def test_command_runs_statements_that_build_on_each_other(command, tmp_path):
     assert "171.0" in command("sql", export(tmp_path / "in"), *statements)
 
 
+def test_command_runs_a_folder_on_the_reports_and_never_on_stale_results(spark, command, tmp_path):
+    exports, folder = export(tmp_path / "in"), tmp_path / "sql"
+    folder.mkdir()
+    (folder / "a_doubled.sql").write_text("SELECT 2 * (SELECT n FROM Z_Counted) AS n")
+    for report, n in [("card_lifecycle", 4), ("slow_cards", 2)]:
+        text = f"WITH a_doubled AS (SELECT * FROM {report}) SELECT count(*) AS n FROM a_doubled"
+        (folder / "z_counted.sql").write_text(text)
+        command("sql", exports, folder, "--output", tmp_path / "out")
+        assert rows_of(spark.table("a_doubled")) == [(n,)]
+
+
+def test_command_runs_sql_on_any_folder_with_rates_from_elsewhere(command, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "card.csv").write_text("unit,list.price\nEUR,21.25\n")
+    (tmp_path / "latest.json").write_text('{"rates": {"EUR": 0.5}}')
+    text = "SELECT `list.price` / dollar AS usd FROM card JOIN usd_rates ON symbol = unit"
+    (tmp_path / "prices.sql").write_text(text)
+    arguments = tmp_path / "in", tmp_path / "prices.sql", "--rates", tmp_path / "latest.json"
+    assert "42.5" in command("sql", *arguments)
+
+
 def test_command_runs_a_stream(command, tmp_path):
     inbox = deliver(tmp_path / "in", block_pages=[page(1, 1, [entry(5, 1234), entry(5, 1)])])
     assert "618" in command("stream", "page_fees", inbox, tmp_path / "out")
