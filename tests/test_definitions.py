@@ -4,12 +4,14 @@ None may get there by pairing all rows, or by calling Python row by row.
 """
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyworks.definitions import defined_names, definition
 from tallyworks.registry import all_queries
-from tests.support.compare import assert_matches_sql, plan_of
+from tests.support.compare import assert_matches_sql
 from tests.support.head_start import runs
 
 DEFINITIONS = {name: name for name in sorted(defined_names() & all_queries().keys())}
@@ -17,10 +19,40 @@ DEFINITIONS["stream_card_lifecycle"] = "card_lifecycle"
 DEFINITIONS["stream_block_completeness"] = "block_completeness"
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def plans_checked_before_writing(spark):
+    """A stored result is only read back, so what made it is checked as it is written."""
+    write, checkpoint = DataFrameWriter.parquet, type(spark.range(0)).checkpoint
+
+    def checked_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        return write(writer, *arguments, **options)
+
+    def checked_checkpoint(rows):
+        assert_scalable(rows)
+        return checkpoint(rows)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", checked_write),
+        patch.object(type(spark.range(0)), "checkpoint", checked_checkpoint),
+    ):
+        yield
+
+
+def test_pairing_all_rows_is_noticed_before_the_write(spark, tmp_path):
+    with pytest.raises(AssertionError):
+        spark.range(2).crossJoin(spark.range(2).toDF("other")).write.parquet(str(tmp_path / "out"))
+
+
 @runs(*DEFINITIONS)
 def test_query_matches_its_definition(outcome, name):
     assert_matches_sql(outcome.rows, definition(DEFINITIONS[name]), outcome.data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(outcome.result))
+    assert_scalable(outcome.result)
 
 
 def test_unknown_definition_is_refused():
