@@ -6,24 +6,34 @@ unsigned 64-bit integers with a row per field.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from functools import partial
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.skew import shuffle_width
+
 BLOCKS = "shard long, kind int, block binary"
 
 # The records that a task unpacks at a time where it need not see them all together.
 RECORDS_AT_A_TIME = 400_000
 
+# The most blocks that a task cuts its records into. With more, they would be too small to compress.
+FAN_OUT = 1_024
+
+# Beyond this many shards, a task works through several, one after another.
+MAX_TASKS = 1 << 15
+
 # Values below this take three bytes before compression. It stands in for each larger one.
 _ESCAPE = 0xFFFFFF
 
 Received = Iterator[tuple[int, Iterator[np.ndarray]]]
+ShardFunction = Callable[[int, Received], Iterable[pa.RecordBatch]]
 
 
 def pack(records: np.ndarray) -> bytes:
@@ -69,17 +79,66 @@ def to_blocks(records: np.ndarray, shards: np.ndarray | int, kind: int = 0) -> p
     )
 
 
+class Route:
+    """The way to any number of shards.
+
+    Beyond ``FAN_OUT`` shards, a block first goes to a relay for a whole range of them. The relays
+    merge what many tasks sent and cut it finer, in one hop for each further factor of ``FAN_OUT``.
+    """
+
+    def __init__(self, shards: int):
+        self.shards = shards
+        self._ranges = [1]
+        while self._ranges[0] * FAN_OUT < shards:
+            self._ranges.insert(0, self._ranges[0] * FAN_OUT)
+
+    def send(self, records: np.ndarray, shards: np.ndarray, kind: int = 0) -> pa.RecordBatch:
+        """Within a task: rows of ``BLOCKS`` that start each record on the way to its shard."""
+        return _to_ranges(records, shards, kind, self._ranges[0])
+
+    def relayed(self, sent: DataFrame) -> DataFrame:
+        """Turn the rows that ``send`` made into blocks for single shards."""
+        for width, finer in pairwise(self._ranges):
+            relay = F.col("shard") + F.spark_partition_id() % width
+            sent = _dealt(sent, relay, self.shards, partial(_cut_finer, finer), BLOCKS)
+        return sent
+
+
 def per_shard(
-    blocks: DataFrame,
-    tasks: int,
-    function: Callable[[int, Received], Iterable[pa.RecordBatch]],
-    schema: str = BLOCKS,
+    blocks: DataFrame, shards: int, function: ShardFunction, schema: str = BLOCKS
 ) -> DataFrame:
     """Shuffle ``blocks`` and call ``function`` with each shard and what it received.
 
     That comes as pairs of a kind, in rising order, and a stream of its records in bounded pieces.
     """
+    return _dealt(blocks, F.col("shard"), shards, function, schema)
+
+
+def shards_for(spark: SparkSession, size: int, shard_size: int) -> int:
+    """Enough shards to keep to ``shard_size``, or smaller ones to give every task work."""
+    return max(size // shard_size + 1, min(shuffle_width(spark), 32 * size // shard_size))
+
+
+def whole(pieces: Iterable[np.ndarray]) -> np.ndarray:
+    """All records of a stream together."""
+    return np.hstack(list(pieces))
+
+
+def _to_ranges(records: np.ndarray, shards: np.ndarray, kind: int, width: int) -> pa.RecordBatch:
+    if width == 1:
+        return to_blocks(records, shards, kind)
+    return to_blocks(np.vstack([records, shards % width]), shards - shards % width, kind)
+
+
+def _cut_finer(width: int, first: int, received: Received) -> Iterator[pa.RecordBatch]:
+    for kind, pieces in received:
+        for piece in pieces:
+            yield _to_ranges(piece[:-1], first + piece[-1], kind, width)
 
+
+def _dealt(
+    blocks: DataFrame, place: Column, places: int, function: ShardFunction, schema: str
+) -> DataFrame:
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             row
@@ -90,16 +149,12 @@ def per_shard(
             kinds = groupby(own, itemgetter(1))
             yield from function(shard, ((kind, _pieces(same)) for kind, same in kinds))
 
-    task = F.pmod("shard", F.lit(tasks)).cast("int")
-    dealt = blocks.select("shard", "kind", "block").repartitionById(tasks, task)
+    tasks = min(places, MAX_TASKS)
+    task = F.pmod(place, F.lit(tasks)).cast("int").alias("task")
+    dealt = blocks.select("shard", "kind", "block", task).repartitionById(tasks, "task")
     return dealt.sortWithinPartitions("shard", "kind").mapInArrow(of_task, schema)
 
 
-def whole(pieces: Iterable[np.ndarray]) -> np.ndarray:
-    """All records of a stream together."""
-    return np.hstack(list(pieces))
-
-
 def _pieces(rows: Iterable[tuple[int, int, pa.Scalar]]) -> Iterator[np.ndarray]:
     held, count = [], 0
     for _, _, block in rows:

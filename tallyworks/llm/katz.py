@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import katz_shards, vocabulary
 from tallyworks.llm.arrays import scrambled
-from tallyworks.llm.blocks import BLOCKS, Received, per_shard, to_blocks, unpack, whole
+from tallyworks.llm.blocks import BLOCKS, Received, Route, per_shard, unpack, whole
 from tallyworks.llm.katz_shards import MAX_DISCOUNTED, Discounts, Layout, good_turing
 from tallyworks.llm.tables import freeing_shuffles, staged, texts_by_id
+from tallyworks.operators.joins import lookup_small
 from tallyworks.sinks.scratch import new_folder
 
 TABLES = {
@@ -115,9 +116,9 @@ def score(docs: DataFrame, model: KatzModel, *, passes: int = 3) -> DataFrame:
     take less shuffle space at a time.
     """
     docs, layout = texts_by_id(docs), model.layout
-    copies = _copies(model)
-    result_shards = docs.count() // _DOCUMENTS_PER_TASK + 1
-    score_shard = partial(katz_shards.score_shard, layout, model.discounts, result_shards)
+    tables, copies = _replicated(model)
+    results = Route(docs.count() // _DOCUMENTS_PER_TASK + 1)
+    score_shard = partial(katz_shards.score_shard, layout, model.discounts, results)
 
     def visit(shards: range, tables: DataFrame, tokens: DataFrame) -> DataFrame:
         wanted = (F.col("shard") % _COPY_STRIDE).between(shards.start, shards.stop - 1)
@@ -132,17 +133,17 @@ def score(docs: DataFrame, model: KatzModel, *, passes: int = 3) -> DataFrame:
 
     every = range(layout.shards)
     rare = vocabulary.rare_ngrams(docs, layout.order, layout.common, model.tokens, sending(every))
-    rare = staged(rare)
-    results = []
+    rare = staged(layout.route.relayed(rare))
+    visits = []
     step = math.ceil(layout.shards / passes)
     for shards in (every[start : start + step] for start in every[::step]):
         common = vocabulary.common_ngrams(docs, layout.order, layout.common, sending(shards))
-        results.append(visit(shards, _tables(model, shards, copies), common.unionByName(rare)))
-    first_visits = reduce(DataFrame.unionByName, results)
-    passed_on = F.col("kind") == katz_shards.MATCHED
-    second_visits = visit(every, model.contexts, first_visits.where(passed_on))
-    scores = first_visits.where(~passed_on).unionByName(second_visits)
-    return per_shard(scores, result_shards, _add_up, SCORES)
+        visits.append(visit(shards, tables, layout.route.relayed(common).unionByName(rare)))
+    first_visits = reduce(DataFrame.unionByName, visits)
+    is_passed_on = F.col("kind") == katz_shards.MATCHED
+    passed_on = layout.route.relayed(first_visits.where(is_passed_on))
+    scores = first_visits.where(~is_passed_on).unionByName(visit(every, model.contexts, passed_on))
+    return per_shard(results.relayed(scores), results.shards, _add_up, SCORES)
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -153,12 +154,13 @@ def _count_ngrams(docs: DataFrame, tokens: DataFrame, layout: Layout) -> DataFra
     def send(records: np.ndarray) -> pa.RecordBatch:
         records[0] = 1
         ngrams = katz_shards.summed(records)
-        return to_blocks(ngrams, layout.dealt_by(ngrams[-3], ngrams[-2]))
+        return layout.route.send(ngrams, layout.dealt_by(ngrams[-3], ngrams[-2]))
 
     common = vocabulary.common_ngrams(docs, layout.order, layout.common, send)
     rare = vocabulary.rare_ngrams(docs, layout.order, layout.common, tokens, send)
     count = partial(katz_shards.count_shard, layout)
-    return per_shard(common.unionByName(rare), layout.shards, count, TABLES["ngrams"])
+    blocks = layout.route.relayed(common.unionByName(rare))
+    return per_shard(blocks, layout.shards, count, TABLES["ngrams"])
 
 
 def _spectra(ngrams: DataFrame, order: int) -> list[dict[int, int]]:
@@ -176,27 +178,24 @@ def _weigh_contexts(ngrams: DataFrame, layout: Layout, discounts: Discounts) ->
             for block in batch["block"]:
                 yield from katz_shards.context_sums(layout, discounts, unpack(block.as_py()))
 
-    weigh = partial(katz_shards.context_weights, discounts)
-    return per_shard(ngrams.select("block").mapInArrow(sums, BLOCKS), layout.shards, weigh)
+    blocks = layout.route.relayed(ngrams.select("block").mapInArrow(sums, BLOCKS))
+    return per_shard(blocks, layout.shards, partial(katz_shards.context_weights, discounts))
 
 
-def _copies(model: KatzModel) -> np.ndarray:
-    """How many tasks serve each shard: several if it holds a very frequent pair of tokens."""
+def _replicated(model: KatzModel) -> tuple[DataFrame, np.ndarray]:
+    """The model's blocks once for every task that serves them, and those tasks per shard.
+
+    There are several only for a shard that holds a very frequent pair of tokens.
+    """
     needed = F.ceil(F.col("n_tokens") / (3 * model.layout.tokens_per_shard))
+    crowded = model.ngrams.where(needed > 1).select("shard", needed.alias("copies"))
     copies = np.ones(model.layout.shards, np.uint32)
-    for shard, count in model.ngrams.where(needed > 1).select("shard", needed).collect():
+    for shard, count in crowded.collect():
         copies[shard] = count
-    return copies
-
-
-def _tables(model: KatzModel, shards: range, copies: np.ndarray) -> DataFrame:
-    """The n-grams and contexts of some shards, once for every task that serves them."""
     blocks = model.ngrams.select(*model.contexts.columns).unionByName(model.contexts)
-    needed = F.lit(copies[shards.start : shards.stop].astype(np.int64))
-    last = F.get(needed, (F.col("shard") - shards.start).cast("int")) - 1
-    addresses = F.sequence("shard", F.col("shard") + last * _COPY_STRIDE, F.lit(_COPY_STRIDE))
-    wanted = blocks.where(F.col("shard").between(shards.start, shards.stop - 1))
-    return wanted.withColumn("shard", F.explode(addresses))
+    last = F.col("shard") + F.zeroifnull(F.col("copies") - 1) * _COPY_STRIDE
+    addresses = F.explode(F.sequence("shard", last, F.lit(_COPY_STRIDE))).alias("shard")
+    return lookup_small(blocks, crowded, ["shard"]).select(addresses, "kind", "block"), copies
 
 
 def _send_tokens(
@@ -206,7 +205,7 @@ def _send_tokens(
     wanted = (shard >= shards.start) & (shard < shards.stop)
     records, shard = records.compress(wanted, axis=1), shard[wanted]
     copy = scrambled(records[0]) % copies[shard.view(np.int64)]
-    return to_blocks(records, shard + copy * _COPY_STRIDE, katz_shards.TOKENS)
+    return layout.route.send(records, shard + copy * _COPY_STRIDE, katz_shards.TOKENS)
 
 
 def _add_up(_: int, received: Received) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 
 from tallyworks.llm.arrays import groups, places, scrambled, tuple_hashes
-from tallyworks.llm.blocks import Received, to_blocks, whole
+from tallyworks.llm.blocks import Received, Route, to_blocks, whole
 from tallyworks.llm.vocabulary import BOUNDARY, last_token_counts
 
 # Counts above this are trusted as they are.
@@ -43,6 +43,11 @@ class Layout(NamedTuple):
     tokens_per_shard: int
     common: Broadcast
 
+    @property
+    def route(self) -> Route:
+        """The way to the shards."""
+        return Route(self.shards)
+
     def spread(self, token: np.ndarray) -> np.ndarray:
         """The number of shards for what follows each token."""
         counts = last_token_counts(token, np.zeros_like(token), self.common)
@@ -136,9 +141,9 @@ def context_sums(
         if order == 2:
             copy, part = places(layout.spread(sums[0]).view(np.int64))
             sums = sums.take(copy, axis=1)
-            yield to_blocks(sums, layout.shard(sums[0], part.view(np.uint64)), order)
+            yield layout.route.send(sums, layout.shard(sums[0], part.view(np.uint64)), order)
         else:
-            yield to_blocks(sums, layout.dealt_by(sums[-4], sums[-5]), order)
+            yield layout.route.send(sums, layout.dealt_by(sums[-4], sums[-5]), order)
         lower = counts[numbers]
 
 
@@ -166,7 +171,7 @@ def context_weights(
 
 
 def score_shard(
-    layout: Layout, discounts: Discounts, result_shards: int, shard: int, received: Received
+    layout: Layout, discounts: Discounts, results: Route, shard: int, received: Received
 ) -> Iterator[pa.RecordBatch]:
     """Score the tokens sent to a shard, and pass on those whose contexts lie elsewhere."""
     counts, contexts = {}, {}
@@ -183,10 +188,10 @@ def score_shard(
                 if kind == TOKENS and layout.order > 2:
                     home = layout.dealt_by(tokens[layout.order - 1], tokens[layout.order - 2])
                     away = home != shard
-                    yield to_blocks(tokens.compress(away, axis=1), home[away], MATCHED)
+                    yield layout.route.send(tokens.compress(away, axis=1), home[away], MATCHED)
                     tokens = tokens.compress(~away, axis=1)
                 scores = _scores(layout.order, discounts, contexts, tokens)
-                yield to_blocks(scores, scrambled(scores[0]) % result_shards, SCORES)
+                yield results.send(scores, scrambled(scores[0]) % results.shards, SCORES)
 
 
 def sum_by_document(document: np.ndarray, measures: np.ndarray) -> np.ndarray:

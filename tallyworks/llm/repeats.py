@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import groups, places, scrambled, sliding_hashes, tuple_hashes
-from tallyworks.llm.blocks import BLOCKS, Received, per_shard, to_blocks, whole
+from tallyworks.llm.blocks import BLOCKS, Received, Route, per_shard, whole
 from tallyworks.llm.words import Words, chunks
 
 TEXT_BYTES_PER_SHARD = 8 << 20
@@ -29,15 +29,15 @@ def candidate_spans(texts: DataFrame, window: int) -> DataFrame:
     and an earlier occurrence of it in a span that is and has the same ``origin``.
     """
     size = texts.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    shards = size // TEXT_BYTES_PER_SHARD + 1
-    windows = texts.mapInArrow(partial(_hash_windows, window, shards), BLOCKS)
-    repeats = per_shard(windows, shards, partial(_match_windows, shards))
+    route = Route(size // TEXT_BYTES_PER_SHARD + 1)
+    windows = route.relayed(texts.mapInArrow(partial(_hash_windows, window, route), BLOCKS))
+    repeats = route.relayed(per_shard(windows, route.shards, partial(_match_windows, route)))
     schema = "doc_id long, origin long, is_origin boolean, start long, end long"
-    return per_shard(repeats, shards, partial(_join_windows, window), schema)
+    return per_shard(repeats, route.shards, partial(_join_windows, window), schema)
 
 
 def _hash_windows(
-    window: int, shards: int, batches: Iterator[pa.RecordBatch]
+    window: int, route: Route, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A chunk settles its own repeats, so a common window is looked up once for all of them."""
     for chunk in chunks(batches):
@@ -46,15 +46,15 @@ def _hash_windows(
         hashes = sliding_hashes(words.hashes(), window)[words.offsets[text] + position]
         located = np.vstack([chunk["doc_id"].to_numpy()[text], position]).view(np.uint64)
         firsts, repeats, repeated = _split_repeats(np.vstack([located, hashes]))
-        yield to_blocks(firsts, firsts[2] % shards, _WINDOWS)
+        yield route.send(firsts, firsts[2] % route.shards, _WINDOWS)
         # These take the same way, so a shard's answer is whole even if a rerun cuts other chunks.
-        yield to_blocks(repeats, repeated % shards, _REPEATS)
+        yield route.send(repeats, repeated % route.shards, _REPEATS)
 
 
-def _match_windows(shards: int, _: int, received: Received) -> Iterator[pa.RecordBatch]:
+def _match_windows(route: Route, _: int, received: Received) -> Iterator[pa.RecordBatch]:
     for kind, pieces in received:
         for repeats in [_split_repeats(whole(pieces))[1]] if kind == _WINDOWS else pieces:
-            yield to_blocks(repeats, scrambled(repeats[0]) % shards)
+            yield route.send(repeats, scrambled(repeats[0]) % route.shards)
 
 
 def _split_repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -96,8 +96,9 @@ def test_the_textbook_model_sums_to_one_after_any_context():
         assert sum(every) == pytest.approx(1, abs=1e-12) and min(every) > 0
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_many_small_shards_give_the_textbook_scores(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 99), (3, 4), (4, 99)])
+def test_many_small_shards_give_the_textbook_scores(spark, tmp_path, monkeypatch, order, fan_out):
+    monkeypatch.setattr("tallyworks.llm.blocks.FAN_OUT", fan_out)
     learned, other = skewed_corpus(0), skewed_corpus(1)
     folder = str(tmp_path / "model")
     katz.train(documents(spark, learned), folder, order=order, tokens_per_shard=1000, max_common=20)

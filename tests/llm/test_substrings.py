@@ -54,6 +54,7 @@ def test_matching_statistics_are_the_longest_earlier_matches(text, probe, data):
 @pytest.mark.parametrize(("min_words", "broadcast"), [(6, 0), (13, 1 << 30)])
 def test_every_repeated_window_goes_and_nothing_else(spark, monkeypatch, min_words, broadcast):
     monkeypatch.setattr("tallyworks.llm.repeats.TEXT_BYTES_PER_SHARD", 200_000)
+    monkeypatch.setattr("tallyworks.llm.blocks.FAN_OUT", 99 if broadcast else 2)
     rows = patchwork()
     options = {"words_per_shard": 15_000, "max_broadcast_bytes": broadcast}
     found = keyed(remove_repeats(documents(spark, rows), min_words=min_words, **options))
