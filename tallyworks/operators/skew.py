@@ -18,6 +18,9 @@ MAX_BITMAP_WORDS = 1 << 18
 # Rows that the size estimate draws from a group at the threshold: enough for an error of 7%.
 _DRAWS_PER_HOT_GROUP = 200
 
+# A table under the threshold at this size per row is little work for one task, and is not sampled.
+_BYTES_PER_ROW = 32
+
 Steps = Callable[[DataFrame], DataFrame]
 
 log = logging.getLogger(__name__)
@@ -32,6 +35,8 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     However many groups are over it, all are marked; among very many, so are a few others.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    if _estimated_bytes(rows) < _BYTES_PER_ROW * threshold:
+        return None
     draws = min(_DRAWS_PER_HOT_GROUP, threshold)
     group = F.xxhash64(*keys)
     sizes = rows.sample(draws / threshold, seed=0).groupBy(group.alias("group")).count()
@@ -43,6 +48,10 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return group.isin(hashes) if len(hashes) <= MAX_LISTED_GROUPS else _is_marked(group, oversized)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _is_marked(group: Column, marked: DataFrame) -> Column:
     """Test a hash against a bitmap of the hashes ``marked``, in which about a bit in 64 is set."""
     with cached(marked):

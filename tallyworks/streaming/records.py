@@ -50,7 +50,7 @@ class NewTransactions(StreamJob):
     def store_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the records that are new in this batch."""
         known = self.records.read(near(batch, "block_height", self.records))
-        new = first_copies(batch).join(known, RECORD_KEY, "left_anti")
+        new = first_copies(identified(batch).join(known, RECORD_KEY, "left_anti"))
         return self.records.write(with_valid_addresses(new), batch_id)
 
     def result(self) -> DataFrame:
