@@ -75,7 +75,8 @@ def fit_index(sample: np.ndarray, n_vectors: int, threshold: float, recall: floa
                 radius = int(flips[:, :FILTER_BITS].sum(axis=1).max())
                 projection = np.hstack(rotations)[:, : max(tables * key_bits, FILTER_BITS)]
                 return HammingIndex(centre, projection, tables, key_bits, radius)
-    return HammingIndex(centre, np.hstack(rotations)[:, :FILTER_BITS] * 0, 1, 1, FILTER_BITS)
+    # With one code for all vectors, the search is slow but misses nothing.
+    return HammingIndex(centre, np.zeros((len(centre), FILTER_BITS)), 1, 1, 0)
 
 
 def _pairs_at(
