@@ -26,20 +26,18 @@ def anomaly_scores(pages: DataFrame, refits: int = 2) -> DataFrame:
     A missing trait counts as typical.
 
     Every record is scored. One that ``is_minting``, with neither inputs nor a fee, is unusual by
-    design, so it neither shapes the model nor raises an alert. A fee without inputs always does.
+    design, so it neither shapes the model nor raises an alert.
     """
     sizes = {f"n_{side}": F.array_size(side) for side in ("input_addresses", "output_addresses")}
-    has_inputs, has_fee = F.col("n_inputs") > 0, F.zeroifnull("fee") != 0
-    records = first_copies(entries(pages).withColumns(sizes)).select(
-        *RECORD_KEY, *TRAITS, "n_inputs", (~has_inputs & ~has_fee).alias("is_minting")
-    )
-    records = checkpointed(records)
-    complete = records.where(has_inputs).dropna(subset=TRAITS)
+    is_minting = ((F.col("n_inputs") == 0) & (F.zeroifnull("fee") == 0)).alias("is_minting")
+    records = first_copies(entries(pages).withColumns(sizes))
+    records = checkpointed(records.select(*RECORD_KEY, *TRAITS, is_minting))
+    complete = records.where(~F.col("is_minting")).dropna(subset=TRAITS)
     model = _fit(complete)
     for _ in range(refits):
         model = _fit(_score(complete, *model).where(F.col("score") <= ORDINARY_DISTANCE))
-    is_alert = F.when(has_inputs, F.col("score") > ALERT_DISTANCE).otherwise(has_fee)
-    return _score(records, *model).withColumn("is_alert", is_alert).drop("n_inputs")
+    is_alert = (F.col("score") > ALERT_DISTANCE) & ~F.col("is_minting")
+    return _score(records, *model).withColumn("is_alert", is_alert)
 
 
 def _logarithms() -> list[Column]:
