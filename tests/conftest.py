@@ -5,11 +5,18 @@ import pytest
 from tallyworks.registry import all_queries
 from tallyworks.session import build_session, overridden
 from tests.support.awkward import awkward_tables
-from tests.support.head_start import Outcome, head_start
+from tests.support.head_start import Outcome, head_start, outcome_of
 from tests.support.sessions import HOT_PLANS, own_session
 from tests.support.tables import write_tables
 
 
+def pytest_pyfunc_call(pyfuncitem):
+    if (outcome := outcome_of(pyfuncitem)) is None:
+        return None
+    outcome.result()
+    return True
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(

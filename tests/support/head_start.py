@@ -2,14 +2,23 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support.sessions import HOT_PLANS, own_session
+
 THREADS = 5
 
+# The fixtures that a test can be given on another thread.
+_FOLDERS = {"small_dir", "sample_dir", "large_dir", "awkward_dir", "empty_dir"}
+_PORTABLE = {"spark", "tmp_path", "hot_plans", *_FOLDERS}
+
+_OUTCOMES = pytest.StashKey[dict[str, Future]]()
+
 
 class Outcome(NamedTuple):
     """A query's ``result`` and its ``rows`` on the tables in ``data_dir``."""
@@ -36,3 +45,39 @@ def head_start(request, run: Callable) -> Iterator[dict[str, Future]]:
         if item.module is request.module and request.fixturename in item.fixturenames
     }
     pool.shutdown(cancel_futures=True)
+
+
+def outcome_of(test: pytest.Function) -> Future | None:
+    """The outcome of a test marked ``side_by_side``, or None if it is to run as usual.
+
+    The first to ask runs them all, each in a session of its own. Marked tests that need other
+    fixtures, for example to patch a module, keep their turn.
+    """
+    if not _is_portable(test):
+        return None
+    stash = test.session.stash
+    if _OUTCOMES not in stash:
+        with ThreadPoolExecutor(THREADS) as pool:
+            stash[_OUTCOMES] = {
+                other.nodeid: pool.submit(other.obj, **_arguments(other, test._request))
+                for other in filter(_is_portable, test.session.items)
+            }
+    return stash[_OUTCOMES][test.nodeid]
+
+
+def _parameters(test: pytest.Function) -> dict:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def _is_portable(test: pytest.Function) -> bool:
+    fixtures = signature(test.obj).parameters.keys() - _parameters(test).keys()
+    return bool(test.get_closest_marker("side_by_side")) and {"spark"} <= fixtures <= _PORTABLE
+
+
+def _arguments(test: pytest.Function, request: pytest.FixtureRequest) -> dict:
+    wanted, given = signature(test.obj).parameters, dict(_parameters(test))
+    is_hot = "hot_plans" in wanted or given.get("both_plans") == "hot"
+    given |= {name: request.getfixturevalue(name) for name in _FOLDERS & wanted.keys()}
+    given["spark"] = own_session(request.getfixturevalue("spark"), HOT_PLANS if is_hot else {})
+    given["tmp_path"] = request.getfixturevalue("tmp_path_factory").mktemp("side")
+    return {name: given.get(name) for name in wanted}

@@ -1,5 +1,7 @@
 """The rules of the card reports, each on a few rows whose answer is worked out by hand."""
 
+import pytest
+
 from tallyworks.cards import cancellation, lifecycle
 from tallyworks.merchants import counts
 from tallyworks.merchants.declines import decline_spikes
@@ -7,6 +9,8 @@ from tallyworks.payments import spending
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import at, frame, instance, payment, shipment
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_only_the_first_plastic_issues_a_card_but_any_activates_it(spark):
     cards = [{"id": id, "creation_date": at("2024-01-01")} for id in (1, 2, 3, 4)]

@@ -18,6 +18,8 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.head_start import runs
 from tests.support.tables import address_of, entry, frame, page
 
+pytestmark = pytest.mark.side_by_side
+
 
 def joined(groups) -> dict:
     """Each member with the set of all that a chain of groups connects it to."""

@@ -17,6 +17,8 @@ from tallyworks.streaming.block_feed import BlockFeed
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import at, entry
 
+pytestmark = pytest.mark.side_by_side
+
 
 def body(height: int | None, page: int, page_total: int) -> str:
     listed = [] if height is None else [entry(height)]

@@ -18,6 +18,8 @@ from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.head_start import runs
 from tests.support.tables import entry, frame, page, payment
 
+pytestmark = pytest.mark.side_by_side
+
 # Each model's examples as SQL, the column that it learns, and the bounds of that column.
 MODELS = {
     "decline_model": ("decline_examples", "score", 0, 1),
@@ -148,11 +150,11 @@ def test_anomaly_scores_single_out_planted_oddities(spark):
     assert [row[2] for row in found[:3]] == list(planted)
 
 
-def test_records_without_inputs_are_scored_and_alert_only_with_a_fee(spark):
-    listed = [entry(1, 5, inputs=["a"]), entry(1, 0), entry(1, None), entry(1, 5)]
+def test_records_without_inputs_are_scored_and_only_minting_ones_never_alert(spark):
+    listed = [entry(1, 0), entry(1, None), entry(1, 5), *[entry(1, 5, inputs=["a"])] * 50]
     scored = anomaly_scores(frame(spark, "block_pages", [page(1, 1, listed)])).orderBy("pos")
     found = rows_of(scored.dropna(subset=["score"]).select("is_minting", "is_alert"))
-    assert found == [(False, False), (True, False), (True, False), (False, True)]
+    assert found == [(True, False), (True, False), (False, True), *[(False, False)] * 50]
 
 
 @runs("ledger_anomaly_scores")

@@ -22,6 +22,8 @@ from tallyworks.sources.tables import read_table, read_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.support.tables import at, entry, frame, page, payment
 
+pytestmark = pytest.mark.side_by_side
+
 HEADER = "id,card_id,merchant_name,status,transaction_amount,transaction_currency,tx_date"
 GOOD_LINE = "1,1,Shop,completed,8,USD,2024-01-01 00:00:00"
 # Broken on purpose.

@@ -39,6 +39,8 @@ from tests.support.tables import (
     shipment,
 )
 
+pytestmark = pytest.mark.side_by_side
+
 
 def contents(job) -> dict[str, list[tuple]]:
     """The job's result and every table that it keeps."""
