@@ -14,6 +14,9 @@ from tallyworks.llm.words import Words, chunks
 
 TEXT_BYTES_PER_SHARD = 8 << 20
 
+# The windows that a shard gathers before it sheds the repeats among them.
+WINDOWS_HELD = 2_000_000
+
 # A long document is a separate origin every so many words, so that no origin is unbounded.
 WORDS_PER_ORIGIN = 1 << 15
 
@@ -53,10 +56,22 @@ def _hash_windows(
 
 def _match_windows(route: Route, _: int, received: Received) -> Iterator[pa.RecordBatch]:
     for kind, pieces in received:
-        for repeats in [_split_repeats(whole(pieces))[1]] if kind == _WINDOWS else pieces:
+        for repeats in _repeats_among(pieces) if kind == _WINDOWS else pieces:
             yield route.send(repeats, scrambled(repeats[0]) % route.shards)
 
 
+def _repeats_among(pieces: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Any earlier document will do for a repeat, so copies of a hot window need not pile up."""
+    held, limit = [], WINDOWS_HELD
+    for piece in pieces:
+        if sum(windows.shape[1] for windows in held) > limit:
+            firsts, repeats, _ = _split_repeats(whole(held))
+            held, limit = [firsts], max(limit, 2 * firsts.shape[1])
+            yield repeats
+        held.append(piece)
+    yield _split_repeats(whole(held))[1]
+
+
 def _split_repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The windows of the first document with their hash, the others as repeats, their hashes."""
     windows = windows.take(np.argsort(windows[0].view(np.int64), kind="stable"), axis=1)

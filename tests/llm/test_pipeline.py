@@ -1,9 +1,13 @@
 """The pipeline from end to end. The planted documents and their secret are made up."""
 
+import pytest
+
 import corpus_pipeline
 from tallyworks.llm.tables import SCHEMAS, staged
 from tests.llm.support import odd_rows, stored, table
 
+pytestmark = pytest.mark.side_by_side
+
 
 def results_by_stage(spark, rows: list[tuple], data_dir: str) -> dict[str, list]:
     docs, results = table(spark, rows, SCHEMAS["documents"]), {}

@@ -13,6 +13,8 @@ from tallyworks.llm.suffix_automaton import SuffixAutomaton, build
 from tests.llm.support import by_id, documents, keyed, odd_rows, some_words, spaced, words_of
 from tests.support.compare import assert_matches_sql
 
+pytestmark = pytest.mark.side_by_side
+
 WORDS = st.sampled_from([b"a", b"b", b"c"])
 
 
@@ -55,6 +57,8 @@ def test_matching_statistics_are_the_longest_earlier_matches(text, probe, data):
 def test_every_repeated_window_goes_and_nothing_else(spark, monkeypatch, min_words, broadcast):
     monkeypatch.setattr("tallyworks.llm.repeats.TEXT_BYTES_PER_SHARD", 200_000)
     monkeypatch.setattr("tallyworks.llm.blocks.FAN_OUT", 99 if broadcast else 2)
+    monkeypatch.setattr("tallyworks.llm.blocks.RECORDS_AT_A_TIME", 100)
+    monkeypatch.setattr("tallyworks.llm.repeats.WINDOWS_HELD", 100)
     rows = patchwork()
     options = {"words_per_shard": 15_000, "max_broadcast_bytes": broadcast}
     found = keyed(remove_repeats(documents(spark, rows), min_words=min_words, **options))
