@@ -88,10 +88,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark passage, how much of it, and of how many items."""
+    """Whether each document holds a benchmark passage, how much of it, and of which items."""
     docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
     return decontamination.contamination(docs, benchmark).select(
-        "doc_id", "contaminated", "n_matched", F.size("item_ids").cast("long").alias("n_items")
+        "doc_id",
+        "contaminated",
+        "n_matched",
+        F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("items"),
     )
 
 
