@@ -65,20 +65,19 @@ def contamination(
         raise ValueError(f"these masks can miss {substitutions} substitutions in {window} words")
     texts = texts_by_id(docs)
     around = range(min(map(len, masks)) - window, window)
-    context = F.array(*[F.get("words", F.col("position") + offset) for offset in around])
+    context = F.slice("padded", F.col("position") + 1, len(around))
     known = staged(
-        _seeds(benchmark.select("item_id", "text"), "item_id", masks)
+        _seeds(benchmark.select("item_id", "text"), "item_id", masks, -around.start)
         .groupBy("seed", context.alias("expected"))
         .agg(F.min("item_id").alias("item_id"))
     )
-    hits = _passing_filter(_seeds(texts, "doc_id", masks), known).select(
+    hits = _passing_filter(_seeds(texts, "doc_id", masks, -around.start), known).select(
         "doc_id", "position", "seed", context.alias("found")
     )
-    verified = lookup_small(hits, known, ["seed"], max_broadcast_seeds).withColumn(
-        "equal", _equal_bits(len(around))
-    )
     overlaps = (
-        verified.withColumn("matched", _in_good_windows(len(around), window, substitutions))
+        lookup_small(hits, known, ["seed"], max_broadcast_seeds)
+        .withColumn("equal", _equal_bits())
+        .withColumn("matched", _in_good_windows(len(around), window, substitutions))
         .select("doc_id", "item_id", "position", "matched")
         .distinct()
         .withColumn("bit", F.explode(F.lit(list(range(len(around))))))
@@ -113,8 +112,8 @@ def _offsets(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
 
 
-def _seeds(texts: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
-    """A row per ``position`` and mask that fits there, beside all ``words`` of the text."""
+def _seeds(texts: DataFrame, key: str, masks: Sequence[str], margin: int) -> DataFrame:
+    """A row per ``position`` and mask that fits there, beside the words ``padded`` with nulls."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     position = F.col("position")
     seeds = [
@@ -128,8 +127,9 @@ def _seeds(texts: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
     return (
         texts.select(key, words.alias("words"))
         .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("padded", F.concat(F.array_repeat(F.lit(None), margin), "words"))
         .select("*", F.posexplode_outer("hashes").alias("position", "hash"))
-        .select(key, "words", "position", F.explode(F.array(*seeds)).alias("seed"))
+        .select(key, "padded", "position", F.explode(F.array(*seeds)).alias("seed"))
         .where(F.col("seed").isNotNull())
     )
 
@@ -146,11 +146,17 @@ def _passing_filter(seeds: DataFrame, known: DataFrame) -> DataFrame:
     return probed.where(F.col("bits").bitwiseAND(bits) == bits)
 
 
-def _equal_bits(length: int) -> Column:
-    """A bit for each position around a hit at which both texts have the same word."""
-    return sum(
-        F.when(F.get("found", i) == F.get("expected", i), 1 << i).otherwise(0).cast("long")
-        for i in range(length)
+def _equal_bits() -> Column:
+    """A bit for each position around a hit at which both texts have the same word.
+
+    Lambdas keep this rare step out of the generated loop over all seeds. Written out, it makes
+    that loop too long for the JVM to compile.
+    """
+    is_equal = F.zip_with("found", "expected", lambda found, expected: found == expected)
+    return F.aggregate(
+        F.reverse(is_equal),
+        F.lit(0).cast("long"),
+        lambda bits, equal: 2 * bits + F.when(equal, 1).otherwise(0),
     )
 
 
