@@ -1,12 +1,13 @@
 """From hash buckets to verified links and classes, without a row for any pair of items.
 
 Exact copies are first merged into one item with a weight. Items that share buckets are then
-packed into blocks of bounded size, and a tile is two blocks with a bucket in common. A task
-checks the candidates of a tile and returns only each item's number of links and a spanning
-forest. Every pair lies in exactly one tile, however many buckets it shares, and a crowded bucket
-just makes more tiles.
+packed into blocks of bounded size, and a tile is those items of two blocks that meet the other
+block in a bucket. A task checks the candidates of a tile and returns only each item's number of
+links and a spanning forest. Every pair lies in exactly one tile, however many buckets it shares,
+and a crowded bucket just makes more tiles.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -15,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import as_matrix
-from tallyworks.llm.tables import staged
+from tallyworks.llm.tables import staged, staged_with
 from tallyworks.operators.components import connected_components, least_reachable
 from tallyworks.operators.joins import lookup
+from tallyworks.operators.skew import shuffle_width
+
+_MIN_BLOCK_ITEMS = 32
 
 # Says which of the pairs of rows (a[i], b[i]) of a tile are links.
 Verify = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
@@ -58,12 +62,11 @@ def verified_links(
     ``n_links`` there, counting copies, and a ``hub`` that the links lead to.
     """
     placed = _in_blocks(items, members, share)
-    reached = members.join(placed.select("id", "block"), "id").select("bucket", "block").distinct()
-    tiles = (
-        reached.join(reached.withColumnRenamed("block", "partner"), "bucket")
-        .select("block", "partner")
-        .distinct()
-    )
+    members = members.select("bucket", "id")
+    located = members.join(placed.select("id", "block"), "id")
+    reached = staged(located.groupBy("bucket").agg(F.collect_set("block").alias("blocks")))
+    met = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partner")
+    partners = lookup(members, reached, ["bucket"]).groupBy("id").agg(met)
 
     def of_tile(tile: pa.Table) -> pa.Table:
         a, b = _candidates(tile)
@@ -71,9 +74,11 @@ def verified_links(
         return _degrees_and_hubs(tile, a[linked], b[linked])
 
     ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    dealt = placed.join(contents, "id").join(tiles, "block").withColumns(ends)
-    schema = "id long, n_links long, hub long"
-    return staged(dealt.groupBy("low", "high").applyInArrow(of_tile, schema))
+    filled = placed.join(contents, "id").join(partners, "id")
+    tiled = filled.withColumn("partner", F.explode("partner")).withColumns(ends)
+    # Left to itself, Spark would size tasks by their bytes, which say little of a tile's work.
+    tiles = tiled.repartition(shuffle_width(items.sparkSession), *ends).groupBy(*ends)
+    return staged(tiles.applyInArrow(of_tile, "id long, n_links long, hub long"))
 
 
 def classes(sketches: DataFrame, items: DataFrame, links: DataFrame) -> DataFrame:
@@ -95,15 +100,22 @@ def classes(sketches: DataFrame, items: DataFrame, links: DataFrame) -> DataFram
 
 
 def _in_blocks(items: DataFrame, members: DataFrame, share: Column) -> DataFrame:
-    """Two steps to the least neighbour bring a dense group together, but not a long chain."""
+    """Two steps to the least neighbour bring a dense group together, but not a long chain.
+
+    Where a few crowds are most of the work, their blocks are small enough to give every task tiles.
+    """
     nearest = staged(members.groupBy("id").agg(F.min("least").alias("least")))
     anchored = lookup(nearest, nearest.toDF("least", "anchor"), ["least"]).select(
         "id", F.coalesce("anchor", "least").alias("anchor")
     )
     grouped = staged(items.drop("fingerprint").join(anchored, "id"))
-    sizes = staged(grouped.groupBy("anchor").agg(F.ceil(F.sum(share)).alias("blocks")))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    return lookup(grouped, sizes, ["anchor"]).withColumn("block", block).drop("anchor", "blocks")
+    counted = grouped.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(share).alias("filled"))
+    sizes, work = staged_with(counted, pairs=F.zeroifnull(F.sum(F.pow("n", 2))))
+    even = math.sqrt(work["pairs"] / shuffle_width(items.sparkSession)) / 2
+    blocks = F.ceil(F.greatest("filled", F.col("n") / max(even, _MIN_BLOCK_ITEMS)))
+    block = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), blocks))
+    placed = lookup(grouped, sizes, ["anchor"]).withColumn("block", block)
+    return placed.drop("anchor", "n", "filled")
 
 
 def _candidates(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
