@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.licence_templates import RESERVED, TEMPLATES
 from tallyworks.llm.tables import one_per_id, staged
 from tallyworks.operators.joins import lookup, lookup_small
+from tallyworks.operators.skew import shuffle_width
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -114,7 +115,9 @@ def _closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]
     """The ``licence`` and ``similarity`` of the closest template to each passage.
 
     A passage's product with itself is summed along with the others, under a null template.
+    Passages are dealt by key first, so that their many terms and products are never shuffled.
     """
+    passages = passages.repartition(shuffle_width(passages.sparkSession), "key")
     index = staged(_template_index(passages.sparkSession, templates))
     weight = F.col("tf") * F.coalesce("idf", _idf(len(templates), F.lit(0)))
     itself = F.struct(F.lit(None).cast("int").alias("template"), weight.alias("other"))
