@@ -1,5 +1,7 @@
 """Logistic scoring, shared by the models of declines and cancellations."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +16,8 @@ TEST = "test"
 
 _MAX_ITERATIONS = 30
 
+log = logging.getLogger(__name__)
+
 
 def with_probability(
     examples: DataFrame, encoder: FeatureHasher | VectorAssembler, prior_deviation: float
@@ -44,6 +48,8 @@ def with_probability(
             tol=1e-4,
         )
         fitted = learner.fit(encoded)
+    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+        log.warning("the solver stopped after %d iterations, short of converging", _MAX_ITERATIONS)
     # A freshly fitted model drags its session into every task; the stored one is just coefficients.
     path = new_folder(examples.sparkSession, "model")
     fitted.save(path)

@@ -1,5 +1,7 @@
 """Segments of cards by how often, how much and when they spend."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,10 @@ NIGHT_ENDS_AT_HOUR = 6
 # A spread below this is the noise of floating-point sums, not a difference between cards.
 _NO_SPREAD = 1e-12
 
+_MAX_ITERATIONS = 100
+
+log = logging.getLogger(__name__)
+
 
 def habits(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Each card's number and typical size of payments, as logarithms, and its share at night."""
@@ -42,11 +48,11 @@ def segment_cards(
     if cards.isEmpty():
         return cards.withColumn("segment", F.lit(0))
     points = cards.withColumn("features", array_to_vector(_standard_scores(cards)))
-    models = [
-        KMeans(k=k, seed=seed, maxIter=100, tol=0.005, predictionCol="segment").fit(points)
-        for seed in range(starts)
-    ]
+    learner = KMeans(k=k, maxIter=_MAX_ITERATIONS, tol=0.005, predictionCol="segment")
+    models = [learner.fit(points, {learner.seed: seed}) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("k-means stopped after %d iterations, short of converging", _MAX_ITERATIONS)
     return best.transform(points).drop("features")
 
 
