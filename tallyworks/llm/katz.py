@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import katz_shards, vocabulary
-from tallyworks.llm.arrays import scrambled
 from tallyworks.llm.blocks import BLOCKS, Received, Route, per_shard, unpack, whole
-from tallyworks.llm.katz_shards import MAX_DISCOUNTED, Discounts, Layout, good_turing
+from tallyworks.llm.katz_shards import COPY_STRIDE, Discounts, Layout, Scoring, good_turing
 from tallyworks.llm.tables import freeing_shuffles, staged, texts_by_id
 from tallyworks.operators.joins import lookup_small
+from tallyworks.operators.skew import shuffle_width
 from tallyworks.sinks.scratch import new_folder
 
 TABLES = {
     "tokens": "token long, count long",
     "ngrams": f"{BLOCKS}, n_tokens long, spectra array<array<long>>",
-    "contexts": BLOCKS,
+    "contexts": f"{BLOCKS}, n_tokens long",
     "summary": (
         "order int, shards int, tokens_per_shard long, max_common long, "
         "ratios array<array<double>>, n_tokens long, n_distinct long, freed double"
@@ -34,9 +34,7 @@ TABLES = {
 SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 _DOCUMENTS_PER_TASK = 10_000
-
-# Copy c of shard s is addressed as s + c times this prime, which puts it in another task.
-_COPY_STRIDE = 2**31 - 1
+_BYTES_PER_TOKEN = 6
 
 
 class KatzModel:
@@ -116,34 +114,27 @@ def score(docs: DataFrame, model: KatzModel, *, passes: int = 3) -> DataFrame:
     take less shuffle space at a time.
     """
     docs, layout = texts_by_id(docs), model.layout
-    tables, copies = _replicated(model)
-    results = Route(docs.count() // _DOCUMENTS_PER_TASK + 1)
-    score_shard = partial(katz_shards.score_shard, layout, model.discounts, results)
-
-    def visit(shards: range, tables: DataFrame, tokens: DataFrame) -> DataFrame:
-        wanted = (F.col("shard") % _COPY_STRIDE).between(shards.start, shards.stop - 1)
-        blocks = tables.where(wanted).unionByName(tokens.where(wanted))
-        tasks = int(copies[shards.start : shards.stop].sum())
-        return staged(
-            per_shard(blocks, tasks, lambda to, received: score_shard(to % _COPY_STRIDE, received))
-        )
-
-    def sending(shards: range) -> vocabulary.Send:
-        return partial(_send_tokens, layout, copies, shards)
-
-    every = range(layout.shards)
-    rare = vocabulary.rare_ngrams(docs, layout.order, layout.common, model.tokens, sending(every))
+    n_docs, n_bytes = docs.select(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    tables, copies = _replicated(model, n_docs + n_bytes // _BYTES_PER_TOKEN)
+    results = Route(n_docs // _DOCUMENTS_PER_TASK + 1)
+    scoring = Scoring(layout, model.discounts, copies, results)
+
+    every, visits = range(layout.shards), []
+    send = partial(scoring.start, every)
+    rare = vocabulary.rare_ngrams(docs, layout.order, layout.common, model.tokens, send)
     rare = staged(layout.route.relayed(rare))
-    visits = []
     step = math.ceil(layout.shards / passes)
     for shards in (every[start : start + step] for start in every[::step]):
-        common = vocabulary.common_ngrams(docs, layout.order, layout.common, sending(shards))
-        visits.append(visit(shards, tables, layout.route.relayed(common).unionByName(rare)))
-    first_visits = reduce(DataFrame.unionByName, visits)
+        send = partial(scoring.start, shards)
+        common = vocabulary.common_ngrams(docs, layout.order, layout.common, send)
+        visits.append(_visit(scoring, shards, tables, layout.route.relayed(common), rare))
+
+    visited = reduce(DataFrame.unionByName, visits)
     is_passed_on = F.col("kind") == katz_shards.MATCHED
-    passed_on = layout.route.relayed(first_visits.where(is_passed_on))
-    scores = first_visits.where(~is_passed_on).unionByName(visit(every, model.contexts, passed_on))
-    return per_shard(results.relayed(scores), results.shards, _add_up, SCORES)
+    contexts = tables.where(F.col("kind") != katz_shards.NGRAMS)
+    finished = _visit(scoring, every, contexts, layout.route.relayed(visited.where(is_passed_on)))
+    scores = results.relayed(visited.where(~is_passed_on).unionByName(finished))
+    return per_shard(scores, results.shards, _add_up, SCORES)
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -164,7 +155,7 @@ def _count_ngrams(docs: DataFrame, tokens: DataFrame, layout: Layout) -> DataFra
 
 
 def _spectra(ngrams: DataFrame, order: int) -> list[dict[int, int]]:
-    counts = range(MAX_DISCOUNTED + 2)
+    counts = range(katz_shards.MAX_DISCOUNTED + 2)
     sums = [
         F.array(*[F.zeroifnull(F.sum(F.col("spectra")[level][count])) for count in counts])
         for level in range(order - 1)
@@ -182,30 +173,31 @@ def _weigh_contexts(ngrams: DataFrame, layout: Layout, discounts: Discounts) ->
     return per_shard(blocks, layout.shards, partial(katz_shards.context_weights, discounts))
 
 
-def _replicated(model: KatzModel) -> tuple[DataFrame, np.ndarray]:
+def _replicated(model: KatzModel, n_tokens: int) -> tuple[DataFrame, np.ndarray]:
     """The model's blocks once for every task that serves them, and those tasks per shard.
 
-    There are several only for a shard that holds a very frequent pair of tokens.
+    A shard gets several if it holds a very frequent pair of tokens, or if the ``n_tokens`` to score
+    are far more than the model was learned from.
     """
-    needed = F.ceil(F.col("n_tokens") / (3 * model.layout.tokens_per_shard))
-    crowded = model.ngrams.where(needed > 1).select("shard", needed.alias("copies"))
+    blocks = model.ngrams.drop("spectra").unionByName(model.contexts)
+    per_task = max(3 * model.layout.tokens_per_shard, n_tokens / shuffle_width(blocks.sparkSession))
+    needed = F.ceil(F.max("n_tokens") * (n_tokens / max(model.n_tokens, 1) / per_task))
+    crowded = blocks.groupBy("shard").agg(needed.alias("copies")).where(F.col("copies") > 1)
+    crowded = staged(crowded)
     copies = np.ones(model.layout.shards, np.uint32)
     for shard, count in crowded.collect():
         copies[shard] = count
-    blocks = model.ngrams.select(*model.contexts.columns).unionByName(model.contexts)
-    last = F.col("shard") + F.zeroifnull(F.col("copies") - 1) * _COPY_STRIDE
-    addresses = F.explode(F.sequence("shard", last, F.lit(_COPY_STRIDE))).alias("shard")
+    last = F.col("shard") + F.zeroifnull(F.col("copies") - 1) * COPY_STRIDE
+    addresses = F.explode(F.sequence("shard", last, F.lit(COPY_STRIDE))).alias("shard")
     return lookup_small(blocks, crowded, ["shard"]).select(addresses, "kind", "block"), copies
 
 
-def _send_tokens(
-    layout: Layout, copies: np.ndarray, shards: range, records: np.ndarray
-) -> pa.RecordBatch:
-    shard = layout.dealt_by(records[-3], records[-2])
-    wanted = (shard >= shards.start) & (shard < shards.stop)
-    records, shard = records.compress(wanted, axis=1), shard[wanted]
-    copy = scrambled(records[0]) % copies[shard.view(np.int64)]
-    return layout.route.send(records, shard + copy * _COPY_STRIDE, katz_shards.TOKENS)
+def _visit(scoring: Scoring, shards: range, *blocks: DataFrame) -> DataFrame:
+    """Bring the tables and tokens of some shards together, and store what comes of it."""
+    is_wanted = (F.col("shard") % COPY_STRIDE).between(shards.start, shards.stop - 1)
+    wanted = reduce(DataFrame.unionByName, blocks).where(is_wanted)
+    tasks = int(scoring.copies[shards.start : shards.stop].sum())
+    return staged(per_shard(wanted, tasks, partial(katz_shards.score_shard, scoring)))
 
 
 def _add_up(_: int, received: Received) -> Iterator[pa.RecordBatch]:

@@ -34,6 +34,9 @@ NGRAMS, TOKENS, MATCHED, SCORES = 0, 100, 101, 102
 # Partial scores travel as whole multiples of this, so their sum does not depend on their order.
 SCORE_UNIT = -(2.0**-32)
 
+# Copy c of shard s has the address s + c times this prime, which puts it in another task.
+COPY_STRIDE = 2**31 - 1
+
 
 class Layout(NamedTuple):
     """Which shard holds what."""
@@ -75,6 +78,26 @@ class Discounts(NamedTuple):
         return counts * np.array(self.ratios[order - 1])[np.minimum(counts, MAX_DISCOUNTED + 1)]
 
 
+class Scoring(NamedTuple):
+    """A model, the number of tasks that serve each of its shards, and the way to the results."""
+
+    layout: Layout
+    discounts: Discounts
+    copies: np.ndarray
+    results: Route
+
+    def send(self, tokens: np.ndarray, shard: np.ndarray, kind: int) -> pa.RecordBatch:
+        """Send each token to the copy of a shard that serves its document."""
+        copy = scrambled(tokens[0]) % self.copies[shard.view(np.int64)]
+        return self.layout.route.send(tokens, shard + copy * COPY_STRIDE, kind)
+
+    def start(self, shards: range, tokens: np.ndarray) -> pa.RecordBatch:
+        """Send off those tokens whose n-grams lie in the given shards."""
+        shard = self.layout.dealt_by(tokens[-3], tokens[-2])
+        wanted = (shard >= shards.start) & (shard < shards.stop)
+        return self.send(tokens.compress(wanted, axis=1), shard[wanted], TOKENS)
+
+
 def good_turing(spectrum: Mapping[int, int]) -> list[float]:
     """Katz's discount ratios for the counts 0 to ``MAX_DISCOUNTED + 1``.
 
@@ -153,7 +176,8 @@ def context_weights(
     """A shard's back-off weights, which make the probabilities after each context sum to one.
 
     A weight is the share that the context's discounts free, over the share that the next shorter
-    context gives to the tokens never seen after this one.
+    context gives to the tokens never seen after this one. Each block comes with the number of
+    training tokens that would have had to visit this very shard for it.
     """
     shorter = None
     for order, pieces in received:
@@ -166,14 +190,14 @@ def context_weights(
         else:
             (lower_total,) = shorter.find(codes[1:])
         weight = freed / total * lower_total / (lower_total - lower)
-        yield to_blocks(np.vstack([codes, total, weight.view(np.uint64)]), shard, order)
+        block = to_blocks(np.vstack([codes, total, weight.view(np.uint64)]), shard, order)
+        yield block.append_column("n_tokens", pa.array([int(total.sum()) if order > 2 else 0]))
         shorter = _Table(codes, [total], missing=1)
 
 
-def score_shard(
-    layout: Layout, discounts: Discounts, results: Route, shard: int, received: Received
-) -> Iterator[pa.RecordBatch]:
+def score_shard(scoring: Scoring, address: int, received: Received) -> Iterator[pa.RecordBatch]:
     """Score the tokens sent to a shard, and pass on those whose contexts lie elsewhere."""
+    layout, discounts, _, results = scoring
     counts, contexts = {}, {}
     for kind, pieces in received:
         if kind == NGRAMS:
@@ -187,8 +211,8 @@ def score_shard(
                     tokens = _matched(layout, counts, tokens)
                 if kind == TOKENS and layout.order > 2:
                     home = layout.dealt_by(tokens[layout.order - 1], tokens[layout.order - 2])
-                    away = home != shard
-                    yield layout.route.send(tokens.compress(away, axis=1), home[away], MATCHED)
+                    away = home != address % COPY_STRIDE
+                    yield scoring.send(tokens.compress(away, axis=1), home[away], MATCHED)
                     tokens = tokens.compress(~away, axis=1)
                 scores = _scores(layout.order, discounts, contexts, tokens)
                 yield results.send(scores, scrambled(scores[0]) % results.shards, SCORES)
