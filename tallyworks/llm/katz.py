@@ -68,8 +68,9 @@ def train(
     """Learn a model from every n-gram of ``docs`` and store it in ``folder``, or in scratch space.
 
     Tokens are words with A to Z in lower case, and one end mark per text; a null text is empty.
-    Rows are taken as by ``one_per_id``. Counts up to five are discounted by Good-Turing, and all
-    unseen words together are one more token. A model of no text gives every text probability one.
+    Rows are taken as by ``one_per_id``. Counts up to five are discounted by Good-Turing. What
+    that frees at the lowest order goes in equal shares to unseen words, each a little less likely
+    than a word seen once. A model of no text gives every text probability one.
 
     ``tokens_per_shard`` bounds a task's memory. The ``max_common`` most frequent tokens are
     broadcast, at 16 bytes each, and the others joined. Neither changes the model.

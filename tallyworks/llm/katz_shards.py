@@ -73,6 +73,11 @@ class Discounts(NamedTuple):
     n_distinct: int
     freed: float
 
+    @property
+    def n_unseen(self) -> int:
+        """How many unseen words share the freed count, so that none outranks a word seen once."""
+        return int(self.freed / self.ratios[0][1] + 1.5)
+
     def kept(self, order: int, counts: np.ndarray) -> np.ndarray:
         """The discounted counts."""
         return counts * np.array(self.ratios[order - 1])[np.minimum(counts, MAX_DISCOUNTED + 1)]
@@ -279,7 +284,7 @@ def _scores(
     def probability(order: int) -> np.ndarray:
         if order == 1:
             total, freed = with_reserve(discounts.n_tokens, discounts.freed)
-            unseen = freed / total
+            unseen = freed / total / discounts.n_unseen
         else:
             total, weight = contexts[order].find(codes[-order:-1]) if order in contexts else (1, 1)
             unseen = weight * probability(order - 1)

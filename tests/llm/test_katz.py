@@ -47,6 +47,9 @@ class Textbook:
         left = 1 - sum(kept.values()) / total
         if context:
             left /= 1 - sum(self.probability(context[1:], token) for token in counts)
+        else:
+            self.n_unseen = int((counts.total() - sum(kept.values())) / self.ratios[0][1] + 1.5)
+            left /= self.n_unseen
         return {token: n / total for token, n in kept.items()}, left
 
     def probability(self, context, token):
@@ -94,8 +97,9 @@ def test_good_turing_frees_the_share_of_the_singletons():
 def test_the_textbook_model_sums_to_one_after_any_context():
     textbook = Textbook(by_id(skewed_corpus(0)).values(), 3)
     for context in [*list(textbook.after)[:200], (b"again", b"and"), (b"never", b"seen")]:
-        every = [textbook.probability(context, token) for token in [*textbook.after[()], b"new"]]
-        assert sum(every) == pytest.approx(1, abs=1e-12) and min(every) > 0
+        seen = sum(textbook.probability(context, token) for token in textbook.after[()])
+        unseen = textbook.probability(context, b"new") * textbook.n_unseen
+        assert seen + unseen == pytest.approx(1, abs=1e-12) and unseen > 0
 
 
 @pytest.mark.parametrize(("order", "fan_out"), [(2, 99), (3, 4), (4, 99)])
@@ -108,6 +112,13 @@ def test_many_small_shards_give_the_textbook_scores(spark, tmp_path, monkeypatch
     assert_scores(result, Textbook(by_id(learned).values(), order), by_id(other))
 
 
+def test_gibberish_scores_below_an_unseen_text_of_known_words(spark):
+    model = katz.train(documents(spark, skewed_corpus(0)))
+    text = max((text for _, text in skewed_corpus(1)[:100]), key=len)
+    found = keyed(katz.score(documents(spark, enumerate([text, text.replace("w", "z")])), model))
+    assert found[0]["score"] > found[1]["score"]
+
+
 def test_empty_tables_can_be_learned_from_and_scored(spark):
     model = katz.train(documents(spark, []))
     assert katz.score(documents(spark, []), model).isEmpty()
