@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.guess_cost import MAX_WORD, GuessCost
 from tallyworks.llm.spans import merged
+from tallyworks.llm.tables import staged
+from tallyworks.llm.vocabulary import count_spectrum, most_frequent
 from tallyworks.llm.words import chunks, per_text
 
 # Each fixed shape: its pattern, whose last group is the secret, and that group's least length.
@@ -74,12 +76,12 @@ def frequent_words(docs: DataFrame, limit: int = 30_000, min_count: int = 10) ->
             spelled, counts = pc.value_counts(tokens).flatten()
             words = pc.utf8_lower(pc.ascii_trim(spelled, ".,:;!?\"'()"))
             wanted = pc.and_(pc.utf8_is_alpha(words), pc.less(pc.utf8_length(words), MAX_WORD))
-            yield pa.record_batch({"word": words, "n": counts}).filter(wanted)
+            yield pa.record_batch({"token": words, "n": counts}).filter(wanted)
 
-    partial = docs.select(F.col("text").cast("string")).mapInArrow(of_task, "word string, n long")
-    counts = partial.groupBy("word").agg(F.sum("n").alias("n"))
-    ranked = counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word")
-    return [row["word"] for row in ranked.limit(limit).collect()]
+    partial = docs.select(F.col("text").cast("string")).mapInArrow(of_task, "token string, n long")
+    counts = partial.groupBy("token").agg(F.sum("n").alias("count"))
+    counts = staged(counts.where(F.col("count") >= min_count))
+    return most_frequent(counts, count_spectrum(counts), limit)["token"].to_pylist()
 
 
 def scan(text: Column, words: Sequence[str] = (), strong_cost: float = 8.0) -> Column:

@@ -43,16 +43,21 @@ def count_spectrum(counts: DataFrame) -> dict[int, int]:
     return dict(counts.groupBy("count").agg(F.count("*")).collect())
 
 
-def common_tokens(counts: DataFrame, spectrum: dict[int, int], limit: int) -> Broadcast:
-    """Broadcast the hashes and counts of at most ``limit`` tokens, the most frequent first."""
+def most_frequent(counts: DataFrame, spectrum: dict[int, int], limit: int) -> pa.Table:
+    """At most ``limit`` rows, the most frequent first. Tokens of equal count all fit or none do."""
     room, too_rare = limit, 0
     for count in sorted(spectrum, reverse=True):
         room -= spectrum[count]
         if room < 0:
             too_rare = count
             break
-    common = counts.where(F.col("count") > too_rare).toArrow()
-    ranked = common.sort_by([("count", "descending"), ("token", "ascending")])
+    frequent = counts.where(F.col("count") > too_rare).toArrow()
+    return frequent.sort_by([("count", "descending"), ("token", "ascending")])
+
+
+def common_tokens(counts: DataFrame, spectrum: dict[int, int], limit: int) -> Broadcast:
+    """Broadcast the hashes and counts of the ``most_frequent`` tokens."""
+    ranked = most_frequent(counts, spectrum, limit)
     columns = [ranked[name].to_numpy().view(np.uint64) for name in ("token", "count")]
     return counts.sparkSession.sparkContext.broadcast(columns)
 
