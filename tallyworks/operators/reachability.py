@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import Probe, prepared_for_joins
 from tallyworks.session import cached
-from tallyworks.sinks.pruning import values_of
 from tallyworks.sinks.scratch import saved, saved_with
 
 # The arrivals of this many hops are folded into one table, so that plans stay short.
 _HOPS_PER_FOLD = 8
 
-_THIN_FRONTIER = 50
+_FEW_ROWS = 100
 
 _BEFORE_ALL_TIME = -(2**63)
 
@@ -30,7 +29,7 @@ def reachable(transfers: DataFrame, sources: DataFrame) -> DataFrame:
 
     Each hop goes on only from vertices that were just reached earlier than ever before, and goes
     through the transfer, so senders and receivers are never paired. A hop from few vertices
-    skips the stored blocks that hold none of them, so a long thin chain stays cheap.
+    skips the stored blocks that hold none of them and writes no table, so a thin chain is cheap.
     """
     transfers = saved(transfers.withColumn("transfer", F.monotonically_increasing_id()))
     departures = transfers.select(
@@ -43,31 +42,45 @@ def reachable(transfers: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _search(sources: DataFrame, departures_from: Probe, destinations: DataFrame) -> DataFrame:
     start = sources.select("vertex", F.lit(0).alias("hops"), F.lit(_BEFORE_ALL_TIME).alias("time"))
-    frontier, found = saved_with(start, n=F.count("*"))
+    frontier, size = _computed(start, may_be_few=True)
     arrivals = frontier
     for hops in count(1):
-        is_thin = found["n"] <= _THIN_FRONTIER
-        taken = departures_from(frontier).where(F.col("leaves") >= F.col("time"))
-        if is_thin:
-            taken = taken.where(values_of(frontier, "vertex"))
-        offers = _sharing(destinations, taken, "transfer", is_thin).select(
-            F.explode("receivers").alias("vertex"), "time"
-        )
-        offers = offers.groupBy("vertex").agg(F.min("time").alias("time"))
-        known = _sharing(arrivals, offers, "vertex", is_thin)
-        frontier, found = saved_with(_improved(known, offers, hops), n=F.count("*"))
-        log.info("hop %d: %d vertices to go on from", hops, found["n"])
-        if not found["n"]:
+        is_thin = size <= _FEW_ROWS
+        leaving = _near(departures_from(frontier), frontier, "vertex", is_thin)
+        taken = leaving.where(F.col("leaves") >= F.col("time")).select("transfer")
+        taken, is_thin = _held(taken, is_thin)
+        arriving = _near(destinations, taken, "transfer", is_thin).join(taken, "transfer", "semi")
+        offers = arriving.select(F.explode("receivers").alias("vertex"), "time")
+        offers, is_thin = _held(offers, is_thin)
+        known = _near(arrivals, offers, "vertex", is_thin)
+        frontier, size = _computed(_improved(known, offers, hops), is_thin)
+        log.info("hop %d: %d vertices to go on from", hops, size)
+        if not size:
             return _best(arrivals).where(F.col("hops") > 0)
         arrivals = arrivals.unionByName(frontier)
         if hops % _HOPS_PER_FOLD == 0:
             arrivals = saved(_best(arrivals).sortWithinPartitions("vertex"))
 
 
-def _sharing(rows: DataFrame, others: DataFrame, key: str, may_be_few: bool) -> DataFrame:
-    """The rows with a key of ``others``: by a filter at the scan if those are few."""
-    listed = values_of(others, key) if may_be_few else None
-    return rows.join(others.select(key), key, "left_semi") if listed is None else rows.where(listed)
+def _held(rows: DataFrame, may_be_few: bool) -> tuple[DataFrame, bool]:
+    """The rows, as a constant table if they are few, and whether they are."""
+    if may_be_few and len(few := rows.limit(_FEW_ROWS + 1).toArrow()) <= _FEW_ROWS:
+        return rows.sparkSession.createDataFrame(few, rows.schema), True
+    return rows, False
+
+
+def _computed(frontier: DataFrame, may_be_few: bool) -> tuple[DataFrame, int]:
+    """The frontier without its lineage, and its size."""
+    frontier, is_few = _held(frontier, may_be_few)
+    if is_few:
+        return frontier, len(frontier.collect())
+    stored, found = saved_with(frontier, n=F.count("*"))
+    return stored, found["n"]
+
+
+def _near(rows: DataFrame, others: DataFrame, key: str, is_few: bool) -> DataFrame:
+    """If ``others`` are few, just the rows with one of their keys, by a filter at the scan."""
+    return rows.where(F.col(key).isin([row[key] for row in others.collect()])) if is_few else rows
 
 
 def _best(arrivals: DataFrame) -> DataFrame:

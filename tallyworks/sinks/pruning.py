@@ -10,7 +10,7 @@ SMALL_TABLE_SETTING = "spark.tallyworks.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 32 * 2**20
 
 # Up to this many values are looked up one by one, and more by ranges.
-MAX_LISTED_VALUES = 500
+MAX_LISTED_VALUES = 128
 
 
 def near(batch: DataFrame, name: str, *tables: BatchTable | ChangeTable) -> Column | None:
