@@ -92,6 +92,11 @@ class Route:
         while self._ranges[0] * FAN_OUT < shards:
             self._ranges.insert(0, self._ranges[0] * FAN_OUT)
 
+    @property
+    def hops(self) -> int:
+        """The number of shuffles that a record goes through."""
+        return len(self._ranges)
+
     def send(self, records: np.ndarray, shards: np.ndarray, kind: int = 0) -> pa.RecordBatch:
         """Within a task: rows of ``BLOCKS`` that start each record on the way to its shard."""
         return _to_ranges(records, shards, kind, self._ranges[0])

@@ -1,7 +1,7 @@
 """Narrowing a corpus down to the passages that may repeat, by hashing every window of words."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import groups, places, scrambled, sliding_hashes, tuple_hashes
 from tallyworks.llm.blocks import BLOCKS, Received, Route, per_shard, whole
+from tallyworks.llm.tables import staged
 from tallyworks.llm.words import Words, chunks
 
 TEXT_BYTES_PER_SHARD = 8 << 20
@@ -30,17 +31,24 @@ def candidate_spans(texts: DataFrame, window: int) -> DataFrame:
 
     Every window that an earlier document has as well lies in a span that is not ``is_origin``,
     and an earlier occurrence of it in a span that is and has the same ``origin``.
+
+    Where windows take several hops, each of as many passes handles its share of them. So the
+    shuffle space needed at a time stays in the same proportion to the corpus at any size.
     """
     size = texts.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     route = Route(size // TEXT_BYTES_PER_SHARD + 1)
-    windows = route.relayed(texts.mapInArrow(partial(_hash_windows, window, route), BLOCKS))
-    repeats = route.relayed(per_shard(windows, route.shards, partial(_match_windows, route)))
+
+    def repeats_in(share: int) -> DataFrame:
+        sent = texts.mapInArrow(partial(_hash_windows, window, route, share), BLOCKS)
+        return staged(per_shard(route.relayed(sent), route.shards, partial(_match_windows, route)))
+
+    repeats = route.relayed(reduce(DataFrame.unionByName, map(repeats_in, range(route.hops))))
     schema = "doc_id long, origin long, is_origin boolean, start long, end long"
     return per_shard(repeats, route.shards, partial(_join_windows, window), schema)
 
 
 def _hash_windows(
-    window: int, route: Route, batches: Iterator[pa.RecordBatch]
+    window: int, route: Route, share: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A chunk settles its own repeats, so a common window is looked up once for all of them."""
     for chunk in chunks(batches):
@@ -48,7 +56,9 @@ def _hash_windows(
         text, position = places(np.maximum(words.counts - window + 1, 0))
         hashes = sliding_hashes(words.hashes(), window)[words.offsets[text] + position]
         located = np.vstack([chunk["doc_id"].to_numpy()[text], position]).view(np.uint64)
-        firsts, repeats, repeated = _split_repeats(np.vstack([located, hashes]))
+        is_wanted = hashes % route.shards % route.hops == share
+        windows = np.vstack([located, hashes]).compress(is_wanted, axis=1)
+        firsts, repeats, repeated = _split_repeats(windows)
         yield route.send(firsts, firsts[2] % route.shards, _WINDOWS)
         # These take the same way, so a shard's answer is whole even if a rerun cuts other chunks.
         yield route.send(repeats, repeated % route.shards, _REPEATS)
