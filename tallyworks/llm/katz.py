@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import katz_shards, vocabulary
-from tallyworks.llm.blocks import BLOCKS, Received, Route, per_shard, unpack, whole
+from tallyworks.llm.blocks import BLOCKS, Received, Route, per_shard, shards_for, unpack, whole
 from tallyworks.llm.katz_shards import COPY_STRIDE, Discounts, Layout, Scoring, good_turing
 from tallyworks.llm.tables import freeing_shuffles, staged, texts_by_id
 from tallyworks.operators.joins import lookup_small
@@ -88,7 +88,8 @@ def train(
     tokens = stored("tokens", vocabulary.count_tokens(docs))
     spectrum = vocabulary.count_spectrum(tokens)
     n_tokens = sum(count * n for count, n in spectrum.items())
-    shards = n_tokens // tokens_per_shard + 1
+    shards = shards_for(spark, n_tokens, tokens_per_shard)
+    tokens_per_shard = n_tokens // shards + 1
     common = vocabulary.common_tokens(tokens, spectrum, max_common)
     layout = Layout(order, shards, tokens_per_shard, common)
     ngrams = stored("ngrams", _count_ngrams(docs, tokens, layout))
@@ -117,7 +118,7 @@ def score(docs: DataFrame, model: KatzModel, *, passes: int = 3) -> DataFrame:
     docs, layout = texts_by_id(docs), model.layout
     n_docs, n_bytes = docs.select(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     tables, copies = _replicated(model, n_docs + n_bytes // _BYTES_PER_TOKEN)
-    results = Route(n_docs // _DOCUMENTS_PER_TASK + 1)
+    results = Route(shards_for(docs.sparkSession, n_docs, _DOCUMENTS_PER_TASK))
     scoring = Scoring(layout, model.discounts, copies, results)
 
     every, visits = range(layout.shards), []
