@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 
 # Odd multipliers of the SplitMix64 generator.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND = np.uint64(0x94D049BB133111EB)
 
@@ -24,7 +24,7 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 def tuple_hashes(fields: Iterable[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each tuple, given one unsigned array per field."""
-    hashes = _GOLDEN
+    hashes = GOLDEN
     for field in fields:
         hashes = scrambled(field + hashes)
     return hashes
@@ -35,7 +35,7 @@ def sliding_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     count = max(len(hashes) - n + 1, 0)
     combined = hashes[:count].copy()
     for shift in range(1, n):
-        combined *= _GOLDEN
+        combined *= GOLDEN
         combined += hashes[shift : shift + count]
     return scrambled(combined)
 

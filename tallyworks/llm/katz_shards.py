@@ -13,6 +13,7 @@ Records have these fields, where ``joined`` is the count of a rare last token:
 - weights of a context: codes, total count, back-off weight
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -21,9 +22,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 
-from tallyworks.llm.arrays import groups, places, scrambled, tuple_hashes
+from tallyworks.llm.arrays import GOLDEN, groups, places, scrambled
 from tallyworks.llm.blocks import Received, Route, to_blocks, whole
-from tallyworks.llm.vocabulary import BOUNDARY, last_token_counts
+from tallyworks.llm.vocabulary import HASHED, last_token_counts
 
 # Counts above this are trusted as they are.
 MAX_DISCOUNTED = 5
@@ -62,7 +63,12 @@ class Layout(NamedTuple):
 
     def dealt_by(self, token: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
         """The one of each token's shards that its neighbour picks."""
-        return self.shard(token, scrambled(neighbour ^ BOUNDARY) % self.spread(token))
+        shard = scrambled(token) % self.shards
+        n_split = bisect_right(self.common.value[1], -self.tokens_per_shard, key=lambda n: -2.0 * n)
+        split = np.flatnonzero(token < n_split)
+        part = scrambled(neighbour[split] ^ HASHED) % self.spread(token[split])
+        shard[split] = self.shard(token[split], part)
+        return shard
 
 
 class Discounts(NamedTuple):
@@ -128,7 +134,7 @@ def with_reserve(total, freed):
 
 def summed(ngrams: np.ndarray) -> np.ndarray:
     """Merge the records of equal n-grams."""
-    numbers, firsts = groups(tuple_hashes(ngrams[1:-1]))
+    numbers, firsts = groups(_keys(ngrams[1:-1]))
     merged = ngrams.take(firsts, axis=1)
     merged[0] = np.bincount(numbers, ngrams[0].view(np.int64))
     return merged
@@ -235,26 +241,35 @@ class _Table:
     """Values by tuples of codes."""
 
     def __init__(self, codes: np.ndarray, values: list[np.ndarray], missing: int):
-        self._keys = pd.Index(tuple_hashes(codes))
+        self._index = pd.Index(_keys(codes))
         self._values = [np.append(column, column.dtype.type(missing)) for column in values]
 
     def find(self, codes: np.ndarray) -> list[np.ndarray]:
-        found = self._keys.get_indexer(tuple_hashes(codes))
+        found = self._index.get_indexer(_keys(codes))
         return [column[found] for column in self._values]
 
 
+def _keys(codes: np.ndarray) -> np.ndarray:
+    """A key per tuple of codes. It only has to tell them apart, so one cheap step a field does."""
+    keys = np.zeros(codes.shape[1], np.uint64)
+    for field in codes:
+        keys *= GOLDEN
+        keys ^= field
+    return keys
+
+
 def _of_order(ngrams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``groups`` of the n-grams that end in the same ``order`` tokens, and each group's count."""
     counts = ngrams[0].view(np.int64)
     if order == len(ngrams) - 2:
         each = np.arange(len(counts))
         return each, each, counts
-    numbers, firsts = groups(tuple_hashes(ngrams[-order - 1 : -1]))
+    numbers, firsts = groups(_keys(ngrams[-order - 1 : -1]))
     return numbers, firsts, np.bincount(numbers, counts).astype(np.int64)
 
 
 def _by_context(codes: np.ndarray, total: np.ndarray, *shares: np.ndarray) -> np.ndarray:
-    numbers, firsts = groups(tuple_hashes(codes))
+    numbers, firsts = groups(_keys(codes))
     totals = np.bincount(numbers, total).astype(np.uint64)
     sums = [np.bincount(numbers, share).view(np.uint64) for share in shares]
     return np.vstack([codes.take(firsts, axis=1), totals, *sums])

@@ -10,16 +10,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import as_lists, groups, places
+from tallyworks.llm.arrays import as_lists, groups, offsets_of
 from tallyworks.llm.blocks import BLOCKS, RECORDS_AT_A_TIME, whole
 from tallyworks.llm.words import Words, chunks
 
 # Every token's hash has this bit set, so that it is never mistaken for a rank.
-BOUNDARY = np.uint64(1 << 63)
+HASHED = np.uint64(1 << 63)
+
+_BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b"")) | HASHED
 
 Send = Callable[[np.ndarray], pa.RecordBatch]
 
@@ -71,7 +74,7 @@ def common_ngrams(docs: DataFrame, order: int, common: Broadcast, send: Send) ->
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _ngrams(batches, order, common):
-            yield send(records.compress(records[order] < BOUNDARY, axis=1))
+            yield send(records.compress(records[order] < HASHED, axis=1))
 
     return docs.mapInArrow(of_task, BLOCKS)
 
@@ -83,7 +86,7 @@ def rare_ngrams(
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _ngrams(batches, order, common):
-            rare = records.compress(records[order] >= BOUNDARY, axis=1).view(np.int64)
+            rare = records.compress(records[order] >= HASHED, axis=1).view(np.int64)
             yield pa.record_batch({"before": as_lists(rare[:order].T), "token": rare[order]})
 
     def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,14 +107,14 @@ def rare_ngrams(
 def last_token_counts(last: np.ndarray, joined: np.ndarray, common: Broadcast) -> np.ndarray:
     """The counts of the tokens with the codes ``last``, given their records' last field."""
     counts = joined.copy()
-    is_common = last < BOUNDARY
+    is_common = last < HASHED
     counts[is_common] = common.value[1][last[is_common].view(np.int64)]
     return counts.view(np.int64)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(pc.ascii_lower(texts))
-    return np.insert(words.hashes() | BOUNDARY, words.offsets[1:], BOUNDARY), words.counts + 1
+    return np.insert(words.hashes() | HASHED, words.offsets[1:], _BOUNDARY), words.counts + 1
 
 
 def _ngrams(
@@ -122,10 +125,11 @@ def _ngrams(
         tokens, lengths = _tokens(chunk["text"])
         rank = ranks.get_indexer(tokens)
         codes = np.where(rank < 0, tokens, rank.view(np.uint64))
-        text, position = places(lengths)
-        records = np.zeros((order + 2, len(codes)), np.uint64)
-        records[0] = chunk["doc_id"].to_numpy().view(np.uint64)[text]
-        boundary = codes[-1]
-        for back in range(order):
-            records[order - back] = np.where(position < back, boundary, np.roll(codes, back))
+        records = np.empty((order + 2, len(codes)), np.uint64)
+        records[0] = np.repeat(chunk["doc_id"].to_numpy().view(np.uint64), lengths)
+        records[order], records[order + 1] = codes, 0
+        starts, boundary = offsets_of(lengths)[:-1], codes[-1]
+        for field in reversed(range(1, order)):
+            records[field, 1:] = records[field + 1, :-1]
+            records[field, starts] = boundary
         yield records

@@ -107,7 +107,8 @@ def test_many_small_shards_give_the_textbook_scores(spark, tmp_path, monkeypatch
     monkeypatch.setattr("tallyworks.llm.blocks.FAN_OUT", fan_out)
     learned, other = skewed_corpus(0), skewed_corpus(1)
     folder = str(tmp_path / "model")
-    katz.train(documents(spark, learned), folder, order=order, tokens_per_shard=1000, max_common=20)
+    options = {"order": order, "tokens_per_shard": 1000, "max_common": 20 if order == 3 else 3}
+    katz.train(documents(spark, learned), folder, **options)
     result = katz.score(documents(spark, other), katz.KatzModel(spark, folder), passes=2)
     assert_scores(result, Textbook(by_id(learned).values(), order), by_id(other))
 
