@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm import katz_shards, vocabulary
 from tallyworks.llm.blocks import BLOCKS, Received, Route, per_shard, shards_for, unpack, whole
 from tallyworks.llm.katz_shards import COPY_STRIDE, Discounts, Layout, Scoring, good_turing
-from tallyworks.llm.tables import freeing_shuffles, staged, texts_by_id
+from tallyworks.llm.tables import sparing, staged, texts_by_id
 from tallyworks.operators.joins import lookup_small
 from tallyworks.operators.skew import shuffle_width
 from tallyworks.sinks.scratch import new_folder
@@ -81,7 +81,7 @@ def train(
     folder = folder or new_folder(spark, "katz")
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
-        with freeing_shuffles(spark):
+        with sparing(spark):
             rows.write.parquet(f"{folder}/{name}")
         return _read(spark, folder, name)
 

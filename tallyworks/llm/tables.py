@@ -5,6 +5,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.words import CHUNK_BYTES
 from tallyworks.session import overridden
 from tallyworks.sinks.scratch import saved, saved_with
 from tallyworks.sources.tables import read_table
@@ -39,18 +40,22 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
 
 
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, each action gives back the disk space of its shuffles as it ends."""
-    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def sparing(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, an action hands Python small batches and frees its shuffles as it ends."""
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    return overridden(spark, settings)
 
 
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffles behind them, and read them back."""
-    with freeing_shuffles(rows.sparkSession):
+    with sparing(rows.sparkSession):
         return saved(rows)
 
 
 def staged_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like ``staged``, and also return aggregates over all rows."""
-    with freeing_shuffles(rows.sparkSession):
+    with sparing(rows.sparkSession):
         return saved_with(rows, **aggregates)
