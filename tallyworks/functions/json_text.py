@@ -8,17 +8,36 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one complete JSON object; never null.
+    """Whether the text is exactly one complete JSON object; never null."""
+    # Bound to a lambda's variable, the text is parsed once however often the result is read.
+    return F.exists(F.array(read_fenced(text)), lambda fenced: is_one_object(text, fenced))
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed inside an
-    array, ahead of a marker that is only reached if nothing is missing or left over. The
-    marker is a hash of the text, which the text cannot contain.
+
+def read_fenced(text: Column, *members: str) -> Column:
+    """Parse an object's ``members``, each a name and a type, so that ``is_one_object`` can follow.
+
+    ``from_json`` ignores whatever follows the first value. So the text is parsed inside an array,
+    between two fences that are only both reached if nothing is missing or left over. A fence is a
+    hash of the text, which the text cannot contain. The field ``misfit`` of the result is null
+    unless the text is malformed or a member has another type.
     """
-    marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), marker, F.lit('"}]'))
-    values = F.from_json(wrapped, "array<struct<end: string>>", STRICT)
-    ends_after_one = F.slice(values["end"], 2, 2) == F.array(marker)
-    return F.coalesce(text.rlike(r"\A\s*+\{") & ends_after_one, F.lit(False))
+    fence, comma = F.concat(F.lit('{"fence":"'), _fence(text), F.lit('"}')), F.lit(",")
+    wrapped = F.concat(F.lit('{"values":['), fence, comma, text, comma, fence, F.lit("]}"))
+    schema = f"values array<struct<{', '.join([*members, 'fence string'])}>>, misfit string"
+    return F.from_json(wrapped, schema, {**STRICT, "columnNameOfCorruptRecord": "misfit"})
+
+
+def unfenced(fenced: Column) -> Column:
+    """The struct of members within a result of ``read_fenced``."""
+    return F.get(fenced["values"], 1)
+
+
+def is_one_object(text: Column, fenced: Column) -> Column:
+    """Whether ``read_fenced`` found exactly one object in the text, and no misfit; never null."""
+    fences = fenced["values"]["fence"]
+    stand = (F.get(fences, 0) == _fence(text)) & (F.get(fences, 2) == F.get(fences, 0))
+    is_alone = fenced["misfit"].isNull() & (F.array_size(fences) == 3) & stand
+    return F.coalesce(text.rlike(r"\A\s*+\{") & is_alone, F.lit(False))
 
 
 def json_number(value: Column) -> Column:
@@ -37,3 +56,7 @@ def json_count(value: Column) -> Column:
 def is_json_text_or_null(value: Column) -> Column:
     """Whether a variant is a JSON string or holds nothing."""
     return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+
+
+def _fence(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.json_text import STRICT, is_json_object, is_json_text_or_null, json_count
+from tallyworks.functions.json_text import (
+    STRICT,
+    is_json_object,
+    is_json_text_or_null,
+    is_one_object,
+    json_count,
+    read_fenced,
+    unfenced,
+)
 from tallyworks.functions.numbers import array_total
 from tallyworks.functions.times import day_of
 from tallyworks.ledger.pages import of_first_entry
@@ -19,15 +27,18 @@ def parse(responses: DataFrame) -> DataFrame:
     The other outcomes, first match first: 'rate_limited', 'http_error', 'bad_json', 'no_list',
     'bad_paging' and 'bad_record' (a value of the wrong type in the list). Works on streams.
     """
+    body = F.col("body")
     # Addresses are read as variants, because a string column would accept any JSON value.
-    typed = _read_body(page_entries("variant"))
+    fenced = read_fenced(body, _data_member(page_entries("variant")))
     # A misfit spoils the typed reading. Only then is the body read again, to locate the fault.
-    fits = F.col("typed.misfit").isNull()
+    fits = F.col("fenced.misfit").isNull()
+    is_object = F.when(fits, is_one_object(body, F.col("fenced"))).otherwise(is_json_object(body))
+    untyped = F.from_json(body, _data_member("array<string>"), STRICT)
     envelope = F.when(fits, _envelope(F.col("typed"))).otherwise(_envelope(F.col("untyped")))
     outcome = (
         F.when(F.col("http_status") == 429, "rate_limited")
         .when(F.col("http_status") != 200, "http_error")
-        .when(~is_json_object(F.col("body")), "bad_json")
+        .when(~is_object, "bad_json")
         .when(~F.col("envelope.has_list"), "no_list")
         .when(F.isnull("envelope.page") | F.isnull("envelope.page_total"), "bad_paging")
         .when(~fits | ~F.forall("typed.data.list", _lists_only_text), "bad_record")
@@ -39,8 +50,8 @@ def parse(responses: DataFrame) -> DataFrame:
         "txs": F.col("typed.data.list").cast(page_entries()),
     }
     return (
-        responses.withColumn("typed", typed)
-        .withColumn("untyped", F.when(~fits, _read_body("array<string>")))
+        responses.withColumn("fenced", fenced)
+        .withColumns({"typed": unfenced(F.col("fenced")), "untyped": F.when(~fits, untyped)})
         .withColumn("envelope", envelope)
         .withColumn("outcome", outcome)
         .select(
@@ -88,9 +99,8 @@ def health(responses: DataFrame) -> DataFrame:
     )
 
 
-def _read_body(list_type: str) -> Column:
-    schema = f"data struct<page: variant, page_total: variant, list: {list_type}>, misfit string"
-    return F.from_json("body", schema, {**STRICT, "columnNameOfCorruptRecord": "misfit"})
+def _data_member(list_type: str) -> str:
+    return f"data struct<page: variant, page_total: variant, list: {list_type}>"
 
 
 def _envelope(reply: Column) -> Column:

@@ -30,6 +30,16 @@ def test_replies_get_their_outcome_and_summary(spark, data_dir):
     assert_same_rows(feed_response_parse(spark, data_dir), expected)
 
 
+def test_a_body_must_be_one_object_whatever_it_holds(spark):
+    sound = '{"data": {"page": 1, "page_total": 1, "list": []}, "fence": [1], "misfit": 2}'
+    tails = ["x", ",{}", "]}", '],"values":[{},' + sound, '],"other":[{}', ',{"fence":"0"}']
+    bodies = [sound, f" {sound}\n", sound[:-1], "", None, *[sound + tail for tail in tails]]
+    rows = [(number, 200, body) for number, body in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, "response_id long, http_status int, body string")
+    expected = [(number, "ok" if number < 2 else "bad_json") for number, _, _ in rows]
+    assert_same_rows(replies.parse(responses).select("response_id", "outcome"), expected)
+
+
 def test_health_counts_the_outcomes_of_each_day(spark, data_dir):
     days = defaultdict(Counter)
     for response in read_rows(data_dir, "feed_responses"):
