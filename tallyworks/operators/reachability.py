@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import Probe, prepared_for_joins
+from tallyworks.operators.joins import MAX_BROADCAST_ROWS, Probe, prepared_for_joins
 from tallyworks.session import cached
 from tallyworks.sinks.scratch import saved, saved_with
 
@@ -30,6 +30,8 @@ def reachable(transfers: DataFrame, sources: DataFrame) -> DataFrame:
     Each hop goes on only from vertices that were just reached earlier than ever before, and goes
     through the transfer, so senders and receivers are never paired. A hop from few vertices
     skips the stored blocks that hold none of them and writes no table, so a thin chain is cheap.
+    Once very many vertices are reached, a hop shuffles only those that it leads to again, unless
+    it leads to too many to broadcast.
     """
     transfers = saved(transfers.withColumn("transfer", F.monotonically_increasing_id()))
     departures = transfers.select(
@@ -43,7 +45,7 @@ def reachable(transfers: DataFrame, sources: DataFrame) -> DataFrame:
 def _search(sources: DataFrame, departures_from: Probe, destinations: DataFrame) -> DataFrame:
     start = sources.select("vertex", F.lit(0).alias("hops"), F.lit(_BEFORE_ALL_TIME).alias("time"))
     frontier, size = _computed(start, may_be_few=True)
-    arrivals = frontier
+    arrivals, n_arrivals = frontier, size
     for hops in count(1):
         is_thin = size <= _FEW_ROWS
         leaving = _near(departures_from(frontier), frontier, "vertex", is_thin)
@@ -53,11 +55,13 @@ def _search(sources: DataFrame, departures_from: Probe, destinations: DataFrame)
         offers = arriving.select(F.explode("receivers").alias("vertex"), "time")
         offers, is_thin = _held(offers, is_thin)
         known = _near(arrivals, offers, "vertex", is_thin)
+        if not is_thin and n_arrivals > MAX_BROADCAST_ROWS:
+            known, offers = _narrowed(known, offers)
         frontier, size = _computed(_improved(known, offers, hops), is_thin)
         log.info("hop %d: %d vertices to go on from", hops, size)
         if not size:
             return _best(arrivals).where(F.col("hops") > 0)
-        arrivals = arrivals.unionByName(frontier)
+        arrivals, n_arrivals = arrivals.unionByName(frontier), n_arrivals + size
         if hops % _HOPS_PER_FOLD == 0:
             arrivals = saved(_best(arrivals).sortWithinPartitions("vertex"))
 
@@ -83,6 +87,15 @@ def _near(rows: DataFrame, others: DataFrame, key: str, is_few: bool) -> DataFra
     return rows.where(F.col(key).isin([row[key] for row in others.collect()])) if is_few else rows
 
 
+def _narrowed(arrivals: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The arrivals that the offers must be held against, and the earliest offer to each vertex."""
+    earliest = offers.groupBy("vertex").agg(F.min("time").alias("time"))
+    earliest, found = saved_with(earliest, n=F.count("*"))
+    if found["n"] <= MAX_BROADCAST_ROWS:
+        arrivals = arrivals.join(F.broadcast(earliest.select("vertex")), "vertex", "semi")
+    return arrivals, earliest
+
+
 def _best(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy("vertex").agg(F.min("hops").alias("hops"), F.min("time").alias("time"))
 

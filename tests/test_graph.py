@@ -10,7 +10,7 @@ import pytest
 from tallyworks.definitions import definition
 from tallyworks.ledger import graph
 from tallyworks.ledger.queries import address_flow_edges
-from tallyworks.operators import components
+from tallyworks.operators import components, reachability
 from tallyworks.operators.pagerank import pagerank
 from tallyworks.session import overridden
 from tests.support.brute_force import records
@@ -133,6 +133,23 @@ def test_trace_never_goes_back_and_keeps_hops_and_height_apart(spark):
     assert_same_rows(graph.trace(pages, a), [(b, 1, 1), (c, 2, 1), (d, 1, 2), (e, 4, 5)])
 
 
+def test_a_wide_search_compares_offers_with_just_the_vertices_they_reach(spark, monkeypatch):
+    monkeypatch.setattr(reachability, "_FEW_ROWS", 0)
+    monkeypatch.setattr(reachability, "MAX_BROADCAST_ROWS", 2)
+    compared, improved = [], reachability._improved
+
+    def watched(arrivals, offers, hops):
+        compared.append({row["vertex"] for row in arrivals.collect()})
+        return improved(arrivals, offers, hops)
+
+    monkeypatch.setattr(reachability, "_improved", watched)
+    moves = [(5, [0], [1, 2, 3]), (1, [0], [4]), (2, [4], [1, 5]), (6, [5], [0, 2, 3])]
+    transfers = spark.createDataFrame(moves, "time long, senders array<int>, receivers array<int>")
+    found = reachability.reachable(transfers, spark.sql("SELECT 0 AS vertex"))
+    assert_same_rows(found, [(1, 1, 2), (2, 1, 5), (3, 1, 5), (4, 1, 1), (5, 2, 2)])
+    assert compared == [{0}, {1}, {0, 1, 2, 3, 4, 5}]
+
+
 def test_flows_of_large_records_survive_tiling(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(graph, "TILE_SIDE", 2)
     edges = address_flow_edges(spark, sample_dir)
