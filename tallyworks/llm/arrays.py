@@ -43,7 +43,9 @@ def sliding_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number distinct keys as they appear; return each key's number and each number's first key."""
     numbers = pd.factorize(keys)[0]
-    return numbers, np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+    is_first = np.ones(len(numbers), bool)
+    np.greater(numbers[1:], np.maximum.accumulate(numbers[:-1]), out=is_first[1:])
+    return numbers, np.flatnonzero(is_first)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ unsigned 64-bit integers with a row per field.
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import compress, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -39,12 +39,13 @@ ShardFunction = Callable[[int, Received], Iterable[pa.RecordBatch]]
 def pack(records: np.ndarray) -> bytes:
     """Compress records. A field that never falls is stored as its steps."""
     rising = (records[:, 1:] >= records[:, :-1]).all(axis=1)
-    values = np.array(records, "<u8", order="C")
-    values[rising, 1:] -= records[rising, :-1]
-    narrow = np.minimum(values, _ESCAPE).astype("<u4").view(np.uint8)
-    parts = [np.array(records.shape, "<u4").tobytes() + rising.tobytes()]
-    parts += [field[byte::4].copy() for field in narrow for byte in range(3)]
-    parts.append(values[values >= _ESCAPE].tobytes())
+    parts, large = [np.array(records.shape, "<u4").tobytes() + rising.tobytes()], []
+    for field, is_rising in zip(records, rising):
+        values = np.concatenate([field[:1], field[1:] - field[:-1]]) if is_rising else field
+        narrow = np.minimum(values, _ESCAPE).astype(np.uint32)
+        parts += [plane.astype(np.uint8) for plane in (narrow, narrow >> 8, narrow >> 16)]
+        large.append(values[narrow == _ESCAPE].astype("<u8", copy=False))
+    parts.append(b"".join(large))
     frame = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, parts)))
     apart = zstandard.COMPRESSOBJ_FLUSH_BLOCK
     return b"".join([*(frame.compress(part) + frame.flush(apart) for part in parts), frame.flush()])
@@ -56,25 +57,25 @@ def unpack(block: bytes) -> np.ndarray:
     fields, count = np.frombuffer(data, "<u4", 2).tolist()
     rising = np.frombuffer(data, bool, fields, 8)
     planes = np.frombuffer(data, np.uint8, 3 * fields * count, 8 + fields)
-    low, middle, high = planes.reshape(fields, 3, count).astype(np.uint32).swapaxes(0, 1)
-    values = (low | middle << 8 | high << 16).astype(np.uint64)
+    low, middle, high = planes.reshape(fields, 3, count).swapaxes(0, 1)
+    values = high.astype(np.uint64, order="C")
+    for plane in (middle, low):
+        values <<= 8
+        values |= plane
     values[values == _ESCAPE] = np.frombuffer(data[8 + fields + planes.size :], "<u8")
-    values[rising] = np.cumsum(values[rising], axis=1)
+    for field in compress(values, rising):
+        np.cumsum(field, out=field)
     return values
 
 
 def to_blocks(records: np.ndarray, shards: np.ndarray | int, kind: int = 0) -> pa.RecordBatch:
     """Rows of ``BLOCKS`` that take each record to its shard, keeping the records' order."""
-    shards = np.broadcast_to(shards, records.shape[1])
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    ordered = shards[order].astype(np.int64)
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    blocks = [pack(records.take(part, axis=1)) for part in np.split(order, starts)[1:]]
+    blocks = {shard: pack(own) for shard, own in _by_shard(records, shards)}
     return pa.record_batch(
         {
-            "shard": ordered[starts],
-            "kind": np.full(len(starts), kind, np.int32),
-            "block": pa.array(blocks, pa.binary()),
+            "shard": np.fromiter(blocks, np.int64),
+            "kind": np.full(len(blocks), kind, np.int32),
+            "block": pa.array(blocks.values(), pa.binary()),
         }
     )
 
@@ -125,8 +126,37 @@ def shards_for(spark: SparkSession, size: int, shard_size: int) -> int:
 
 
 def whole(pieces: Iterable[np.ndarray]) -> np.ndarray:
-    """All records of a stream together."""
-    return np.hstack(list(pieces))
+    """All records of a stream together. A single piece is not copied."""
+    pieces = list(pieces)
+    return pieces[0] if len(pieces) == 1 else np.hstack(pieces)
+
+
+def drained(held: list[np.ndarray]) -> np.ndarray:
+    """Like ``whole``, and empty the list, so that its records are not in memory twice."""
+    records = whole(held)
+    held.clear()
+    return records
+
+
+def take_in_place(records: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The records at the distinct indices ``chosen``, written over ``records`` field by field."""
+    taken = records.reshape(-1)[: len(records) * len(chosen)].reshape(len(records), len(chosen))
+    for target, field in zip(taken, records):
+        target[:] = field[chosen]
+    return taken
+
+
+def _by_shard(records: np.ndarray, shards: np.ndarray | int) -> Iterator[tuple[int, np.ndarray]]:
+    shards = np.broadcast_to(shards, records.shape[1])
+    if not len(shards):
+        return
+    if shards.min() == (last := shards.max()):
+        yield int(last), records
+        return
+    narrow = shards.astype(np.min_scalar_type(last))
+    order = np.argsort(narrow, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(narrow[order])) + 1):
+        yield int(shards[part[0]]), records.take(part, axis=1)
 
 
 def _to_ranges(records: np.ndarray, shards: np.ndarray, kind: int, width: int) -> pa.RecordBatch:
@@ -166,7 +196,7 @@ def _pieces(rows: Iterable[tuple[int, int, pa.Scalar]]) -> Iterator[np.ndarray]:
         held.append(unpack(block.as_py()))
         count += held[-1].shape[1]
         if count >= RECORDS_AT_A_TIME:
-            yield whole(held)
-            held, count = [], 0
+            yield drained(held)
+            count = 0
     if held:
-        yield whole(held)
+        yield drained(held)

@@ -18,12 +18,11 @@ from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 
 from tallyworks.llm.arrays import GOLDEN, groups, places, scrambled
-from tallyworks.llm.blocks import Received, Route, to_blocks, whole
+from tallyworks.llm.blocks import Received, Route, drained, take_in_place, to_blocks, whole
 from tallyworks.llm.vocabulary import HASHED, last_token_counts
 
 # Counts above this are trusted as they are.
@@ -38,6 +37,8 @@ SCORE_UNIT = -(2.0**-32)
 # Copy c of shard s has the address s + c times this prime, which puts it in another task.
 COPY_STRIDE = 2**31 - 1
 
+Index = np.ndarray | slice
+
 
 class Layout(NamedTuple):
     """Which shard holds what."""
@@ -133,26 +134,19 @@ def with_reserve(total, freed):
 
 
 def summed(ngrams: np.ndarray) -> np.ndarray:
-    """Merge the records of equal n-grams."""
+    """Merge the records of equal n-grams, overwriting those given."""
     numbers, firsts = groups(_keys(ngrams[1:-1]))
-    merged = ngrams.take(firsts, axis=1)
-    merged[0] = np.bincount(numbers, ngrams[0].view(np.int64))
+    counts = np.bincount(numbers, ngrams[0].view(np.int64))
+    merged = take_in_place(ngrams, firsts)
+    merged[0] = counts
     return merged
 
 
 def count_shard(layout: Layout, shard: int, received: Received) -> Iterator[pa.RecordBatch]:
     """A shard's n-grams as one block, with their total and each order's count spectrum."""
-    ngrams = np.empty((layout.order + 2, 0), np.uint64)
-    merge_at = 2 * layout.tokens_per_shard
-    for _, pieces in received:
-        for piece in pieces:
-            ngrams = whole([ngrams, piece])
-            if ngrams.shape[1] > merge_at:
-                ngrams = summed(ngrams)
-                merge_at = max(merge_at, 2 * ngrams.shape[1])
-    ngrams = summed(ngrams)
+    ngrams = _merged(layout, received)
     # In this order equal contexts lie side by side, and compress well.
-    ngrams = ngrams.take(np.argsort(ngrams[-3] << 32 | ngrams[1] & 0xFFFFFFFF), axis=1)
+    ngrams = take_in_place(ngrams, np.argsort(ngrams[-3] << 32 | ngrams[1] & 0xFFFFFFFF))
     spectra = []
     for order in range(2, layout.order + 1):
         counts = np.minimum(_of_order(ngrams, order)[2], MAX_DISCOUNTED + 2)
@@ -169,7 +163,7 @@ def context_sums(
     lower = last_token_counts(ngrams[-2], ngrams[-1], layout.common)
     for order in range(2, layout.order + 1):
         numbers, firsts, counts = _of_order(ngrams, order)
-        codes = ngrams[-order - 1 : -2].take(firsts, axis=1)
+        codes = ngrams[-order - 1 : -2, firsts]
         freed = counts - discounts.kept(order, counts)
         sums = _by_context(codes, counts, freed, discounts.kept(order - 1, lower[firsts]))
         if order == 2:
@@ -214,8 +208,7 @@ def score_shard(scoring: Scoring, address: int, received: Received) -> Iterator[
         if kind == NGRAMS:
             counts = _count_tables(whole(pieces), layout.order)
         elif kind < TOKENS:
-            rows = whole(pieces)
-            contexts[kind] = _Table(rows[:-2], [rows[-2], rows[-1].view(np.float64)], missing=1)
+            contexts[kind] = _context_table(whole(pieces))
         else:
             for tokens in pieces:
                 if kind == TOKENS:
@@ -238,17 +231,40 @@ def sum_by_document(document: np.ndarray, measures: np.ndarray) -> np.ndarray:
 
 
 class _Table:
-    """Values by tuples of codes."""
+    """Values by tuples of codes. Sorted keys take a fraction of the room of a hash table."""
 
     def __init__(self, codes: np.ndarray, values: list[np.ndarray], missing: int):
-        self._index = pd.Index(_keys(codes))
-        self._values = [np.append(column, column.dtype.type(missing)) for column in values]
+        self._keys, order = _sorted_keys(codes)
+        self._values = [np.append(column[order], column.dtype.type(missing)) for column in values]
 
     def find(self, codes: np.ndarray) -> list[np.ndarray]:
-        found = self._index.get_indexer(_keys(codes))
+        # In rising order, each search runs through memory that the one before left in the cache.
+        wanted, order = _sorted_keys(codes)
+        found = np.full(len(wanted), -1)
+        if len(self._keys):
+            nearest = self._keys[:-1].searchsorted(wanted)
+            found[order] = np.where(self._keys[nearest] == wanted, nearest, -1)
         return [column[found] for column in self._values]
 
 
+def _sorted_keys(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = _keys(codes)
+    order = np.argsort(keys)
+    return keys[order], order
+
+
+def _merged(layout: Layout, received: Received) -> np.ndarray:
+    """All n-grams received, summed whenever they pile up, so that a hot one takes no room."""
+    held, merge_at = [np.empty((layout.order + 2, 0), np.uint64)], 2 * layout.tokens_per_shard
+    for _, pieces in received:
+        for piece in pieces:
+            held.append(piece)
+            if sum(records.shape[1] for records in held) > merge_at:
+                held = [summed(drained(held))]
+                merge_at = max(merge_at, 2 * held[0].shape[1])
+    return summed(drained(held))
+
+
 def _keys(codes: np.ndarray) -> np.ndarray:
     """A key per tuple of codes. It only has to tell them apart, so one cheap step a field does."""
     keys = np.zeros(codes.shape[1], np.uint64)
@@ -258,12 +274,14 @@ def _keys(codes: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _of_order(ngrams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``groups`` of the n-grams that end in the same ``order`` tokens, and each group's count."""
+def _of_order(ngrams: np.ndarray, order: int) -> tuple[Index, Index, np.ndarray]:
+    """``groups`` of the n-grams that end in the same ``order`` tokens, and each group's count.
+
+    At the top order each is its own group, and slices spare the callers a copy of the shard.
+    """
     counts = ngrams[0].view(np.int64)
     if order == len(ngrams) - 2:
-        each = np.arange(len(counts))
-        return each, each, counts
+        return slice(None), slice(None), counts
     numbers, firsts = groups(_keys(ngrams[-order - 1 : -1]))
     return numbers, firsts, np.bincount(numbers, counts).astype(np.int64)
 
@@ -279,10 +297,14 @@ def _count_tables(ngrams: np.ndarray, top: int) -> dict[int, _Table]:
     tables = {}
     for order in range(2, top + 1):
         _, firsts, counts = _of_order(ngrams, order)
-        tables[order] = _Table(ngrams[-order - 1 : -1].take(firsts, axis=1), [counts], missing=0)
+        tables[order] = _Table(ngrams[-order - 1 : -1, firsts], [counts], missing=0)
     return tables
 
 
+def _context_table(weights: np.ndarray) -> _Table:
+    return _Table(weights[:-2], [weights[-2], weights[-1].view(np.float64)], missing=1)
+
+
 def _matched(layout: Layout, tables: dict[int, _Table], tokens: np.ndarray) -> np.ndarray:
     counts = np.zeros((layout.order, tokens.shape[1]), np.int64)
     counts[0] = last_token_counts(tokens[-2], tokens[-1], layout.common)

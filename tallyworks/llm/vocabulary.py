@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import as_lists, groups, offsets_of
-from tallyworks.llm.blocks import BLOCKS, RECORDS_AT_A_TIME, whole
+from tallyworks.llm.blocks import BLOCKS, RECORDS_AT_A_TIME, drained
 from tallyworks.llm.words import Words, chunks
 
 # Every token's hash has this bit set, so that it is never mistaken for a rank.
@@ -95,10 +95,9 @@ def rare_ngrams(
             before = batch["before"].flatten().to_numpy().reshape(-1, order).T
             held.append(np.vstack([before, batch["token"], batch["count"]]).view(np.uint64))
             if sum(records.shape[1] for records in held) >= RECORDS_AT_A_TIME:
-                yield send(whole(held))
-                held = []
+                yield send(drained(held))
         if held:
-            yield send(whole(held))
+            yield send(drained(held))
 
     rows = docs.mapInArrow(as_rows, "before array<long>, token long")
     return rows.join(counts, "token", "left").fillna({"count": 0}).mapInArrow(as_blocks, BLOCKS)

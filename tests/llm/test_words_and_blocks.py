@@ -1,11 +1,14 @@
 """The array code that several operators share."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyworks.llm.blocks import pack, to_blocks, unpack
+from tallyworks.llm.arrays import groups
+from tallyworks.llm.blocks import pack, take_in_place, to_blocks, unpack
 from tallyworks.llm.spans import merged
 from tallyworks.llm.words import CHUNK_BYTES, Words, chunks
 from tests.llm.support import words_of
@@ -50,5 +53,34 @@ def test_each_record_goes_to_its_shard():
     assert len(to_blocks(records[:, :0], 0)) == 0
 
 
+def test_a_shard_is_packed_and_unpacked_without_copies_of_it():
+    records = np.random.default_rng(0).integers(1 << 20, size=(5, 200_000), dtype=np.uint64)
+    tracemalloc.start()
+    try:
+        restored = unpack(to_blocks(records, 7)["block"][0].as_py())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (restored == records).all()
+    assert peak < 2 * records.nbytes
+
+
+@given(st.lists(st.integers(0, 9), unique=True), st.sampled_from("CF"))
+@settings(deadline=None, database=None)
+def test_records_taken_in_place_are_those_of_a_copy(chosen, order):
+    records = np.arange(30, dtype=np.uint64).reshape(3, 10).copy(order)
+    expected = records[:, chosen].tolist()
+    assert take_in_place(records, np.array(chosen, int)).tolist() == expected
+
+
+@given(st.lists(st.integers(0, 5)))
+@settings(deadline=None, database=None)
+def test_groups_are_numbered_as_they_appear(keys):
+    numbers, firsts = groups(np.array(keys, np.uint64))
+    distinct = list(dict.fromkeys(keys))
+    assert numbers.tolist() == [distinct.index(key) for key in keys]
+    assert firsts.tolist() == [keys.index(key) for key in distinct]
+
+
 def test_spans_that_touch_are_merged():
     assert merged([(5, 6), (0, 3), (1, 2), (3, 4)]) == [(0, 4), (5, 6)]
