@@ -1,19 +1,20 @@
 """Which licence each file of a tree is under: its own notice, or the nearest licence file's."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.licence_templates import RESERVED, TEMPLATES
+from tallyworks.llm.licence_windows import promising_windows
 from tallyworks.llm.tables import one_per_id, staged
 from tallyworks.operators.joins import lookup, lookup_small
 from tallyworks.operators.skew import shuffle_width
 
 UNRECOGNISED = "NOASSERTION"
 
-# A header starts at a line or sentence with one of these, and is tried at each of these lengths.
-CUES = r"(?i)licen[sc]|rights|permission|redistribut|public domain|(released|distributed) under"
+# A header starts at any line or sentence, and is tried at each of these lengths.
 HEADER_LINES = (1, 2, 3, 4, 6, 8, 12, 16, 24)
 
 LICENCE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[^/]*|\.(txt|md|rst|lesser))?$"
@@ -27,7 +28,6 @@ def scan_licences(
     *,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_similarity: float = 0.6,
-    cues: str = CUES,
 ) -> DataFrame:
     """Give each ``doc_id`` of a table with ``path`` and ``text`` its ``licence``.
 
@@ -45,9 +45,12 @@ def scan_licences(
     files = one_per_id(files.select("doc_id", "path", "text"))
     is_licence_file = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
     whole = F.when(is_licence_file, F.array("text")).otherwise(F.array())
-    passages = F.array_distinct(F.concat(_headers(F.col("text"), cues), whole))
-    listed = staged(files.select("doc_id", "path", passages.alias("passages")))
-    own = _best_matches(listed, templates, min_similarity)
+    index = staged(_template_index(files.sparkSession, templates))
+    headers = _headers(F.col("lines"), index, len(templates), min_similarity)
+    passages = F.array_distinct(F.concat(headers, whole))
+    lined = files.withColumn("lines", F.split("text", _LINE_END))
+    listed = staged(lined.select("doc_id", "path", passages.alias("passages")))
+    own = _best_matches(listed, templates, index, min_similarity)
 
     fallback = F.when(is_licence_file, _match(F.lit(UNRECOGNISED), F.lit(0.0)))
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
@@ -69,24 +72,25 @@ def scan_licences(
     )
 
 
-def _headers(text: Column, cues: str) -> Column:
-    def from_cues(lines: Column) -> Column:
-        def starting_at(line: Column, index: Column) -> Column:
-            runs = [F.array_join(F.slice(lines, index + 1, n), " ") for n in HEADER_LINES]
-            return F.when(line.rlike(cues), F.array(*runs)).otherwise(F.array())
+def _headers(lines: Column, index: DataFrame, n_templates: int, min_similarity: float) -> Column:
+    """Every run of ``lines`` that could be as similar as that to a template in ``index``."""
+    terms, unknown_idf = index.select("term", "idf").toArrow(), 1 + math.log(1 + n_templates)
+    words = F.transform(lines, _words)
+    runs = promising_windows(words, HEADER_LINES, terms, unknown_idf, min_similarity)
+    return F.transform(
+        runs, lambda run: F.array_join(F.slice(lines, run["start"] + 1, run["length"]), " ")
+    )
 
-        return F.flatten(F.transform(lines, starting_at))
 
-    # As the argument of a lambda, the text is split once and not again for every line.
-    split_once = F.transform(F.array(F.split(text, _LINE_END)), from_cues)[0]
-    return F.when(text.rlike(cues), split_once).otherwise(F.array())
+def _words(text: Column) -> Column:
+    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    plain = F.regexp_replace(spelled, r"(?<=[0-9])\.0\b", "")
+    return F.regexp_extract_all(plain, F.lit(_WORD), 0)
 
 
 def _term_weights(passages: DataFrame) -> DataFrame:
     """For each ``key``, its words and word pairs as ``term``, with a damped frequency ``tf``."""
-    spelled = F.replace(F.lower("passage"), F.lit("licence"), F.lit("license"))
-    plain = F.regexp_replace(spelled, r"(?<=[0-9])\.0\b", "")
-    words = passages.select("key", F.regexp_extract_all(plain, F.lit(_WORD), 0).alias("words"))
+    words = passages.select("key", _words(F.col("passage")).alias("words"))
     pairs = F.transform("words", lambda word, i: F.concat(word, F.lit(" "), F.get("words", i + 1)))
     terms = words.select("key", F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
     return terms.groupBy("key", "term").agg((1 + F.log(F.count("*"))).alias("tf"))
@@ -111,14 +115,15 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     )
 
 
-def _closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _closest_templates(
+    passages: DataFrame, templates: Sequence[tuple[str, str]], index: DataFrame
+) -> DataFrame:
     """The ``licence`` and ``similarity`` of the closest template to each passage.
 
     A passage's product with itself is summed along with the others, under a null template.
     Passages are dealt by key first, so that their many terms and products are never shuffled.
     """
     passages = passages.repartition(shuffle_width(passages.sparkSession), "key")
-    index = staged(_template_index(passages.sparkSession, templates))
     weight = F.col("tf") * F.coalesce("idf", _idf(len(templates), F.lit(0)))
     itself = F.struct(F.lit(None).cast("int").alias("template"), weight.alias("other"))
     postings = F.concat(F.array(itself), F.coalesce("postings", F.array()))
@@ -140,13 +145,13 @@ def _closest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]
 
 
 def _best_matches(
-    listed: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
+    listed: DataFrame, templates: Sequence[tuple[str, str]], index: DataFrame, min_similarity: float
 ) -> DataFrame:
     """Each file's ``own`` match. A header that many files share is scored once."""
     passages = listed.select("doc_id", F.explode("passages").alias("passage")).withColumn(
         "key", F.xxhash64("passage")
     )
-    scored = _closest_templates(passages.select("key", "passage").distinct(), templates)
+    scored = _closest_templates(passages.select("key", "passage").distinct(), templates, index)
     good = staged(scored.where(F.col("similarity") >= min_similarity))
     matches = lookup(passages.drop("passage"), good, ["key"], "inner")
     best = F.min(_match(F.col("licence"), F.col("similarity")))

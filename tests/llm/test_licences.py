@@ -4,12 +4,14 @@ import math
 import re
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm.licence_templates import GRANTS, RESERVED, TEMPLATES
-from tallyworks.llm.licences import scan_licences
+from tallyworks.llm.licences import HEADER_LINES, scan_licences
 from tallyworks.llm.tables import read_corpus
 from tests.llm.support import keyed, odd_rows, stored, table
 
@@ -17,6 +19,14 @@ pytestmark = pytest.mark.side_by_side
 
 SCHEMA = "doc_id long, text string, path string"
 
+LICENCE_FILES = Path(__file__).with_name("licence_files")
+
+MPL_HEADER = """\
+/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+
 
 def terms(text: str) -> Counter:
     words = re.findall(r"[a-z]+|\d+(?:\.\d+)?", re.sub(r"(?<=\d)\.0\b", "", text.lower()))
@@ -84,6 +94,43 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(spark, both_pla
     assert len(found) == len(files) + 7
 
 
+def test_notices_are_found_with_their_real_line_breaks(spark):
+    files = [
+        ("LICENSE", GRANTS["MIT"], "MIT", 0),
+        ("a.c", MPL_HEADER + "int a;", "MPL-2.0", 1),
+        ("data/LICENSE", (LICENCE_FILES / "CC0-1.0.txt").read_text("utf-8"), "CC0-1.0", 2),
+        ("data/b.csv", "1,2", "CC0-1.0", 2),
+    ]
+    rows = [(id, text, path) for id, (path, text, _, _) in enumerate(files)]
+    found = keyed(scan_licences(table(spark, rows, SCHEMA)))
+    for id, (_, _, licence, declared_in) in enumerate(files):
+        assert (found[id]["licence"], found[id]["declared_in"]) == (licence, declared_in)
+
+
+def test_no_run_of_lines_that_reaches_the_threshold_is_passed_over(spark):
+    # Made up for the test: wordings broken at random, with stray words in and around them.
+    random, texts = Random(0), []
+    for wording in random.sample([text for name, text in TEMPLATES if name != RESERVED], 20):
+        words = wording.split()
+        for stray in random.choices(["foo", "bar", "baz", "the"], k=random.randrange(6)):
+            words.insert(random.randrange(len(words) + 1), stray)
+        texts.append("".join(word.lower() + random.choice("   \n") for word in words))
+    best = []
+    for lines in map(str.splitlines, texts):
+        runs = {" ".join(lines[i : i + n]) for i in range(len(lines)) for n in HEADER_LINES}
+        best.append(max(map(closest, runs))[0])
+    files = table(spark, [(id, text, "a") for id, text in enumerate(texts)], SCHEMA)
+    for threshold in (0.6, 0.85):
+        found = keyed(scan_licences(files, min_similarity=threshold))
+        expected = [pytest.approx(score) if score >= threshold else None for score in best]
+        assert [found[id]["similarity"] for id in range(len(texts))] == expected
+
+
+@pytest.mark.parametrize("text", [None, "", "the", "foo"])
+def test_a_lone_file_with_hardly_any_text_has_no_licence(spark, text):
+    assert keyed(scan_licences(table(spark, [(1, text, "a")], SCHEMA)))[1]["licence"] is None
+
+
 def test_an_empty_tree_has_no_licences(spark):
     assert scan_licences(table(spark, [], SCHEMA)).isEmpty()
 
