@@ -1,5 +1,7 @@
 """The wordings by which common licences are declared, under their SPDX identifiers."""
 
+from importlib.resources import files
+
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # What each licence is called in a notice.
@@ -101,3 +103,28 @@ TEMPLATES = (
         for lead_in in LEAD_INS
     ),
 )
+
+_LONG = "Apache-2.0 CC0-1.0 EPL-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-2.0".split()
+
+_AFFERO_CLAUSE = (
+    "13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any "
+    "other provision of this License, if you modify the Program, your modified version must "
+    "prominently offer all users interacting with it remotely through a computer network (if your "
+    "version supports such interaction) an opportunity to receive the Corresponding Source of your "
+    "version by providing access to the Corresponding Source from a network server at no charge, "
+    "through some standard or customary means of facilitating copying of software."
+)
+
+
+def _full_text(licence: str) -> str:
+    return (files("tallyworks.llm") / "licence_texts" / f"{licence}.txt").read_text("utf-8")
+
+
+def _affero_text() -> str:
+    """The GPL with Affero's name and network clause, so that the AGPL is not taken for the GPL."""
+    renamed = _full_text("GPL-3.0").replace("GNU General", "GNU Affero General")
+    return renamed.replace("13. Use with the GNU Affero General Public License.", _AFFERO_CLAUSE)
+
+
+# Licences that are too long for a header, to be compared with whole licence files.
+FULL_TEXTS = (*((licence, _full_text(licence)) for licence in _LONG), ("AGPL-3.0", _affero_text()))

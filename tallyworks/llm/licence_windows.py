@@ -4,7 +4,8 @@ A run's cosine with any template is at most the share of its vector's length tha
 the templates. That share is bounded from above for every run, so ruling one out loses no match.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ from tallyworks.llm.arrays import offsets_of, places
 # The square of a damped frequency, (1 + log n)², stays below n times this.
 _MOST_PER_OCCURRENCE = 4 / np.e
 
+# The words that a task works on at a time. A longer text is not split.
+_CHUNK_WORDS = 1 << 16
+
 
 def promising_windows(
     lines: Column, lengths: Sequence[int], terms: pa.Table, unknown_idf: float, threshold: float
@@ -28,25 +32,35 @@ def promising_windows(
     """
 
     def windows(texts: pa.Array) -> pa.Array:
-        return _windows(texts, np.array(lengths), terms, unknown_idf, max(threshold, 0))
+        settings = np.array(lengths), terms, unknown_idf, max(threshold, 0)
+        return pa.concat_arrays([_windows(chunk, *settings) for chunk in _chunks(texts)])
 
     return F.arrow_udf(windows, "array<struct<start: int, length: int>>")(lines)
 
 
+def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    first_lines = offsets_of(pc.list_value_length(texts).fill_null(0).to_numpy())[:-1]
+    starts = offsets_of(pc.list_value_length(texts.flatten()).to_numpy())[first_lines]
+    cuts = np.flatnonzero(np.diff(starts // _CHUNK_WORDS, prepend=-1))
+    return (texts[start:end] for start, end in pairwise([*cuts.tolist(), len(texts)]))
+
+
 def _windows(
     texts: pa.Array, lengths: np.ndarray, terms: pa.Table, unknown_idf: float, threshold: float
 ) -> pa.ListArray:
     n_lines = pc.list_value_length(texts).fill_null(0).to_numpy()
     text, index = places(n_lines)
     lines = texts.flatten()
-    n_words = pc.list_value_length(lines).to_numpy()
     words, numbers = lines.flatten().cast(pa.string()), np.arange(len(lines))
-
-    weights = _squared_idf(words, terms)
-    is_unknown = weights == 0
-    weights[:-1] += _squared_idf(pc.binary_join_element_wise(words[:-1], words[1:], " "), terms)
-    known_before = np.append(0, np.cumsum(weights))[offsets_of(n_words)]
-    line, previous = _occurrences(words.filter(is_unknown), np.repeat(numbers, n_words)[is_unknown])
+    line = np.repeat(numbers, pc.list_value_length(lines).to_numpy())
+    is_last = np.diff(text[line], append=-1) != 0
+    following = words.take(pa.array(np.arange(len(words)) + 1, mask=is_last)).fill_null("")
+    pairs = pc.binary_join_element_wise(words, following, " ")
+    found, line = pa.concat_arrays([words, pairs]), np.tile(line, 2)
+
+    weights = _squared_idf(found, terms)
+    known_before = np.append(0, np.cumsum(np.bincount(line, weights, len(lines))))
+    line, previous = _occurrences(found.filter(weights == 0), line[weights == 0])
     new_from = np.maximum(previous + 1, line - index[line])
     passed = np.bincount(line + 1, minlength=len(lines) + 1)
 
@@ -55,15 +69,15 @@ def _windows(
         ends = numbers + np.minimum(length, n_lines[text] - index)
         known = _MOST_PER_OCCURRENCE * (known_before[ends] - known_before[:-1])
         reached = np.bincount(np.maximum(new_from, line - length + 1), minlength=len(lines) + 1)
-        # Each distinct unknown word also begins an unknown pair, unless it ends the run.
-        unknown = unknown_idf**2 * np.maximum(2 * np.cumsum(reached - passed)[:-1] - 1, 0)
+        # The distinct unknown terms, less the pair that begins at the run's last word.
+        unknown = unknown_idf**2 * np.maximum(np.cumsum(reached - passed)[:-1] - 1, 0)
         is_promising[:, column] = (known > 0) & (known >= threshold**2 * (known + unknown))
 
     starts, columns = np.nonzero(is_promising)
     fields = [index[starts].astype(np.int32), lengths[columns].astype(np.int32)]
     offsets = np.searchsorted(text[starts], np.arange(len(texts) + 1)).astype(np.int32)
-    found = pa.StructArray.from_arrays(fields, ["start", "length"])
-    return pa.ListArray.from_arrays(offsets, found)
+    runs = pa.StructArray.from_arrays(fields, ["start", "length"])
+    return pa.ListArray.from_arrays(offsets, runs)
 
 
 def _squared_idf(found: pa.Array, terms: pa.Table) -> np.ndarray:
@@ -72,9 +86,9 @@ def _squared_idf(found: pa.Array, terms: pa.Table) -> np.ndarray:
     return np.append(terms["idf"].to_numpy() ** 2, 0)[entry]
 
 
-def _occurrences(words: pa.Array, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """In order of the words: the line of each, and that of the same word before it or else -1."""
-    symbols = words.dictionary_encode().indices.to_numpy()
+def _occurrences(found: pa.Array, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In order of the terms: the line of each, and that of the same term before it or else -1."""
+    symbols = found.dictionary_encode().indices.to_numpy()
     order = np.argsort(symbols, kind="stable")
     is_first = np.diff(symbols[order], prepend=-1) != 0
     return line[order], np.where(is_first, -1, np.roll(line[order], 1))

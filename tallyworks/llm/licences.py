@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.licence_templates import RESERVED, TEMPLATES
+from tallyworks.llm.licence_templates import FULL_TEXTS, RESERVED, TEMPLATES
 from tallyworks.llm.licence_windows import promising_windows
 from tallyworks.llm.tables import one_per_id, staged
 from tallyworks.operators.joins import lookup, lookup_small
@@ -27,13 +27,16 @@ def scan_licences(
     files: DataFrame,
     *,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
+    full_texts: Sequence[tuple[str, str]] = FULL_TEXTS,
     min_similarity: float = 0.6,
 ) -> DataFrame:
     """Give each ``doc_id`` of a table with ``path`` and ``text`` its ``licence``.
 
     Headers anywhere in a text, and licence files as a whole, are compared with ``templates``,
-    pairs of a licence and a wording, by the cosine of TF-IDF vectors of words and word pairs. A
-    file's best match of ``min_similarity`` or more is its own licence; any licence beats a mere
+    pairs of a licence and a wording, by the cosine of TF-IDF vectors of words and word pairs.
+    Licence files are also compared with ``full_texts``, pairs of the same kind with their own IDF.
+
+    A file's best match of ``min_similarity`` or more is its own licence; any licence beats a mere
     reservation of rights, and ties go to the first name. A file without one takes that of the
     best licence file in its nearest directory that has any. A licence file that matches nothing
     gives ``NOASSERTION``, so that it still shields its directory from those above.
@@ -44,13 +47,20 @@ def scan_licences(
     """
     files = one_per_id(files.select("doc_id", "path", "text"))
     is_licence_file = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
-    whole = F.when(is_licence_file, F.array("text")).otherwise(F.array())
+    whole = F.when(is_licence_file, F.array("text")).otherwise(F.array()).alias("whole")
     index = staged(_template_index(files.sparkSession, templates))
     headers = _headers(F.col("lines"), index, len(templates), min_similarity)
-    passages = F.array_distinct(F.concat(headers, whole))
     lined = files.withColumn("lines", F.split("text", _LINE_END))
-    listed = staged(lined.select("doc_id", "path", passages.alias("passages")))
-    own = _best_matches(listed, templates, index, min_similarity)
+    listed = staged(
+        lined.select("doc_id", "path", F.array_distinct(headers).alias("headers"), whole)
+    )
+    passages = F.array_union("headers", "whole")
+    matches = _matches(listed, passages, templates, index, min_similarity)
+    if full_texts:
+        full_index = staged(_template_index(files.sparkSession, full_texts))
+        in_full = _matches(listed, F.col("whole"), full_texts, full_index, min_similarity)
+        matches = matches.unionByName(in_full)
+    own = matches.groupBy("doc_id").agg(F.min("match").alias("own"))
 
     fallback = F.when(is_licence_file, _match(F.lit(UNRECOGNISED), F.lit(0.0)))
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
@@ -144,18 +154,21 @@ def _closest_templates(
     return best.select("key", "best.licence", similarity.alias("similarity"))
 
 
-def _best_matches(
-    listed: DataFrame, templates: Sequence[tuple[str, str]], index: DataFrame, min_similarity: float
+def _matches(
+    files: DataFrame,
+    passages: Column,
+    templates: Sequence[tuple[str, str]],
+    index: DataFrame,
+    min_similarity: float,
 ) -> DataFrame:
-    """Each file's ``own`` match. A header that many files share is scored once."""
-    passages = listed.select("doc_id", F.explode("passages").alias("passage")).withColumn(
+    """A ``match`` for each good passage of a file. One that many files share is scored once."""
+    keyed = files.select("doc_id", F.explode(passages).alias("passage")).withColumn(
         "key", F.xxhash64("passage")
     )
-    scored = _closest_templates(passages.select("key", "passage").distinct(), templates, index)
+    scored = _closest_templates(keyed.select("key", "passage").distinct(), templates, index)
     good = staged(scored.where(F.col("similarity") >= min_similarity))
-    matches = lookup(passages.drop("passage"), good, ["key"], "inner")
-    best = F.min(_match(F.col("licence"), F.col("similarity")))
-    return matches.groupBy("doc_id").agg(best.alias("own"))
+    matches = lookup(keyed.drop("passage"), good, ["key"], "inner")
+    return matches.select("doc_id", _match(F.col("licence"), F.col("similarity")).alias("match"))
 
 
 def _match(licence: Column, similarity: Column) -> Column:

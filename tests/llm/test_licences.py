@@ -10,7 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.llm.licence_templates import GRANTS, RESERVED, TEMPLATES
+from tallyworks.llm.licence_templates import FULL_TEXTS, GRANTS, RESERVED, TEMPLATES
 from tallyworks.llm.licences import HEADER_LINES, scan_licences
 from tallyworks.llm.tables import read_corpus
 from tests.llm.support import keyed, odd_rows, stored, table
@@ -107,6 +107,18 @@ def test_notices_are_found_with_their_real_line_breaks(spark):
         assert (found[id]["licence"], found[id]["declared_in"]) == (licence, declared_in)
 
 
+def test_long_licence_files_are_recognised_as_a_whole(spark):
+    dedication = (LICENCE_FILES / "CC0-1.0.txt").read_text("utf-8")
+    complete = [*FULL_TEXTS, ("CC0-1.0", as_comment(dedication))]
+    # Cut for the test: without its first and last tenth, a text has no title and no model notice.
+    trimmed = [(name, text[len(text) // 10 : -len(text) // 10]) for name, text in complete]
+    rows = [(id, text, f"{id}/COPYING") for id, (_, text) in enumerate(complete + trimmed)]
+    found = keyed(scan_licences(table(spark, rows, SCHEMA)))
+    for id, (licence, _) in enumerate(complete + trimmed):
+        assert found[id]["licence"] == licence
+        assert found[id]["similarity"] > (0.99 if id < len(complete) else 0.8)
+
+
 def test_no_run_of_lines_that_reaches_the_threshold_is_passed_over(spark):
     # Made up for the test: wordings broken at random, with stray words in and around them.
     random, texts = Random(0), []
