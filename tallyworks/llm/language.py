@@ -5,6 +5,7 @@ that list it, and its neighbours' labels. It learns from documents with one labe
 passages are spliced into code-switched chains.
 """
 
+from bisect import bisect_right
 from typing import NamedTuple
 
 import numpy as np
@@ -64,16 +65,17 @@ def fit(
     *,
     docs_per_language: int = 400,
     chars_per_doc: int = 400,
-    max_languages: int = 64,
+    max_passages: int = 25_600,
     iterations: int = 30,
 ) -> LanguageModel:
     """Learn from the ``text`` of the rows that have a letter and a non-null ``lang``.
 
-    The sample is bounded: of each of the ``max_languages`` commonest languages, at most
-    ``docs_per_language`` rows give a passage of ``chars_per_doc`` characters. A hash of
+    Every language is learned, from a bounded sample: at most ``docs_per_language`` of its rows
+    give a passage of ``chars_per_doc`` characters. Where that would be over ``max_passages`` in
+    all, the commoner languages give fewer; more labels than that raise a ``ValueError``. A hash of
     ``doc_id`` and text picks rows and passages, so the model is the same in every run.
     """
-    sample = _sample(labelled, docs_per_language, chars_per_doc, max_languages)
+    sample = _sample(labelled, docs_per_language, chars_per_doc, max_passages)
     tokens = _tokenised(sample["text"].combine_chunks())
     if not len(tokens.symbols):
         return LanguageModel([])
@@ -114,21 +116,33 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return kept.select(filled.alias("row")).select("row.*")
 
 
-def _sample(labelled: DataFrame, docs: int, chars: int, max_languages: int) -> pa.Table:
+def _sample(labelled: DataFrame, docs: int, chars: int, max_passages: int) -> pa.Table:
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", "text", F.xxhash64("doc_id", "text").alias("draw")
     )
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    thinned = rows.join(F.broadcast(sizes), "lang").where(F.pmod("draw", "count") < 2 * docs)
+    counted = rows.groupBy("lang").agg(F.count("*").alias("count"), F.min("draw").alias("spare"))
+    sizes = counted.limit(max_passages + 1).toArrow()
+    if len(sizes) > max_passages:
+        raise ValueError(f"there are more languages than the {max_passages} passages to learn from")
+    quota = _quota(sizes["count"].to_numpy(), docs, max_passages)
+    # A spare row ranks last, and keeps a language whose rows are all thinned out.
+    is_out = F.pmod("draw", "count") >= 2 * docs
+    sized = rows.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
+    thinned = sized.where(~is_out | (F.col("draw") == F.col("spare")))
     letters = F.regexp_replace("text", r"^\P{L}+", "")
     start = F.pmod(F.xxhash64("draw"), F.greatest(F.length(letters) - chars, F.lit(0)) + 1)
     passage = F.substr(letters, start.cast("int") + 1, F.lit(chars))
     passages = thinned.withColumn("text", passage).distinct()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    drawn = passages.withColumn("rank", rank).where(F.col("rank") <= docs)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(is_out, "draw", "text"))
+    drawn = passages.withColumn("rank", rank).where(F.col("rank") <= quota)
     return drawn.toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 
+def _quota(counts: np.ndarray, most: int, total: int) -> int:
+    """The most rows, up to ``most``, that each language may give without passing ``total``."""
+    return bisect_right(range(1, most + 1), total, key=lambda n: np.minimum(counts, n).sum())
+
+
 def _tokenised(texts: pa.Array) -> _Tokens:
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.fill_null("")))
     text, position = places(pc.list_value_length(split).to_numpy())

@@ -92,6 +92,26 @@ def test_a_single_labelled_word_is_enough_to_learn_from(spark):
     assert verdicts(spark, tiny, ["other words"])[0]["lang"] == "xx"
 
 
+def test_each_of_many_languages_is_learned_and_kept(spark):
+    # Made up for the test: seventy languages, each with a letter of its own.
+    rows = [(n, " ".join([chr(0x4E00 + n) * 3] * 30), f"l{n:02}") for n in range(70)]
+    docs = table(spark, rows, LABELLED)
+    many = language.fit(docs)
+    assert many.languages == [lang for _, _, lang in rows]
+    kept = language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string")), many)
+    assert sorted(map(tuple, kept.select("doc_id", "text", "lang").collect())) == rows
+
+
+def test_the_bound_on_passages_is_shared_among_all_languages(spark):
+    rows = [(n, "some words", lang) for n, lang in enumerate("a" * 30 + "b" * 20 + "c")]
+    docs = table(spark, rows + [(99, "copied", "d")] * 5_000, LABELLED)
+    sample = language._sample(docs, docs=20, chars=400, max_passages=12)
+    # Four rows each would make thirteen. The copies count as rows, but give one passage.
+    assert "".join(sample["lang"].to_pylist()) == "aaabbbcd"
+    with pytest.raises(ValueError, match="more languages"):
+        language.fit(docs, max_passages=3)
+
+
 def test_the_filter_drops_blank_and_jumbled_texts(spark, model, unseen):
     clean = (1, " ".join(unseen["es"]), None)
     jumble = (2, " ".join(unseen["en"] + unseen["fr"] + unseen["de"]), "en")
