@@ -47,13 +47,18 @@ def contamination(
     window: int = 13,
     substitutions: int = 2,
     masks: Sequence[str] = MASKS,
+    min_item_words: int = 1,
     max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
 ) -> DataFrame:
     """Tell for each document whether it overlaps the ``text`` of an item of ``benchmark``.
 
     An overlap is a way of laying the two side by side so that, in some ``window`` of positions,
     all but ``substitutions`` hold the same word; a position beyond either text differs. Words are
-    runs of letters and digits in lower case. So a null or very short text overlaps nothing.
+    runs of letters and digits in lower case.
+
+    An item with too few words for that overlaps wherever all of them stand in a row. This holds
+    down to ``min_item_words``; raise it if the benchmark has items that are everyday phrases. A
+    text without a word overlaps nothing.
 
     Returns ``doc_id``, ``contaminated``, ``n_matched`` words in overlaps, their ``positions``
     and the ``item_ids``. A passage that several items share counts for the lowest id. Documents
@@ -74,12 +79,20 @@ def contamination(
     hits = _passing_filter(_seeds(texts, "doc_id", masks, -around.start), known).select(
         "doc_id", "position", "seed", context.alias("found")
     )
-    overlaps = (
+    matches = (
         lookup_small(hits, known, ["seed"], max_broadcast_seeds)
         .withColumn("equal", _equal_bits())
         .withColumn("matched", _in_good_windows(len(around), window, substitutions))
         .select("doc_id", "item_id", "position", "matched")
-        .distinct()
+    )
+    short = benchmark.select("item_id", _words().alias("expected")).where(
+        F.size("expected").between(max(min_item_words, 1), window - substitutions - 1)
+    )
+    if lengths := sorted(n for (n,) in short.select(F.size("expected")).distinct().collect()):
+        whole = _whole_items(texts, short, lengths, -around.start, max_broadcast_seeds)
+        matches = matches.unionByName(whole)
+    overlaps = (
+        matches.distinct()
         .withColumn("bit", F.explode(F.lit(list(range(len(around))))))
         .where(F.bit_get("matched", "bit") == 1)
         .groupBy("doc_id")
@@ -112,9 +125,16 @@ def _offsets(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+
+
+def _hashes(words: str) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _seeds(texts: DataFrame, key: str, masks: Sequence[str], margin: int) -> DataFrame:
     """A row per ``position`` and mask that fits there, beside the words ``padded`` with nulls."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     position = F.col("position")
     seeds = [
         F.when(
@@ -125,8 +145,8 @@ def _seeds(texts: DataFrame, key: str, masks: Sequence[str], margin: int) -> Dat
     ]
     # An inner explode would make Spark split each text a second time, to test for emptiness.
     return (
-        texts.select(key, words.alias("words"))
-        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        texts.select(key, _words().alias("words"))
+        .withColumn("hashes", _hashes("words"))
         .withColumn("padded", F.concat(F.array_repeat(F.lit(None), margin), "words"))
         .select("*", F.posexplode_outer("hashes").alias("position", "hash"))
         .select(key, "padded", "position", F.explode(F.array(*seeds)).alias("seed"))
@@ -134,6 +154,35 @@ def _seeds(texts: DataFrame, key: str, masks: Sequence[str], margin: int) -> Dat
     )
 
 
+def _whole_items(
+    texts: DataFrame, items: DataFrame, lengths: list[int], margin: int, max_broadcast_seeds: int
+) -> DataFrame:
+    """Each ``position`` at which a text has all the ``expected`` words of an item.
+
+    The items have these ``lengths``. Their words are the bits of ``matched`` from ``margin`` on.
+    """
+    distinct = items.groupBy("expected").agg(F.min("item_id").alias("item_id"))
+    known = staged(distinct.withColumn("seed", F.xxhash64(_hashes("expected"))))
+    position, length = F.col("position"), F.col("length")
+    runs = (
+        texts.select("doc_id", _words().alias("words"))
+        .withColumn("hashes", _hashes("words"))
+        .select("*", F.posexplode_outer("hashes").alias("position", "hash"))
+        .withColumn("length", F.explode(F.lit(lengths)))
+        .where(position + length <= F.size("hashes"))
+        .withColumn("seed", F.xxhash64(F.slice("hashes", position + 1, length)))
+    )
+    hits = _passing_filter(runs, known).select(
+        "doc_id", "position", "seed", F.slice("words", position + 1, length).alias("found")
+    )
+    ones = F.call_function("shiftleft", F.lit(1).cast("long"), F.size("found")) - 1
+    return (
+        lookup_small(hits, known, ["seed"], max_broadcast_seeds)
+        .where(F.col("found") == F.col("expected"))
+        .select("doc_id", "item_id", "position", F.shiftleft(ones, margin).alias("matched"))
+    )
+
+
 def _passing_filter(seeds: DataFrame, known: DataFrame) -> DataFrame:
     """All seeds that are ``known``, and few others. Each sets three bits in one row."""
     row = F.pmod("seed", F.lit(FILTER_ROWS)).alias("row")

@@ -26,6 +26,8 @@ def matched_positions(text: str | None, items: list[str | None]) -> list[int]:
         for shift in range(-len(item), len(words)):
             beside = enumerate(item, shift)
             equal = [i for i, word in beside if 0 <= i < len(words) and words[i] == word]
+            if len(equal) == len(item):
+                matched.update(equal)
             for first in range(len(equal) - 10):
                 if equal[first + 10] - equal[first] < 13:
                     matched.update(equal[first : first + 11])
@@ -57,6 +59,21 @@ def test_overlaps_are_those_of_all_alignments(spark, hot_plans, max_broadcast_se
     assert {doc_id: row["positions"] for doc_id, row in keyed(result).items()} == expected
 
 
+def test_short_items_are_found_whole_and_only_whole(spark):
+    items = {n: [f"item{n}word{i}" for i in range(n)] for n in range(1, 12)}
+    listed = [(n, " ".join(words)) for n, words in items.items()]
+    benchmark = table(spark, [*listed, (20, listed[4][1]), (21, "?!")], ITEMS)
+    quoting = [(n, "two before " + ", ".join(words).upper()) for n, words in items.items()]
+    altered = [(-n, " ".join([*words[:-1], "other"])) for n, words in items.items()]
+    docs = documents(spark, quoting + altered)
+    found = keyed(contamination(docs, benchmark))
+    for n in items:
+        assert (found[n]["positions"], found[n]["item_ids"]) == (list(range(2, 2 + n)), [n])
+        assert not found[-n]["contaminated"]
+    kept = keyed(drop_contaminated(docs, benchmark, min_item_words=3))
+    assert set(kept) == {1, 2, *(-n for n in items)}
+
+
 def test_masks_that_could_miss_an_overlap_are_refused(spark):
     with pytest.raises(ValueError, match="can miss"):
         contamination(documents(spark, []), table(spark, [], ITEMS), substitutions=3)
