@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyworks.merchants import counts
 from tallyworks.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, group_sizes
+from tallyworks.payments import versions
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.sessions import own_session
 
@@ -44,3 +45,10 @@ def test_merchant_counts_widen_with_the_input(narrow, n_rows):
     result = counts.by_merchant(transactions(narrow, n_rows))
     assert widest_shuffle(result) == n_rows // 500
     assert_same_rows(result, [("Shop", n_rows, n_rows // 2)])
+
+
+@pytest.mark.parametrize("n_rows", [2000, 6000])
+def test_status_transitions_widen_with_the_input(narrow, n_rows):
+    result = versions.status_transitions(transactions(narrow, n_rows))
+    assert widest_shuffle(result) == n_rows // 500
+    assert_same_rows(result, [("pending", "completed", n_rows // 2, 1.0, 1.0)])
