@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import ColumnOrName, as_column
 from tallyworks.functions.numbers import add_known, floor_div
 from tallyworks.operators.joins import lookup_small
-from tallyworks.operators.skew import Steps, in_one_shuffle
+from tallyworks.operators.skew import GroupSizes, Steps, group_sizes, in_one_shuffle, tasks_for
 from tallyworks.sinks.scratch import checkpointed
 
 ROWS_PER_STRETCH = 10_000
@@ -56,14 +56,17 @@ def with_preceding(
     the whole table is one group. ``prepare`` runs first, for example to remove repeats. It must
     group by ``keys`` or more, and shares the shuffle of the window.
     """
+    sizes = group_sizes(rows, keys) if keys else GroupSizes()
 
     def in_slices(groups: DataFrame) -> DataFrame:
-        return preceding_in_slices(prepare(groups), keys, order, columns)
+        return preceding_in_slices(prepare(groups), keys, order, columns, n_rows=sizes.hot_rows)
 
     def in_window(groups: DataFrame) -> DataFrame:
         return _preceding_in_window(prepare(groups), keys, order, columns)
 
-    return in_one_shuffle(rows, keys, in_window, for_hot=in_slices) if keys else in_slices(rows)
+    if not keys:
+        return in_slices(rows)
+    return in_one_shuffle(rows, keys, in_window, for_hot=in_slices, sizes=sizes)
 
 
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -121,13 +124,18 @@ def preceding_in_slices(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     columns: Mapping[str, Running],
+    *,
+    n_rows: int = 0,
 ) -> DataFrame:
-    """``with_preceding`` for a table of large groups, such as the hot ones."""
+    """``with_preceding`` for a table of large groups, such as the hot ones.
+
+    Given about how many rows there are, it cuts enough slices to bound the size of each.
+    """
+    tasks, by = tasks_for(rows.sparkSession, n_rows), [*keys, *order]
+    ranged = rows.repartitionByRange(tasks, *by) if tasks else rows.repartitionByRange(*by)
     # Range bounds are drawn at random. The checkpoint makes both reads see the same slices.
     sliced = checkpointed(
-        rows.repartitionByRange(*keys, *order).withColumn(
-            "_slice", F.struct(F.spark_partition_id().alias("_partition"), *keys)
-        )
+        ranged.withColumn("_slice", F.struct(F.spark_partition_id().alias("_partition"), *keys))
     )
     summaries = sliced.groupBy("_slice", *keys).agg(
         *[running.aggregate(running.value).alias(name) for name, running in columns.items()]

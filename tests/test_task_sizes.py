@@ -1,15 +1,19 @@
 """Larger inputs must make more tasks, not larger ones."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 
+from tallyworks.cards import activity
 from tallyworks.merchants import counts
+from tallyworks.operators import ordered
 from tallyworks.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, group_sizes
 from tallyworks.payments import versions
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.sessions import own_session
+from tests.support.tables import at, frame
 
 
 @pytest.fixture
@@ -19,6 +23,13 @@ def narrow(spark):
     return own_session(spark, {"spark.sql.shuffle.partitions": "2", **limits})
 
 
+@pytest.fixture
+def n_slices():
+    """Tells into how many slices the last hot groups were cut."""
+    with patch.object(ordered, "lookup_small", wraps=ordered.lookup_small) as carried:
+        yield lambda: carried.call_args.args[1].count()
+
+
 def transactions(spark, n_rows: int, rows_per_card: int = 10) -> DataFrame:
     """A row a second, in which every id is first pending and then completed."""
     return spark.range(n_rows).selectExpr(
@@ -52,3 +63,13 @@ def test_status_transitions_widen_with_the_input(narrow, n_rows):
     result = versions.status_transitions(transactions(narrow, n_rows))
     assert widest_shuffle(result) == n_rows // 500
     assert_same_rows(result, [("pending", "completed", n_rows // 2, 1.0, 1.0)])
+
+
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_matching_to_instances_widens_with_the_input(narrow, n_slices, is_hot):
+    used = transactions(narrow, 3990, rows_per_card=3990 if is_hot else 10)
+    plastic = {"id": 7, "card_id": 0, "activation_date": at("2023-01-01")}
+    result = activity.match_to_instances(used, frame(narrow, "card_instance", [plastic]))
+    assert (n_slices() if is_hot else widest_shuffle(result)) == 8
+    verdicts = [("active", 3990)] if is_hot else [("active", 10), ("no_instance", 3980)]
+    assert_same_rows(result.groupBy("verdict").count(), verdicts)
