@@ -35,15 +35,16 @@ def read_export(
     The header decides the columns and their order. Those in the ``declared`` schema get its
     types and the rest are text; with no schema, all types are inferred in an extra pass. Fields
     must be spelled as ``typed_field`` asks, so ``NaN`` is no number. Misused quotes are refused
-    at once. ``multiline`` allows line breaks inside quotes, at the price of one task per file.
+    at once. ``multiline`` allows line breaks inside quotes. An export that does have some is read
+    by one task per file; any other is split among tasks, however large its files are.
     """
-    _check_quotes(spark, path, multiline)
+    needs_whole_files = _check_lines(spark, path, multiline)
     fields = spark.read.options(
         **DIALECT,
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
         enforceSchema=False,
-        multiLine=multiline,
+        multiLine=needs_whole_files,
         columnPruning=False,
     ).csv(path)
     if declared is None:
@@ -94,11 +95,14 @@ def _inferred_types(fields: DataFrame) -> list[str]:
     return [widest(kinds) for kinds in fields.select(seen).first() or []]
 
 
-def _check_quotes(spark: SparkSession, path: str, multiline: bool) -> None:
+def _check_lines(spark: SparkSession, path: str, multiline: bool) -> bool:
     """Spark's parser lets a quote inside a bare field pass, so the raw lines are checked.
 
     A line alone does not tell whether it starts inside quotes. But one with an odd number of them
     must open or close a field, and there must be as many of the one as of the other.
+
+    Returns whether the files must be parsed whole: where a field spans lines, or where a line of
+    only white space is a record, which Spark would skip when it parses line by line.
     """
     line = F.col("value")
     stays_outside, opens, closes, stays_inside = (
@@ -106,11 +110,14 @@ def _check_quotes(spark: SparkSession, path: str, multiline: bool) -> None:
         for starts in (False, True)
         for ends in (False, True)
     )
-    lines = spark.read.text(path).where(line.contains('"') & ~stays_outside)
+    is_blank = line.rlike(r"\A[\x00-\x20]++\z") if multiline else F.lit(False)
+    lines = spark.read.text(path).where((line.contains('"') & ~stays_outside) | is_blank)
     is_hopeless = ~(opens | closes | stays_inside) if multiline else F.lit(True)
-    hopeless, only_opening, only_closing, either = lines.select(
-        *map(F.count_if, [is_hopeless, opens & ~closes, closes & ~opens, opens & closes])
+    unusual, hopeless, only_opening, only_closing, either = lines.select(
+        F.count("*"),
+        *map(F.count_if, [is_hopeless, opens & ~closes, closes & ~opens, opens & closes]),
     ).first()
     unmatched = abs(only_opening - only_closing)
     if hopeless or unmatched > either or (unmatched + either) % 2:
         raise ValueError(f"MALFORMED line: {path} has quotes that enclose no field")
+    return unusual > 0

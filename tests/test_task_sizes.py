@@ -11,6 +11,7 @@ from tallyworks.merchants import counts
 from tallyworks.operators import ordered
 from tallyworks.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, group_sizes
 from tallyworks.payments import versions
+from tallyworks.sources.csv_exports import read_export
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.sessions import own_session
 from tests.support.tables import at, frame
@@ -73,3 +74,20 @@ def test_matching_to_instances_widens_with_the_input(narrow, n_slices, is_hot):
     assert (n_slices() if is_hot else widest_shuffle(result)) == 8
     verdicts = [("active", 3990)] if is_hot else [("active", 10), ("no_instance", 3980)]
     assert_same_rows(result.groupBy("verdict").count(), verdicts)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize(("name", "is_split"), [("a, b", True), ("a\nb", False)])
+def test_a_large_export_is_split_unless_a_field_spans_lines(spark, tmp_path, end, name, is_split):
+    session = own_session(spark, {"spark.sql.files.maxPartitionBytes": "1k"})
+    path = tmp_path / "names.csv"
+    path.write_text(end.join(["id,name", *(f'{id},"{name}"' for id in range(500))]), newline="")
+    rows = read_export(session, str(path), "id long", multiline=True)
+    assert (rows.rdd.getNumPartitions() > 4) == is_split
+    assert_same_rows(rows, [(id, name) for id in range(500)])
+
+
+def test_a_line_of_blanks_stays_a_record_where_fields_may_span_lines(spark, tmp_path):
+    path = tmp_path / "names.csv"
+    path.write_text("name\na\n  \nb\n")
+    assert_same_rows(read_export(spark, str(path), multiline=True), [("a",), ("  ",), ("b",)])
