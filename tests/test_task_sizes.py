@@ -11,6 +11,7 @@ from tallyworks.merchants import counts
 from tallyworks.operators import ordered
 from tallyworks.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, group_sizes
 from tallyworks.payments import versions
+from tallyworks.plans.user_sql import query_csv_folder
 from tallyworks.sources.csv_exports import read_export
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.sessions import own_session
@@ -91,3 +92,12 @@ def test_a_line_of_blanks_stays_a_record_where_fields_may_span_lines(spark, tmp_
     path = tmp_path / "names.csv"
     path.write_text("name\na\n  \nb\n")
     assert_same_rows(read_export(spark, str(path), multiline=True), [("a",), ("  ",), ("b",)])
+
+
+def test_sql_on_one_large_file_of_inferred_types_runs_in_many_tasks(spark, tmp_path):
+    session = own_session(spark, {"spark.sql.files.maxPartitionBytes": "1k"})
+    (tmp_path / "paid.csv").write_text("id,amount\n" + "".join(f"{n},{n}.5\n" for n in range(600)))
+    sql = "SELECT id, 2 * amount FROM paid"
+    result = query_csv_folder(session, str(tmp_path), sql, multiline=True)
+    assert result.rdd.getNumPartitions() > 4
+    assert_same_rows(result, [(n, 2 * n + 1.0) for n in range(600)])
