@@ -107,6 +107,7 @@ def with_trailing_sums(
     sum is what has entered the frame so far less what has left it. ``time`` is a non-null integer.
     ``prepare`` is as for ``with_preceding``.
     """
+    sizes = group_sizes(rows, keys)
 
     def timed(groups: DataFrame) -> DataFrame:
         return prepare(groups).withColumn("_time", time)
@@ -115,7 +116,8 @@ def with_trailing_sums(
         rows,
         keys,
         lambda ordinary: _trailing_in_window(timed(ordinary), keys, span, columns),
-        for_hot=lambda hot: _trailing_in_slices(timed(hot), keys, span, columns),
+        for_hot=lambda hot: _trailing_in_slices(timed(hot), keys, span, columns, sizes.hot_rows),
+        sizes=sizes,
     ).drop("_time")
 
 
@@ -183,7 +185,7 @@ def _trailing_in_window(
 
 
 def _trailing_in_slices(
-    rows: DataFrame, keys: Sequence[str], span: int, columns: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], span: int, columns: Mapping[str, Column], n_rows: int
 ) -> DataFrame:
     """Each row enters (+1), reads the sum (0) and leaves (-1); at equal times in that order."""
     sign = F.col("_sign")
@@ -194,5 +196,5 @@ def _trailing_in_slices(
         }
     )
     sums = {name: total(sign * value) for name, value in columns.items()}
-    swept = preceding_in_slices(events, keys, ["_at", sign.desc(), "_tie"], sums)
+    swept = preceding_in_slices(events, keys, ["_at", sign.desc(), "_tie"], sums, n_rows=3 * n_rows)
     return swept.where(sign == 0).drop("_sign", "_at", "_tie")

@@ -10,7 +10,7 @@ from tallyworks.cards import activity
 from tallyworks.merchants import counts
 from tallyworks.operators import ordered
 from tallyworks.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, group_sizes
-from tallyworks.payments import versions
+from tallyworks.payments import patterns, versions
 from tallyworks.plans.user_sql import query_csv_folder
 from tallyworks.sources.csv_exports import read_export
 from tests.support.compare import assert_same_rows, plan_of
@@ -101,3 +101,16 @@ def test_sql_on_one_large_file_of_inferred_types_runs_in_many_tasks(spark, tmp_p
     result = query_csv_folder(session, str(tmp_path), sql, multiline=True)
     assert result.rdd.getNumPartitions() > 4
     assert_same_rows(result, [(n, 2 * n + 1.0) for n in range(600)])
+
+
+def test_velocity_alerts_widen_with_the_input(narrow):
+    result = patterns.velocity_alerts(transactions(narrow, 4000))
+    assert widest_shuffle(result) == 8
+    assert_same_rows(result.select("id", "n_attempts"), [(id, 5) for id in range(4, 2000, 5)])
+
+
+def test_a_busy_card_gets_slices_for_all_its_attempts(narrow, n_slices):
+    result = patterns.velocity_alerts(transactions(narrow, 2000, rows_per_card=2000))
+    assert n_slices() == 12
+    expected = [(id, min(id + 1, 301)) for id in range(4, 1000)]
+    assert_same_rows(result.select("id", "n_attempts"), expected)
