@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 ALPHABET = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
 CHECKSUM_BYTES = 4
 
+# While it is decoded, an address takes some thirty times its size, and a row may list thousands.
+ADDRESSES_AT_A_TIME = 4_096
+
 _NO_DIGIT = 255
 _DIGIT_OF_BYTE = bytes(
     ALPHABET.index(chr(byte)) if chr(byte) in ALPHABET else _NO_DIGIT for byte in range(256)
@@ -51,9 +54,9 @@ def keep_valid(address_lists: Column, *, trim: bool = False) -> Column:
     def keep(groups: pa.Array) -> pa.Array:
         lists = groups.flatten()
         written = lists.flatten()
-        found = _inspect(written)
-        is_valid = pc.equal(found.field("verdict"), "valid").fill_null(False)
-        kept = (found.field("trimmed") if trim else written).filter(is_valid)
+        found, places = _inspect_distinct(written)
+        is_valid = pc.equal(found.field("verdict"), "valid").take(places).fill_null(False)
+        kept = (found.field("trimmed").take(places) if trim else written).filter(is_valid)
         shortened = pa.ListArray.from_arrays(_running_count(is_valid)[_offsets(lists)], kept)
         return pa.ListArray.from_arrays(_offsets(groups), shortened)
 
@@ -61,9 +64,20 @@ def keep_valid(address_lists: Column, *, trim: bool = False) -> Column:
 
 
 def _inspect(addresses: pa.Array) -> pa.Array:
-    """Decodes an address once, however often the batch repeats it."""
+    found, places = _inspect_distinct(addresses)
+    return found.take(places)
+
+
+def _inspect_distinct(addresses: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """What each distinct address decodes to, and the place of every address among those."""
     coded = addresses.dictionary_encode()
-    trimmed = [text.rstrip() for text in coded.dictionary.to_numpy(zero_copy_only=False)]
+    starts = range(0, max(len(coded.dictionary), 1), ADDRESSES_AT_A_TIME)
+    found = [_decoded(coded.dictionary.slice(start, ADDRESSES_AT_A_TIME)) for start in starts]
+    return pa.concat_arrays(found), coded.indices
+
+
+def _decoded(addresses: pa.Array) -> pa.Array:
+    trimmed = [text.rstrip() for text in addresses.to_numpy(zero_copy_only=False)]
     numbers = [text.encode().translate(_DIGIT_OF_BYTE) for text in trimmed]
     checks = list(map(_check, numbers, _short_values(numbers)))
     fields = {
@@ -71,7 +85,7 @@ def _inspect(addresses: pa.Array) -> pa.Array:
         "trimmed": pa.array(trimmed, pa.string()),
         "payload": pa.array([payload for _, payload in checks], pa.binary()),
     }
-    return pa.StructArray.from_arrays(fields.values(), fields.keys()).take(coded.indices)
+    return pa.StructArray.from_arrays(fields.values(), fields.keys())
 
 
 def _check(digits: bytes, short_value: bytes) -> tuple[str, bytes | None]:

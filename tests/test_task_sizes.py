@@ -1,12 +1,15 @@
 """Larger inputs must make more tasks, not larger ones."""
 
 import re
+import tracemalloc
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
 from tallyworks.cards import activity
+from tallyworks.functions import addresses
 from tallyworks.merchants import counts
 from tallyworks.operators import ordered
 from tallyworks.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, group_sizes
@@ -114,3 +117,18 @@ def test_a_busy_card_gets_slices_for_all_its_attempts(narrow, n_slices):
     assert n_slices() == 12
     expected = [(id, min(id + 1, 301)) for id in range(4, 1000)]
     assert_same_rows(result.select("id", "n_attempts"), expected)
+
+
+def test_a_large_batch_of_addresses_is_decoded_in_bounded_memory():
+    # Made up for the test: one address with a right checksum among many without.
+    texts = [f"1{n:033}".replace("0", "z") for n in range(50_000)]
+    batch = pa.array([*texts, None, "3QJmnh ", texts[0]])
+    tracemalloc.start()
+    try:
+        found = addresses._inspect(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 << 20
+    verdicts = [row and row["verdict"] for row in found.to_pylist()]
+    assert verdicts == ["bad_checksum"] * len(texts) + [None, "valid", "bad_checksum"]
