@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 # Odd multipliers of the SplitMix64 generator.
@@ -40,12 +39,83 @@ def sliding_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return scrambled(combined)
 
 
+def remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``. NumPy divides by one number far faster than it takes remainders."""
+    multiples = values // divisor
+    multiples *= divisor
+    return np.subtract(values, multiples, out=multiples)
+
+
+class KeyIndex:
+    """Where each unsigned 64-bit key first occurs, found without sorting.
+
+    Keys are hashed to slots, and a slot keeps its earliest key. Those that lose theirs try again
+    in a smaller table under another hash. ``firsts`` is the answer for the keys themselves.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._tables = keys, []
+        self.firsts = left = np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
+        while len(left):
+            self._tables.append(np.full(2 << len(left).bit_length(), len(self._keys), left.dtype))
+            slots = self._slots(keys, len(self._tables) - 1)
+            np.minimum.at(self._tables[-1], slots, left)
+            holders = self._tables[-1].take(slots)
+            if left is self.firsts:
+                self.firsts = holders
+            else:
+                self.firsts[left] = holders
+            lost = np.flatnonzero(self._keys.take(holders) != keys)
+            left, keys = left.take(lost), keys.take(lost)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The first place of each key, or the place after the last for one that is absent."""
+        absent = len(self._keys)
+        found, left = np.empty(len(keys), np.int64), np.arange(len(keys))
+        for attempt, table in enumerate(self._tables):
+            holders = table.take(self._slots(keys, attempt)).astype(np.int64)
+            found[left if attempt else slice(None)] = holders
+            is_other = self._keys.take(holders, mode="clip") != keys
+            lost = np.flatnonzero(is_other & (holders < absent))
+            left, keys = left.take(lost), keys.take(lost)
+        found[left] = absent
+        return found
+
+    def _slots(self, keys: np.ndarray, attempt: int) -> np.ndarray:
+        slots = keys * np.uint64(pow(int(_FIRST), attempt + 1, 1 << 64))
+        slots >>= 65 - len(self._tables[attempt]).bit_length()
+        return slots.view(np.int64)
+
+
 def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number distinct keys as they appear; return each key's number and each number's first key."""
-    numbers = pd.factorize(keys)[0]
-    is_first = np.ones(len(numbers), bool)
-    np.greater(numbers[1:], np.maximum.accumulate(numbers[:-1]), out=is_first[1:])
-    return numbers, np.flatnonzero(is_first)
+    earliest = KeyIndex(keys.astype(np.uint64, copy=False)).firsts
+    numbers = np.arange(len(keys), dtype=earliest.dtype)
+    firsts = np.flatnonzero(earliest == numbers)
+    numbers[firsts] = np.arange(len(firsts), dtype=numbers.dtype)
+    return numbers.take(earliest).astype(np.int64), firsts
+
+
+def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys that occurred before, and where each did so first.
+
+    Faster than ``groups`` where most keys are distinct: hashes are sorted with their places in
+    the low bits, and only keys whose hashes agree are looked at again.
+    """
+    bits = len(keys).bit_length()
+    hashes = keys * _FIRST
+    hashes >>= bits
+    hashes <<= bits
+    hashes |= np.arange(len(keys), dtype=np.uint64)
+    hashes.sort()
+    agreeing = np.flatnonzero((hashes[1:] ^ hashes[:-1]) < (1 << bits))
+    leading = np.maximum.accumulate(agreeing * (np.diff(agreeing, prepend=-2) > 1))
+    hashes &= (1 << bits) - 1
+    later, first = hashes.view(np.int64)[agreeing + 1], hashes.view(np.int64)[leading]
+    clashes = np.flatnonzero(keys.take(later) != keys.take(first))
+    first[clashes] = later[clashes][KeyIndex(keys[later[clashes]]).firsts]
+    is_repeat = later != first
+    return later[is_repeat], first[is_repeat]
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

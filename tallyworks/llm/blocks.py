@@ -20,6 +20,14 @@ from tallyworks.operators.skew import shuffle_width
 
 BLOCKS = "shard long, kind int, block binary"
 
+# Options for writing packed records as Parquet, which gains nothing by squeezing them again. Rows
+# are large, so the size of a page is checked after each.
+AS_PACKED = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+}
+
 # The records that a task unpacks at a time where it need not see them all together.
 RECORDS_AT_A_TIME = 400_000
 
@@ -155,8 +163,10 @@ def _by_shard(records: np.ndarray, shards: np.ndarray | int) -> Iterator[tuple[i
         return
     narrow = shards.astype(np.min_scalar_type(last))
     order = np.argsort(narrow, kind="stable")
-    for part in np.split(order, np.flatnonzero(np.diff(narrow[order])) + 1):
-        yield int(shards[part[0]]), records.take(part, axis=1)
+    narrow, records = narrow.take(order), records.take(order, axis=1)
+    cuts = np.flatnonzero(narrow[1:] != narrow[:-1]) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(order)]):
+        yield int(narrow[start]), records[:, start:end]
 
 
 def _to_ranges(records: np.ndarray, shards: np.ndarray, kind: int, width: int) -> pa.RecordBatch:

@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import katz_shards, vocabulary
-from tallyworks.llm.blocks import BLOCKS, Received, Route, per_shard, shards_for, unpack, whole
+from tallyworks.llm.blocks import (
+    AS_PACKED,
+    BLOCKS,
+    Received,
+    Route,
+    per_shard,
+    shards_for,
+    unpack,
+    whole,
+)
 from tallyworks.llm.katz_shards import COPY_STRIDE, Discounts, Layout, Scoring, good_turing
 from tallyworks.llm.tables import sparing, staged, texts_by_id
 from tallyworks.operators.joins import lookup_small
@@ -80,9 +89,9 @@ def train(
     spark, docs = docs.sparkSession, texts_by_id(docs)
     folder = folder or new_folder(spark, "katz")
 
-    def stored(name: str, rows: DataFrame) -> DataFrame:
+    def stored(name: str, rows: DataFrame, **options: str) -> DataFrame:
         with sparing(spark):
-            rows.write.parquet(f"{folder}/{name}")
+            rows.write.options(**options).parquet(f"{folder}/{name}")
         return _read(spark, folder, name)
 
     tokens = stored("tokens", vocabulary.count_tokens(docs))
@@ -92,12 +101,13 @@ def train(
     tokens_per_shard = n_tokens // shards + 1
     common = vocabulary.common_tokens(tokens, spectrum, max_common)
     layout = Layout(order, shards, tokens_per_shard, common)
-    ngrams = stored("ngrams", _count_ngrams(docs, tokens, layout))
+    with vocabulary.coded_texts(docs, common) as coded:
+        ngrams = stored("ngrams", _count_ngrams(coded, tokens, layout), **AS_PACKED)
 
     ratios = [good_turing(counts) for counts in [spectrum, *_spectra(ngrams, order)]]
     freed = sum((1 - ratio) * r * spectrum.get(r, 0) for r, ratio in enumerate(ratios[0]))
     discounts = Discounts(ratios, n_tokens, sum(spectrum.values()), freed)
-    stored("contexts", _weigh_contexts(ngrams, layout, discounts))
+    stored("contexts", _weigh_contexts(ngrams, layout, discounts), **AS_PACKED)
     summary = [order, shards, tokens_per_shard, max_common, *discounts]
     as_row = F.struct(*map(F.lit, summary)).cast(f"struct<{TABLES['summary']}>").alias("row")
     stored("summary", spark.range(1, numPartitions=1).select(as_row).select("row.*"))
@@ -112,8 +122,8 @@ def score(docs: DataFrame, model: KatzModel, *, passes: int = 3) -> DataFrame:
     ``unigram_score`` under add-one smoothing. A null or empty text has just its end mark. Rows
     are taken as by ``one_per_id``, and other columns are ignored.
 
-    Each of the ``passes`` over the texts serves a share of the model's shards, so more of them
-    take less shuffle space at a time.
+    Each of the ``passes`` over the texts' codes serves a share of the model's shards, so more of
+    them take less shuffle space at a time.
     """
     docs, layout = texts_by_id(docs), model.layout
     n_docs, n_bytes = docs.select(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
@@ -122,18 +132,19 @@ def score(docs: DataFrame, model: KatzModel, *, passes: int = 3) -> DataFrame:
     scoring = Scoring(layout, model.discounts, copies, results)
 
     every, visits = range(layout.shards), []
-    send = partial(scoring.start, every)
-    rare = vocabulary.rare_ngrams(docs, layout.order, layout.common, model.tokens, send)
-    rare = staged(layout.route.relayed(rare))
     step = math.ceil(layout.shards / passes)
-    for shards in (every[start : start + step] for start in every[::step]):
-        send = partial(scoring.start, shards)
-        common = vocabulary.common_ngrams(docs, layout.order, layout.common, send)
-        visits.append(_visit(scoring, shards, tables, layout.route.relayed(common), rare))
+    with vocabulary.coded_texts(docs, layout.common) as coded:
+        rare = vocabulary.rare_ngrams(coded, layout.order, model.tokens, scoring.start)
+        rare = staged(layout.route.relayed(rare))
+        for shards in (every[start : start + step] for start in every[::step]):
+            only = partial(layout.lies_in, shards)
+            common = vocabulary.common_ngrams(coded, layout.order, scoring.start, only)
+            own = tables.where(F.col("home").between(shards.start, shards.stop - 1)).drop("home")
+            visits.append(_visit(scoring, shards, own, layout.route.relayed(common), rare))
 
     visited = reduce(DataFrame.unionByName, visits)
     is_passed_on = F.col("kind") == katz_shards.MATCHED
-    contexts = tables.where(F.col("kind") != katz_shards.NGRAMS)
+    contexts = tables.where(F.col("kind") != katz_shards.NGRAMS).drop("home")
     finished = _visit(scoring, every, contexts, layout.route.relayed(visited.where(is_passed_on)))
     scores = results.relayed(visited.where(~is_passed_on).unionByName(finished))
     return per_shard(scores, results.shards, _add_up, SCORES)
@@ -143,14 +154,14 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}")
 
 
-def _count_ngrams(docs: DataFrame, tokens: DataFrame, layout: Layout) -> DataFrame:
+def _count_ngrams(coded: DataFrame, tokens: DataFrame, layout: Layout) -> DataFrame:
     def send(records: np.ndarray) -> pa.RecordBatch:
         records[0] = 1
         ngrams = katz_shards.summed(records)
         return layout.route.send(ngrams, layout.dealt_by(ngrams[-3], ngrams[-2]))
 
-    common = vocabulary.common_ngrams(docs, layout.order, layout.common, send)
-    rare = vocabulary.rare_ngrams(docs, layout.order, layout.common, tokens, send)
+    common = vocabulary.common_ngrams(coded, layout.order, send)
+    rare = vocabulary.rare_ngrams(coded, layout.order, tokens, send)
     count = partial(katz_shards.count_shard, layout)
     blocks = layout.route.relayed(common.unionByName(rare))
     return per_shard(blocks, layout.shards, count, TABLES["ngrams"])
@@ -179,7 +190,8 @@ def _replicated(model: KatzModel, n_tokens: int) -> tuple[DataFrame, np.ndarray]
     """The model's blocks once for every task that serves them, and those tasks per shard.
 
     A shard gets several if it holds a very frequent pair of tokens, or if the ``n_tokens`` to score
-    are far more than the model was learned from.
+    are far more than the model was learned from. A filter on ``home``, the shard that a block is a
+    copy from, spares reading the other shards' files.
     """
     blocks = model.ngrams.drop("spectra").unionByName(model.contexts)
     per_task = max(3 * model.layout.tokens_per_shard, n_tokens / shuffle_width(blocks.sparkSession))
@@ -191,7 +203,8 @@ def _replicated(model: KatzModel, n_tokens: int) -> tuple[DataFrame, np.ndarray]
         copies[shard] = count
     last = F.col("shard") + F.zeroifnull(F.col("copies") - 1) * COPY_STRIDE
     addresses = F.explode(F.sequence("shard", last, F.lit(COPY_STRIDE))).alias("shard")
-    return lookup_small(blocks, crowded, ["shard"]).select(addresses, "kind", "block"), copies
+    placed = lookup_small(blocks, crowded, ["shard"]).withColumn("home", F.col("shard"))
+    return placed.select(addresses, "kind", "block", "home"), copies
 
 
 def _visit(scoring: Scoring, shards: range, *blocks: DataFrame) -> DataFrame:

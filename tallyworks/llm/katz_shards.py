@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from tallyworks.llm.arrays import GOLDEN, groups, places, scrambled
+from tallyworks.llm.arrays import GOLDEN, KeyIndex, groups, places, remainders, repeats, scrambled
 from tallyworks.llm.blocks import Received, Route, drained, take_in_place, to_blocks, whole
 from tallyworks.llm.vocabulary import HASHED, last_token_counts
 
@@ -64,13 +64,19 @@ class Layout(NamedTuple):
 
     def dealt_by(self, token: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
         """The one of each token's shards that its neighbour picks."""
-        shard = scrambled(token) % self.shards
+        shard = remainders(scrambled(token), self.shards)
         n_split = bisect_right(self.common.value[1], -self.tokens_per_shard, key=lambda n: -2.0 * n)
         split = np.flatnonzero(token < n_split)
-        part = scrambled(neighbour[split] ^ HASHED) % self.spread(token[split])
-        shard[split] = self.shard(token[split], part)
+        spread = self.spread(np.arange(n_split, dtype=np.uint64)).take(token[split].view(np.int64))
+        part = scrambled(neighbour[split] ^ HASHED) % spread
+        shard[split] = remainders(shard[split] + part, self.shards)
         return shard
 
+    def lies_in(self, shards: range, token: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
+        """Whether ``dealt_by`` picks one of the given shards."""
+        shard = self.dealt_by(token, neighbour)
+        return (shard >= shards.start) & (shard < shards.stop)
+
 
 class Discounts(NamedTuple):
     """The share of each count that is kept, by order, and the totals of the lowest order."""
@@ -100,14 +106,13 @@ class Scoring(NamedTuple):
 
     def send(self, tokens: np.ndarray, shard: np.ndarray, kind: int) -> pa.RecordBatch:
         """Send each token to the copy of a shard that serves its document."""
-        copy = scrambled(tokens[0]) % self.copies[shard.view(np.int64)]
-        return self.layout.route.send(tokens, shard + copy * COPY_STRIDE, kind)
+        if self.copies.max() > 1:
+            shard = shard + scrambled(tokens[0]) % self.copies[shard.view(np.int64)] * COPY_STRIDE
+        return self.layout.route.send(tokens, shard, kind)
 
-    def start(self, shards: range, tokens: np.ndarray) -> pa.RecordBatch:
-        """Send off those tokens whose n-grams lie in the given shards."""
-        shard = self.layout.dealt_by(tokens[-3], tokens[-2])
-        wanted = (shard >= shards.start) & (shard < shards.stop)
-        return self.send(tokens.compress(wanted, axis=1), shard[wanted], TOKENS)
+    def start(self, tokens: np.ndarray) -> pa.RecordBatch:
+        """Send tokens off to the shards of their n-grams."""
+        return self.send(tokens, self.layout.dealt_by(tokens[-3], tokens[-2]), TOKENS)
 
 
 def good_turing(spectrum: Mapping[int, int]) -> list[float]:
@@ -135,18 +140,17 @@ def with_reserve(total, freed):
 
 def summed(ngrams: np.ndarray) -> np.ndarray:
     """Merge the records of equal n-grams, overwriting those given."""
-    numbers, firsts = groups(_keys(ngrams[1:-1]))
-    counts = np.bincount(numbers, ngrams[0].view(np.int64))
-    merged = take_in_place(ngrams, firsts)
-    merged[0] = counts
-    return merged
+    later, first = repeats(_keys(ngrams[1:-1]))
+    np.add.at(ngrams[0], first, ngrams[0].take(later))
+    is_first = np.ones(ngrams.shape[1], bool)
+    is_first[later] = False
+    return take_in_place(ngrams, np.flatnonzero(is_first))
 
 
 def count_shard(layout: Layout, shard: int, received: Received) -> Iterator[pa.RecordBatch]:
     """A shard's n-grams as one block, with their total and each order's count spectrum."""
     ngrams = _merged(layout, received)
-    # In this order equal contexts lie side by side, and compress well.
-    ngrams = take_in_place(ngrams, np.argsort(ngrams[-3] << 32 | ngrams[1] & 0xFFFFFFFF))
+    ngrams = take_in_place(ngrams, _context_order(ngrams))
     spectra = []
     for order in range(2, layout.order + 1):
         counts = np.minimum(_of_order(ngrams, order)[2], MAX_DISCOUNTED + 2)
@@ -161,11 +165,13 @@ def context_sums(
 ) -> Iterator[pa.RecordBatch]:
     """Blocks with what one shard's n-grams add to the sums of their contexts."""
     lower = last_token_counts(ngrams[-2], ngrams[-1], layout.common)
+    # A shard is sorted by contexts of up to two tokens.
+    add_up = _by_run if layout.order <= 3 else _by_context
     for order in range(2, layout.order + 1):
         numbers, firsts, counts = _of_order(ngrams, order)
         codes = ngrams[-order - 1 : -2, firsts]
         freed = counts - discounts.kept(order, counts)
-        sums = _by_context(codes, counts, freed, discounts.kept(order - 1, lower[firsts]))
+        sums = add_up(codes, counts, freed, discounts.kept(order - 1, lower[firsts]))
         if order == 2:
             copy, part = places(layout.spread(sums[0]).view(np.int64))
             sums = sums.take(copy, axis=1)
@@ -224,33 +230,49 @@ def score_shard(scoring: Scoring, address: int, received: Received) -> Iterator[
 
 def sum_by_document(document: np.ndarray, measures: np.ndarray) -> np.ndarray:
     """One record per document, in rising order, with the sums of its measures."""
-    order = np.argsort(document, kind="stable")
-    ordered = document[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
-    return np.vstack([ordered[starts], np.add.reduceat(measures.take(order, 1), starts, axis=1)])
+    numbers, firsts = groups(document)
+    sums = np.zeros((len(measures), len(firsts)), measures.dtype)
+    for total, measure in zip(sums, measures):
+        np.add.at(total, numbers, measure)
+    return np.vstack([document[firsts], sums]).take(np.argsort(document[firsts]), axis=1)
 
 
 class _Table:
-    """Values by tuples of codes. Sorted keys take a fraction of the room of a hash table."""
+    """Values by tuples of codes."""
 
     def __init__(self, codes: np.ndarray, values: list[np.ndarray], missing: int):
-        self._keys, order = _sorted_keys(codes)
-        self._values = [np.append(column[order], column.dtype.type(missing)) for column in values]
+        self._index = KeyIndex(_keys(codes))
+        self._values = [np.append(column, column.dtype.type(missing)) for column in values]
 
     def find(self, codes: np.ndarray) -> list[np.ndarray]:
-        # In rising order, each search runs through memory that the one before left in the cache.
-        wanted, order = _sorted_keys(codes)
-        found = np.full(len(wanted), -1)
-        if len(self._keys):
-            nearest = self._keys[:-1].searchsorted(wanted)
-            found[order] = np.where(self._keys[nearest] == wanted, nearest, -1)
-        return [column[found] for column in self._values]
+        found = self._index.find(_keys(codes))
+        return [column.take(found) for column in self._values]
+
+
+class _Counts:
+    """The summed counts of equal tuples of codes."""
 
+    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+        self._index = KeyIndex(_keys(codes))
+        self._sums = np.zeros(len(counts) + 1, np.uint64)
+        np.add.at(self._sums, self._index.firsts, counts)
 
-def _sorted_keys(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = _keys(codes)
-    order = np.argsort(keys)
-    return keys[order], order
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        return self._sums.take(self._index.find(_keys(codes)))
+
+
+def _context_order(ngrams: np.ndarray) -> np.ndarray:
+    """An order in which equal contexts mostly lie side by side, and so compress well.
+
+    Each place rides in the low bits of its sort key, as sorting is much faster than ``argsort``.
+    """
+    code_bits = (64 - ngrams.shape[1].bit_length()) // 2
+    keys = ngrams[-3] << (64 - code_bits)
+    keys |= ngrams[1] << (64 - code_bits) >> code_bits
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    keys &= (1 << (64 - 2 * code_bits)) - 1
+    return keys.view(np.int64)
 
 
 def _merged(layout: Layout, received: Received) -> np.ndarray:
@@ -267,8 +289,8 @@ def _merged(layout: Layout, received: Received) -> np.ndarray:
 
 def _keys(codes: np.ndarray) -> np.ndarray:
     """A key per tuple of codes. It only has to tell them apart, so one cheap step a field does."""
-    keys = np.zeros(codes.shape[1], np.uint64)
-    for field in codes:
+    keys = codes[0].copy()
+    for field in codes[1:]:
         keys *= GOLDEN
         keys ^= field
     return keys
@@ -293,24 +315,36 @@ def _by_context(codes: np.ndarray, total: np.ndarray, *shares: np.ndarray) -> np
     return np.vstack([codes.take(firsts, axis=1), totals, *sums])
 
 
-def _count_tables(ngrams: np.ndarray, top: int) -> dict[int, _Table]:
-    tables = {}
-    for order in range(2, top + 1):
-        _, firsts, counts = _of_order(ngrams, order)
-        tables[order] = _Table(ngrams[-order - 1 : -1, firsts], [counts], missing=0)
-    return tables
+def _by_run(codes: np.ndarray, *measures: np.ndarray) -> np.ndarray:
+    """Like ``_by_context``, but only neighbours are merged; the receiver adds up the rest."""
+    is_first = np.ones(codes.shape[1], bool)
+    is_first[1:] = (codes[:, 1:] != codes[:, :-1]).any(axis=0)
+    starts = np.flatnonzero(is_first)
+    sums = [np.add.reduceat(measure, starts).view(np.uint64) for measure in measures]
+    return np.vstack([codes.take(starts, axis=1), *sums])
+
+
+def _count_tables(ngrams: np.ndarray, top: int) -> dict[int, _Counts]:
+    return {order: _Counts(ngrams[-order - 1 : -1], ngrams[0]) for order in range(2, top + 1)}
 
 
 def _context_table(weights: np.ndarray) -> _Table:
     return _Table(weights[:-2], [weights[-2], weights[-1].view(np.float64)], missing=1)
 
 
-def _matched(layout: Layout, tables: dict[int, _Table], tokens: np.ndarray) -> np.ndarray:
-    counts = np.zeros((layout.order, tokens.shape[1]), np.int64)
-    counts[0] = last_token_counts(tokens[-2], tokens[-1], layout.common)
-    for order, table in tables.items():
-        (counts[order - 1],) = table.find(tokens[-order - 1 : -1])
-    return np.vstack([tokens[:-1], counts.view(np.uint64)])
+def _matched(layout: Layout, tables: dict[int, _Counts], tokens: np.ndarray) -> np.ndarray:
+    """Add the counts. A shorter n-gram is looked up only where the longer one was never seen."""
+    top = layout.order
+    matched = np.zeros((2 * top + 1, tokens.shape[1]), np.uint64)
+    matched[: top + 1] = tokens[:-1]
+    matched[top + 1] = last_token_counts(tokens[-2], tokens[-1], layout.common)
+    left, codes = np.arange(tokens.shape[1]), tokens[1:-1]
+    for order in sorted(tables, reverse=True):
+        counts = tables[order].find(codes)
+        matched[top + order][left] = counts
+        unseen = np.flatnonzero(counts == 0)
+        left, codes = left[unseen], codes[1:].take(unseen, axis=1)
+    return matched
 
 
 def _scores(
@@ -318,17 +352,24 @@ def _scores(
 ) -> np.ndarray:
     codes, counts = tokens[1 : top + 1], tokens[top + 1 :].view(np.int64)
 
-    def probability(order: int) -> np.ndarray:
+    def probability(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        order, unseen = len(codes), np.flatnonzero(counts[-1] == 0)
         if order == 1:
             total, freed = with_reserve(discounts.n_tokens, discounts.freed)
-            unseen = freed / total / discounts.n_unseen
+            backed_off = freed / total / discounts.n_unseen
         else:
-            total, weight = contexts[order].find(codes[-order:-1]) if order in contexts else (1, 1)
-            unseen = weight * probability(order - 1)
-        count = counts[order - 1]
-        return np.where(count > 0, discounts.kept(order, count) / total, unseen)
+            total = 1
+            backed_off = probability(codes[1:].take(unseen, 1), counts[:-1].take(unseen, 1))
+            if order in contexts:
+                total, weight = contexts[order].find(codes[:-1])
+                backed_off *= weight[unseen]
+        shares = discounts.kept(order, counts[-1]) / total
+        shares[unseen] = backed_off
+        return shares
 
     add_one = (counts[0] + 1) / (discounts.n_tokens + discounts.n_distinct + 1)
-    logs = np.rint(np.log10([add_one, probability(top)]) / SCORE_UNIT).astype(np.int64)
-    measures = np.vstack([np.ones_like(counts[0]), counts[0] > 0, logs])
+    measures = np.empty((4, tokens.shape[1]), np.int64)
+    measures[0], measures[1] = 1, counts[0] > 0
+    for measure, shares in zip(measures[2:], (add_one, probability(codes, counts))):
+        measure[:] = np.rint(np.log10(shares) / SCORE_UNIT)
     return sum_by_document(tokens[0], measures.view(np.uint64))

@@ -5,9 +5,9 @@ every text and stands for all that comes before its start.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -15,27 +15,45 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import as_lists, groups, offsets_of
-from tallyworks.llm.blocks import BLOCKS, RECORDS_AT_A_TIME, drained
+from tallyworks.files import Folder
+from tallyworks.llm.arrays import KeyIndex, offsets_of
+from tallyworks.llm.blocks import AS_PACKED, BLOCKS, RECORDS_AT_A_TIME, drained, pack, unpack
+from tallyworks.llm.tables import sparing
 from tallyworks.llm.words import Words, chunks
+from tallyworks.sinks.scratch import new_folder
 
 # Every token's hash has this bit set, so that it is never mistaken for a rank.
 HASHED = np.uint64(1 << 63)
 
 _BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b"")) | HASHED
 
+# The tokens that a task counts together, at 8 bytes each, before it hands Spark a row per word.
+_TOKENS_PER_COUNT = 3_000_000
+
+# A chunk of texts: the packed ids and lengths of its documents, and the packed codes of its tokens.
+_CODED = "documents binary, codes binary"
+
 Send = Callable[[np.ndarray], pa.RecordBatch]
 
+# Chooses n-grams by the codes of their last two tokens.
+Choice = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def count_tokens(docs: DataFrame) -> DataFrame:
     """Each distinct ``token`` of the column ``text`` with its ``count``."""
 
+    def counted(tokens: np.ndarray) -> pa.RecordBatch:
+        distinct, counts = np.unique(tokens, return_counts=True)
+        return pa.record_batch({"token": distinct.view(np.int64), "count": counts})
+
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for chunk in chunks(batches):
-            tokens, _ = _tokens(chunk["text"])
-            numbers, firsts = groups(tokens)
-            counted = {"token": tokens[firsts].view(np.int64), "count": np.bincount(numbers)}
-            yield pa.record_batch(counted)
+            held.append(_tokens(chunk["text"])[0])
+            if sum(map(len, held)) >= _TOKENS_PER_COUNT:
+                yield counted(drained(held))
+        if held:
+            yield counted(drained(held))
 
     partial = docs.select("text").mapInArrow(of_task, "token long, count long")
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
@@ -65,50 +83,76 @@ def common_tokens(counts: DataFrame, spectrum: dict[int, int], limit: int) -> Br
     return counts.sparkSession.sparkContext.broadcast(columns)
 
 
-def common_ngrams(docs: DataFrame, order: int, common: Broadcast, send: Send) -> DataFrame:
-    """The blocks that ``send`` makes of every n-gram of ``docs`` that ends in a common token.
+@contextmanager
+def coded_texts(docs: DataFrame, common: Broadcast) -> Iterator[DataFrame]:
+    """Keep ``docs`` as codes for the length of a block, so that their words are split only once.
+
+    The code of a common token is its rank, and that of any other its hash.
+    """
 
-    A record holds the document, ``order`` codes and a zero. The code of a common token is its
-    rank, and that of any other its hash.
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = KeyIndex(common.value[0])
+        for chunk in chunks(batches):
+            tokens, lengths = _tokens(chunk["text"])
+            rank = ranks.find(tokens).view(np.uint64)
+            codes = np.where(rank < len(common.value[0]), rank, tokens)
+            documents = np.vstack([chunk["doc_id"].to_numpy(), lengths]).view(np.uint64)
+            yield pa.record_batch({"documents": [pack(documents)], "codes": [pack(codes[None])]})
+
+    spark = docs.sparkSession
+    folder = new_folder(spark, "codes")
+    with sparing(spark):
+        docs.mapInArrow(of_task, _CODED).write.options(**AS_PACKED).parquet(f"{folder}/chunks")
+    try:
+        yield spark.read.schema(_CODED).parquet(f"{folder}/chunks")
+    finally:
+        Folder(spark, folder).remove("chunks")
+
+
+def common_ngrams(
+    coded: DataFrame, order: int, send: Send, only: Choice | None = None
+) -> DataFrame:
+    """The blocks that ``send`` makes of the n-grams of ``coded_texts`` that end in a common token.
+
+    A record holds the document, ``order`` codes and a zero. ``only`` may choose a part of them.
     """
 
+    def is_wanted(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return (last < HASHED) & only(before, last) if only else last < HASHED
+
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _ngrams(batches, order, common):
-            yield send(records.compress(records[order] < HASHED, axis=1))
+        yield from map(send, _ngrams(batches, order, is_wanted))
 
-    return docs.mapInArrow(of_task, BLOCKS)
+    return coded.mapInArrow(of_task, BLOCKS)
 
 
-def rare_ngrams(
-    docs: DataFrame, order: int, common: Broadcast, counts: DataFrame, send: Send
-) -> DataFrame:
+def rare_ngrams(coded: DataFrame, order: int, counts: DataFrame, send: Send) -> DataFrame:
     """Likewise for the other n-grams. A join puts their last token's count in place of the zero."""
+    names = ["doc_id", *(f"code_{place}" for place in range(1, order)), "token"]
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _ngrams(batches, order, common):
-            rare = records.compress(records[order] >= HASHED, axis=1).view(np.int64)
-            yield pa.record_batch({"before": as_lists(rare[:order].T), "token": rare[order]})
+        for records in _ngrams(batches, order, lambda _, last: last >= HASHED):
+            yield pa.record_batch(dict(zip(names, records.view(np.int64))))
 
     def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            before = batch["before"].flatten().to_numpy().reshape(-1, order).T
-            held.append(np.vstack([before, batch["token"], batch["count"]]).view(np.uint64))
+            held.append(np.vstack([batch[name] for name in [*names, "count"]]).view(np.uint64))
             if sum(records.shape[1] for records in held) >= RECORDS_AT_A_TIME:
                 yield send(drained(held))
         if held:
             yield send(drained(held))
 
-    rows = docs.mapInArrow(as_rows, "before array<long>, token long")
+    rows = coded.mapInArrow(as_rows, ", ".join(f"{name} long" for name in names))
     return rows.join(counts, "token", "left").fillna({"count": 0}).mapInArrow(as_blocks, BLOCKS)
 
 
 def last_token_counts(last: np.ndarray, joined: np.ndarray, common: Broadcast) -> np.ndarray:
     """The counts of the tokens with the codes ``last``, given their records' last field."""
-    counts = joined.copy()
-    is_common = last < HASHED
-    counts[is_common] = common.value[1][last[is_common].view(np.int64)]
-    return counts.view(np.int64)
+    if not len(common.value[1]):
+        return joined.astype(np.int64)
+    ranked = common.value[1].take(last.view(np.int64), mode="clip")
+    return np.where(last < HASHED, ranked, joined).view(np.int64)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -116,19 +160,18 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes() | HASHED, words.offsets[1:], _BOUNDARY), words.counts + 1
 
 
-def _ngrams(
-    batches: Iterator[pa.RecordBatch], order: int, common: Broadcast
-) -> Iterator[np.ndarray]:
-    ranks = pd.Index(common.value[0])
-    for chunk in chunks(batches):
-        tokens, lengths = _tokens(chunk["text"])
-        rank = ranks.get_indexer(tokens)
-        codes = np.where(rank < 0, tokens, rank.view(np.uint64))
-        records = np.empty((order + 2, len(codes)), np.uint64)
-        records[0] = np.repeat(chunk["doc_id"].to_numpy().view(np.uint64), lengths)
-        records[order], records[order + 1] = codes, 0
-        starts, boundary = offsets_of(lengths)[:-1], codes[-1]
-        for field in reversed(range(1, order)):
-            records[field, 1:] = records[field + 1, :-1]
-            records[field, starts] = boundary
-        yield records
+def _ngrams(batches: Iterator[pa.RecordBatch], order: int, choice: Choice) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for chunk in batch.to_pylist():
+            (ids, lengths), (codes,) = unpack(chunk["documents"]), unpack(chunk["codes"])
+            lengths = lengths.view(np.int64)
+            starts, boundary, fields = offsets_of(lengths)[:-1], codes[-1], [codes]
+            for _ in range(order - 1):
+                fields.insert(0, np.roll(fields[0], 1))
+                fields[0][starts] = boundary
+            chosen = np.flatnonzero(choice(*fields[-2:]))
+            records = np.empty((order + 2, len(chosen)), np.uint64)
+            for target, field in zip(records, [np.repeat(ids, lengths), *fields]):
+                field.take(chosen, out=target, mode="clip")
+            records[-1] = 0
+            yield records

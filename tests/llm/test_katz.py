@@ -4,11 +4,13 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 
-from tallyworks.llm import katz, queries
+from tallyworks.llm import katz, queries, vocabulary
 from tallyworks.llm.katz_shards import good_turing
 from tests.llm.support import by_id, documents, keyed, odd_rows, spaced, stored
 
@@ -120,6 +122,30 @@ def test_gibberish_scores_below_an_unseen_text_of_known_words(spark):
     assert found[0]["score"] > found[1]["score"]
 
 
+def test_the_passes_of_scoring_read_codes_and_not_the_texts_again(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, enumerate(["a b c d e f"] * 10))
+    model = katz.train(docs, tokens_per_shard=20)
+    assert katz.score(docs.mapInArrow(counted, docs.schema), model, passes=3).count() == 10
+    # For repeated ids, for the size, and for the codes.
+    assert reads.value == 3 * 10
+
+
+def test_the_codes_of_texts_are_removed_after_use(spark):
+    docs = documents(spark, [(1, "a b")])
+    common = vocabulary.common_tokens(vocabulary.count_tokens(docs), {1: 3}, 10)
+    with vocabulary.coded_texts(docs, common) as coded:
+        files = [Path(urlparse(name).path) for name in coded.inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+
+
 def test_empty_tables_can_be_learned_from_and_scored(spark):
     model = katz.train(documents(spark, []))
     assert katz.score(documents(spark, []), model).isEmpty()

@@ -7,7 +7,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyworks.llm.arrays import groups
+from tallyworks.llm import arrays
+from tallyworks.llm.arrays import KeyIndex, groups, repeats
 from tallyworks.llm.blocks import pack, take_in_place, to_blocks, unpack
 from tallyworks.llm.spans import merged
 from tallyworks.llm.words import CHUNK_BYTES, Words, chunks
@@ -15,6 +16,8 @@ from tests.llm.support import words_of
 
 TEXTS = st.lists(st.none() | st.text("ab é\x00\n\x0b\x1c ", max_size=60), min_size=1)
 VALUES = st.sampled_from([0, 0xFFFFFE, 0xFFFFFF, 2**64 - 1]) | st.integers(0, 2**64 - 1)
+# Keys whose first hashes differ only in their lowest bits.
+CLASHING = st.integers(0, 9).map(lambda n: n * pow(int(arrays._FIRST), -1, 2**64) % 2**64)
 
 
 @given(TEXTS)
@@ -82,5 +85,14 @@ def test_groups_are_numbered_as_they_appear(keys):
     assert firsts.tolist() == [keys.index(key) for key in distinct]
 
 
+@given(st.lists(VALUES | CLASHING), st.lists(VALUES | CLASHING))
+@settings(deadline=None, database=None)
+def test_first_places_are_exact_even_where_hashes_clash(keys, others):
+    found = KeyIndex(np.array(keys, np.uint64)).find(np.array(keys + others, np.uint64))
+    assert found.tolist() == [[*keys, key].index(key) for key in keys + others]
+    expected = {place: keys.index(key) for place, key in enumerate(keys) if key in keys[:place]}
+    assert dict(zip(*repeats(np.array(keys, np.uint64)))) == expected
+
+
 def test_spans_that_touch_are_merged():
     assert merged([(5, 6), (0, 3), (1, 2), (3, 4)]) == [(0, 4), (5, 6)]
