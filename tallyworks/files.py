@@ -37,6 +37,14 @@ class Folder:
         path = self._hadoop_path(self._location, relative_path)
         return self._system.getContentSummary(path).getLength()
 
+    def head(self, relative_path: str, n_bytes: int) -> bytes:
+        """Up to ``n_bytes`` from the start of a file below the folder."""
+        stream = self._system.open(self._hadoop_path(self._location, relative_path))
+        try:
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._system.mkdirs(self._location)

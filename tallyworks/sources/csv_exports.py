@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tallyworks.files import Folder
 from tallyworks.functions.csv_text import is_well_quoted, narrowest_type, typed_field
 from tallyworks.session import concurrently
+from tallyworks.sources.csv_parts import read_multiline
 from tallyworks.sources.schemas import EXPORTS
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -24,6 +25,14 @@ DIALECT = {
     "timestampNTZFormat": TIME_FORMAT,
 }
 
+_STRICT = {
+    **DIALECT,
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "enforceSchema": False,
+    "columnPruning": False,
+}
+
 _NUMERIC = ["int", "bigint", "double"]
 
 
@@ -35,18 +44,13 @@ def read_export(
     The header decides the columns and their order. Those in the ``declared`` schema get its
     types and the rest are text; with no schema, all types are inferred in an extra pass. Fields
     must be spelled as ``typed_field`` asks, so ``NaN`` is no number. Misused quotes are refused
-    at once. ``multiline`` allows line breaks inside quotes. An export that does have some is read
-    by one task per file; any other is split among tasks, however large its files are.
+    at once. ``multiline`` allows line breaks inside quotes. Large files are split among tasks;
+    those of an export that does have such breaks are first cut into parts in the shared folder.
     """
-    needs_whole_files = _check_lines(spark, path, multiline)
-    fields = spark.read.options(
-        **DIALECT,
-        mode="FAILFAST",
-        unescapedQuoteHandling="RAISE_ERROR",
-        enforceSchema=False,
-        multiLine=needs_whole_files,
-        columnPruning=False,
-    ).csv(path)
+    if _check_lines(spark, path, multiline):
+        fields = read_multiline(spark, path, _STRICT)
+    else:
+        fields = spark.read.options(**_STRICT).csv(path)
     if declared is None:
         columns = zip(fields.columns, _inferred_types(fields), strict=True)
     else:
@@ -101,7 +105,7 @@ def _check_lines(spark: SparkSession, path: str, multiline: bool) -> bool:
     A line alone does not tell whether it starts inside quotes. But one with an odd number of them
     must open or close a field, and there must be as many of the one as of the other.
 
-    Returns whether the files must be parsed whole: where a field spans lines, or where a line of
+    Returns whether the multi-line parser is needed: where a field spans lines, or where a line of
     only white space is a record, which Spark would skip when it parses line by line.
     """
     line = F.col("value")
