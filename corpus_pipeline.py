@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
 works on all that the stage before it kept. All but the last return the columns they were given.
+Those that end in a Python step store their result in the shared folder: left to the caller's
+action, that step would get the session's large Arrow batches, which take memory outside the heap.
 
     spark-submit corpus_pipeline.py tables/ mixture/
 """
@@ -24,8 +26,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """
     model = language.fit(docs)
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language.keep_identified(docs, model)
+        return staged(docs.where(F.col("text").rlike(r"\p{L}")))
+    return staged(language.keep_identified(docs, model))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +42,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out passwords and keys, and count ``n_chars`` afresh. Every row stays."""
-    return credentials.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = credentials.redact_secrets(docs)
+    return staged(redacted.withColumn("n_chars", F.length("text").cast("long")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,12 +59,15 @@ STAGES = [
     ("mixing", mix_sources),
 ]
 
+_SELF_STORING = {identify_languages, redact_secrets}
+
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result in the shared folder."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        result = stage(spark, docs, sf_dir)
+        docs = result if stage in _SELF_STORING else staged(result)
     return docs
 
 

@@ -28,21 +28,28 @@ class Field(NamedTuple):
     emissions: np.ndarray
     transitions: np.ndarray
 
+    def scores(self, owners: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The weights of each symbol's features, summed: a row per symbol, a column per label."""
+        return np.stack([np.bincount(owners, row.take(features)) for row in self.emissions], axis=1)
+
     def marginals(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
         """``forward_backward`` under these weights."""
-        scores = [np.bincount(chains.owners, row[chains.features]) for row in self.emissions]
-        return forward_backward(
-            np.stack(scores, axis=1), chains.symbols, chains.lengths, self.transitions
-        )
+        scores = self.scores(chains.owners, chains.features)
+        return forward_backward(scores, chains.symbols, chains.lengths, self.transitions)
 
 
 def forward_backward(
-    scores: np.ndarray, symbols: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+    scores: np.ndarray,
+    symbols: np.ndarray,
+    lengths: np.ndarray,
+    transitions: np.ndarray,
+    count_moves: bool = True,
+) -> tuple[np.ndarray, np.ndarray | None]:
     """Each position's probability of each label, and the expected number of each transition.
 
     ``scores`` has a row per symbol and a column per label. Positions are reordered by their index
     in the chain, longest chains first, so that one step advances all chains that are long enough.
+    Only fitting needs the transitions; without ``count_moves`` they are None, which saves memory.
     """
     alive = (len(lengths) - np.cumsum(np.bincount(lengths)))[:-1]
     index, rank = places(alive)
@@ -67,11 +74,14 @@ def forward_backward(
         local[now] *= backward[now]
         np.matmul(local[now], moves.T, out=backward[before])
 
-    later = np.flatnonzero(index)
-    flows = forward.take(later - alive[index[later] - 1], axis=0).T @ local.take(later, axis=0)
+    flows = None
+    if count_moves:
+        later = np.flatnonzero(index)
+        flows = forward.take(later - alive[index[later] - 1], axis=0).T @ local.take(later, axis=0)
+        flows *= moves
     forward *= backward
     backward[positions] = forward
-    return backward, flows * moves
+    return backward, flows
 
 
 def fit(chains: Chains, labels: np.ndarray, shape: tuple[int, int], iterations: int) -> Field:

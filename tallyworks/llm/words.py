@@ -64,6 +64,11 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[start:end]
 
 
+def pieces(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Cut a column between its texts into pieces of about ``size`` bytes."""
+    return (texts[start:end] for start, end in _chunk_bounds(texts, size))
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
     """Apply a function from a chunk of texts to a result for each of them."""
 
@@ -74,7 +79,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: C
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()(text.cast("string"))
 
 
-def _chunk_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def _chunk_bounds(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // CHUNK_BYTES, prepend=-1))
+    cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
     return pairwise([*cuts.tolist(), len(texts)])

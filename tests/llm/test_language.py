@@ -1,14 +1,16 @@
 """Language identification against enumeration and on held-out documents."""
 
+import tracemalloc
 import zlib
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import language, queries
-from tallyworks.llm.crf import forward_backward
+from tallyworks.llm.crf import Field, forward_backward
 from tallyworks.llm.tables import read_corpus
 from tests.llm.support import documents, keyed, stored, table
 
@@ -75,6 +77,36 @@ def test_a_long_text_is_read_to_its_end(spark, model, unseen):
     assert (found["lang"], found["score"]) == ("fr", pytest.approx(0.7, abs=0.02))
 
 
+@pytest.mark.parametrize(
+    ("n_languages", "n_texts", "n_distinct"),
+    [(4, 1_000, 1_000), (4, 300, 1_000_000), (40, 200, 1_000)],
+    ids=["much text", "rare words", "many languages"],
+)
+def test_labelling_takes_bounded_memory_and_keeps_each_verdict(n_languages, n_texts, n_distinct):
+    # Made up for the test: words of random letters, and a model of random weights.
+    random = np.random.default_rng(0)
+    words = random.integers(ord("a"), ord("z"), (n_distinct, 5), np.uint32).view("U5").ravel()
+    written = [" ".join(random.choice(words, n)) for n in random.integers(1_300, size=n_texts)]
+    texts = pa.array([None, "42", *written])
+    emissions = random.normal(scale=0.1, size=(n_languages, language.HASHED_FEATURES + 2))
+    model = language.LanguageModel(
+        [f"l{n:02}" for n in range(n_languages)],
+        language.Lexicon([words[0].item()], np.array([1])),
+        Field(emissions, 8 * np.eye(n_languages)),
+    )
+    tracemalloc.start()
+    try:
+        found = language._verdicts(texts, model)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(found) == len(texts)
+    for row in [0, *range(1, len(texts), 37)]:
+        (alone,) = language._verdicts(texts[row : row + 1], model).to_pylist()
+        assert found[row].as_py() == alone | {"score": pytest.approx(alone["score"], abs=1e-12)}
+    assert peak < 48 << 20
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     *blank, foreign = verdicts(spark, model, [None, "", " \n", "12 ?! ́", "語"])
     assert blank == [{"lang": "und", "score": 0.0, "segments": []}] * 4
