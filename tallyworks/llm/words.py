@@ -73,7 +73,10 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: C
     """Apply a function from a chunk of texts to a result for each of them."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[start:end]) for start, end in _chunk_bounds(texts)])
+        results = [function(texts[start:end]) for start, end in _chunk_bounds(texts)]
+        # A worker outlives its task, and would hold Arrow's freed memory through later steps.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     # Otherwise Spark would copy the call into a filter on its result, and run it twice.
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()(text.cast("string"))

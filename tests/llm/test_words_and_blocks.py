@@ -1,17 +1,21 @@
 """The array code that several operators share."""
 
+import mmap
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyworks.llm import arrays
 from tallyworks.llm.arrays import KeyIndex, groups, repeats
 from tallyworks.llm.blocks import pack, take_in_place, to_blocks, unpack
 from tallyworks.llm.spans import merged
-from tallyworks.llm.words import CHUNK_BYTES, Words, chunks
+from tallyworks.llm.words import CHUNK_BYTES, Words, chunks, per_text
+from tallyworks.session import overridden
 from tests.llm.support import words_of
 
 TEXTS = st.lists(st.none() | st.text("ab é\x00\n\x0b\x1c ", max_size=60), min_size=1)
@@ -41,6 +45,18 @@ def test_chunks_keep_every_row_and_close_after_a_long_text():
     assert pieces == [texts[:3], texts[3:]]
 
 
+def test_a_worker_gives_back_the_memory_that_a_batch_of_texts_took(spark):
+    def resident_before_work(texts):
+        pages = int(Path("/proc/self/statm").read_text().split()[1])
+        megabytes = [pa.repeat(pages * mmap.PAGESIZE, 1 << 17) for _ in range(256)]
+        return pa.repeat(megabytes[-1][0], len(texts))
+
+    resident = per_text(resident_before_work, "long", F.col("id"))
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        (before,), (after,) = spark.range(2, numPartitions=1).select(resident).collect()
+    assert after - before < 48 << 20
+
+
 @given(st.lists(st.tuples(VALUES, VALUES), min_size=1), st.booleans())
 @settings(deadline=None, database=None)
 def test_records_survive_packing(rows, is_sorted):
