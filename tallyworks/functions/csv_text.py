csv_folder_sql: confirm inferred types during the line check

Symptom: SQL on a CSV folder read every file three times: to check quotes, to infer types and to run the statement.
Evidence: On 4.0 million payments the job read 16,476,853 rows and 1,098 MB. Inference, which ran outside generated code, took 119 of 211 task CPU seconds.
Fix: The first rows suggest the types, and the quote check confirms them, the record width and each file's header on every line. If any line disagrees, all rows are inferred as before, now in generated code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1063 -> 633 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 11.62 -> 7.97 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 5731 -> 2972 s, shuffle 9.24 -> 9.24 GB, spill 0.00 -> 0.00 GB, read 69.69 -> 47.82 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 439 -> 439 MB; with hot keys, at 1 GB of input CPU 940 -> 642 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 11.51 -> 7.90 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 672 -> 672 MB.

@@ -4,6 +4,8 @@ Spark's ``from_csv`` repairs stray quotes and its casts accept blanks, exponents
 dates. An export that needs such repairs is broken, so these expressions refuse it instead.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,18 @@ _SPELLINGS = {
     "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
+_DAY_OF_ANY_YEAR = r"(?!02-29|02-3|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_LEAP_YEAR = r"(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|2000)"
+_DAY = rf"(?:(?!0000)[0-9]{{4}}-{_DAY_OF_ANY_YEAR}|{_LEAP_YEAR}-02-29)"
+
+# Spellings that are sure to be in a type's range. They leave out a few values that are.
+_SURE_SPELLINGS = {
+    "int": r"-?1?[0-9]{1,9}",
+    "bigint": r"-?[1-8]?[0-9]{1,18}",
+    "double": _SPELLINGS["double"],
+    "timestamp_ntz": rf"{_DAY} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
+}
+
 
 def is_well_quoted(line: Column, *, starts_open: bool = False, ends_open: bool = False) -> Column:
     """Whether quotes only enclose fields, given whether the line starts and ends inside one."""
@@ -28,6 +42,31 @@ def is_well_quoted(line: Column, *, starts_open: bool = False, ends_open: bool =
     return line.rlike(rf"\A{rest}\z")
 
 
+def is_header_of(line: Column, names: Sequence[str]) -> Column:
+    """Whether a line lists ``names``, with quotes around all or around those that need them."""
+    quoted = {name: '"' + name.replace('"', '""') + '"' for name in names}
+    sparing = [quoted[name] if "," in name or '"' in name else name for name in names]
+    return line.isin(",".join(sparing), ",".join(quoted[name] for name in names))
+
+
+def is_record_of(line: Column, type_names: Sequence[str | None]) -> Column:
+    """Whether a line surely has a field for each type, which is empty or a value of that type.
+
+    The type None has no values. This neither splits nor casts, so it is cheap, but it is false
+    for a few sound values, such as integers near the end of their range.
+    """
+
+    def field(type_name: str | None) -> str:
+        if type_name is None:
+            return '(?:"")?'
+        if type_name == "string":
+            return _FIELD
+        value = _SURE_SPELLINGS[type_name]
+        return f'(?:{value}|"{value}"|"")?'
+
+    return line.rlike(r"\A" + ",".join(f"(?>{field(name)})" for name in type_names) + r"\z")
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line, unquoted and untrimmed; null if the line misuses quotes."""
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -3,12 +3,18 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.files import Folder
-from tallyworks.functions.csv_text import is_well_quoted, narrowest_type, typed_field
+from tallyworks.functions.csv_text import (
+    is_header_of,
+    is_record_of,
+    is_well_quoted,
+    narrowest_type,
+    typed_field,
+)
 from tallyworks.session import concurrently
 from tallyworks.sources.csv_parts import read_multiline
 from tallyworks.sources.schemas import EXPORTS
@@ -35,6 +41,15 @@ _STRICT = {
 
 _NUMERIC = ["int", "bigint", "double"]
 
+# So many rows suggest an export's types. They only choose between two exact plans.
+_ROWS_PER_GUESS = 1_000
+
+# Matching a whole record takes stack for every column.
+_MAX_GUESSED_COLUMNS = 200
+
+# Each column's name and type. The type is None if no field of the column is filled.
+_Columns = list[tuple[str, str | None]]
+
 
 def read_export(
     spark: SparkSession, path: str, declared: str | None = None, *, multiline: bool = False
@@ -42,17 +57,23 @@ def read_export(
     """Read a CSV file, or a folder of its parts. A malformed line fails the job that reads it.
 
     The header decides the columns and their order. Those in the ``declared`` schema get its
-    types and the rest are text; with no schema, all types are inferred in an extra pass. Fields
+    types and the rest are text; with no schema, all types are inferred from all rows. Fields
     must be spelled as ``typed_field`` asks, so ``NaN`` is no number. Misused quotes are refused
     at once. ``multiline`` allows line breaks inside quotes. Large files are split among tasks;
     those of an export that does have such breaks are first cut into parts in the shared folder.
+
+    The pass that checks the quotes also tries the types of the first rows on every line.
+    Inference takes a pass of its own only if some line does not bear them out.
     """
-    if _check_lines(spark, path, multiline):
+    header, guess = _guess_types(spark, path) if declared is None else (None, [])
+    needs_multiline, guess_holds = _check_lines(spark, path, multiline, guess)
+    if needs_multiline:
         fields = read_multiline(spark, path, _STRICT)
     else:
-        fields = spark.read.options(**_STRICT).csv(path)
+        fields = spark.read.options(**_STRICT).csv(path, header if guess_holds else None)
     if declared is None:
-        columns = zip(fields.columns, _inferred_types(fields), strict=True)
+        inferred = guess if guess_holds else _inferred_types(fields)
+        columns = [(name, type_name or "string") for name, type_name in inferred]
     else:
         known = {field.name.lower(): field for field in StructType.fromDDL(declared)}
         chosen = [known.get(field.name.lower(), field) for field in fields.schema]
@@ -88,25 +109,42 @@ def _typed(text: Column, name: str, type_name: str) -> Column:
     return F.coalesce(typed_field(text, type_name), misfit).alias(name)
 
 
-def _inferred_types(fields: DataFrame) -> list[str]:
-    def widest(kinds: list[str]) -> str:
-        if kinds == ["timestamp"]:
+def _guess_types(spark: SparkSession, path: str) -> tuple[StructType, _Columns]:
+    """The header and the types of the first rows, read leniently since no line is checked yet."""
+    fields = spark.read.options(**DIALECT).csv(path)
+    is_too_wide = len(fields.columns) > _MAX_GUESSED_COLUMNS
+    return fields.schema, [] if is_too_wide else _inferred_types(fields, _ROWS_PER_GUESS)
+
+
+def _inferred_types(fields: DataFrame, n_rows: int | None = None) -> _Columns:
+    """The narrowest types that hold all rows, or the first ``n_rows``."""
+
+    def widest(kinds: set[str]) -> str | None:
+        if kinds == {"timestamp"}:
             return "timestamp_ntz"
-        is_numeric = kinds and set(kinds) <= set(_NUMERIC)
-        return max(kinds, key=_NUMERIC.index) if is_numeric else "string"
+        return max(kinds, key=_NUMERIC.index, default=None) if kinds <= set(_NUMERIC) else "string"
 
-    seen = [F.collect_set(narrowest_type(text)) for text in _each(fields)]
-    return [widest(kinds) for kinds in fields.select(seen).first() or []]
+    # With a row per field, the generated code stays small however many columns there are.
+    record = F.array([text.cast("string") for text in _each(fields)])
+    cells = fields.select(F.posexplode(record).alias("place", "field"))
+    kinds = cells.select("place", narrowest_type(F.col("field")))
+    seen = [set() for _ in fields.columns]
+    for place, kind in kinds.take(n_rows * len(seen)) if n_rows else kinds.distinct().collect():
+        seen[place].add(kind)
+    return [(name, widest(found - {None})) for name, found in zip(fields.columns, seen)]
 
 
-def _check_lines(spark: SparkSession, path: str, multiline: bool) -> bool:
+def _check_lines(
+    spark: SparkSession, path: str, multiline: bool, guess: _Columns
+) -> tuple[bool, bool]:
     """Spark's parser lets a quote inside a bare field pass, so the raw lines are checked.
 
     A line alone does not tell whether it starts inside quotes. But one with an odd number of them
     must open or close a field, and there must be as many of the one as of the other.
 
     Returns whether the multi-line parser is needed: where a field spans lines, or where a line of
-    only white space is a record, which Spark would skip when it parses line by line.
+    only white space is a record, which Spark would skip when it parses line by line. Also returns
+    whether every file is just a header and sound records of the columns in ``guess``.
     """
     line = F.col("value")
     stays_outside, opens, closes, stays_inside = (
@@ -115,13 +153,44 @@ def _check_lines(spark: SparkSession, path: str, multiline: bool) -> bool:
         for ends in (False, True)
     )
     is_blank = line.rlike(r"\A[\x00-\x20]++\z") if multiline else F.lit(False)
-    lines = spark.read.text(path).where((line.contains('"') & ~stays_outside) | is_blank)
-    is_hopeless = ~(opens | closes | stays_inside) if multiline else F.lit(True)
-    unusual, hopeless, only_opening, only_closing, either = lines.select(
-        F.count("*"),
-        *map(F.count_if, [is_hopeless, opens & ~closes, closes & ~opens, opens & closes]),
-    ).first()
+    is_unusual = (line.contains('"') & ~stays_outside) | is_blank
+    is_hopeless = ~(opens | closes | stays_inside) if multiline else line.isNotNull()
+    marks = [line.isNotNull(), is_hopeless, opens & ~closes, closes & ~opens, opens & closes]
+    lines = spark.read.text(path)
+    # A partitioned folder has columns that its lines do not show.
+    if guess and len(lines.columns) == 1:
+        guess_holds, *counts = _try_guess_and_count(lines, guess, is_unusual, marks)
+    else:
+        guess_holds, counts = False, lines.where(is_unusual).select(*map(F.count_if, marks)).first()
+    unusual, hopeless, only_opening, only_closing, either = counts
     unmatched = abs(only_opening - only_closing)
     if hopeless or unmatched > either or (unmatched + either) % 2:
         raise ValueError(f"MALFORMED line: {path} has quotes that enclose no field")
-    return unusual > 0
+    return unusual > 0, bool(guess_holds) and not unusual
+
+
+def _try_guess_and_count(
+    lines: DataFrame, guess: _Columns, is_unusual: Column, marks: list[Column]
+) -> Row:
+    """From one scan: whether all files fit ``guess``, then the unusual lines with each mark."""
+    names, types = zip(*guess)
+    line, number = F.col("value"), F.col("number")
+    is_first_split = F.col("_metadata.file_block_start") == 0
+    judged = lines.where(line != "").select(
+        # Later splits have no header, and are pooled under null.
+        F.when(is_first_split, F.col("_metadata.file_path")).alias("file"),
+        F.monotonically_increasing_id().alias("number"),
+        is_header_of(line, names).alias("is_header"),
+        is_record_of(line, types).alias("is_record"),
+        # The marks are costly, so only unusual lines keep their text.
+        F.when(is_unusual, line).alias("value"),
+    )
+    first_header = F.min(F.when(F.col("is_header"), number))
+    last_misfit = F.max(F.when(~F.col("is_record"), number))
+    fits = F.when(F.isnull("file"), last_misfit.isNull()).otherwise(
+        first_header.isNotNull() & (F.greatest(first_header, last_misfit) == F.min(number))
+    )
+    counts = [F.count_if(mark).alias(f"n_{place}") for place, mark in enumerate(marks)]
+    files = judged.groupBy("file").agg(fits.alias("fits"), *counts)
+    totals = [F.zeroifnull(F.sum(f"n_{place}")) for place in range(len(marks))]
+    return files.select(F.bool_and("fits"), *totals).first()

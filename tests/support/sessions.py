@@ -1,4 +1,8 @@
-"""Session settings for tests."""
+"""Session settings for tests, and the work that a session did."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +23,19 @@ def own_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     for key, value in settings.items():
         session.conf.set(key, value)
     return session
+
+
+@contextmanager
+def stages_of(spark: SparkSession) -> Iterator[list]:
+    """Yield a list that, after the block, holds Spark's record of each stage that the block ran."""
+    context, tag, stages = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty(60_000)
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    planned = map(scala.statusStore().lastStageAttempt, {id for job in jobs for id in job.stageIds})
+    stages.extend(stage for stage in planned if stage.numCompleteTasks())
