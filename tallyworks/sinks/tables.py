@@ -51,7 +51,7 @@ class BatchTable:
     the same answer in whichever order and grouping rows reach it.
 
     ``sorted_by`` names the column that reads filter on. Files are sorted by it, so that Parquet
-    statistics skip all but the pages with the values wanted.
+    statistics skip all but the pages with the values wanted. A list sorts by several columns.
     """
 
     def __init__(
@@ -62,7 +62,7 @@ class BatchTable:
         *,
         merge: Merge | None = None,
         partition_by: Sequence[str] = (),
-        sorted_by: str | None = None,
+        sorted_by: str | list[str] | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -154,7 +154,11 @@ class BatchTable:
 
 
 class ChangeTable:
-    """A keyed table that takes inserts, updates and deletes; a key's newest change stands."""
+    """A keyed table that takes inserts, updates and deletes; a key's newest change stands.
+
+    ``layout`` declares further columns that are written only to sort files by and to skip pages
+    by. The filter of a read may use them, but they are not returned.
+    """
 
     def __init__(
         self,
@@ -162,12 +166,14 @@ class ChangeTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        sorted_by: str | None = None,
+        sorted_by: str | list[str] | None = None,
+        layout: Sequence[str] = (),
     ):
+        self._columns = StructType.fromDDL(schema).names
         self._changes = BatchTable(
             spark,
             path,
-            f"{schema}, deleted boolean, batch_id bigint",
+            ", ".join([schema, *layout, "deleted boolean, batch_id bigint"]),
             merge=lambda changes: first_per_group(changes, keys, [F.desc("batch_id")]),
             sorted_by=sorted_by,
         )
@@ -190,7 +196,7 @@ class ChangeTable:
 
     def read(self, where: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, narrowed as in ``BatchTable.read``."""
-        return self._changes.read(where, keys).where(~F.col("deleted")).drop("deleted", "batch_id")
+        return self._changes.read(where, keys).where(~F.col("deleted")).select(self._columns)
 
 
 def snapshot(rows: DataFrame, path: str) -> DataFrame:

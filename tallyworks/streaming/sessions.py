@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import floor_div
-from tallyworks.functions.times import epoch_micros
+from tallyworks.functions.times import day_of, epoch_micros
 from tallyworks.operators.intervals import with_run
 from tallyworks.sinks.pruning import near
 from tallyworks.streaming.job import StreamJob
@@ -18,6 +18,10 @@ class CardSessions(StreamJob):
 
     Spark's session windows need a watermark, or else rewrite every session in every batch. Here
     a late event extends or joins stored sessions, and only those that change are written.
+
+    Spark skips no Parquet pages by a time without a zone, so each session is stored with the number
+    of its ``end_hour``. Those that the next events in time may extend are filed together, apart
+    from the rest. Events that come in order thus read a few pages, however old the stream is.
     """
 
     inputs = {"card_transactions": "card_id bigint, id bigint, tx_date timestamp_ntz"}
@@ -31,7 +35,8 @@ class CardSessions(StreamJob):
             """card_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
             n_events bigint""",
             keys=["card_id", "session_start"],
-            sorted_by="card_id",
+            sorted_by=["is_recent", "card_id"],
+            layout=["end_hour bigint", "is_recent boolean"],
         )
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
@@ -39,21 +44,28 @@ class CardSessions(StreamJob):
         return without_repeats(events)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._within_reach(batch)
+        # This also fills the batch's cache, which the scans of the write would each set out to do.
+        reach = [_hour_of(bound("tx_date") - self.idle) for bound in (F.min, F.max)]
+        first_hour, last_hour = batch.select(reach).first()
+        stored = self._within_reach(batch, first_hour)
         pieces = stored.withColumn("is_new", F.lit(False)).unionByName(self._bursts(batch))
         runs = with_run(pieces, "card_id", "session_start", F.col("session_end") + self.idle)
-        self.sessions.write(_changes(runs), batch_id)
+        end_hour = _hour_of(F.col("session_end"))
+        layout = {"end_hour": end_hour, "is_recent": end_hour >= last_hour}
+        self.sessions.write(_changes(runs).withColumns(layout), batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _within_reach(self, events: DataFrame) -> DataFrame:
-        """The stored sessions of the events' cards, but for those over before the first event.
+    def _within_reach(self, events: DataFrame, first_hour: int | None) -> DataFrame:
+        """The stored sessions of the events' cards, but for those over before ``first_hour``.
 
         A session's end only moves on, so this hides no change that replaces a row it lets through.
         The time skips old files, and if one late event opens them, the cards skip their pages.
         """
-        reaches = F.col("session_end") >= events.select(F.min("tx_date") - self.idle).scalar()
+        # Files of earlier versions lack the stored hour, so it only skips, and the time decides.
+        may_reach = F.isnull("end_hour") | (F.col("end_hour") >= first_hour)
+        reaches = may_reach & (_hour_of(F.col("session_end")) >= first_hour)
         if (of_these_cards := near(events, "card_id", self.sessions)) is not None:
             reaches &= of_these_cards
         return self.sessions.read(reaches, keys=events.select("card_id").distinct())
@@ -78,18 +90,19 @@ class CardSessions(StreamJob):
 
 def _changes(runs: DataFrame) -> DataFrame:
     """For each run with new events: its session, and a delete for each stored one it swallowed."""
-    starts = runs.groupBy("card_id", "run", "session_start").agg(
-        F.max("session_end").alias("session_end"),
-        F.sum("n_events").alias("n_events"),
-        F.bool_or("is_new").alias("is_new"),
-        F.bool_or(~F.col("is_new")).alias("is_stored"),
-    )
-    run = Window.partitionBy("card_id", "run")
-    return starts.withColumns(
+    in_order = Window.partitionBy("card_id", "run").orderBy("session_start")
+    run = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return runs.withColumns(
         {
             "session_end": F.max("session_end").over(run),
             "n_events": F.sum("n_events").over(run),
-            "is_new": F.bool_or("is_new").over(run),
+            "has_new": F.bool_or("is_new").over(run),
+            "is_first": F.row_number().over(in_order) == 1,
             "deleted": F.col("session_start") > F.min("session_start").over(run),
         }
-    ).where(F.col("is_new") & (F.col("is_stored") | ~F.col("deleted")))
+    ).where(F.col("has_new") & (F.col("is_first") | (F.col("deleted") & ~F.col("is_new"))))
+
+
+def _hour_of(time: Column) -> Column:
+    """The number of a time's clock hour, counted from 1970."""
+    return F.unix_date(day_of(time)).cast("bigint") * 24 + F.hour(time)
