@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.cards import cancellation, lifecycle
@@ -52,17 +52,21 @@ def run(
 
     All exports are parsed in full and stored as Parquet first. So a malformed line stops the run
     before any report changes, and no text is parsed twice. Each report then replaces its
-    predecessor in one step, which makes a second run, also after a stop, harmless.
+    predecessor in one step, which makes a second run, also after a stop, harmless. Its control
+    total is gathered while it is written.
     """
     files = read_inputs(spark, exports, rates=rates, multiline=multiline)
     loads = [partial(snapshot, rows, f"{output}/inputs/{stem}") for stem, rows in files.items()]
     tables = dict(zip(files, concurrently(spark, *loads), strict=True))
 
-    independent = _first_reports(tables)
+    written = {name: Observation() for name in REPORTS}
+    independent = {
+        name: _totalled(name, rows, written[name]) for name, rows in _first_reports(tables).items()
+    }
     reports = dict(zip(independent, publish_all(independent, output), strict=True))
     slow_cards = lifecycle.slow_starters(reports["card_lifecycle"])
-    reports["slow_cards"] = publish(slow_cards, "slow_cards", output)
-    return reduce(DataFrame.union, [_control_total(name, reports[name]) for name in REPORTS])
+    publish(_totalled("slow_cards", slow_cards, written["slow_cards"]), "slow_cards", output)
+    return reduce(DataFrame.union, [_control_total(spark, name, written[name]) for name in REPORTS])
 
 
 def build_reports(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -93,14 +97,24 @@ def _first_reports(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _control_total(report: str, rows: DataFrame) -> DataFrame:
-    return rows.agg(
-        F.lit(report).alias("report"),
+def _totalled(report: str, rows: DataFrame, written: Observation) -> DataFrame:
+    """The same rows, which leave their count and control total in ``written`` when stored."""
+    return rows.observe(
+        written,
         F.count("*").alias("n_rows"),
         F.zeroifnull(F.sum(_control_value(report))).cast("double").alias("control_total"),
     )
 
 
+def _control_total(spark: SparkSession, report: str, written: Observation) -> DataFrame:
+    figures = written.get
+    return spark.range(1, numPartitions=1).select(
+        F.lit(report).alias("report"),
+        F.lit(figures["n_rows"]).cast("bigint").alias("n_rows"),
+        F.lit(figures["control_total"]).alias("control_total"),
+    )
+
+
 def _control_value(report: str) -> Column:
     """A figure per row whose sum moves when a report's content does."""
     return {

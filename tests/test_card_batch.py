@@ -62,6 +62,21 @@ def test_a_second_run_stores_the_same_reports(spark, reports, tmp_path):
     assert [spark.table(name).count() for name, _, _ in TOTALS] == [n for _, n, _ in TOTALS]
 
 
+def test_control_totals_do_not_read_the_reports_again(spark, reports, tmp_path):
+    totals = card_batch.run(spark, export(tmp_path / "in"), reports)
+    assert not totals.inputFiles()
+    assert [type_name for _, type_name in totals.dtypes] == ["string", "bigint", "double"]
+    assert_same_rows(totals, TOTALS)
+
+
+def test_reports_without_rows_or_values_total_zero(spark, tmp_path):
+    headers = {name.partition(".")[0]: lines[:1] for name, lines in FILES.items() if "csv" in name}
+    headers["transactions"] += ["1,,,completed,,,"] * 2
+    totals = card_batch.run(spark, export(tmp_path / "in", **headers), str(tmp_path / "out"))
+    empty = [(name, 0, 0.0) for name in ("card_lifecycle", "slow_cards", "cancelled_cards")]
+    assert_same_rows(totals, [*empty, ("tx_by_merchant_status", 1, 1.0), ("top_spenders", 1, 0.0)])
+
+
 def test_previews_start_at_the_top(spark, reports):
     assert rows_of(card_batch.preview(spark, reports, "top_spenders")) == [(2, 30.0), (1, 21.0)]
     busiest = card_batch.preview(spark, reports, "tx_by_merchant_status", rows=1)
